@@ -1,0 +1,75 @@
+"""Playing an archived stream back to a streaming job, for backfills and recovery drills."""
+
+import math
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from tradestrata.functions.times import BATCH_SECONDS, span_number
+from tradestrata.sources.folders import Folder
+from tradestrata.sources.messages import folder_stream
+from tradestrata.sources.scratch import new_scratch_folder
+
+# A longer archive is played several batches at a time, as to a job that is catching up.
+DEFAULT_TRIGGERS = 24
+
+
+class Replay:
+    """Rows with an ``arrival_time``, delivered to `stream` in order and in whole batches.
+
+    The archive is copied once to scratch space, one folder per batch. Delivering a batch moves its
+    folder into the one that the stream watches.
+    """
+
+    def __init__(self, archive: DataFrame, batch_seconds: int = BATCH_SECONDS):
+        spark = archive.sparkSession
+        root = new_scratch_folder(spark, "replay")
+        self._batch_seconds = batch_seconds
+        self._waiting = Folder(spark, f"{root}/waiting")
+        self._inbox = Folder(spark, f"{root}/inbox")
+        numbered = archive.withColumn("batch", span_number("arrival_time", batch_seconds))
+        numbered.write.partitionBy("batch").parquet(self._waiting.path)
+        self._inbox.create()
+        names = (name for name in self._waiting.names() if name.startswith("batch="))
+        self._pending = sorted(int(name.removeprefix("batch=")) for name in names)
+        self.folder = self._inbox.path
+        self.stream = folder_stream(spark, self.folder, archive.schema)
+
+    def pending(self, until: datetime | None = None) -> list[datetime]:
+        """List the starts of the batches still to come, or of those that end by a given time."""
+        seconds = self._batch_seconds
+        end = until.timestamp() if until else math.inf
+        starts = (batch * seconds for batch in self._pending)
+        return [datetime.fromtimestamp(start, UTC) for start in starts if start + seconds <= end]
+
+    def halfway(self) -> datetime | None:
+        """Give the time by which half of the remaining batches have ended."""
+        starts = self.pending()
+        return starts[len(starts) // 2] if starts else None
+
+    def deliver(self, until: datetime | None = None) -> None:
+        """Put all batches that end by a given time into the stream at once."""
+        self._deliver_next(len(self.pending(until)))
+
+    def play(
+        self,
+        query: StreamingQuery,
+        until: datetime | None = None,
+        triggers: int = DEFAULT_TRIGGERS,
+    ) -> None:
+        """Feed a running query batch by batch, in at most ``triggers`` steps, and then stop it."""
+        remaining = len(self.pending(until))
+        step = math.ceil(remaining / triggers)
+        try:
+            query.processAllAvailable()
+            while remaining > 0:
+                self._deliver_next(min(step, remaining))
+                remaining -= step
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+    def _deliver_next(self, count: int) -> None:
+        for _ in range(count):
+            self._waiting.move(f"batch={self._pending.pop(0)}", self._inbox)
