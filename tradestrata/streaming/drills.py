@@ -1,0 +1,148 @@
+"""Rehearsals of what the streaming jobs must survive, run on an archived stream."""
+
+from collections.abc import Callable
+from threading import Event
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tradestrata.functions.trades import side_table
+from tradestrata.plans.bronze import BronzeTable
+from tradestrata.plans.dashboard import layer_sql
+from tradestrata.plans.layers import Lakehouse
+from tradestrata.plans.refresh import run_refresh
+from tradestrata.schemas import LONG, SIDES, STRING, struct
+from tradestrata.session import run_together
+from tradestrata.sources.replay import DEFAULT_TRIGGERS, Replay
+from tradestrata.sources.scratch import new_scratch_folder
+from tradestrata.sources.versioned import VersionedTable
+from tradestrata.streaming.consumer import Consumer
+from tradestrata.streaming.ingest import IngestSettings, start_ingest, start_upsert
+from tradestrata.streaming.live_layers import count_changes
+
+# A replay paces itself, so its job looks for new files almost all the time.
+REPLAY_INTERVAL = "50 milliseconds"
+
+# The triggers in which a job works off an archive when it is catching up, not keeping pace.
+CATCH_UP_TRIGGERS = 3
+
+_SIGHTING = struct(layer=STRING, side=STRING, operations=LONG)
+_LAYER_TOTALS = """
+    SELECT 'bronze' AS layer, if(operation = 'sale', 'sales', 'purchases') AS side,
+           count(*) AS operations
+    FROM {bronze} WHERE operation IN ('sale', 'purchase') GROUP BY ALL
+    UNION ALL SELECT 'silver', 'sales', count(*) FROM {silver_sales}
+    UNION ALL SELECT 'silver', 'purchases', count(*) FROM {silver_purchases}
+    UNION ALL SELECT 'gold', 'sales', zeroifnull(sum(count_operations)) FROM {gold_sales}
+    UNION ALL SELECT 'gold', 'purchases', zeroifnull(sum(count_operations)) FROM {gold_purchases}
+"""
+
+
+def replay_consumer(spark: SparkSession, **settings) -> Consumer:
+    """Return a consumer with a new checkpoint, at the pace of a replay."""
+    folder = new_scratch_folder(spark, "checkpoint")
+    return Consumer(checkpoint=folder, interval=REPLAY_INTERVAL, **settings)
+
+
+def replay_ingest_settings(replay: Replay, lakehouse: Lakehouse) -> IngestSettings:
+    """Return the settings that ingest replayed messages into a lakehouse's bronze table."""
+    return IngestSettings(
+        **vars(lakehouse.bronze),
+        source=replay.folder,
+        checkpoint=f"{lakehouse.root}/checkpoints/ingest",
+        interval=REPLAY_INTERVAL,
+    )
+
+
+def run_with_a_pause(
+    archive: DataFrame, start: Callable[[DataFrame, Consumer], StreamingQuery]
+) -> None:
+    """Run a job on the first half of an archive, stop it, and resume it on the second half."""
+    replay = Replay(archive)
+    consumer = replay_consumer(archive.sparkSession, drain=True)
+    for until in (replay.halfway(), None):
+        replay.deliver(until)
+        start(replay.stream, consumer).awaitTermination()
+
+
+def upsert_through_a_crash(
+    replay: Replay, bronze: BronzeTable, consumer: Consumer, triggers: int = DEFAULT_TRIGGERS
+) -> None:
+    """Kill the upsert after a write that its checkpoint does not know of yet, and restart it."""
+    crashed = Event()
+
+    def write_and_crash(batch: DataFrame, label: str) -> None:
+        bronze.apply(batch, label)
+        crashed.set()
+        raise RuntimeError("The crash that this drill rehearses")
+
+    try:
+        replay.play(consumer.start(replay.stream, write_and_crash), triggers=triggers)
+    except StreamingQueryException:
+        if not crashed.is_set():
+            raise
+    replay.play(start_upsert(replay.stream, bronze, consumer), triggers=max(triggers - 1, 1))
+
+
+def run_everything_at_once(
+    spark: SparkSession, replay: Replay, lakehouse: Lakehouse, triggers: int = DEFAULT_TRIGGERS
+) -> DataFrame:
+    """Run the ingest, the refresh and a dashboard side by side, and audit what the dashboard saw.
+
+    The result has each layer's and side's final number of ``operations``, and its ``torn_reads``:
+    the totals seen on the way that bronze did not have after any whole batch.
+    """
+    if not lakehouse.versioned:
+        raise ValueError("Only a versioned lakehouse can be read while it is being refreshed")
+    bronze = lakehouse.bronze.open(spark)
+    opening_rows, opening_version = bronze.read(), bronze.version()
+    sightings = VersionedTable(spark, new_scratch_folder(spark, "sightings"), _SIGHTING)
+    ingest_ended, refresh_ended = Event(), Event()
+
+    def ingest() -> None:
+        query = start_ingest(spark, replay_ingest_settings(replay, lakehouse))
+        replay.play(query, triggers=triggers)
+
+    def refresh() -> None:
+        is_last = False
+        while not is_last:
+            is_last = ingest_ended.is_set()
+            run_refresh(spark, lakehouse)
+
+    def watch() -> None:
+        while not refresh_ended.is_set():
+            sightings.append(layer_sql(spark, lakehouse, _LAYER_TOTALS).hint("rebalance"))
+
+    run_refresh(spark, lakehouse)
+    run_together(spark, [_then(ingest, ingest_ended), _then(refresh, refresh_ended), watch])
+
+    whole = _totals_after_each_batch(opening_rows, bronze.batch_history(after=opening_version))
+    seen = sightings.read().join(whole, ["side", "operations"], "left_anti")
+    torn = seen.groupBy("layer", "side").agg(F.count("*").alias("torn_reads"))
+    final = layer_sql(spark, lakehouse, _LAYER_TOTALS)
+    return final.join(torn, ["layer", "side"], "left").fillna({"torn_reads": 0})
+
+
+def _then(action: Callable[[], None], ended: Event) -> Callable[[], None]:
+    """Wrap an action so that it signals its end, even by failure."""
+
+    def run() -> None:
+        try:
+            action()
+        finally:
+            ended.set()
+
+    return run
+
+
+def _totals_after_each_batch(opening_rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """Give the totals that each side had at the start and after every batch."""
+    no_batch = F.lit(None).cast("timestamp").alias("batch_start")
+    opening = opening_rows.agg(
+        *(F.count_if(side_table() == side).alias(side) for side in SIDES)
+    ).unpivot([no_batch], list(SIDES), "side", "change")
+    changes = count_changes(opening_rows, kept).select("batch_start", "gold_table", "change")
+    so_far = Window.partitionBy("side").orderBy("batch_start")
+    return opening.union(changes).select("side", F.sum("change").over(so_far).alias("operations"))
