@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tradestrata.plans.bronze import BronzeSettings
-from tradestrata.schemas import SIDES
+from tradestrata.schemas import EXCHANGE_COUNT, SIDES, TRADE
 from tradestrata.session import run_together
 from tradestrata.settings import Settings, setting
 from tradestrata.sources.catalog import DEFAULT_CATALOG, Table, TableName
@@ -86,6 +86,12 @@ class Lakehouse(Settings):
         root = new_scratch_folder(spark, "lakehouse")
         return cls(root=root, name=f"scratch_{uuid4().hex}", versioned=versioned)
 
+    def register(self, spark: SparkSession) -> None:
+        """Put all layers into a catalog that lacks them, such as a new session's own."""
+        self.bronze.open(spark)
+        self.silver.open(spark, TRADE)
+        self.gold.open(spark, EXCHANGE_COUNT)
+
     def table_name(self, layer: str, table: str | None = None) -> TableName:
         """Name a table of a layer; by default its trades, without a side's suffix."""
         return TableName(f"{self.name}_{layer}", table or self.table, self.catalog)

@@ -4,3 +4,18 @@ Each function takes ``(spark, data_dir)`` and returns its result. Whatever a run
 new folder of the shared scratch space. The ``*_SQL`` constant above a function states the same
 result in DuckDB SQL, and the tests compare the two.
 """
+
+TOPICS = (
+    "messages",
+    "ingest",
+    "history",
+    "layers",
+    "live",
+    "quality",
+    "activity",
+    "prices",
+    "traders",
+    "estimates",
+    "models",
+    "steps",
+)

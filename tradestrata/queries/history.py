@@ -19,7 +19,7 @@ from tradestrata.streaming.ingest import start_upsert
 EARLIER_MOMENT = datetime(2025, 12, 31, 13, 15, tzinfo=UTC)
 BAD_BATCH = datetime(2025, 12, 31, 13, 11, 40, tzinfo=UTC)
 
-_ENDED_EARLIER = f"batch_start + INTERVAL 100 SECONDS <= '{EARLIER_MOMENT:%F %T}'"
+ENDED_EARLIER = f"batch_start + INTERVAL 100 SECONDS <= '{EARLIER_MOMENT:%F %T}'"
 _KEPT_WITH_ID = kept(condition="operation_id IS NOT NULL")
 _BATCHES_OF_ID = "batches AS (PARTITION BY operation_id ORDER BY batch_start)"
 _CHANGED_COLUMNS = ", ".join(
@@ -28,7 +28,7 @@ _CHANGED_COLUMNS = ", ".join(
 )
 
 EARLIER_BRONZE_SQL = f"""
-    WITH {FEED}, {kept()}, {upserted(batches=_ENDED_EARLIER)} SELECT * FROM upserted
+    WITH {FEED}, {kept()}, {upserted(batches=ENDED_EARLIER)} SELECT * FROM upserted
 """
 
 
@@ -42,7 +42,7 @@ def bronze_as_of(
 
 
 VERSION_DIFF_SQL = f"""
-    WITH {FEED}, {_KEPT_WITH_ID}, {upserted("was", batches=_ENDED_EARLIER)}, {upserted("now")}
+    WITH {FEED}, {_KEPT_WITH_ID}, {upserted("was", batches=ENDED_EARLIER)}, {upserted("now")}
     SELECT now.operation_id, if(was.operation_id IS NULL, 'inserted', 'updated') AS change,
            if(change = 'updated', concat_ws(',', {_CHANGED_COLUMNS}), NULL) AS changed_columns,
            was.price AS old_price, now.price AS new_price

@@ -19,24 +19,33 @@ KEYLESS_TRADE = struct(DELIVERY, TRADE)
 
 
 @dataclass(frozen=True, kw_only=True)
-class IngestSettings(Consumer, BronzeSettings):
-    """The stream to read, the bronze table to write, and how to consume the one into the other."""
+class MessageConsumer(Consumer):
+    """A consumer, and the stream of raw messages that it reads."""
 
     source: str = setting("message folder or Kafka topic")
     source_format: str = setting("kind of source", "parquet", (*FILE_FORMATS, "kafka"))
     source_options: Mapping[str, str] | None = setting("options of the Spark reader", None)
+
+    def messages(self, spark: SparkSession) -> DataFrame:
+        """Open the stream."""
+        return stream_source(spark, self.source, self.source_format, self.source_options)
+
+    def trades(self, spark: SparkSession) -> DataFrame:
+        """Open the stream and decode it, skipping the payloads that are not one JSON object."""
+        return json_decode(self.messages(spark)).where("NOT malformed").drop("payload")
+
+
+@dataclass(frozen=True, kw_only=True)
+class IngestSettings(MessageConsumer, BronzeSettings):
+    """The stream to read and the bronze table to write."""
+
     keyless_path: str | None = setting("keep trades without a key here instead of in bronze", None)
 
 
 def start_ingest(spark: SparkSession, settings: IngestSettings) -> StreamingQuery:
-    """Decode a stream of JSON messages and upsert the trades into bronze, skipping junk."""
-    bronze = settings.open(spark)
-    messages = stream_source(
-        spark, settings.source, settings.source_format, settings.source_options
-    )
-    trades = json_decode(messages, bronze.schema).where("NOT malformed").drop("payload")
+    """Upsert a stream of JSON messages into bronze, which is created if it is absent."""
     keyless = settings.keyless_path and VersionedTable(spark, settings.keyless_path, KEYLESS_TRADE)
-    return start_upsert(trades, bronze, settings, keyless)
+    return start_upsert(settings.trades(spark), settings.open(spark), settings, keyless)
 
 
 def start_upsert(
