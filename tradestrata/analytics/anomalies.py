@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradestrata.functions.prices import is_finite
 from tradestrata.functions.times import DAY, add_seconds, span_number, utc_week
 from tradestrata.functions.trades import has, is_quote
-from tradestrata.operators.quantiles import exact_median
+from tradestrata.operators.quantiles import median_and_deviation, value_counts
 from tradestrata.operators.skew import as_lookup
 
 Z_LIMIT = 3.0
@@ -34,14 +34,13 @@ def far_from_weekly_median(trades: DataFrame, limit: float = 6, min_trades: int
     """Keep the trades more than ``limit`` median deviations from their symbol's weekly median."""
     group = ["symbol", "week"]
     quotes = trades.where(is_quote()).withColumn("week", utc_week("timestamp"))
-    medians = exact_median(quotes, group, F.col("price"), "median_price", min_trades)
-    centred = quotes.join(as_lookup(medians), group)
-    distance = F.abs(F.col("price") - F.col("median_price"))
-    norms = exact_median(centred, [*group, "median_price"], distance, "median_deviation")
+    norms = median_and_deviation(value_counts(quotes, group, F.col("price")), group)
+    usable = norms.where((F.col("count") >= min_trades) & (F.col("deviation") > 0))
     return (
-        quotes.join(as_lookup(norms.where("median_deviation > 0")), group)
-        .where(distance > limit * F.col("median_deviation"))
-        .select(*trades.columns, "median_price", "median_deviation")
+        quotes.join(as_lookup(usable), group)
+        .where(F.abs(F.col("price") - F.col("median")) > limit * F.col("deviation"))
+        .select(*trades.columns, "median", "deviation")
+        .withColumnsRenamed({"median": "median_price", "deviation": "median_deviation"})
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import MapType, StructType
 
 from tradestrata.functions.times import DAY, parse_timestamp, span_start
 from tradestrata.operators.codec import with_json_object
-from tradestrata.operators.quantiles import at_percent, order_statistics
+from tradestrata.operators.quantiles import at_percent, order_statistics, value_counts
 from tradestrata.schemas import BOOLEAN, DOUBLE, LONG, STRING, TRADE, struct
 
 # A JSON string after its opening quote, up to its closing quote or the end of the text.
@@ -46,16 +46,16 @@ def stream_capacity(messages: DataFrame) -> DataFrame:
 def arrival_lateness(feed: DataFrame) -> DataFrame:
     """Measure per exchange, in seconds and exactly, how long after their trade time rows arrive."""
     seconds_late = F.unix_seconds("arrival_time") - F.unix_seconds(parse_timestamp("timestamp"))
-    lags, lag = feed.select("exchange", seconds_late.alias("lag")), F.col("lag")
-    counts = lags.groupBy("exchange").agg(
-        F.count("*").alias("deliveries"),
-        F.count_if(lag.isNull()).alias("undated"),
-        F.count_if(lag < 0).alias("early"),
-        F.count_if(lag > DAY).alias("over_a_day"),
+    lags, lag = value_counts(feed, ["exchange"], seconds_late), F.col("value")
+    totals = lags.groupBy("exchange").agg(
+        F.sum("count").alias("deliveries"),
+        _count_where(lag.isNull()).alias("undated"),
+        _count_where(lag < 0).alias("early"),
+        _count_where(lag > DAY).alias("over_a_day"),
     )
-    positions = {"median_lag": at_percent(50), "p99_lag": at_percent(99), "max_lag": at_percent(100)}
-    found = order_statistics(lags, ["exchange"], lag, positions).withColumnRenamed("exchange", "of")
-    return counts.join(found, F.col("exchange").eqNullSafe(F.col("of")), "left").drop("of")
+    wanted = {"median_lag": at_percent(50), "p99_lag": at_percent(99), "max_lag": at_percent(100)}
+    found = order_statistics(lags, ["exchange"], wanted).withColumnRenamed("exchange", "of")
+    return totals.join(found, F.col("exchange").eqNullSafe(F.col("of")), "left").drop("of")
 
 
 def field_census(messages: DataFrame, table: StructType = TRADE) -> DataFrame:
@@ -77,7 +77,7 @@ def field_census(messages: DataFrame, table: StructType = TRADE) -> DataFrame:
     return kinds.groupBy("field").agg(
         inferred.alias("inferred_type"),
         F.sum("count").alias("messages"),
-        F.sum(F.when(F.col("kind").isNull(), F.col("count")).otherwise(0)).alias("null_values"),
+        _count_where(F.col("kind").isNull()).alias("null_values"),
         F.col("field").isin(table.names).alias("in_table"),
     )
 
@@ -96,6 +96,10 @@ def infer_schema(messages: DataFrame) -> StructType:
     return struct(**{row.field: types.get(row.inferred_type, STRING) for row in fields})
 
 
+def _count_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+
 def _last_of_each_name(fields: Column) -> Column:
     """List a parsed object's entries, which still include the overridden ones, without those."""
     names, entries = F.map_keys(fields), F.map_entries(fields)

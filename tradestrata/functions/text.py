@@ -13,14 +13,22 @@ def empty_to_null(text: Column | str) -> Column:
 
 def squeeze_spaces(text: Column | str) -> Column:
     """Remove outer spaces and shrink inner runs of spaces to one."""
-    return F.regexp_replace(F.trim(text), " {2,}", " ")
+    has_run = F.contains(text, F.lit("  "))
+    return F.when(has_run, F.regexp_replace(F.trim(text), " +", " ")).otherwise(F.trim(text))
 
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and leave all other letters alone."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    by_letter = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(_is_ascii(text), F.lower(text)).otherwise(by_letter)
 
 
 def ascii_upper(text: Column | str) -> Column:
     """Upper-case a to z and leave all other letters alone."""
-    return F.translate(text, ascii_lowercase, ascii_uppercase)
+    by_letter = F.translate(text, ascii_lowercase, ascii_uppercase)
+    return F.when(_is_ascii(text), F.upper(text)).otherwise(by_letter)
+
+
+def _is_ascii(text: Column | str) -> Column:
+    """Test for text on which Spark's much faster case functions give the same result."""
+    return F.length(text) == F.octet_length(text)

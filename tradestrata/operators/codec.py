@@ -39,22 +39,23 @@ def with_json_object(rows: DataFrame, shape: StructType | MapType) -> DataFrame:
     """Add the ``payload`` parsed as ``fields``; null unless it is exactly one JSON object.
 
     ``from_json`` stops reading after the first value and would accept any text behind it. So the
-    payload is parsed as the first item of an array whose second and last item must be a hash of
-    the payload, which the payload cannot supply itself.
+    payload is parsed as the middle of an array of three items. The outer two must be a hash of the
+    payload, which the payload cannot supply itself.
 
     The result passes through ``explode_outer`` to keep Spark from pushing filters on it below the
     parse, which would parse each payload once more for every field that they mention.
     """
     seal = F.xxhash64("payload").cast("string")
-    before, between, after = '{"items":[', f',{{"{_SEAL}":"', '"}]}'
-    wrapped = F.concat(F.lit(before), "payload", F.lit(between), seal, F.lit(after))
+    sealed = (F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}'))
+    wrapped = F.concat(
+        F.lit('{"items":['), *sealed, F.lit(","), "payload", F.lit(","), *sealed, F.lit("]}")
+    )
     item = shape if isinstance(shape, MapType) else struct(shape, **{_SEAL: STRING})
     parsed = F.from_json(wrapped, struct(items=ArrayType(item), damage=STRING), _STRICT_JSON)
     items = F.col("_parsed.items")
-    whole = (
-        F.col("_parsed.damage").isNull() & (F.size(items) == 2) & (F.get(items, 1)[_SEAL] == seal)
-    )
-    fields = F.explode_outer(F.when(whole, F.slice(items, 1, 1)))
+    first_seal, last_seal = (F.get(items, index)[_SEAL] == seal for index in (0, 2))
+    whole = F.col("_parsed.damage").isNull() & first_seal & last_seal
+    fields = F.explode_outer(F.when(whole, F.slice(items, 2, 1)))
     return rows.withColumn("_parsed", parsed).select(*rows.columns, fields.alias("fields"))
 
 
@@ -63,12 +64,9 @@ def json_decode(messages: DataFrame, schema: StructType = TRADE) -> DataFrame:
 
     Fields match by exact name, and the last of a repeated name counts. A field that is missing
     or does not fit its type is null, and so are all fields of a malformed payload. A text column
-    takes any other JSON value as its JSON text.
+    takes any other JSON value as JSON text, in Spark's spelling: 1.50 becomes 1.5.
     """
     parsed = with_json_object(messages, struct(**dict.fromkeys(schema.names, STRING)))
-    as_text = parsed.select(
-        *messages.columns,
-        F.col("fields").isNull().alias("malformed"),
-        *(F.col("fields")[name].alias(name) for name in schema.names),
-    )
+    fields = F.col("fields")
+    as_text = parsed.withColumns({"malformed": fields.isNull()} | {c: fields[c] for c in schema.names})
     return conform_to_schema(as_text, struct(messages.schema, struct(malformed=BOOLEAN), schema))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tradestrata.functions.prices import cast_price
+from tradestrata.functions.quoting import quote
 from tradestrata.functions.times import parse_timestamp
 from tradestrata.schemas import DOUBLE, STRING, TIMESTAMP
 
@@ -24,8 +25,8 @@ def conform_to_schema(rows: DataFrame, target: StructType) -> DataFrame:
 
 def _convert(found: DataType, wanted: StructField) -> Column | str:
     if found == wanted.dataType:
-        return wanted.name
-    column = F.col(wanted.name)
+        return quote(wanted.name)
+    column = F.col(quote(wanted.name))
     if (found, wanted.dataType) == (STRING, TIMESTAMP):
         return parse_timestamp(column).alias(wanted.name)
     if (found, wanted.dataType) == (STRING, DOUBLE):

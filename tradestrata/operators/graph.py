@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradestrata.functions.kernels import contract_edges
-from tradestrata.operators.skew import ROWS_PER_TASK, as_lookup, join_strategy, limit_of
+from tradestrata.operators.skew import ROWS_PER_TASK, as_lookup, limit_of
 from tradestrata.sources.scratch import checkpoint, stage
 
 _STEPS_PER_CHECK = 6
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """Give each distinct ``node`` its weighted PageRank ``score``; the scores add up to 1.
 
@@ -40,14 +40,13 @@ def page_rank(
     if count == 0:
         return nodes.select(F.col("state").alias("node"), F.lit(0.0).alias("score"))
     moves = stage(_moves_through_hub(nodes, count, edges, damping))
-    strategy = join_strategy(nodes)
     shrink = damping**_STEPS_PER_CHECK
     scores, error = nodes.withColumn("score", F.lit(1 / count)), 1.0
     while error > tolerance:
         before = scores
         for _ in range(_STEPS_PER_CHECK):
             scores = (
-                moves.join(scores.hint(strategy), "state")
+                moves.join(scores.hint("shuffle_hash"), "state")
                 .groupBy(F.col("target").alias("state"))
                 .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
             )

@@ -1,7 +1,7 @@
 """Exact quantiles of groups that may be far too large to sort in one task.
 
-A histogram of narrow value ranges tells which range holds a wanted position. Only the distinct
-values of those ranges are then put in order.
+Rows are first reduced to `value_counts`. A histogram of narrow value ranges then tells which
+range holds a wanted position, and only the values of those ranges are put in order.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -9,7 +9,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradestrata.operators.skew import as_lookup
+from tradestrata.operators.skew import as_lookup, hot_key_test
+from tradestrata.sources.scratch import stage
 
 # Ranges per factor e of the value, which makes each about 0.02 percent wide.
 _RANGES_PER_E_FOLD = 4_096
@@ -27,55 +28,84 @@ def at_percent(percent: int) -> Position:
     return lambda count: F.call_function("div", count * percent + 99, F.lit(100))
 
 
+def value_counts(rows: DataFrame, key: Sequence[str], value: Column) -> DataFrame:
+    """Give the ``count`` of each key's every distinct ``value``, reading the rows only once."""
+    return stage(rows.groupBy(*key, value.alias("value")).count())
+
+
 def order_statistics(
-    rows: DataFrame, key: Sequence[str], value: Column, positions: Mapping[str, Position]
+    counts: DataFrame, key: Sequence[str], positions: Mapping[str, Position]
 ) -> DataFrame:
     """Give each key's values at chosen positions of their ascending order.
 
     Each entry of ``positions`` names a result column and maps the key's number of values to a
     position, counted from 1. Null values are left out, and a key without values has no row.
     """
-    values = rows.select(*key, value.alias("_value")).where(F.col("_value").isNotNull())
-    values = values.withColumn("_range", value_range(F.col("_value")))
-    whole_key = Window.partitionBy(*key)
-    so_far = whole_key.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
-
-    histogram = values.groupBy(*key, "_range").count().withColumns({
-        "_total": F.sum("count").over(whole_key),
-        "_before": F.sum("count").over(so_far) - F.col("count"),
-    })
-    wanted = F.array(*(_holds(position) for position in positions.values()))
-    ranges = as_lookup(histogram.where(F.array_contains(wanted, True)).drop("count"))
+    value, count = F.col("value"), F.col("count")
+    ranged = counts.where(value.isNotNull()).withColumn("_range", value_range(value))
+    histogram = (
+        ranged.groupBy(*key, "_range")
+        .agg(F.sum(count).alias("count"))
+        .withColumn("_total", F.sum(count).over(Window.partitionBy(*key)))
+        .withColumn("_before", _count_before(key, "_range"))
+    )
+    is_wanted = F.array_contains(F.array(*map(_holds, positions.values())), True)
+    ranges = as_lookup(histogram.where(is_wanted).drop("count"))
 
     same_range = [F.col(f"v.{c}").eqNullSafe(F.col(f"r.{c}")) for c in (*key, "_range")]
-    inside = values.alias("v").join(ranges.alias("r"), same_range)
-    counts = inside.select("v.*", "_total", "_before").groupBy(*values.columns, "_total", "_before")
-    in_range = Window.partitionBy(*key, "_range").orderBy("_value")
-    placed = counts.count().repartition(*key).withColumn(
-        "_before", F.col("_before") + F.sum("count").over(in_range) - F.col("count")
-    )
-    return placed.groupBy(*key).agg(
-        *(
-            F.max(F.when(_holds(position), F.col("_value"))).alias(name)
-            for name, position in positions.items()
-        )
+    return (
+        ranged.alias("v")
+        .join(ranges.alias("r"), same_range)
+        .select("v.*", "_total", "_before")
+        .repartition(*key)
+        .withColumn("_before", F.col("_before") + _count_before([*key, "_range"], "value"))
+        .groupBy(*key)
+        .agg(*(F.max(F.when(_holds(at), value)).alias(name) for name, at in positions.items()))
     )
 
 
-def exact_median(
-    rows: DataFrame, key: Sequence[str], value: Column, name: str, min_count: int = 1
-) -> DataFrame:
-    """Give the median of each key with enough values; of two middle values, their mean."""
+def median_and_deviation(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give each key's ``count``, its ``median`` and the median absolute ``deviation`` from that.
+
+    The median of an even count is the mean of the two middle values. No key column may be null.
+    Spark's own ``percentile`` serves the keys whose distinct values fit into one task.
+    """
+    is_hot = hot_key_test(counts, key)
+    if is_hot is None:
+        return _spread_within_tasks(counts, key)
+    small = _spread_within_tasks(counts.where(~is_hot), key)
+    return small.unionByName(_spread_across_tasks(counts.where(is_hot), key))
+
+
+def _spread_within_tasks(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    median = F.percentile("value", 0.5, F.col("count")).over(Window.partitionBy(*key))
+    deviation = F.percentile(_distance(), 0.5, F.col("count"))
+    centred = counts.withColumn("median", median).groupBy(*key, "median")
+    return centred.agg(F.sum("count").alias("count"), deviation.alias("deviation"))
+
+
+def _spread_across_tasks(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    centred = counts.join(as_lookup(_median(counts, key, "median")), list(key))
+    deviations = _median(centred.withColumn("value", _distance()), [*key, "median"], "deviation")
+    return deviations.join(counts.groupBy(*key).agg(F.sum("count").alias("count")), list(key))
+
+
+def _median(counts: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     half = at_percent(50)
-    middle = {
-        "_low": lambda count: F.when(count >= min_count, half(count)),
-        "_high": lambda count: F.when(count >= min_count, half(count + 1)),
-    }
-    found = order_statistics(rows, key, value, middle)
-    return found.select(*key, (F.col("_low") / 2 + F.col("_high") / 2).alias(name))
+    middle = order_statistics(counts, key, {"low": half, "high": lambda count: half(count + 1)})
+    return middle.select(*key, (F.col("low") / 2 + F.col("high") / 2).alias(name))
+
+
+def _distance() -> Column:
+    return F.abs(F.col("value") - F.col("median"))
+
+
+def _count_before(key: Sequence[str], order: str) -> Column:
+    so_far = Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("count").over(so_far) - F.col("count")
 
 
 def _holds(position: Position) -> Column:
-    """Test whether a row, standing for ``count`` values after ``_before`` others, has a position."""
+    """Test whether a position is among the ``count`` that follow ``_before`` others."""
     wanted = position(F.col("_total"))
     return (wanted > F.col("_before")) & (wanted <= F.col("_before") + F.col("count"))

@@ -32,13 +32,8 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     adaptive execution splits a hot key among many tasks.
     """
     stored = checkpoint(rows)
-    return stored.hint(join_strategy(stored))
-
-
-def join_strategy(rows: DataFrame) -> str:
-    """Measure a table, and name the join hint for it: broadcast only if it is within the limit."""
-    size = rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).first()[0] or 0
-    return "broadcast" if size <= limit_of(rows, BROADCAST_BYTES) else "merge"
+    size = stored.agg(F.sum(_bytes(F.struct("*"), stored.schema))).first()[0] or 0
+    return stored.hint("broadcast" if size <= limit_of(rows, BROADCAST_BYTES) else "merge")
 
 
 def key_bucket(key: Sequence[str]) -> Column:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ ARRIVAL, EVENT_TIME = "arrival", "event_time"
 
 UNREADABLE_LINE = struct(file=STRING, payload=STRING)
 
+_RULE = "_rule-"
 _WITHDRAWAL = "without_"
 
 
@@ -46,8 +48,23 @@ class BronzeTable(KeyedTable):
             spark, path, TRADE, [primary_key], newest_by, partition_key=partition_key, **options
         )
         self.primary_key = primary_key
+        self.policy = policy
         self.batch_seconds = batch_seconds
 
+    def create_if_absent(self) -> Self:
+        """Create the table, or make sure that it is opened as it was created.
+
+        Reading merges the stored rows, so another key or policy would give other rows, and a
+        compaction would make that permanent.
+        """
+        rule = "-".join([self.primary_key, self.partition_key, self.policy, str(self.batch_seconds)])
+        recorded = [name for name in self._folder.names() if name.startswith(_RULE)]
+        if not recorded:
+            self._folder.touch(f"{_RULE}{rule}")
+        elif recorded != [f"{_RULE}{rule}"]:
+            raise ValueError(f"{self.path} was created as {recorded[0].removeprefix(_RULE)}")
+        return super().create_if_absent()
+
     def kept_rows(self, feed: DataFrame) -> DataFrame:
         """Conform delivered trades to the table, and keep one per key and batch."""
         return kept_per_batch(feed, self.primary_key, self.batch_seconds, self.schema)
@@ -94,19 +111,25 @@ class BronzeTable(KeyedTable):
 
 
 @dataclass(frozen=True, kw_only=True)
-class BronzeSettings(Settings):
-    """Where a bronze table is, and how it is keyed."""
+class BronzeRules(Settings):
+    """How a bronze table is keyed, partitioned and kept."""
 
-    database: str = setting("database of the bronze table")
-    table: str = setting("name of the bronze table")
-    path: str = setting("folder of the bronze table")
-    catalog: str = setting("catalog that holds the database", DEFAULT_CATALOG)
     primary_key: str = setting("column that identifies a trade", "operation_id")
-    partition_key: str = setting("column that partitions the table", "exchange")
+    partition_key: str = setting("column that partitions bronze", "exchange")
     policy: str = setting("which version of a trade wins", ARRIVAL, (ARRIVAL, EVENT_TIME))
     batch_seconds: int = setting("length of a batch, in seconds of arrival time", BATCH_SECONDS)
     compact_after: int | None = setting("compact whenever this many writes have piled up", None)
 
+
+@dataclass(frozen=True, kw_only=True)
+class BronzeSettings(BronzeRules):
+    """A bronze table's rules, and where it is."""
+
+    database: str = setting("database of the bronze table")
+    table: str = setting("name of the bronze table")
+    path: str = setting("folder of the bronze table")
+    catalog: str = setting("catalog that holds the database", DEFAULT_CATALOG)
+
     def open(self, spark: SparkSession) -> BronzeTable:
         """Return the table, creating it and its database if they are absent."""
         return BronzeTable(

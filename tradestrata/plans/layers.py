@@ -1,14 +1,14 @@
 """The layout of a lakehouse: one database per layer, and one table per side above bronze."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tradestrata.plans.bronze import BronzeSettings
+from tradestrata.plans.bronze import BronzeRules, BronzeSettings
 from tradestrata.schemas import EXCHANGE_COUNT, SIDES, TRADE
 from tradestrata.session import run_together
 from tradestrata.settings import Settings, setting
@@ -71,7 +71,7 @@ class LayerSettings(Settings):
 
 
 @dataclass(frozen=True, kw_only=True)
-class Lakehouse(Settings):
+class Lakehouse(BronzeRules):
     """Three layers under one root, in the databases ``<name>_bronze``, ``_silver`` and ``_gold``."""
 
     root: str = setting("folder that holds all layers")
@@ -124,6 +124,7 @@ class Lakehouse(Settings):
             table=self.table,
             path=f"{self.root}/bronze/{self.table}",
             catalog=self.catalog,
+            **{rule.name: getattr(self, rule.name) for rule in fields(BronzeRules)},
         )
 
     @property

@@ -1,42 +1,33 @@
 """Enforcing the trade schema on raw messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from tradestrata.functions.text import empty_to_null
 from tradestrata.functions.trades import has_side
-from tradestrata.operators.codec import with_json_object
-from tradestrata.operators.conform import conform_to_schema
-from tradestrata.schemas import BOOLEAN, MESSAGE, STRING, TRADE, TRADE_COLUMNS, struct
+from tradestrata.operators.codec import json_decode
+from tradestrata.schemas import MESSAGE, STRING, struct
 from tradestrata.session import run_together
 from tradestrata.sources.catalog import Table
 from tradestrata.sources.scratch import stage
 
 QUARANTINED = struct(MESSAGE, reason=STRING)
 
-# The id is read as a variant, which unlike text tells the number 7 from the string "7".
-_WIRE_FIELDS = struct(struct(**dict.fromkeys(TRADE_COLUMNS, STRING)), operation_id=VariantType())
+# Decoded text that may stem from a JSON number, truth value, array or object.
+_MAY_BE_NO_STRING = r'\A(?:[\[{"]|(?:true|false|[-+.\deE]+)\z)'
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:
-    """Add each message's trade columns, whether it is ``valid``, and if not the first ``reason``."""
-    any_id = F.col("operation_id")
-    text_id = F.when(F.schema_of_variant(any_id) == "STRING", any_id.cast("string"))
-    as_text = (
-        with_json_object(messages, _WIRE_FIELDS)
-        .select(*messages.columns, F.col("fields").isNull().alias("malformed"), "fields.*")
-        .withColumn("operation_id", empty_to_null(text_id))
-    )
-    trades = conform_to_schema(as_text, struct(messages.schema, TRADE, malformed=BOOLEAN))
+    """Add each message's trade columns, whether it is ``valid``, and if not the ``reason``."""
     reason = (
         F.when(F.col("malformed"), "malformed")
-        .when(F.col("operation_id").isNull(), "missing_id")
+        .when(empty_to_null("operation_id").isNull() | ~_id_is_string(), "missing_id")
         .when(F.col("timestamp").isNull(), "bad_timestamp")
         .when(F.col("price").isNull(), "bad_price")
         .when(~has_side().eqNullSafe(True), "unknown_operation")
     )
-    return trades.withColumns({"valid": reason.isNull(), "reason": reason}).drop("malformed")
+    judged = json_decode(messages).withColumn("reason", reason).drop("malformed")
+    return judged.withColumn("valid", F.col("reason").isNull())
 
 
 def run_validation(messages: DataFrame, valid_trades: Table, quarantine: Table) -> DataFrame:
@@ -51,3 +42,10 @@ def run_validation(messages: DataFrame, valid_trades: Table, quarantine: Table)
         ],
     )
     return judged.select("sequence_number", "valid", "reason")
+
+
+def _id_is_string() -> Column:
+    """Tell the string "7" from the number 7; only such doubtful ids cost a second parse."""
+    as_sent = F.from_json("payload", "operation_id variant")["operation_id"]
+    is_doubtful = F.col("operation_id").rlike(_MAY_BE_NO_STRING)
+    return ~is_doubtful | F.schema_of_variant(as_sent).eqNullSafe("STRING")

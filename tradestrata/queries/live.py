@@ -73,7 +73,7 @@ GOLD_AFTER_FEED_SQL = f"""
 def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the gold counts current while the feed is upserted into the stored trades."""
     bronze = copy_of_bronze(spark, data_dir)
-    gold = VersionedTable(spark, new_scratch_folder(spark, "gold"), live_layers.GOLD_COUNTS)
+    gold = live_layers.GoldCounts(spark, new_scratch_folder(spark, "gold"))
     run_with_a_pause(
         load(spark, data_dir, "trade_feed"),
         lambda feed, consumer: live_layers.start_gold_counts(feed, bronze, gold, consumer),

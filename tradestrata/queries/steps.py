@@ -36,6 +36,7 @@ from tradestrata.sources.versioned import VersionedTable
 from tradestrata.streaming import drills
 from tradestrata.streaming.ingest import start_upsert
 
+_PRICE_AS_TEXT = schemas.struct(price=schemas.STRING)
 _ALL_MESSAGES = f"SELECT * REPLACE ({utc('arrival_time')} AS arrival_time) FROM trade_messages"
 
 WIRE_TRADES_SQL = f"""
@@ -78,17 +79,19 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CAST_PRICES_SQL = f"""
-    WITH {decoded()} SELECT sequence_number, body ->> 'price' AS sent, price FROM decoded
+    WITH {decoded()}
+    SELECT sequence_number, price, (body ->> 'price') IS NOT NULL AND price IS NULL AS unreadable
+    FROM decoded
 """
 
 
 def cast_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each message's price as it was sent and as it is read."""
-    as_text = schemas.struct(price=schemas.STRING)
+    """Read each message's price, and flag those that were sent but are no number."""
+    as_text = codec.json_decode(load(spark, data_dir, "trade_messages"), _PRICE_AS_TEXT)
     sent = F.col("price")
-    return codec.json_decode(load(spark, data_dir, "trade_messages"), as_text).select(
-        "sequence_number", sent.alias("sent"), prices.cast_price(sent).alias("price")
-    )
+    price = prices.cast_price(sent)
+    unreadable = sent.isNotNull() & price.isNull()
+    return as_text.select("sequence_number", price.alias("price"), unreadable.alias("unreadable"))
 
 
 CONFORMED_OUTBOX_SQL = f"""

@@ -1,6 +1,6 @@
 """Plain Parquet tables in Spark's catalog."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Self
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradestrata.functions.quoting import literal, quote, quote_all
 from tradestrata.operators.conform import conform_to_schema
 from tradestrata.sources.folders import Folder
 from tradestrata.sources.scratch import stage
@@ -15,23 +16,6 @@ from tradestrata.sources.scratch import stage
 DEFAULT_CATALOG = "spark_catalog"
 
 
-def quote(identifier: str) -> str:
-    """Quote a name for use in SQL text."""
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def quote_all(identifiers: Iterable[str]) -> str:
-    """Quote names and join them with commas."""
-    return ", ".join(map(quote, identifiers))
-
-
-def literal(text: str | None) -> str:
-    """Quote a value for use in SQL text."""
-    if text is None:
-        return "NULL"
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-
-
 @dataclass(frozen=True)
 class TableName:
     """The full name of a table; ``str()`` gives it quoted."""

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradestrata.functions.quoting import quote, quote_all
 from tradestrata.schemas import BOOLEAN, struct
-from tradestrata.sources.catalog import quote, quote_all
 from tradestrata.sources.versioned import VersionedTable
 
 

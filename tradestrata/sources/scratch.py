@@ -1,12 +1,12 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradestrata.sources.folders import Folder
-
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
@@ -16,15 +16,11 @@ def scratch_root(spark: SparkSession) -> str:
     A local session without the setting gets a temporary folder. A cluster must name its own.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(SCRATCH_SETTING, None)
-    current = context.getCheckpointDir() or ""
-    if configured:
-        if not current.startswith(f"{Folder(spark, configured).path}/"):
-            context.setCheckpointDir(configured)
-    elif not current:
-        if not context.master.startswith("local"):
+    if not context.getCheckpointDir():
+        configured = spark.conf.get(SCRATCH_SETTING, None)
+        if not configured and not context.master.startswith("local"):
             raise ValueError(f"Set {SCRATCH_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tradestrata-"))
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tradestrata-"))
     return context.getCheckpointDir()
 
 
@@ -44,3 +40,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into a reliable checkpoint; lighter than `stage` for a small result."""
     scratch_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block; lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

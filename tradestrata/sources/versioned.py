@@ -19,16 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradestrata.functions.quoting import literal, quote, quote_all
 from tradestrata.operators.conform import conform_to_schema
 from tradestrata.schemas import STRING, struct
-from tradestrata.sources.catalog import (
-    TableName,
-    create_table,
-    in_even_files,
-    literal,
-    quote,
-    quote_all,
-)
+from tradestrata.sources.catalog import TableName, create_table, in_even_files
 from tradestrata.sources.folders import Folder
 
 # A change adds to a table. The other two are snapshots: a load replaces the table's content,

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradestrata.functions.times import BATCH_SECONDS
 from tradestrata.settings import Settings, setting
 from tradestrata.sources.folders import Folder
+from tradestrata.sources.scratch import cached
 
 EARLIEST, LATEST = "earliest", "latest"
 
@@ -33,24 +34,32 @@ class Consumer(Settings):
     )
 
     def start(
-        self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append"
+        self, stream: DataFrame, handle: BatchHandler, stateful: bool = False
     ) -> StreamingQuery:
-        """Call ``handle(rows, label)`` for each micro-batch; an error in it stops the query.
+        """Call ``handle(rows, label)`` for each micro-batch with rows; an error stops the query.
 
         After a crash Spark hands over the last micro-batch again. It then has the same label,
         which no batch of this or any other checkpoint shares, so a versioned table skips it.
 
-        Empty micro-batches are passed over in append mode. Those of an aggregation cannot be
-        tested without computing them twice.
+        A stateful stream hands over the rows that changed. Its state advances only if they are
+        all computed, so that is done here, even where the handler would skip them.
         """
         identity = self._identity(stream)
 
-        def on_batch(rows: DataFrame, batch_id: int) -> None:
-            if output_mode != "append" or not rows.isEmpty():
+        def on_new_rows(rows: DataFrame, batch_id: int) -> None:
+            if not rows.isEmpty():
                 handle(rows, f"{identity}_{batch_id}")
 
+        def on_changed_rows(rows: DataFrame, batch_id: int) -> None:
+            with cached(rows):
+                if rows.count():
+                    handle(rows, f"{identity}_{batch_id}")
+
+        if stateful:
+            writer = stream.writeStream.outputMode("update").foreachBatch(on_changed_rows)
+        else:
+            writer = stream.writeStream.foreachBatch(on_new_rows)
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def _identity(self, stream: DataFrame) -> str:

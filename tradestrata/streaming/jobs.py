@@ -48,7 +48,7 @@ def start_live_job(spark: SparkSession, settings: LiveSettings) -> StreamingQuer
             log = VersionedTable(spark, path, batch_log.BATCH_LOG)
             return batch_log.start_logged_upsert(feed, settings.bronze.open(spark), log, settings)
         case "gold-counts":
-            gold = VersionedTable(spark, path, live_layers.GOLD_COUNTS)
+            gold = live_layers.GoldCounts(spark, path)
             return live_layers.start_gold_counts(feed, settings.bronze.open(spark), gold, settings)
         case "silver-routing":
             silver = live_layers.live_silver_tables(spark, path)

@@ -9,38 +9,49 @@ from pyspark.sql.streaming import StreamingQuery
 from tradestrata.functions.trades import has, has_side, side_table
 from tradestrata.operators.batches import kept_per_batch
 from tradestrata.operators.skew import as_lookup
-from tradestrata.operators.upsert import latest_per_key
 from tradestrata.plans.bronze import BronzeTable
 from tradestrata.plans.gold import count_by_exchange
 from tradestrata.plans.layers import SideTables
-from tradestrata.schemas import EXCHANGE_COUNT, SIDES, STRING, TRADE, struct
+from tradestrata.schemas import EXCHANGE_COUNT, SIDES, STRING, TIMESTAMP, struct
 from tradestrata.session import run_together
-from tradestrata.sources.keyed import KeyedTable
+from tradestrata.sources.scratch import cached
 from tradestrata.sources.versioned import VersionedTable
-from tradestrata.streaming.consumer import Consumer
+from tradestrata.streaming.consumer import COMPACT_AFTER, Consumer
 
-GOLD_COUNTS = struct(struct(gold_table=STRING), EXCHANGE_COUNT)
+
+class GoldCounts(VersionedTable):
+    """Both sides' counts per exchange, stored as what each batch added or took back."""
+
+    hidden_schema = struct(batch_start=TIMESTAMP)
+
+    def __init__(self, spark: SparkSession, path: str, **options):
+        schema = struct(struct(gold_table=STRING), EXCHANGE_COUNT)
+        super().__init__(spark, path, schema, compact_after=COMPACT_AFTER, **options)
+
+    def _current_rows_sql(self, snapshot: str, changes: str) -> str:
+        return f"""
+            SELECT * FROM (
+                SELECT gold_table, exchange, sum(count_operations) AS count_operations
+                FROM ({super()._current_rows_sql(snapshot, changes)}) GROUP BY ALL
+            ) WHERE count_operations != 0
+        """
 
 
 def live_silver_tables(spark: SparkSession, path: str) -> SideTables:
-    """Return a sales table and a purchases table from which trades can be removed again."""
-    tables = {
-        side: KeyedTable(spark, f"{path}/{side}", TRADE, ["operation_id"], partition_key="exchange")
-        for side in SIDES
-    }
-    return SideTables(spark, tables)
+    """Return a sales and a purchases table that, like bronze, take upserts batch by batch."""
+    return SideTables(spark, {side: BronzeTable(spark, f"{path}/{side}") for side in SIDES})
 
 
 def start_silver_routing(feed: DataFrame, silver: SideTables, consumer: Consumer) -> StreamingQuery:
-    """Put each trade into the table of its latest side, and remove it from the other one."""
+    """Put each batch's trades into the table of their side, and remove them from the other."""
 
     def route(batch: DataFrame, label: str) -> None:
-        latest = latest_per_key(kept_per_batch(batch), ["operation_id"], ["batch_start"])
-        upserts = (
-            partial(table.upsert, latest, label, ~F.col("operation").eqNullSafe(SIDES[side]))
-            for side, table in silver.tables.items()
-        )
-        run_together(silver.spark, upserts)
+        with cached(kept_per_batch(batch)) as kept:
+            upserts = (
+                partial(table.upsert, kept, label, remove_where=~side_table().eqNullSafe(side))
+                for side, table in silver.tables.items()
+            )
+            run_together(silver.spark, upserts)
 
     return consumer.start(feed.where(has("operation_id")), route)
 
@@ -69,7 +80,7 @@ def count_changes(stored: DataFrame, kept: DataFrame, key: str = "operation_id")
 
 
 def start_gold_counts(
-    feed: DataFrame, bronze: BronzeTable, gold: VersionedTable, consumer: Consumer
+    feed: DataFrame, bronze: BronzeTable, gold: GoldCounts, consumer: Consumer
 ) -> StreamingQuery:
     """Upsert a stream into bronze, and adjust the stored gold counts by what each batch changes.
 
@@ -82,15 +93,9 @@ def start_gold_counts(
     gold.overwrite(count_by_exchange(routed, "gold_table"), "opening_counts")
 
     def adjust(batch: DataFrame, label: str) -> None:
-        kept = bronze.kept_rows(batch)
-        changes = count_changes(bronze.read(), kept, bronze.primary_key)
-        counts = (
-            gold.read()
-            .union(changes.select("gold_table", "exchange", "change"))
-            .groupBy("gold_table", "exchange")
-            .agg(F.sum("count_operations").alias("count_operations"))
-        )
-        gold.overwrite(counts.where("count_operations > 0"), label)
-        bronze.upsert(kept, label)
+        with cached(bronze.kept_rows(batch)) as kept:
+            changes = count_changes(bronze.read(), kept, bronze.primary_key)
+            gold.append(changes.withColumnRenamed("change", "count_operations"), label)
+            bronze.upsert(kept, label)
 
     return consumer.start(feed, adjust)
