@@ -7,10 +7,14 @@ from tradestrata.functions.prices import is_finite
 from tradestrata.functions.times import DAY, add_seconds, span_number, utc_week
 from tradestrata.functions.trades import has, is_quote
 from tradestrata.operators.quantiles import median_and_deviation, value_counts
-from tradestrata.operators.skew import as_lookup
+from tradestrata.operators.skew import as_lookup, hot_key_test
+from tradestrata.sources.scratch import checkpoint
 
 Z_LIMIT = 3.0
 
+_SPAN = ("symbol", "span")
+_TICK = ("timestamp", "price", "exchange")
+
 
 def far_from_mean(trades: DataFrame, history: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:
     """Keep the trades, of a table or a stream, with a high ``z_score`` in their symbol's history."""
@@ -47,53 +51,61 @@ def far_from_weekly_median(trades: DataFrame, limit: float = 6, min_trades: int
 def cross_exchange_gaps(
     trades: DataFrame, lowest: float = 0.98, highest: float = 1.02, within_seconds: int = DAY
 ) -> DataFrame:
-    """Find trades priced outside a band around their symbol's last trade on another exchange."""
-    quotes = trades.where(is_quote() & has("exchange"))
-    moment = ["symbol", "exchange", "timestamp"]
-    ticks = quotes.groupBy(*moment).agg(F.max("price").alias("price"))
-    ratio = F.col("price") / F.col("other.price")
-    return (
-        quotes.join(_counterparts(ticks, within_seconds), moment)
-        .where(~ratio.between(lowest, highest))
-        .select(
-            "operation_id",
-            *moment,
-            "price",
-            *(F.col("other")[c].alias(f"other_{c}") for c in ("exchange", "timestamp", "price")),
-        )
+    """Find trades priced outside a band around their symbol's last trade on another exchange.
+
+    A symbol is cut into spans as long as the look-back. Where even a span is too much for one
+    task, only its highest price per exchange and moment is put in order.
+    """
+    quotes = trades.where(is_quote() & has("exchange")).select(
+        "operation_id", "symbol", *_TICK, span_number("timestamp", within_seconds).alias("span")
+    )
+    next_span = (F.col("span") + 1).alias("span")
+    openers = checkpoint(
+        quotes.groupBy("symbol", next_span, "exchange")
+        .agg(F.max(F.struct(*_TICK)).alias("tick"))
+        .select(*_SPAN, "tick.*")
     )
+    is_hot = hot_key_test(quotes, _SPAN)
+    if is_hot is None:
+        compared = _with_counterpart(quotes, openers)
+    else:
+        hot, moment = quotes.where(is_hot), [*_SPAN, "exchange", "timestamp"]
+        ticks = hot.groupBy(*moment).agg(F.max("price").alias("price"))
+        found = _with_counterpart(ticks, openers.where(is_hot)).drop("price")
+        rest = _with_counterpart(quotes.where(~is_hot), openers.where(~is_hot))
+        compared = rest.unionByName(hot.join(found, moment))
 
+    is_recent = F.col("other.timestamp") >= add_seconds("timestamp", -within_seconds)
+    is_apart = ~(F.col("price") / F.col("other.price")).between(lowest, highest)
+    shown = ("exchange", "timestamp", "price")
+    return compared.where(is_recent & is_apart).select(
+        "operation_id", "symbol", *shown, *(F.col(f"other.{c}").alias(f"other_{c}") for c in shown)
+    )
 
-def _counterparts(ticks: DataFrame, within_seconds: int) -> DataFrame:
-    """Give each tick the ``other``: the last earlier tick of its symbol on a different exchange.
 
-    A symbol is cut into spans as long as the look-back, and each span starts with every exchange's
-    last tick of the span before. So no window needs to reach beyond one symbol's span.
-    """
-    own = ticks.select(
-        "symbol",
-        span_number("timestamp", within_seconds).alias("span"),
-        F.struct("timestamp", "price", "exchange").alias("tick"),
-    )
-    carried = own.groupBy("symbol", F.col("span") + 1, "tick.exchange").agg(F.max("tick"))
-    span = Window.partitionBy("symbol", "span").orderBy("tick")
-    so_far = span.rowsBetween(Window.unboundedPreceding, 0)
-    tick, previous = F.col("tick"), F.col("previous")
+def _with_counterpart(rows: DataFrame, openers: DataFrame) -> DataFrame:
+    """Add as ``other`` the last earlier tick of the same symbol on a different exchange.
 
-    # The last earlier tick serves unless it is of the same exchange. Then the tick before that
-    # exchange's unbroken run of ticks does.
-    before_run = F.last(F.when(previous.exchange != tick.exchange, previous), True).over(so_far)
-    choices = F.struct(previous.alias("last"), F.lag("before_run").over(span).alias("fallback"))
-    earlier = F.last(F.when(previous.timestamp < tick.timestamp, F.col("choices")), True)
-    last, fallback = F.col("earlier.last"), F.col("earlier.fallback")
+    ``openers`` are each exchange's last tick of the span before, so no window leaves its span.
+    The last earlier tick serves unless it is of the row's own exchange. Then the tick before that
+    exchange's unbroken run of ticks does.
+    """
+    span = Window.partitionBy(*_SPAN)
+    in_order = span.orderBy("micros", "price", "exchange")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    earlier = span.orderBy("micros").rangeBetween(Window.unboundedPreceding, -1)
+    tick, previous, exchange = F.struct(*_TICK), F.col("previous"), F.col("exchange")
+    before_run = F.last(F.when(previous.exchange != exchange, previous), ignorenulls=True)
+    last = F.col("last")
     return (
-        own.union(carried.drop("exchange"))
-        .withColumn("previous", F.lag("tick").over(span))
-        .withColumn("before_run", before_run)
-        .withColumn("choices", choices)
-        .withColumn("earlier", earlier.over(so_far))
-        .withColumn("other", F.when(last.exchange != tick.exchange, last).otherwise(fallback))
-        .where(F.col("span") == span_number(tick.timestamp, within_seconds))
-        .where(F.col("other.timestamp") >= add_seconds(tick.timestamp, -within_seconds))
-        .select("symbol", "tick.exchange", "tick.timestamp", "other")
+        rows.unionByName(openers.withColumn("opens", F.lit(True)), allowMissingColumns=True)
+        .withColumn("micros", F.unix_micros("timestamp"))
+        .withColumn("previous", F.lag(tick).over(in_order))
+        .withColumn("before_run", before_run.over(so_far))
+        .withColumn("last", F.max(F.struct(tick.alias("tick"), "before_run")).over(earlier))
+        .where(F.col("opens").isNull())
+        .select(
+            *rows.columns,
+            F.when(last.tick.exchange != exchange, last.tick).otherwise(last.before_run).alias("other"),
+        )
     )

@@ -26,25 +26,22 @@ def cleanse(trades: DataFrame, exchange_info: DataFrame) -> DataFrame:
 
     An exchange that differs from a listed one only in case takes the listed spelling.
     """
-
-    def tidy(name: str) -> Column:
-        return empty_to_null(squeeze_spaces(name))
-
+    texts = ("person_name", "symbol", "exchange", "currency", "operation")
     spellings = exchange_info.groupBy(ascii_lower("exchange").alias("folded")).agg(
         F.min("exchange").alias("listed")
     )
-    cleansed = {
-        "person_name": tidy("person_name"),
-        "symbol": ascii_upper(tidy("symbol")),
-        "exchange": F.coalesce("listed", tidy("exchange")),
-        "currency": ascii_upper(tidy("currency")),
-        "operation": ascii_lower(tidy("operation")),
+    cased = {
+        "symbol": ascii_upper("symbol"),
+        "exchange": F.coalesce("listed", "exchange"),
+        "currency": ascii_upper("currency"),
+        "operation": ascii_lower("operation"),
     }
     return (
-        trades.withColumns({"folded": ascii_lower(tidy("exchange")), "raw": F.struct(*cleansed)})
-        .join(as_lookup(spellings), "folded", "left")
-        .withColumns(cleansed)
-        .select(*TRADE_COLUMNS, (F.struct(*cleansed) != F.col("raw")).alias("changed"))
+        trades.withColumn("raw", F.struct(*texts))
+        .withColumns({name: empty_to_null(squeeze_spaces(name)) for name in texts})
+        .join(as_lookup(spellings), ascii_lower("exchange") == F.col("folded"), "left")
+        .withColumns(cased)
+        .select(*TRADE_COLUMNS, (F.struct(*texts) != F.col("raw")).alias("changed"))
     )
 
 
@@ -67,10 +64,18 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def double_bookings(trades: DataFrame) -> DataFrame:
-    """Find trades stored under several ids, which an upsert by id cannot catch."""
+    """Find trades stored under several ids, which an upsert by id cannot catch.
+
+    Nearly all trades occur once. A first pass over hashes alone keeps those out of the two wide
+    shuffles that counting distinct ids takes.
+    """
+    terms = ("person_name", "symbol", "timestamp", "exchange", "price", "operation")
+    booked = trades.where(has("operation_id", "person_name", "symbol", "timestamp"))
+    hashed = booked.withColumn("hash", F.xxhash64(*terms))
+    repeated = hashed.groupBy("hash").count().where("count > 1").select("hash")
     return (
-        trades.where(has("operation_id", "person_name", "symbol", "timestamp"))
-        .groupBy("person_name", "symbol", "timestamp", "exchange", "price", "operation")
+        hashed.join(as_lookup(repeated), "hash", "left_semi")
+        .groupBy(*terms)
         .agg(
             F.count_distinct("operation_id").alias("bookings"),
             F.min("operation_id").alias("first_id"),

@@ -7,6 +7,9 @@ from tradestrata.operators.skew import as_lookup
 
 _MANTISSA_BITS = 52
 
+# Two hashes, 96 bits in all, stand for a row.
+_FINGERPRINT = ["_hash", "_check"]
+
 
 def sample_per_group(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows of each group without replacement, or all of a smaller group.
@@ -15,24 +18,30 @@ def sample_per_group(rows: DataFrame, key: str, size: int, seed: int = 0) -> Dat
     and the first to come are drawn. The times are hashes of the rows' content, so neither row
     order nor a retried task changes the sample. Equal rows are separate candidates.
     """
-    totals = rows.groupBy(F.col(key).alias("_group")).agg(F.count("*").alias("_total"))
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    null_pattern = (F.col(name).isNull() for name in rows.columns)
+    content = [F.lit(seed), *rows.columns, *(F.col(name).isNull() for name in rows.columns)]
+    hashed = rows.withColumns({"_hash": F.xxhash64(*content), "_check": F.hash(*content)})
+    drawn = as_lookup(_draw(hashed.select(key, *_FINGERPRINT), key, size))
+    found = hashed.join(drawn, _FINGERPRINT, "left_semi").distinct()
+    return found.join(drawn, _FINGERPRINT).select(*rows.columns, "weight")
+
+
+def _draw(fingerprints: DataFrame, key: str, size: int) -> DataFrame:
+    """Draw among the rows' fingerprints, which are far less to shuffle than the rows."""
+    totals = fingerprints.groupBy(F.col(key).alias("group")).agg(F.count("*").alias("total"))
 
     # A deadline that 2 * size + 100 rows are expected to meet keeps the final sort small. The
-    # chance that fewer than `size` meet it is below 1e-38, whatever the size.
-    passing_share = (2 * size + 100) / F.col("_total")
-    in_time = (passing_share >= 1) | (-F.expm1(-F.col("_time")) <= passing_share)
+    # chance that fewer than `size` meet it is below 1e-34, whatever the size.
+    in_time = -F.expm1(-F.col("time")) <= (2 * size + 100) / F.col("total")
 
-    place = F.row_number().over(Window.partitionBy(key).orderBy("_time", *rows.columns))
     return (
-        distinct.join(as_lookup(totals), F.col(key).eqNullSafe(F.col("_group")))
-        .withColumn("_hash", F.xxhash64(F.lit(seed), *rows.columns, *null_pattern))
-        .withColumn("_time", F.explode(_earliest_times(F.col("_hash"), F.col("_copies"), size)))
+        fingerprints.groupBy(key, *_FINGERPRINT)
+        .count()
+        .join(as_lookup(totals), F.col(key).eqNullSafe(F.col("group")))
+        .withColumn("time", F.explode(_earliest_times(F.col("_hash"), F.col("count"), size)))
         .where(in_time)
-        .withColumn("_place", place)
-        .where(F.col("_place") <= size)
-        .select(*rows.columns, (F.col("_total") / F.least("_total", F.lit(size))).alias("weight"))
+        .withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy("time", "_hash")))
+        .where(F.col("place") <= size)
+        .select(*_FINGERPRINT, (F.col("total") / F.least("total", F.lit(size))).alias("weight"))
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradestrata.operators.skew import ROWS_PER_TASK, as_lookup, limit_of, shuffle_width
+from tradestrata.operators.upsert import latest_per_key
 from tradestrata.sources.scratch import stage
 
 HASHES_PER_BAND = 4
@@ -20,21 +21,26 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     ``members`` has an ``owner`` and an ``item`` column. The result has ``owner_a``, ``owner_b``,
     their ``shared`` items and their ``similarity``.
 
-    MinHash bands propose the pairs and exact counts decide, so a pair may be missed but none is
-    wrong. Equal sets are compared as one, however many owners they have.
+    MinHash bands propose the pairs and counting their items decides, so a pair may be missed but
+    none is wrong. Equal sets are compared as one, however many owners they have. Items are told
+    apart by a 64-bit hash.
     """
-    members = stage(members.distinct())
-    owners = stage(_signatures(members, _bands_for(threshold)).where(F.col("set.size") >= min_size))
-    sets = owners.groupBy("set", "bands").agg(F.min("owner").alias("owner"))
-    entry = F.struct("owner", "set").alias("entry")
-    banded = sets.select(F.explode("bands").alias("bucket"), entry)
-    smaller, larger = F.least("a.set.size", "b.set.size"), F.greatest("a.set.size", "b.set.size")
-    candidates = _bucket_mates(banded).where(smaller / larger >= threshold).distinct()
-    near = _overlaps(candidates, members).where(F.col("similarity") >= threshold)
+    # With each owner's items side by side, one long signature per owner is shuffled, not per item.
+    items = members.select("owner", F.xxhash64("item").alias("item")).distinct()
+    items = stage(items.hint("rebalance", "owner").sortWithinPartitions("owner"))
+    owners = stage(_signatures(items, _bands_for(threshold)).where(F.col("size") >= min_size))
+
+    sets = stage(latest_per_key(owners, ["set"], ["owner"]))
+    entry = F.struct("owner", "size").alias("entry")
+    mates = _bucket_mates(sets.select(F.explode("bands").alias("bucket"), entry))
+    size_ratio = F.least("a.size", "b.size") / F.greatest("a.size", "b.size")
+    near = _overlaps(mates.where(size_ratio >= threshold).distinct(), items)
 
     twins = _bucket_mates(owners.select(F.col("set").alias("bucket"), entry))
-    equal = twins.select("a.owner", "b.owner", "a.set.size", F.lit(1.0))
-    return _for_all_owners(near, owners).union(equal)
+    stand_ins = owners.select("set", "owner").join(sets.select("set", "owner"), "set").drop("set")
+    return _for_all_owners(near.where(F.col("similarity") >= threshold), stand_ins).union(
+        twins.select("a.owner", "b.owner", "a.size", F.lit(1.0))
+    )
 
 
 def _bands_for(threshold: float) -> int:
@@ -44,16 +50,13 @@ def _bands_for(threshold: float) -> int:
     return math.ceil(math.log(MISS_RATE) / math.log(band_misses)) if band_misses else 1
 
 
-def _signatures(members: DataFrame, bands: int) -> DataFrame:
-    """Give each owner its MinHash ``bands``, and as ``set`` a size and a 128-bit fingerprint."""
-    hashed = members.withColumn("hash", F.xxhash64("item"))
-    minima = [F.min(F.xxhash64("hash", F.lit(seed))) for seed in range(bands * HASHES_PER_BAND)]
-    return hashed.groupBy("owner").agg(
-        F.struct(
-            F.count("*").alias("size"),
-            F.bit_xor("hash").alias("low"),
-            F.bit_xor(F.xxhash64(F.lit(1), "item")).alias("high"),
-        ).alias("set"),
+def _signatures(items: DataFrame, bands: int) -> DataFrame:
+    """Give each owner its ``size``, its MinHash ``bands`` and a fingerprint of its ``set``."""
+    hashes = [F.xxhash64("item", F.lit(seed)) for seed in range(bands * HASHES_PER_BAND)]
+    minima = [F.min(one_hash) for one_hash in hashes]
+    return items.groupBy("owner").agg(
+        F.count("*").alias("size"),
+        F.struct(F.bit_xor(hashes[0]), F.bit_xor(hashes[1])).alias("set"),
         F.array(*(F.xxhash64(*minima[band::bands]) for band in range(bands))).alias("bands"),
     )
 
@@ -79,27 +82,25 @@ def _bucket_mates(entries: DataFrame) -> DataFrame:
     return left.join(right.hint("merge"), tile).where("a < b").select("a", "b")
 
 
-def _overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:
+def _overlaps(candidates: DataFrame, items: DataFrame) -> DataFrame:
     """Count the items that each pair shares, by joins, so that no set is ever gathered."""
-    either = F.col("set_a.size") + F.col("set_b.size") - F.col("shared")
+    shared = F.count("*")
     return (
-        candidates.select("a.*", "b.*")
-        .toDF("owner_a", "set_a", "owner_b", "set_b")
-        .join(members.toDF("owner_a", "item"), "owner_a")
-        .join(members.toDF("owner_b", "item"), ["owner_b", "item"])
-        .groupBy("set_a", "set_b")
-        .agg(F.count("*").alias("shared"))
-        .withColumn("similarity", F.col("shared") / either)
+        candidates.select("a.owner", "b.owner", F.col("a.size") + F.col("b.size"))
+        .toDF("a", "b", "sizes")
+        .join(items.toDF("a", "item"), "a")
+        .join(items.toDF("b", "item"), ["b", "item"], "left_semi")
+        .groupBy("a", "b", "sizes")
+        .agg(shared.alias("shared"), (shared / (F.col("sizes") - shared)).alias("similarity"))
     )
 
 
-def _for_all_owners(near: DataFrame, owners: DataFrame) -> DataFrame:
-    """Turn pairs of sets into pairs of their owners."""
-    owned = owners.select("set", "owner")
+def _for_all_owners(near: DataFrame, stand_ins: DataFrame) -> DataFrame:
+    """Extend each pair to all the owners whom its two members stood in for."""
     return (
-        near.join(owned.toDF("set_a", "one"), "set_a")
+        near.join(stand_ins.toDF("one", "a"), "a")
         .repartition(shuffle_width(near), "one")
-        .join(owned.toDF("set_b", "other"), "set_b")
+        .join(stand_ins.toDF("other", "b"), "b")
         .select(
             F.least("one", "other").alias("owner_a"),
             F.greatest("one", "other").alias("owner_b"),

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradestrata.sources.scratch import stage
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by the ``order`` columns, in which null is the least.
@@ -22,7 +24,11 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 
     A source row replaces all target rows of its key (``updated``) or is added (``inserted``).
     The other target rows are ``kept``. Null keys never match.
+
+    The source is staged. It is then computed once, and Spark knows from its files whether its
+    keys are few enough to broadcast.
     """
+    source = stage(source.select(*target.columns))
     incoming_keys = source.select(key)
     kept = target.join(incoming_keys, key, "left_anti").withColumn("action", F.lit("kept"))
     matched = target.join(incoming_keys, key, "left_semi").select(key).distinct()

@@ -74,22 +74,22 @@ class KeyedTable(VersionedTable):
         """
 
     def _unbeaten_changes_sql(self, snapshot: str, changes: str) -> str:
-        """State the changes that no snapshot row of the same key is newer than.
+        """State the changes of those keys for which the snapshot has nothing newer.
 
-        The rebalance gives the next join a shuffle on both sides, without which Spark would not
+        Each rebalance gives the next join a shuffle on both sides, without which Spark would not
         split a key that the snapshot holds very often.
         """
         stored_key, incoming_key = _tuple("stored", self.key), _tuple("incoming", self.key)
         stored_rank = _tuple("stored", self.newest_by, as_struct=True)
         incoming_rank = _tuple("incoming", self.newest_by, as_struct=True)
         return f"""(
-            SELECT /*+ REBALANCE */ * FROM {changes} AS incoming
-            LEFT ANTI JOIN (
-                SELECT {stored_key} AS _key, max({stored_rank}) AS _rank
-                FROM {snapshot} AS stored
-                LEFT SEMI JOIN {changes} AS incoming ON {stored_key} = {incoming_key}
-                GROUP BY ALL
-            ) ON _key = {incoming_key} AND _rank > {incoming_rank}
+            SELECT /*+ REBALANCE */ * FROM {changes} AS incoming LEFT ANTI JOIN (
+                SELECT /*+ REBALANCE */ DISTINCT {stored_key} AS _beaten
+                FROM {snapshot} AS stored LEFT SEMI JOIN (
+                    SELECT /*+ REBALANCE */ {incoming_key} AS _key, max({incoming_rank}) AS _rank
+                    FROM {changes} AS incoming GROUP BY ALL
+                ) ON {stored_key} = _key AND {stored_rank} > _rank
+            ) ON {incoming_key} = _beaten
         )"""
 
 

@@ -61,8 +61,9 @@ class QuickReversals:
     def _update(self, batch: DataFrame, label: str) -> None:
         self._legs.append(batch, label)
         touched = as_lookup(self._in_slots(batch).select(*_SLOT).distinct())
-        legs = self._in_slots(self._legs.read()).join(touched, _SLOT, "left_semi")
-        sales = legs.where(is_sale()).join(as_lookup(_purchase_times(legs)), _SLOT)
+        legs = self._in_slots(self._legs.read())
+        purchases = legs.where(is_purchase()).join(touched, _SLOT, "left_semi")
+        sales = legs.where(is_sale()).join(as_lookup(_purchase_times(purchases)), _SLOT)
         found = sales.withColumns({"sold_at": F.col("timestamp"), "bought_at": self._last_match()})
         self.alerts.upsert(found.where(has("bought_at")), label)
 
@@ -81,14 +82,13 @@ class QuickReversals:
         return F.array_max(F.filter("purchases", matches).timestamp)
 
 
-def _purchase_times(legs: DataFrame) -> DataFrame:
+def _purchase_times(purchases: DataFrame) -> DataFrame:
     """List each slot's purchases with one entry per second, so that no sale meets them all.
 
     A second's least and greatest id are enough to tell whether it has an id other than a sale's.
     """
     return (
-        legs.where(is_purchase())
-        .groupBy(*_SLOT, "timestamp")
+        purchases.groupBy(*_SLOT, "timestamp")
         .agg(F.min("operation_id").alias("least_id"), F.max("operation_id").alias("greatest_id"))
         .groupBy(*_SLOT)
         .agg(F.collect_list(F.struct("timestamp", "least_id", "greatest_id")).alias("purchases"))

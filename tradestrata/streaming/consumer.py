@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradestrata.functions.times import BATCH_SECONDS
 from tradestrata.settings import Settings, setting
 from tradestrata.sources.folders import Folder
-from tradestrata.sources.scratch import cached
+from tradestrata.sources.versioned import VersionedTable
 
 EARLIEST, LATEST = "earliest", "latest"
 
@@ -41,26 +41,29 @@ class Consumer(Settings):
         After a crash Spark hands over the last micro-batch again. It then has the same label,
         which no batch of this or any other checkpoint shares, so a versioned table skips it.
 
-        A stateful stream hands over the rows that changed. Its state advances only if they are
-        all computed, so that is done here, even where the handler would skip them.
+        A stateful stream hands over the rows that changed, even if there are none. Its state
+        advances only if the handler computes them all.
         """
         identity = self._identity(stream)
 
-        def on_new_rows(rows: DataFrame, batch_id: int) -> None:
-            if not rows.isEmpty():
+        def on_batch(rows: DataFrame, batch_id: int) -> None:
+            if stateful or not rows.isEmpty():
                 handle(rows, f"{identity}_{batch_id}")
 
-        def on_changed_rows(rows: DataFrame, batch_id: int) -> None:
-            with cached(rows):
-                if rows.count():
-                    handle(rows, f"{identity}_{batch_id}")
-
-        if stateful:
-            writer = stream.writeStream.outputMode("update").foreachBatch(on_changed_rows)
-        else:
-            writer = stream.writeStream.foreachBatch(on_new_rows)
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        writer = stream.writeStream.outputMode("update" if stateful else "append").trigger(**trigger)
+        return writer.foreachBatch(on_batch).start(checkpointLocation=self.checkpoint)
+
+    def store_updates(self, aggregate: DataFrame, table: VersionedTable) -> StreamingQuery:
+        """Write the rows that each micro-batch changes in a streaming aggregate to a table."""
+
+        def store(rows: DataFrame, label: str) -> None:
+            if table.has_write(label):
+                rows.write.format("noop").mode("append").save()
+            else:
+                table.append(rows, label)
+
+        return self.start(aggregate, store, stateful=True)
 
     def _identity(self, stream: DataFrame) -> str:
         """Name this checkpoint, and on its first use move it to where the job should start."""

@@ -30,9 +30,9 @@ CATCH_UP_TRIGGERS = 3
 
 _SIGHTING = struct(layer=STRING, side=STRING, operations=LONG)
 _LAYER_TOTALS = """
-    SELECT 'bronze' AS layer, if(operation = 'sale', 'sales', 'purchases') AS side,
-           count(*) AS operations
-    FROM {bronze} WHERE operation IN ('sale', 'purchase') GROUP BY ALL
+    SELECT 'bronze' AS layer, 'sales' AS side, count(*) AS operations
+    FROM {bronze} WHERE operation = 'sale'
+    UNION ALL SELECT 'bronze', 'purchases', count(*) FROM {bronze} WHERE operation = 'purchase'
     UNION ALL SELECT 'silver', 'sales', count(*) FROM {silver_sales}
     UNION ALL SELECT 'silver', 'purchases', count(*) FROM {silver_purchases}
     UNION ALL SELECT 'gold', 'sales', zeroifnull(sum(count_operations)) FROM {gold_sales}

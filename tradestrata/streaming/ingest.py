@@ -31,8 +31,13 @@ class MessageConsumer(Consumer):
         return stream_source(spark, self.source, self.source_format, self.source_options)
 
     def trades(self, spark: SparkSession) -> DataFrame:
-        """Open the stream and decode it, skipping the payloads that are not one JSON object."""
-        return json_decode(self.messages(spark)).where("NOT malformed").drop("payload")
+        """Open the stream and decode it, skipping the payloads that are not one JSON object.
+
+        Messages are keyed by exchange, so one shard carries a third of them. Decoding costs far
+        more than a shuffle does, and so they are first spread evenly.
+        """
+        spread = self.messages(spark).repartition("sequence_number")
+        return json_decode(spread).where("NOT malformed").drop("payload")
 
 
 @dataclass(frozen=True, kw_only=True)

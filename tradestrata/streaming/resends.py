@@ -29,4 +29,4 @@ def start_resend_filter(
         .where(F.col("opened_at") == F.current_timestamp())
         .select("first.*", "partition_key", "payload")
     )
-    return consumer.start(first_copies, output.append, stateful=True)
+    return consumer.store_updates(first_copies, output)

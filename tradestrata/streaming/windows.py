@@ -50,7 +50,7 @@ def start_minute_bars(feed: DataFrame, bars: KeyedTable, consumer: Consumer) ->
             F.count("*").alias("deliveries"),
         )
     )
-    return consumer.start(revised, bars.upsert, stateful=True)
+    return consumer.store_updates(revised, bars)
 
 
 def activity_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -82,4 +82,4 @@ def start_sliding_activity(
         )
         .withColumn("window_start", F.col("window.start"))
     )
-    return consumer.start(revised, activity.upsert, stateful=True)
+    return consumer.store_updates(revised, activity)
