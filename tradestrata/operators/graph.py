@@ -1,5 +1,7 @@
 """Graph algorithms on tables of edges between named nodes."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,18 +42,7 @@ def page_rank(
     if count == 0:
         return nodes.select(F.col("state").alias("node"), F.lit(0.0).alias("score"))
     moves = stage(_moves_through_hub(nodes, count, edges, damping))
-    shrink = damping**_STEPS_PER_CHECK
-    scores, error = nodes.withColumn("score", F.lit(1 / count)), 1.0
-    while error > tolerance:
-        before = scores
-        for _ in range(_STEPS_PER_CHECK):
-            scores = (
-                moves.join(scores.hint("shuffle_hash"), "state")
-                .groupBy(F.col("target").alias("state"))
-                .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-            )
-        scores = checkpoint(scores)
-        error = _distance(before, scores) * shrink / (1 - shrink)
+    scores = _settle(nodes.withColumn("score", F.lit(1 / count)), moves, damping, tolerance)
     real = scores.where(F.col("state") != _hub())
     total = real.agg(F.sum("score")).first()[0]
     return real.select(F.substr("state", F.lit(2)), F.col("score") / total).toDF("node", "score")
@@ -112,7 +103,37 @@ def _moves_through_hub(nodes: DataFrame, count: int, edges: DataFrame, damping:
     return moves.toDF("state", "target", "share").hint("rebalance")
 
 
-def _distance(before: DataFrame, after: DataFrame) -> float:
-    signed = after.union(before.select("state", -F.col("score")))
-    changes = signed.groupBy("state").agg(F.abs(F.sum("score")).alias("change"))
-    return changes.agg(F.sum("change")).first()[0]
+def _settle(scores: DataFrame, moves: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Pass scores along the moves until they are within the tolerance of their limit.
+
+    A closed group of nodes holds convergence at the slowest possible rate. That rate being known,
+    one extrapolation removes its share of the error (Haveliwala et al., 2003).
+    """
+    slowest = damping**_STEPS_PER_CHECK
+    last_change, may_extrapolate = math.inf, True
+    while True:
+        after = checkpoint(_advance(scores, moves))
+        change = _blend(after, 1, scores, -1).agg(F.sum(F.abs("score"))).first()[0]
+        if change * slowest / (1 - slowest) <= tolerance:
+            return after
+        if may_extrapolate and change > last_change * slowest / 2:
+            after = _blend(after, 1 / (1 - slowest), scores, -slowest / (1 - slowest))
+            may_extrapolate = False
+        scores, last_change = after, change
+
+
+def _advance(scores: DataFrame, moves: DataFrame) -> DataFrame:
+    for _ in range(_STEPS_PER_CHECK):
+        scores = (
+            moves.join(scores.hint("shuffle_hash"), "state")
+            .groupBy(F.col("target").alias("state"))
+            .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+        )
+    return scores
+
+
+def _blend(one: DataFrame, weight: float, other: DataFrame, other_weight: float) -> DataFrame:
+    weighted = one.select("state", F.col("score") * weight).union(
+        other.select("state", F.col("score") * other_weight)
+    )
+    return weighted.toDF("state", "score").groupBy("state").agg(F.sum("score").alias("score"))
