@@ -32,14 +32,15 @@ def bronze(spark, tmp_path):
 @pytest.mark.parametrize("kind", [Table, VersionedTable])
 def test_catalog_tables_keep_odd_partitions_and_drop_vanished_ones(spark, lakehouse, kind):
     def create(name):
-        full_name = lakehouse.table_name("silver", name)
-        return kind(spark, lakehouse.root, schemas.TRADE, full_name, "exchange").create_if_absent()
+        path, full_name = f"{lakehouse.root}/shared", lakehouse.table_name("silver", name)
+        return kind(spark, path, schemas.TRADE, full_name, "exchange").create_if_absent()
 
-    create("first").append(frame(spark, [trade(exchange=name) for name in EXCHANGES]))
+    exchanges = [*EXCHANGES, " ", "EAST ", "Zo\u00eb", "Zoe\u0308", "a=b,[c]*:\\+", "..", "\n"]
+    create("first").append(frame(spark, [trade(exchange=name) for name in exchanges]))
     for name in ("first", "in_a_new_catalog"):
         table = create(name)
         stored = catalog_scan(spark, table.name).select("exchange")
-        assert_rows(stored, [(name or None,) for name in EXCHANGES])
+        assert_rows(stored, [(name or None,) for name in exchanges])
     assert stored.where("exchange IS NULL").count() == 2
 
     table.overwrite(frame(spark, [trade(exchange="NEW")]))

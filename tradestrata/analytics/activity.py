@@ -118,13 +118,24 @@ def turnover_cube(trades: DataFrame) -> DataFrame:
         .groupBy(*filters, "person_name")
         .agg(F.count("*").alias("trades"), turnover().alias("turnover"))
     )
-    cells = per_trader.cube(*filters).agg(
-        F.grouping_id().cast("int").alias("level"),
-        F.sum("trades").alias("trades"),
-        F.count_distinct("person_name").alias("traders"),
-        F.sum("turnover").alias("turnover"),
+    # With a trader's rows in one task, finding their cells needs no further shuffle. A plain cube
+    # with a distinct count would shuffle every row eight times.
+    shown = (
+        F.when(F.bit_get("level", F.lit(len(filters) - place)) == 0, F.col(name)).alias(name)
+        for place, name in enumerate(filters, 1)
+    )
+    return (
+        per_trader.repartition("person_name")
+        .withColumn("level", F.explode(F.lit(list(range(2 ** len(filters))))))
+        .groupBy("person_name", "level", *shown)
+        .agg(F.sum("trades").alias("trades"), F.sum("turnover").alias("turnover"))
+        .groupBy("level", *filters)
+        .agg(
+            F.sum("trades").alias("trades"),
+            F.count("person_name").alias("traders"),
+            F.sum("turnover").alias("turnover"),
+        )
     )
-    return cells.select("level", *filters, "trades", "traders", "turnover")
 
 
 def sector_monthly_share(trades: DataFrame, listings: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def far_from_mean(trades: DataFrame, history: DataFrame, z_limit: float = Z_LIMI
         trades.where(is_priced)
         .join(as_lookup(norms), "symbol")
         .select(*trades.columns, z_score.alias("z_score"))
-        .where(F.abs("z_score") > z_limit)
+        .where((F.abs("z_score") > z_limit) & ~F.isnan("z_score"))
     )
 
 

@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tradestrata.functions.quoting import literal
 from tradestrata.plans.bronze import BronzeRules, BronzeSettings
 from tradestrata.schemas import EXCHANGE_COUNT, SIDES, TRADE
 from tradestrata.session import run_together
@@ -82,9 +83,13 @@ class Lakehouse(BronzeRules):
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, versioned: bool = False) -> "Lakehouse":
-        """Lay out a lakehouse that shares no folder or database with any other."""
+        """Lay out a lakehouse of its own that lies wholly in scratch space."""
         root = new_scratch_folder(spark, "lakehouse")
-        return cls(root=root, name=f"scratch_{uuid4().hex}", versioned=versioned)
+        lakehouse = cls(root=root, name=f"scratch_{uuid4().hex}", versioned=versioned)
+        for layer in ("bronze", "silver", "gold"):
+            database, location = lakehouse.table_name(layer).namespace, literal(f"{root}/{layer}")
+            spark.sql(f"CREATE DATABASE {database} LOCATION {location}")
+        return lakehouse
 
     def register(self, spark: SparkSession) -> None:
         """Put all layers into a catalog that lacks them, such as a new session's own."""

@@ -144,10 +144,9 @@ PARTITIONED_TRADES_SQL = f"WITH {BRONZE} SELECT {STORED_TRADE} FROM bronze"
 def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a table over a folder that already holds trades partitioned by exchange."""
     lakehouse = Lakehouse.in_scratch(spark)
-    bronze_trades(spark, data_dir).write.parquet(lakehouse.root, partitionBy="exchange")
-    name = lakehouse.table_name("bronze")
-    table = catalog.Table(spark, lakehouse.root, schemas.TRADE, name, "exchange")
-    return table.create_if_absent().read()
+    path, name = lakehouse.bronze.path, lakehouse.table_name("bronze")
+    bronze_trades(spark, data_dir).write.parquet(path, partitionBy="exchange")
+    return catalog.Table(spark, path, schemas.TRADE, name, "exchange").create_if_absent().read()
 
 
 BOTH_SIDES_SQL = f"WITH {SILVER} SELECT {TRADE} FROM silver"

@@ -54,14 +54,22 @@ class Consumer(Settings):
         writer = stream.writeStream.outputMode("update" if stateful else "append").trigger(**trigger)
         return writer.foreachBatch(on_batch).start(checkpointLocation=self.checkpoint)
 
-    def store_updates(self, aggregate: DataFrame, table: VersionedTable) -> StreamingQuery:
-        """Write the rows that each micro-batch changes in a streaming aggregate to a table."""
+    def store_updates(
+        self,
+        aggregate: DataFrame,
+        table: VersionedTable,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> StreamingQuery:
+        """Write what each micro-batch changes in a streaming aggregate, after a last step.
+
+        A replayed micro-batch that the table already holds is still computed, for its state.
+        """
 
         def store(rows: DataFrame, label: str) -> None:
             if table.has_write(label):
                 rows.write.format("noop").mode("append").save()
             else:
-                table.append(rows, label)
+                table.append(finish(rows), label)
 
         return self.start(aggregate, store, stateful=True)
 

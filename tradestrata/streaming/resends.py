@@ -1,9 +1,15 @@
-"""Removing producer retries from the raw message stream."""
+"""Removing producer retries from the raw message stream.
+
+``dropDuplicates`` would keep any one copy of a micro-batch, not the first, and would send all
+copies of a payload to one task. Here a streaming aggregate remembers which digests it has seen, and
+announces the new ones beside the messages themselves. The state thus holds no payloads.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tradestrata.functions.times import utc_day
 from tradestrata.sources.versioned import VersionedTable
 from tradestrata.streaming.consumer import Consumer
 
@@ -13,20 +19,31 @@ def start_resend_filter(
 ) -> StreamingQuery:
     """Append the first of the messages that share a key, a payload and a UTC arrival date.
 
-    ``dropDuplicates`` would keep any one copy of a micro-batch, not the first. So the copies are
-    aggregated, and a group is passed on in the micro-batch that opens it, which the trigger's
-    timestamp tells. A day's state is dropped ``shard_lag`` after its end; no shard of the source
-    may trail the others by more than that.
+    A day's state is dropped ``shard_lag`` after its end; no shard of the source may trail the
+    others by more than that.
     """
-    first_copies = (
-        messages.withWatermark("arrival_time", shard_lag)
-        .withColumn("trigger_time", F.current_timestamp())
-        .groupBy(F.window("arrival_time", "1 day"), "partition_key", "payload")
-        .agg(
-            F.min(F.struct("arrival_time", "sequence_number")).alias("first"),
-            F.min("trigger_time").alias("opened_at"),
-        )
-        .where(F.col("opened_at") == F.current_timestamp())
-        .select("first.*", "partition_key", "payload")
+    identity = (utc_day("arrival_time"), F.length("partition_key"), "partition_key", "payload")
+    digest = F.unhex(F.sha2(F.concat_ws(" ", *identity), 256))
+    digested = messages.withWatermark("arrival_time", shard_lag).withColumn("digest", digest)
+    message = F.struct("arrival_time", "sequence_number", "partition_key", "payload")
+    copies = digested.select("digest", message.alias("message"))
+    announced = copies.unionByName(_new_digests(digested), allowMissingColumns=True)
+    return consumer.store_updates(announced, output, finish=_first_copies)
+
+
+def _new_digests(digested: DataFrame) -> DataFrame:
+    """Emit a digest in the micro-batch that first has it, which the trigger's timestamp tells."""
+    return (
+        digested.withColumn("trigger_time", F.current_timestamp())
+        .groupBy(F.window("arrival_time", "1 day"), "digest")
+        .agg(F.min("trigger_time").alias("first_seen"))
+        .where(F.col("first_seen") == F.current_timestamp())
+        .select("digest", F.lit(True).alias("is_new"))
+    )
+
+
+def _first_copies(announced: DataFrame) -> DataFrame:
+    groups = announced.groupBy("digest").agg(
+        F.min("message").alias("first"), F.bool_or("is_new").alias("is_new")
     )
-    return consumer.store_updates(first_copies, output)
+    return groups.where("is_new").select("first.*")
