@@ -125,7 +125,8 @@ def _messages(random: Random, count: int) -> list[dict]:
 
 def _pending(random: Random, row: dict) -> dict:
     traded_at = row["timestamp"] and row["timestamp"] + timedelta(microseconds=999_999)
-    return row | {"traded_at": traded_at, "price": random.choice([row["price"], 1.125, 1.375, 2 / 3])}
+    price = random.choice([row["price"], 1.125, 1.375, 2 / 3])
+    return row | {"traded_at": traded_at, "price": price}
 
 
 def _exchange_info() -> list[dict]:

@@ -67,6 +67,7 @@ def test_the_dashboard_sample_mirrors_each_exchange(spark, data_dir):
     assert drawn == {exchange: min(size, 500) for exchange, size in sizes.items()}
     assert sum(row["weight"] for row in sample) == pytest.approx(len(stored))
     for trait in (lambda row: row["operation"], lambda row: str(row["timestamp"])[:7]):
-        whole, part = (Counter((r["exchange"], trait(r)) for r in rows) for rows in (stored, sample))
+        whole = Counter((row["exchange"], trait(row)) for row in stored)
+        part = Counter((row["exchange"], trait(row)) for row in sample)
         for group, count in whole.items():
             assert abs(count / sizes[group[0]] - part[group] / drawn[group[0]]) <= 0.1

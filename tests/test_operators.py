@@ -33,7 +33,9 @@ def components_of(edges):
 
 def similar_pairs(sets, threshold, min_size):
     large = sorted((owner, items) for owner, items in sets.items() if len(items) >= min_size)
-    pairs = ((a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(large, 2))
+    pairs = (
+        (a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(large, 2)
+    )
     return {pair for pair in pairs if pair[3] >= threshold}
 
 
@@ -96,11 +98,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, any_limits):
 
 @pytest.mark.parametrize("seed", range(3))
 def test_rings_with_crowded_deals_and_busy_traders(spark, seed):
-    random = Random(seed)
-    sides = {
-        (f"p{int(90 * random.random() ** 2)}", int(60 * random.random() ** 3), random.random() < 0.5)
-        for _ in range(170)
-    }
+    draw = Random(seed).random
+    sides = {(f"p{int(90 * draw() ** 2)}", int(60 * draw() ** 3), draw() < 0.5) for _ in range(170)}
     met = defaultdict(set)
     for (one, deal, sells), (other, other_deal, other_sells) in combinations(sorted(sides), 2):
         if deal == other_deal and sells != other_sells:
@@ -150,11 +149,12 @@ def test_symbol_flow_rank_solves_its_equations(spark, awkward_dir):
 
 
 def test_page_rank_with_a_closed_cycle_and_a_dead_end(spark):
-    nodes, weights = ["", "a", "b", "end", "idle"], {("", "a"): 1, ("a", ""): 5, ("b", "a"): 2}
-    weights["b", "end"] = 1
+    nodes = ["", "a", "b", "end", "idle"]
+    weights = {("", "a"): 1, ("a", ""): 5, ("b", "a"): 2, ("b", "end"): 1}
+    edges = [(*edge, weight) for edge, weight in weights.items()]
     found = page_rank(
         tuples(spark, [(node,) for node in nodes], "node string"),
-        tuples(spark, [(*e, w) for e, w in weights.items()], "source string, target string, weight long"),
+        tuples(spark, edges, "source string, target string, weight long"),
     )
     assert dict(rows_of(found)) == pytest.approx(exact_page_rank(nodes, weights), abs=1e-9)
 

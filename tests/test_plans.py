@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the jobs' scaling rests."""
 
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from io import StringIO
 from types import SimpleNamespace
@@ -11,7 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import delivery, feed, frame, trade
 from tradestrata.operators.codec import json_decode
-from tradestrata.operators.skew import BROADCAST_BYTES, ROWS_PER_TASK, as_lookup, hot_key_test
+from tradestrata.operators.skew import (
+    BROADCAST_BYTES,
+    ROWS_PER_TASK,
+    as_lookup,
+    hot_key_test,
+    join_lookup,
+)
+from tradestrata.plans.bronze import ARRIVAL, EVENT_TIME, BronzeTable
 from tradestrata.plans.silver import split_by_side
 from tradestrata.queries import activity, ingest, prices
 from tradestrata.queries.workspace import bronze_trades
@@ -19,6 +27,14 @@ from tradestrata.sources.catalog import catalog_scan
 from tradestrata.sources.datasets import load
 from tradestrata.sources.scratch import scratch_root, stage
 
+# Spark's own handling of skewed joins, scaled down to test data.
+EAGER_SKEW_SPLITTING = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
 
 def plan_of(rows):
     with redirect_stdout(StringIO()) as text:
@@ -61,23 +77,43 @@ def test_the_bronze_view_prunes_partitions_of_its_snapshot(spark, lakehouse):
     assert [row.operation_id for row in east.collect()] == ["b"]
 
 
-def test_a_lookup_is_broadcast_only_within_the_limit_and_hot_keys_split_beyond(spark, configure):
-    facts = spark.range(0, 90_000, 1, 8).withColumn("k", F.expr("if(id % 3 = 0, 0, id % 500)"))
+@pytest.fixture
+def facts(spark):
+    return spark.range(0, 90_000, 1, 8).withColumn("k", F.expr("if(id % 3 = 0, 0, id % 500)"))
+
+
+def test_a_lookup_is_broadcast_only_within_the_limit(facts, configure):
     totals = facts.groupBy("k").count()
     assert "BroadcastHashJoin" in plan_of(facts.join(as_lookup(totals), "k"))
 
-    configure({
-        BROADCAST_BYTES: 1_000,
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    })
+    configure({BROADCAST_BYTES: 1_000, **EAGER_SKEW_SPLITTING})
     joined = facts.join(as_lookup(totals), "k")
     assert len(joined.collect()) == 90_000
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+@pytest.mark.parametrize(("how", "count"), [("left", 90_000), ("left_anti", 30_000)])
+def test_a_hot_key_stays_spread_where_the_lookup_is_too_large(facts, configure, how, count):
+    configure({BROADCAST_BYTES: 1_000, ROWS_PER_TASK: 1_000})
+    even_keys = facts.where("k % 2 = 0").select("k").distinct()
+    joined = join_lookup(facts, even_keys, ["k"], how).withColumn("task", F.spark_partition_id())
+    rows = joined.collect()
+    assert len(rows) == count
+    assert max(Counter(row.task for row in rows if row.k == 0).values(), default=0) < 4_000
+
+
+@pytest.mark.parametrize(("policy", "joins"), [(ARRIVAL, 1), (EVENT_TIME, 2)])
+def test_reading_bronze_splits_a_much_repeated_id(spark, facts, configure, tmp_path, policy, joins):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, **EAGER_SKEW_SPLITTING})
+    usual = {name: F.lit(value) for name, value in trade().items()}
+    bronze = BronzeTable(spark, str(tmp_path), policy=policy)
+    bronze.overwrite(facts.withColumns(usual | {"operation_id": F.col("k"), "price": F.col("id")}))
+    bronze.apply(feed(spark, delivery("0"), delivery("1", traded=-1)))
+    rows = bronze.read()
+    assert Counter(row.operation_id for row in rows.collect())["0"] == 1
+    assert len(set(re.findall(r"\(skew=true\) (Left\w+)", plan_of(rows)))) == joins
+
+
 def test_only_crowded_keys_count_as_hot(spark, configure):
     rows = spark.range(3_000).select(F.expr("if(id % 3 = 0, 0, id) AS k"))
     assert hot_key_test(rows, ["k"]) is None

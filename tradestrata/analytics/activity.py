@@ -24,12 +24,12 @@ _GRAINS = {"day": utc_day, "week": utc_week, "month": utc_month}
 
 
 def trade_trends(trades: DataFrame, grain: str = "day") -> DataFrame:
-    """Give each exchange's trades and mean price per day, week or month, against its previous one."""
-    price = F.col("price")
+    """Give each exchange's trades and mean price per day, week or month, with their change."""
+    finite_price = F.when(is_finite(F.col("price")), F.col("price"))
     periods = (
         trades.where(has("timestamp"))
         .groupBy("exchange", _GRAINS[grain]("timestamp").alias(grain))
-        .agg(F.count("*").alias("trades"), F.avg(F.when(is_finite(price), price)).alias("mean_price"))
+        .agg(F.count("*").alias("trades"), F.avg(finite_price).alias("mean_price"))
     )
     in_order = Window.partitionBy("exchange").orderBy(grain)
     return periods.withColumns({

@@ -7,7 +7,7 @@ from tradestrata.functions.prices import is_finite
 from tradestrata.functions.times import DAY, add_seconds, span_number, utc_week
 from tradestrata.functions.trades import has, is_quote
 from tradestrata.operators.quantiles import median_and_deviation, value_counts
-from tradestrata.operators.skew import as_lookup, hot_key_test
+from tradestrata.operators.skew import as_lookup, hot_key_test, join_lookup
 from tradestrata.sources.scratch import checkpoint
 
 Z_LIMIT = 3.0
@@ -17,7 +17,7 @@ _TICK = ("timestamp", "price", "exchange")
 
 
 def far_from_mean(trades: DataFrame, history: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:
-    """Keep the trades, of a table or a stream, with a high ``z_score`` in their symbol's history."""
+    """Keep the stored or streamed trades with a high ``z_score`` in their symbol's history."""
     is_priced = has("symbol") & is_finite(F.col("price"))
     spread = F.when(F.min("price") < F.max("price"), F.stddev_samp("price"))
     norms = (
@@ -41,7 +41,7 @@ def far_from_weekly_median(trades: DataFrame, limit: float = 6, min_trades: int
     norms = median_and_deviation(value_counts(quotes, group, F.col("price")), group)
     usable = norms.where((F.col("count") >= min_trades) & (F.col("deviation") > 0))
     return (
-        quotes.join(as_lookup(usable), group)
+        join_lookup(quotes, usable, group)
         .where(F.abs(F.col("price") - F.col("median")) > limit * F.col("deviation"))
         .select(*trades.columns, "median", "deviation")
         .withColumnsRenamed({"median": "median_price", "deviation": "median_deviation"})
@@ -73,7 +73,7 @@ def cross_exchange_gaps(
         ticks = hot.groupBy(*moment).agg(F.max("price").alias("price"))
         found = _with_counterpart(ticks, openers.where(is_hot)).drop("price")
         rest = _with_counterpart(quotes.where(~is_hot), openers.where(~is_hot))
-        compared = rest.unionByName(hot.join(found, moment))
+        compared = rest.unionByName(join_lookup(hot, found, moment))
 
     is_recent = F.col("other.timestamp") >= add_seconds("timestamp", -within_seconds)
     is_apart = ~(F.col("price") / F.col("other.price")).between(lowest, highest)
@@ -97,6 +97,7 @@ def _with_counterpart(rows: DataFrame, openers: DataFrame) -> DataFrame:
     tick, previous, exchange = F.struct(*_TICK), F.col("previous"), F.col("exchange")
     before_run = F.last(F.when(previous.exchange != exchange, previous), ignorenulls=True)
     last = F.col("last")
+    other = F.when(last.tick.exchange != exchange, last.tick).otherwise(last.before_run)
     return (
         rows.unionByName(openers.withColumn("opens", F.lit(True)), allowMissingColumns=True)
         .withColumn("micros", F.unix_micros("timestamp"))
@@ -104,8 +105,5 @@ def _with_counterpart(rows: DataFrame, openers: DataFrame) -> DataFrame:
         .withColumn("before_run", before_run.over(so_far))
         .withColumn("last", F.max(F.struct(tick.alias("tick"), "before_run")).over(earlier))
         .where(F.col("opens").isNull())
-        .select(
-            *rows.columns,
-            F.when(last.tick.exchange != exchange, last.tick).otherwise(last.before_run).alias("other"),
-        )
+        .select(*rows.columns, other.alias("other"))
     )

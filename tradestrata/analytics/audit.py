@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradestrata.functions.times import BATCH_SECONDS, add_seconds
 from tradestrata.functions.trades import has
-from tradestrata.operators.skew import as_lookup
+from tradestrata.operators.skew import join_lookup
 from tradestrata.schemas import TRADE_COLUMNS
 
 _VALUE_COLUMNS = [name for name in TRADE_COLUMNS if name != "operation_id"]
@@ -61,7 +61,7 @@ def stale_overwrites(stored: DataFrame, kept: DataFrame) -> DataFrame:
         "operation_id", "batch_start", "sequence_number", "timestamp"
     )
     before_all_batches = (
-        stored.join(as_lookup(incoming.select("operation_id")), "operation_id", "left_semi")
+        join_lookup(stored, incoming.select("operation_id"), ["operation_id"], "left_semi")
         .groupBy("operation_id")
         .agg(F.max("timestamp").alias("timestamp"))
     )
@@ -85,7 +85,8 @@ def exchange_moves(kept: DataFrame) -> DataFrame:
         .withColumn("previous", previous)
         .where(F.col("previous") != F.struct("exchange"))
         .groupBy(
-            F.col("previous.exchange").alias("from_exchange"), F.col("exchange").alias("to_exchange")
+            F.col("previous.exchange").alias("from_exchange"),
+            F.col("exchange").alias("to_exchange"),
         )
         .agg(F.count("*").alias("moves"), F.count_distinct("operation_id").alias("trades"))
     )

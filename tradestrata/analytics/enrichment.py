@@ -9,7 +9,7 @@ from tradestrata.operators.upsert import latest_per_key
 
 
 def local_time() -> Column:
-    """Shift the trade time by ``utc_offset_minutes``, so that UTC functions read the local clock."""
+    """Shift the trade time by ``utc_offset_minutes``, so UTC functions read the local clock."""
     return add_seconds("timestamp", F.col("utc_offset_minutes").cast("long") * MINUTE)
 
 

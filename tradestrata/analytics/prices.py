@@ -14,7 +14,7 @@ from tradestrata.operators.series import exponential_averages, pairwise_correlat
 
 
 def daily_bars(trades: DataFrame) -> DataFrame:
-    """Give each symbol's open, high, low and close per UTC day; price orders simultaneous trades."""
+    """Give each symbol's open, high, low and close per UTC day; ties in time go by price."""
     tick = F.struct("timestamp", "price")
     return (
         trades.where(is_quote())
@@ -106,7 +106,7 @@ def trend_fit(closes: DataFrame, min_days: int = 10, days_ahead: int = 7) -> Dat
 
 
 def histogram(trades: DataFrame, width: int = 50, top_band: int = 2_000) -> DataFrame:
-    """Count each exchange's and side's trades per price band; unusable prices have the band null."""
+    """Count each exchange's and side's trades per price band; null is the band of bad prices."""
     price = F.col("price")
     band = F.floor(F.least(price, F.lit(top_band)) / width) * width
     price_from = F.when(is_finite(price) & (price >= 0), band).cast("int")

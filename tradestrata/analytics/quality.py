@@ -6,7 +6,7 @@ from pyspark.sql.types import StructField
 
 from tradestrata.functions.text import ascii_lower, ascii_upper, empty_to_null, squeeze_spaces
 from tradestrata.functions.trades import has, has_side
-from tradestrata.operators.skew import as_lookup
+from tradestrata.operators.skew import as_lookup, join_lookup
 from tradestrata.schemas import DOUBLE, SIDES, STRING, TIMESTAMP, TRADE_COLUMNS
 
 
@@ -74,7 +74,7 @@ def double_bookings(trades: DataFrame) -> DataFrame:
     hashed = booked.withColumn("hash", F.xxhash64(*terms))
     repeated = hashed.groupBy("hash").count().where("count > 1").select("hash")
     return (
-        hashed.join(as_lookup(repeated), "hash", "left_semi")
+        join_lookup(hashed, repeated, ["hash"], "left_semi")
         .groupBy(*terms)
         .agg(
             F.count_distinct("operation_id").alias("bookings"),

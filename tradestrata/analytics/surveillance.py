@@ -7,7 +7,7 @@ from tradestrata.functions.times import utc_day
 from tradestrata.functions.trades import has, has_side, is_quote, is_sale
 from tradestrata.operators.graph import connected_components
 from tradestrata.operators.similarity import similar_sets
-from tradestrata.operators.skew import as_lookup
+from tradestrata.operators.skew import join_lookup
 from tradestrata.sources.scratch import stage
 
 
@@ -34,7 +34,7 @@ def trader_rings(trades: DataFrame) -> DataFrame:
     links = _links_from_traders(entries).union(_links_from_deals(entries))
     members = connected_components(links).toDF("person_name", "ring")
     sizes = members.groupBy("ring").agg(F.count("*").alias("ring_size"))
-    return members.join(as_lookup(sizes), "ring").select("person_name", "ring", "ring_size")
+    return join_lookup(members, sizes, ["ring"]).select("person_name", "ring", "ring_size")
 
 
 def _deal_entries(trades: DataFrame) -> DataFrame:
@@ -49,12 +49,12 @@ def _deal_entries(trades: DataFrame) -> DataFrame:
         .where("sales > 0 AND sales < size")
     )
     entries = stage(
-        sides.join(as_lookup(deals), terms)
+        join_lookup(sides, deals, terms)
         .select("name", "sells", F.struct("size", *terms).alias("deal"))
         .distinct()
     )
     traders = entries.groupBy("name").agg(F.count("*").alias("size")).where("size > 1")
-    return entries.join(as_lookup(traders), "name").select(
+    return join_lookup(entries, traders, ["name"]).select(
         F.struct("size", "name").alias("trader"), "sells", "deal"
     )
 
@@ -91,5 +91,5 @@ def _links_from_deals(entries: DataFrame) -> DataFrame:
         F.min(F.when(sells, name)).alias("seller"), F.min(F.when(~sells, name)).alias("buyer")
     )
     opponent = F.when(sells, F.col("buyer")).otherwise(F.col("seller"))
-    two_sided = as_lookup(anchors.where(has("seller", "buyer")))
-    return in_both.join(two_sided, meeting).select(name, opponent)
+    two_sided = anchors.where(has("seller", "buyer"))
+    return join_lookup(in_both, two_sided, meeting).select(name, opponent)

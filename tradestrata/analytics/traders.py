@@ -70,7 +70,8 @@ def cohorts(trades: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("person_name")))
     )
-    age = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    years = F.year("month") - F.year("cohort_month")
+    age = 12 * years + F.month("month") - F.month("cohort_month")
     cohort_size = F.max("active_traders").over(Window.partitionBy("cohort_month"))
     return (
         active_months.groupBy("cohort_month", age.alias("months_since"))

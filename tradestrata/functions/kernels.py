@@ -57,7 +57,7 @@ def correlate_tile(tile: pd.DataFrame, min_common: int) -> pd.DataFrame:
     })
 
 
-def contract_edges(frames: Iterator[pd.DataFrame], max_edges: int) -> Iterator[pd.DataFrame]:
+def condense_edges(frames: Iterator[pd.DataFrame], max_edges: int) -> Iterator[pd.DataFrame]:
     """Replace each run of edges by links from its nodes to the least node they reach within it."""
     run, size = [], 0
     for frame in frames:

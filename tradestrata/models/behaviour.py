@@ -56,7 +56,7 @@ def unusual_traders(trades: DataFrame, min_trades: int = 5) -> DataFrame:
 
 
 def _habits(trades: DataFrame) -> DataFrame:
-    """Count each trader's trades per ``aspect`` and ``habit``: a time slot, symbol or price band."""
+    """Count each trader's trades per ``habit``: a time slot, a symbol or a price band."""
     band = F.round((F.log("price") - F.log("month_median")) / _PRICE_BAND)
     clipped = F.greatest(F.least(band, F.lit(_OUTERMOST_BAND)), F.lit(-_OUTERMOST_BAND)).cast("int")
     slot = F.floor(utc_hour("timestamp") / _HOURS_PER_SLOT)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradestrata.functions.times import utc_month, utc_week
 from tradestrata.functions.trades import has, has_market_price, is_quote
-from tradestrata.operators.skew import as_lookup
+from tradestrata.operators.skew import as_lookup, join_lookup
 from tradestrata.sources.scratch import stage
 
 _PERIODS = {"month": utc_month, "week": utc_week}
@@ -40,7 +40,7 @@ def median_prices(trades: DataFrame, period: str) -> DataFrame:
 
 def price_features(trades: DataFrame, ids: DataFrame) -> DataFrame:
     """Describe how odd the price of each of some trades is; an id's oddest row counts."""
-    chosen = trades.join(as_lookup(ids.distinct()), "operation_id", "left_semi")
+    chosen = join_lookup(trades, ids.distinct(), ["operation_id"], "left_semi")
     price = F.when(has_market_price(), F.col("price"))
     for period, start_of in _PERIODS.items():
         chosen = (
@@ -48,7 +48,8 @@ def price_features(trades: DataFrame, ids: DataFrame) -> DataFrame:
             .join(as_lookup(median_prices(trades, period)), ["symbol", period], "left")
             .withColumn(f"off_{period}", suspicion(price, F.col(f"{period}_median")))
         )
-    flagged = chosen.withColumns({"no_price": ~has("price"), "impossible_price": ~has_market_price()})
+    flags = {"no_price": ~has("price"), "impossible_price": ~has_market_price()}
+    flagged = chosen.withColumns(flags)
     return flagged.groupBy("operation_id").agg(
         *(F.max(F.col(name).cast("double")).alias(name) for name in _FEATURES)
     )
@@ -57,11 +58,12 @@ def price_features(trades: DataFrame, ids: DataFrame) -> DataFrame:
 def score_reviews(reviews: DataFrame, trades: DataFrame, since: datetime) -> DataFrame:
     """Score the cases opened since a time, by logistic regression on the verdicts before it."""
     features = price_features(trades, reviews.select("operation_id"))
-    cases = stage(
-        reviews.join(features.withColumn("trade_found", F.lit(True)), "operation_id", "left").fillna(
-            {"trade_found": False, **dict.fromkeys(_FEATURES, 0.0)}
-        )
-    ).withColumn("features", array_to_vector(F.array(*_FEATURES)))
+    found = features.withColumn("trade_found", F.lit(True))
+    cases = (
+        stage(join_lookup(reviews, found, ["operation_id"], "left"))
+        .fillna({"trade_found": False, **dict.fromkeys(_FEATURES, 0.0)})
+        .withColumn("features", array_to_vector(F.array(*_FEATURES)))
+    )
     settled = cases.where((F.col("opened_at") < since) & has("is_error"))
     newer = cases.where(F.col("opened_at") >= since).drop("is_error")
 

@@ -67,6 +67,6 @@ def json_decode(messages: DataFrame, schema: StructType = TRADE) -> DataFrame:
     takes any other JSON value as JSON text, in Spark's spelling: 1.50 becomes 1.5.
     """
     parsed = with_json_object(messages, struct(**dict.fromkeys(schema.names, STRING)))
-    fields = F.col("fields")
-    as_text = parsed.withColumns({"malformed": fields.isNull()} | {c: fields[c] for c in schema.names})
+    texts = {name: F.col("fields")[name] for name in schema.names}
+    as_text = parsed.withColumns({"malformed": F.col("fields").isNull(), **texts})
     return conform_to_schema(as_text, struct(messages.schema, struct(malformed=BOOLEAN), schema))

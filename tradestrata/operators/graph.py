@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradestrata.functions.kernels import contract_edges
-from tradestrata.operators.skew import ROWS_PER_TASK, as_lookup, limit_of
+from tradestrata.functions.kernels import condense_edges
+from tradestrata.operators.skew import ROWS_PER_TASK, join_lookup, limit_of
 from tradestrata.sources.scratch import checkpoint, stage
 
 _STEPS_PER_CHECK = 6
@@ -15,16 +15,16 @@ _STEPS_PER_CHECK = 6
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of a two-column table of edges its ``component``: the least node in it.
 
-    Tasks first contract bounded runs of edges on their own. What still spans tasks is joined up
+    Tasks first condense bounded runs of edges on their own. What still spans tasks is joined up
     by alternating large-star and small-star steps (Kiveris et al., 2014), whose number grows with
     the logarithm of a chain's length. An edge from a node to itself is ignored.
     """
-    links = _contract(_as_links(edges, *map(F.col, edges.columns)))
+    links = _condense(_as_links(edges, *map(F.col, edges.columns)))
     while not _are_stars(links):
         jumped = stage(_as_links(_with_least_parent(links, "parent"), F.col("child"), _least()))
         siblings = _with_least_parent(jumped, "child")
         mover = F.when(F.col("parent") == _least(), F.col("child")).otherwise(F.col("parent"))
-        links = _contract(_as_links(siblings, mover, _least()))
+        links = _condense(_as_links(siblings, mover, _least()))
     roots = links.select("parent", "parent").distinct()
     return links.union(roots).toDF("node", "component")
 
@@ -54,16 +54,16 @@ def _as_links(edges: DataFrame, one: Column, other: Column) -> DataFrame:
     return edges.where(one != other).select(*ends).distinct()
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _condense(links: DataFrame) -> DataFrame:
     max_edges = limit_of(links, ROWS_PER_TASK)
-    contracted = links.mapInPandas(lambda frames: contract_edges(frames, max_edges), links.schema)
-    return stage(contracted.distinct())
+    condensed = links.mapInPandas(lambda frames: condense_edges(frames, max_edges), links.schema)
+    return stage(condensed.distinct())
 
 
 def _with_least_parent(links: DataFrame, end: str) -> DataFrame:
     """Add the least parent of the node at one end of each link."""
     least = links.groupBy(F.col("child").alias(end)).agg(F.min("parent").alias("least_parent"))
-    return links.join(as_lookup(least), end, "left")
+    return join_lookup(links, least, [end], "left")
 
 
 def _least() -> Column:

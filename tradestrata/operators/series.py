@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +24,7 @@ def exponential_averages(
     """
     schema = struct(rows.schema, **dict.fromkeys(weights, DOUBLE))
     in_order = rows.repartition(key).sortWithinPartitions(key, order)
-    smooth = partial(smooth_sorted, key=key, value=value, weights=dict(weights))
-    return in_order.mapInPandas(lambda frames: smooth(frames), schema)
+    return in_order.mapInPandas(lambda frames: smooth_sorted(frames, key, value, weights), schema)
 
 
 def pairwise_correlation(
@@ -47,7 +45,10 @@ def pairwise_correlation(
         .select("name", F.col("points.step").alias("steps"), F.col("points.value").alias("values"))
     )
     blocks = max(math.ceil(series.count() / series_per_block), 1)
-    tile = {"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")}
+    tile = {
+        "left_block": F.least("block", "partner"),
+        "right_block": F.greatest("block", "partner"),
+    }
     pairs = (
         series.withColumn("block", F.pmod(F.xxhash64("name"), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))

@@ -25,15 +25,33 @@ def limit_of(rows: DataFrame, setting: str) -> int:
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare a table for being joined to a much larger one.
+    """Prepare a table that should be small for being joined to a large one.
 
     It is computed once and measured. Within the limit it is broadcast, so that the large side is
     not shuffled. Beyond it the join shuffles both sides afresh, which is the one shape in which
     adaptive execution splits a hot key among many tasks.
     """
     stored = checkpoint(rows)
-    size = stored.agg(F.sum(_bytes(F.struct("*"), stored.schema))).first()[0] or 0
-    return stored.hint("broadcast" if size <= limit_of(rows, BROADCAST_BYTES) else "merge")
+    return stored.hint("broadcast" if _fits_broadcast(stored) else "merge")
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, whose keys may be hot, to a lookup that grows with the data.
+
+    The lookup is broadcast if it is within the limit. Otherwise only its part for the hot keys
+    is, so that their rows stay where they are, and the other rows are shuffled. ``how`` is an
+    inner join or one of the left joins.
+    """
+    key, stored = list(key), checkpoint(lookup)
+    if _fits_broadcast(stored):
+        return rows.join(stored.hint("broadcast"), key, how)
+    is_hot = hot_key_test(rows, key)
+    if is_hot is None:
+        return rows.join(stored.hint("merge"), key, how)
+    hot = rows.where(is_hot).join(as_lookup(stored.where(is_hot)), key, how)
+    return rows.where(~is_hot).join(stored.hint("merge"), key, how).union(hot)
 
 
 def key_bucket(key: Sequence[str]) -> Column:
@@ -79,7 +97,7 @@ def number_rows(
 
 
 def number_in_slices(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_by: Column, name: str
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], slice_by: Column, name: str
 ) -> DataFrame:
     """Number rows inside slices of each key, and shift each slice by the rows before it.
 
@@ -103,7 +121,8 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     step = limit_of(rows, ROWS_PER_TASK)
     is_long = last - first >= step
     short = rows.where(~is_long).withColumn("_from", first)
-    pieces = rows.where(is_long).withColumn("_from", F.explode(F.sequence(first, last, F.lit(step))))
+    piece_starts = F.explode(F.sequence(first, last, F.lit(step)))
+    pieces = rows.where(is_long).withColumn("_from", piece_starts)
     spread = short.unionByName(pieces.repartition(shuffle_width(rows), "_from"))
     numbers = F.sequence("_from", F.least(F.col("_from") + step - 1, last))
     return spread.withColumn(name, F.explode(numbers)).drop("_from")
@@ -117,11 +136,16 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _copies_before(key: Sequence[str], order: Sequence[str]) -> Column:
+def _copies_before(key: Sequence[str], order: Sequence[Column | str]) -> Column:
     so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("_copies").over(so_far) - F.col("_copies")
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    size = rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).first()[0] or 0
+    return size <= limit_of(rows, BROADCAST_BYTES)
+
+
 def _bytes(value: Column, data_type: DataType) -> Column:
     """Bound the memory that a value takes in a Spark row."""
     slot = F.lit(_BYTES_PER_VALUE).cast("long")

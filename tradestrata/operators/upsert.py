@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradestrata.operators.skew import join_lookup
 from tradestrata.sources.scratch import stage
 
 
@@ -24,14 +25,11 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 
     A source row replaces all target rows of its key (``updated``) or is added (``inserted``).
     The other target rows are ``kept``. Null keys never match.
-
-    The source is staged. It is then computed once, and Spark knows from its files whether its
-    keys are few enough to broadcast.
     """
     source = stage(source.select(*target.columns))
-    incoming_keys = source.select(key)
-    kept = target.join(incoming_keys, key, "left_anti").withColumn("action", F.lit("kept"))
-    matched = target.join(incoming_keys, key, "left_semi").select(key).distinct()
-    merged = source.join(matched.withColumn("action", F.lit("updated")), key, "left")
-    columns = [*target.columns, "action"]
-    return kept.select(columns).union(merged.fillna({"action": "inserted"}).select(columns))
+    updates = source.select(key, F.lit("updated").alias("action"))
+    marked = join_lookup(target, updates, [key], "left")
+    kept = marked.where(F.col("action").isNull()).withColumn("action", F.lit("kept"))
+    matched = marked.where(F.col("action").isNotNull()).select(key, "action").distinct()
+    incoming = source.join(matched, key, "left").fillna({"action": "inserted"})
+    return kept.unionByName(incoming).select(*target.columns, "action")

@@ -57,7 +57,7 @@ class BronzeTable(KeyedTable):
         Reading merges the stored rows, so another key or policy would give other rows, and a
         compaction would make that permanent.
         """
-        rule = "-".join([self.primary_key, self.partition_key, self.policy, str(self.batch_seconds)])
+        rule = f"{self.primary_key}-{self.partition_key}-{self.policy}-{self.batch_seconds}"
         recorded = [name for name in self._folder.names() if name.startswith(_RULE)]
         if not recorded:
             self._folder.touch(f"{_RULE}{rule}")
@@ -105,7 +105,9 @@ class BronzeTable(KeyedTable):
         withdrawn = [
             int(write.label.removeprefix(_WITHDRAWAL))
             for write in self._writes()
-            if write.kind == FOLD and write.label.startswith(_WITHDRAWAL) and self._is_finished(write)
+            if write.kind == FOLD
+            and write.label.startswith(_WITHDRAWAL)
+            and self._is_finished(write)
         ]
         return self._scan(history.changes).where(~F.unix_seconds("batch_start").isin(withdrawn))
 

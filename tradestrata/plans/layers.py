@@ -73,7 +73,7 @@ class LayerSettings(Settings):
 
 @dataclass(frozen=True, kw_only=True)
 class Lakehouse(BronzeRules):
-    """Three layers under one root, in the databases ``<name>_bronze``, ``_silver`` and ``_gold``."""
+    """Three layers under one root, each in a database named ``<name>_<layer>``."""
 
     root: str = setting("folder that holds all layers")
     name: str = setting("start of the names of the three databases", "lakehouse")

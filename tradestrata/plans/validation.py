@@ -17,7 +17,7 @@ QUARANTINED = struct(MESSAGE, reason=STRING)
 _MAY_BE_NO_STRING = r'\A(?:[\[{"]|(?:true|false|[-+.\deE]+)\z)'
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
+def check_messages(messages: DataFrame) -> DataFrame:
     """Add each message's trade columns, whether it is ``valid``, and if not the ``reason``."""
     reason = (
         F.when(F.col("malformed"), "malformed")
@@ -26,22 +26,22 @@ def judge_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("price").isNull(), "bad_price")
         .when(~has_side().eqNullSafe(True), "unknown_operation")
     )
-    judged = json_decode(messages).withColumn("reason", reason).drop("malformed")
-    return judged.withColumn("valid", F.col("reason").isNull())
+    checked = json_decode(messages).withColumn("reason", reason).drop("malformed")
+    return checked.withColumn("valid", F.col("reason").isNull())
 
 
 def run_validation(messages: DataFrame, valid_trades: Table, quarantine: Table) -> DataFrame:
     """Append each message to exactly one of the two tables, and return the verdicts."""
     reject_payload = F.when(~F.col("valid"), F.col("payload"))
-    judged = stage(judge_messages(messages).withColumn("payload", reject_payload))
+    checked = stage(check_messages(messages).withColumn("payload", reject_payload))
     run_together(
         messages.sparkSession,
         [
-            lambda: valid_trades.append(judged.where("valid")),
-            lambda: quarantine.append(judged.where("NOT valid")),
+            lambda: valid_trades.append(checked.where("valid")),
+            lambda: quarantine.append(checked.where("NOT valid")),
         ],
     )
-    return judged.select("sequence_number", "valid", "reason")
+    return checked.select("sequence_number", "valid", "reason")
 
 
 def _id_is_string() -> Column:

@@ -79,7 +79,8 @@ def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 OFF_HOURS_SQL = f"""
     WITH {BRONZE}, shifted AS (
         SELECT *, timestamp + to_minutes(utc_offset_minutes) AS clock,
-               60 * hour(clock) + minute(clock) BETWEEN opens_minute AND closes_minute - 1 AS is_open
+               60 * hour(clock) + minute(clock) AS minute_of_day,
+               minute_of_day >= opens_minute AND minute_of_day < closes_minute AS is_open
         FROM bronze JOIN exchange_info USING (exchange)
         WHERE clock IS NOT NULL AND opens_minute IS NOT NULL AND closes_minute IS NOT NULL
     )

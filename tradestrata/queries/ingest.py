@@ -4,7 +4,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradestrata import schemas
 from tradestrata.operators import upsert
 from tradestrata.operators.batches import NEWEST_DELIVERY, deliveries
 from tradestrata.operators.conform import conform_to_schema

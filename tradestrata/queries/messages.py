@@ -8,7 +8,7 @@ from tradestrata.operators.codec import json_decode
 from tradestrata.plans.layers import Lakehouse
 from tradestrata.plans.publish import PublishSettings, run_publish
 from tradestrata.plans.validation import QUARANTINED, run_validation
-from tradestrata.queries.shared_sql import FEED, HAS_SIDE, TRADE, decoded, span_start, utc
+from tradestrata.queries.shared_sql import FEED, HAS_SIDE, TRADE, decoded, span_start
 from tradestrata.sources.datasets import load
 from tradestrata.sources.scratch import new_scratch_folder
 

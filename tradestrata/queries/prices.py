@@ -184,7 +184,8 @@ CROSS_EXCHANGE_GAPS_SQL = f"""
     SELECT own.operation_id, own.symbol, own.exchange, own.timestamp, own.price,
            other.exchange AS other_exchange, other.timestamp AS other_timestamp,
            other.price AS other_price
-    FROM numbered AS own JOIN (SELECT *, timestamp::DATE + unnest([0, 1]) AS day FROM quotes) AS other
+    FROM numbered AS own
+    JOIN (SELECT *, timestamp::DATE + unnest([0, 1]) AS day FROM quotes) AS other
     ON own.symbol = other.symbol AND own.timestamp::DATE = other.day
         AND own.exchange <> other.exchange AND other.timestamp < own.timestamp
         AND other.timestamp >= own.timestamp - INTERVAL 24 HOURS

@@ -59,10 +59,13 @@ class KeyedTable(VersionedTable):
         columns = quote_all(self._stored_schema.names)
         stored_key, incoming_key = _tuple("stored", self.key), _tuple("incoming", self.key)
         order = ", ".join(f"{quote(name)} DESC" for name in (*self.newest_by, *self.change_order))
-        applied = self._unbeaten_changes_sql(snapshot, changes) if self.newest_by else changes
+        applied = replacing = changes
+        if self.newest_by:
+            applied = self._unbeaten_changes_sql(snapshot, changes)
+            replacing = _reshuffled(applied)
         return f"""
             SELECT {columns} FROM {snapshot} AS stored
-            LEFT ANTI JOIN {applied} AS incoming ON {stored_key} = {incoming_key}
+            LEFT ANTI JOIN {replacing} AS incoming ON {stored_key} = {incoming_key}
             UNION ALL
             SELECT {columns} FROM (
                 SELECT *, row_number() OVER (PARTITION BY {incoming_key} ORDER BY {order}) AS _place
@@ -74,25 +77,33 @@ class KeyedTable(VersionedTable):
         """
 
     def _unbeaten_changes_sql(self, snapshot: str, changes: str) -> str:
-        """State the changes of those keys for which the snapshot has nothing newer.
-
-        Each rebalance gives the next join a shuffle on both sides, without which Spark would not
-        split a key that the snapshot holds very often.
-        """
+        """State the changes of those keys for which the snapshot has nothing newer."""
         stored_key, incoming_key = _tuple("stored", self.key), _tuple("incoming", self.key)
         stored_rank = _tuple("stored", self.newest_by, as_struct=True)
         incoming_rank = _tuple("incoming", self.newest_by, as_struct=True)
+        newest = f"""(
+            SELECT {incoming_key} AS _key, max({incoming_rank}) AS _rank
+            FROM {changes} AS incoming GROUP BY ALL
+        )"""
+        newer_rows = f"""(
+            SELECT {stored_key} AS _key FROM {snapshot} AS stored
+            LEFT SEMI JOIN {_reshuffled(newest)} ON {stored_key} = _key AND {stored_rank} > _rank
+        )"""
         return f"""(
-            SELECT /*+ REBALANCE */ * FROM {changes} AS incoming LEFT ANTI JOIN (
-                SELECT /*+ REBALANCE */ DISTINCT {stored_key} AS _beaten
-                FROM {snapshot} AS stored LEFT SEMI JOIN (
-                    SELECT /*+ REBALANCE */ {incoming_key} AS _key, max({incoming_rank}) AS _rank
-                    FROM {changes} AS incoming GROUP BY ALL
-                ) ON {stored_key} = _key AND {stored_rank} > _rank
-            ) ON {incoming_key} = _beaten
+            SELECT * FROM {changes} AS incoming
+            LEFT ANTI JOIN (SELECT DISTINCT _key FROM {_reshuffled(newer_rows)})
+            ON {incoming_key} = _key
         )"""
 
 
+def _reshuffled(relation: str) -> str:
+    """Keep a join from sharing its partitioning with the step before or after it.
+
+    Spark splits a key that the snapshot holds very often only in a join that shares with neither.
+    """
+    return f"(SELECT /*+ REBALANCE */ * FROM {relation})"
+
+
 def _tuple(alias: str, names: Sequence[str], as_struct: bool = False) -> str:
     """Refer to columns of a relation as one value."""
     parts = ", ".join(f"{alias}.{quote(name)}" for name in names)

@@ -8,7 +8,7 @@ from tradestrata.analytics.anomalies import Z_LIMIT, far_from_mean
 from tradestrata.functions.times import MINUTE, add_seconds, span_number
 from tradestrata.functions.trades import has, has_side, is_purchase, is_sale
 from tradestrata.operators.batches import deliveries
-from tradestrata.operators.skew import as_lookup
+from tradestrata.operators.skew import join_lookup
 from tradestrata.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 from tradestrata.sources.keyed import KeyedTable
 from tradestrata.sources.versioned import VersionedTable
@@ -60,17 +60,18 @@ class QuickReversals:
 
     def _update(self, batch: DataFrame, label: str) -> None:
         self._legs.append(batch, label)
-        touched = as_lookup(self._in_slots(batch).select(*_SLOT).distinct())
-        legs = self._in_slots(self._legs.read())
-        purchases = legs.where(is_purchase()).join(touched, _SLOT, "left_semi")
-        sales = legs.where(is_sale()).join(as_lookup(_purchase_times(purchases)), _SLOT)
+        touched = self._in_slots(batch).select("slot_hash").distinct()
+        legs = join_lookup(self._in_slots(self._legs.read()), touched, ["slot_hash"], "left_semi")
+        legs = join_lookup(legs, _two_sided_slots(legs), ["slot_hash"], "left_semi")
+        sales = join_lookup(legs.where(is_sale()), _purchase_times(legs), _SLOT)
         found = sales.withColumns({"sold_at": F.col("timestamp"), "bought_at": self._last_match()})
         self.alerts.upsert(found.where(has("bought_at")), label)
 
     def _in_slots(self, legs: DataFrame) -> DataFrame:
         """Put a sale into the span of its time, and a purchase into that span and the next."""
         own = span_number("timestamp", self.within_seconds)
-        return legs.withColumn("span", F.explode(F.sequence(own, own + is_purchase().cast("long"))))
+        spans = F.explode(F.sequence(own, own + is_purchase().cast("long")))
+        return legs.withColumn("span", spans).withColumn("slot_hash", F.xxhash64(*_SLOT))
 
     def _last_match(self) -> Column:
         earliest, sale_id = add_seconds("timestamp", -self.within_seconds), F.col("operation_id")
@@ -82,13 +83,20 @@ class QuickReversals:
         return F.array_max(F.filter("purchases", matches).timestamp)
 
 
-def _purchase_times(purchases: DataFrame) -> DataFrame:
+def _two_sided_slots(legs: DataFrame) -> DataFrame:
+    """Find, by their hashes alone, the few slots that have both a sale and a purchase."""
+    has_both = (F.bool_or(is_sale()) & F.bool_or(is_purchase())).alias("has_both")
+    return legs.groupBy("slot_hash").agg(has_both).where("has_both").select("slot_hash")
+
+
+def _purchase_times(legs: DataFrame) -> DataFrame:
     """List each slot's purchases with one entry per second, so that no sale meets them all.
 
     A second's least and greatest id are enough to tell whether it has an id other than a sale's.
     """
     return (
-        purchases.groupBy(*_SLOT, "timestamp")
+        legs.where(is_purchase())
+        .groupBy(*_SLOT, "timestamp")
         .agg(F.min("operation_id").alias("least_id"), F.max("operation_id").alias("greatest_id"))
         .groupBy(*_SLOT)
         .agg(F.collect_list(F.struct("timestamp", "least_id", "greatest_id")).alias("purchases"))

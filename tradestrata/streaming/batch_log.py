@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradestrata.functions.times import BATCH_SECONDS
 from tradestrata.operators.batches import with_batch_start
-from tradestrata.operators.skew import as_lookup
+from tradestrata.operators.skew import join_lookup
 from tradestrata.plans.bronze import BronzeTable
 from tradestrata.schemas import LONG, TIMESTAMP, struct
 from tradestrata.sources.versioned import VersionedTable
@@ -22,13 +22,13 @@ def batch_statistics(
     batch_seconds: int = BATCH_SECONDS,
 ) -> DataFrame:
     """Count what each batch of a feed receives, inserts and updates in a table of stored rows."""
-    incoming = as_lookup(feed.select(key).distinct())
-    known = stored.join(incoming, key, "left_semi").select(key, F.lit(True).alias("is_stored"))
+    matched = join_lookup(stored, feed.select(key).distinct(), [key], "left_semi")
+    known = matched.select(key, F.lit(True).alias("is_stored")).distinct()
     per_key = with_batch_start(feed, batch_seconds).groupBy(key, "batch_start").count()
     came_before = F.row_number().over(Window.partitionBy(key).orderBy("batch_start")) > 1
     is_update = F.col("is_stored").isNotNull() | (F.col(key).isNotNull() & came_before)
     return (
-        per_key.join(known.distinct(), key, "left")
+        per_key.join(known, key, "left")
         .withColumn("is_update", is_update)
         .groupBy("batch_start")
         .agg(

@@ -51,8 +51,9 @@ class Consumer(Settings):
                 handle(rows, f"{identity}_{batch_id}")
 
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
-        writer = stream.writeStream.outputMode("update" if stateful else "append").trigger(**trigger)
-        return writer.foreachBatch(on_batch).start(checkpointLocation=self.checkpoint)
+        writer = stream.writeStream.outputMode("update" if stateful else "append")
+        writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        return writer.foreachBatch(on_batch).start()
 
     def store_updates(
         self,

@@ -45,17 +45,17 @@ class LatenessSplit:
         newest = F.max(F.when(time <= F.col("arrival_time"), time)).alias("newest")
         cutoffs = self._cutoffs(batch.groupBy("batch_start").agg(newest))
         verdict = F.when(time.isNull(), "undated").when(time < F.col("cutoff"), "late")
-        judged = batch.join(as_lookup(cutoffs), "batch_start").withColumn(
+        labelled = batch.join(as_lookup(cutoffs), "batch_start").withColumn(
             "verdict", verdict.otherwise("timely")
         )
-        counts = judged.groupBy("batch_start", "cutoff").agg(
+        counts = labelled.groupBy("batch_start", "cutoff").agg(
             *(F.count_if(F.col("verdict") == name).alias(name) for name in _VERDICTS), newest
         )
         run_together(
             batch.sparkSession,
             [
-                lambda: self.timely.append(judged.where("verdict = 'timely'"), label),
-                lambda: self.aside.append(judged.where("verdict != 'timely'"), label),
+                lambda: self.timely.append(labelled.where("verdict = 'timely'"), label),
+                lambda: self.aside.append(labelled.where("verdict != 'timely'"), label),
                 lambda: self._log.append(counts, label),
             ],
         )

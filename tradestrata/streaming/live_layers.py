@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradestrata.functions.trades import has, has_side, side_table
 from tradestrata.operators.batches import kept_per_batch
-from tradestrata.operators.skew import as_lookup
+from tradestrata.operators.skew import join_lookup
 from tradestrata.plans.bronze import BronzeTable
 from tradestrata.plans.gold import count_by_exchange
 from tradestrata.plans.layers import SideTables
@@ -73,7 +73,7 @@ def count_changes(stored: DataFrame, kept: DataFrame, key: str = "operation_id")
     return (
         counted(kept, +1)
         .union(counted(replaced, -1))
-        .union(counted(stored.join(as_lookup(first_batches), key), -1))
+        .union(counted(join_lookup(stored, first_batches, [key]), -1))
         .groupBy("batch_start", "gold_table", "exchange")
         .agg(F.sum("change").alias("change"))
     )

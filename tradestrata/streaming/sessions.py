@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradestrata.functions.times import MINUTE, add_seconds, span_number
 from tradestrata.functions.trades import has, is_purchase
 from tradestrata.operators.batches import deliveries
-from tradestrata.operators.skew import as_lookup
+from tradestrata.operators.skew import join_lookup
 from tradestrata.schemas import LONG, STRING, TIMESTAMP, struct
 from tradestrata.sources.keyed import KeyedTable
 from tradestrata.streaming.consumer import COMPACT_AFTER, Consumer
@@ -37,8 +37,8 @@ def start_sessions(
     """Group each trader's trades into sessions; a pause of more than the gap starts a new one."""
 
     def merge(batch: DataFrame, label: str) -> None:
-        active = as_lookup(batch.select("person_name").distinct())
-        stored = sessions.read().join(active, "person_name", "left_semi")
+        active = batch.select("person_name").distinct()
+        stored = join_lookup(sessions.read(), active, ["person_name"], "left_semi")
         changes = _merged(stored, _fragments(batch, gap_seconds), gap_seconds)
         sessions.upsert(changes, label, remove_where=F.col("absorbed"))
 
