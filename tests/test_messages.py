@@ -16,7 +16,7 @@ from tradestrata.functions.times import format_timestamp, parse_timestamp
 from tradestrata.operators.codec import json_decode
 from tradestrata.operators.conform import conform_to_schema
 from tradestrata.plans.publish import PublishSettings, run_publish
-from tradestrata.plans.validation import QUARANTINED, run_validation
+from tradestrata.plans.validation import run_validation, validation_tables
 from tradestrata.queries import steps
 from tradestrata.queries.messages import publish_trades
 from tradestrata.sources.messages import from_kafka_records, to_kafka_records
@@ -189,7 +189,7 @@ def test_kafka_records_round_trip(spark):
 
 def test_every_message_is_stored_or_quarantined(spark, lakehouse):
     cases = [
-        (message({"price": "-1.5", "symbol": 7}), None),
+        (message({"operation_id": "7", "price": "-1.5", "symbol": 7}), None),
         (message("{"), "malformed"),
         (message({"operation_id": 7, "price": None}), "missing_id"),
         (message({"operation_id": {"a": 1}}), "missing_id"),
@@ -198,9 +198,8 @@ def test_every_message_is_stored_or_quarantined(spark, lakehouse):
         (message({"price": True, "operation": None}), "bad_price"),
         (message({"operation": "Sale"}), "unknown_operation"),
     ]
-    valid = lakehouse.new_table(spark, "bronze", "valid", schemas.TRADE)
-    quarantine = lakehouse.new_table(spark, "bronze", "quarantine", QUARANTINED)
-    run_validation(frame(spark, [row for row, _ in cases], schemas.MESSAGE), valid, quarantine)
-    assert_rows(valid.read(), [trade(price=-1.5, symbol="7").values()])
+    run_validation(frame(spark, [row for row, _ in cases], schemas.MESSAGE), lakehouse)
+    valid, quarantine = validation_tables(spark, lakehouse)
+    assert_rows(valid.read(), [trade("7", price=-1.5, symbol="7").values()])
     rejects = [(row["payload"], reason) for row, reason in cases if reason]
     assert_rows(quarantine.read().select("payload", "reason"), rejects)

@@ -133,5 +133,6 @@ def test_a_cluster_gets_only_the_scratch_space_that_it_names():
 
 
 def test_staged_rows_lie_in_scratch_space(spark):
-    root = urlparse(spark.sparkContext.getCheckpointDir()).path
-    assert all(urlparse(file).path.startswith(root) for file in stage(spark.range(3)).inputFiles())
+    files = stage(spark.range(3)).inputFiles()
+    root = spark.conf.get("spark.checkpoint.dir")
+    assert files and all(urlparse(file).path.startswith(root) for file in files)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import at, delivery, drop_file, feed, frame, message, trade
+from tests.builders import at, delivery, drop_file, feed, frame, message, trade, tuples
 from tests.comparison import assert_rows
 from tradestrata import schemas
 from tradestrata.operators.routing import pool
@@ -112,6 +112,14 @@ def test_a_replay_delivers_whole_batches_in_order(spark, bronze, triggers, write
     assert_rows(bronze.read().select("price"), [(7.0,)])
 
 
+def test_the_audit_notices_a_read_of_half_a_batch(spark, bronze):
+    kept = bronze.kept_rows(feed(spark, delivery("a"), delivery("b"), delivery("c", batch=1)))
+    seen = [("gold", "sales", total) for total in (1, 2, 3, 4)] + [("gold", "purchases", 0)]
+    sightings = tuples(spark, seen, "layer string, side string, operations long")
+    torn = drills.torn_reads(sightings, frame(spark, [trade("old")]), kept)
+    assert_rows(torn, [("gold", "sales", 1)])
+
+
 def test_a_replayed_batch_is_logged_once(spark, tmp_path, bronze, output):
     bronze.overwrite(frame(spark, [trade("old"), trade("old"), trade(None)]))
     log = VersionedTable(spark, output, batch_log.BATCH_LOG)

@@ -176,6 +176,8 @@ def test_withdrawals_add_up_and_can_be_repeated(spark, bronze):
     assert bronze.version() == repaired
     bronze.withdraw(at(200))
     assert_rows(prices(bronze), [("old", 10.0), ("old", 10.0), ("rewritten", 1.0)])
+    [first_compaction] = bronze.superseded_folders()
+    assert "-fold-" in first_compaction and "without" not in first_compaction
     with pytest.raises(ValueError, match="No batch"):
         bronze.withdraw(at(50))
 

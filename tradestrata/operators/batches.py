@@ -1,7 +1,8 @@
 """Cutting delivered trades into batches.
 
 A batch is an epoch-aligned span of arrival time. A job that catches up on a backlog thus sees the
-same batches, and stores the same rows, as one that never stopped.
+same batches as one that never stopped. Only where a trigger fires in the middle of a span does the
+rest of that span count as a batch of its own.
 """
 
 from pyspark.sql import DataFrame

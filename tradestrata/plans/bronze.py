@@ -16,7 +16,7 @@ from tradestrata.schemas import LONG, STRING, TIMESTAMP, TRADE, struct
 from tradestrata.settings import Settings, setting
 from tradestrata.sources.catalog import DEFAULT_CATALOG, TableName
 from tradestrata.sources.keyed import KeyedTable
-from tradestrata.sources.versioned import FOLD, Version
+from tradestrata.sources.versioned import FOLD, Version, Write
 
 # Which version of a trade wins: the one in the later batch, or the one with the newer trade time.
 ARRIVAL, EVENT_TIME = "arrival", "event_time"
@@ -97,20 +97,23 @@ class BronzeTable(KeyedTable):
         repaired = self._replay(history, F.col("batch_start") != batch_start)
         self._fold(repaired, history, f"{_WITHDRAWAL}{int(seconds)}")
 
+    def superseded_folders(self) -> list[str]:
+        """List the folders no longer needed; a withdrawal's is its only record, and stays."""
+        records = {f"{self.path}/{write.folder}" for write in self._withdrawals()}
+        return [folder for folder in super().superseded_folders() if folder not in records]
+
     def _replay(self, history: Version, batches: Column) -> DataFrame:
         changes = self._standing_changes(history).where(batches)
         return self._combine(self._scan(history.snapshot), changes)
 
     def _standing_changes(self, history: Version) -> DataFrame:
-        withdrawn = [
-            int(write.label.removeprefix(_WITHDRAWAL))
-            for write in self._writes()
-            if write.kind == FOLD
-            and write.label.startswith(_WITHDRAWAL)
-            and self._is_finished(write)
-        ]
+        withdrawn = [int(write.label.removeprefix(_WITHDRAWAL)) for write in self._withdrawals()]
         return self._scan(history.changes).where(~F.unix_seconds("batch_start").isin(withdrawn))
 
+    def _withdrawals(self) -> list[Write]:
+        folds = (write for write in self._writes() if write.kind == FOLD)
+        return [w for w in folds if w.label.startswith(_WITHDRAWAL) and self._is_finished(w)]
+
 
 @dataclass(frozen=True, kw_only=True)
 class BronzeRules(Settings):

@@ -1,18 +1,17 @@
 """Enforcing the trade schema on raw messages."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradestrata.functions.text import empty_to_null
 from tradestrata.functions.trades import has_side
 from tradestrata.operators.codec import json_decode
-from tradestrata.schemas import MESSAGE, STRING, struct
+from tradestrata.plans.layers import Lakehouse
+from tradestrata.schemas import MESSAGE, STRING, TRADE, struct
 from tradestrata.session import run_together
 from tradestrata.sources.catalog import Table
 from tradestrata.sources.scratch import stage
 
-QUARANTINED = struct(MESSAGE, reason=STRING)
-
 # Decoded text that may stem from a JSON number, truth value, array or object.
 _MAY_BE_NO_STRING = r'\A(?:[\[{"]|(?:true|false|[-+.\deE]+)\z)'
 
@@ -30,8 +29,17 @@ def check_messages(messages: DataFrame) -> DataFrame:
     return checked.withColumn("valid", F.col("reason").isNull())
 
 
-def run_validation(messages: DataFrame, valid_trades: Table, quarantine: Table) -> DataFrame:
-    """Append each message to exactly one of the two tables, and return the verdicts."""
+def validation_tables(spark: SparkSession, lakehouse: Lakehouse) -> tuple[Table, Table]:
+    """Return the table of valid trades and the quarantine, creating them if they are absent."""
+    return (
+        lakehouse.new_table(spark, "bronze", "valid_trades", TRADE),
+        lakehouse.new_table(spark, "bronze", "quarantine", struct(MESSAGE, reason=STRING)),
+    )
+
+
+def run_validation(messages: DataFrame, lakehouse: Lakehouse) -> DataFrame:
+    """Append each message to exactly one of the `validation_tables`, and return the verdicts."""
+    valid_trades, quarantine = validation_tables(messages.sparkSession, lakehouse)
     reject_payload = F.when(~F.col("valid"), F.col("payload"))
     checked = stage(check_messages(messages).withColumn("payload", reject_payload))
     run_together(

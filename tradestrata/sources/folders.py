@@ -10,7 +10,9 @@ class Folder:
     """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop = self._jvm.org.apache.hadoop
+        self._hadoop_path = self._hadoop.fs.Path
         root = self._hadoop_path(path)
         self._file_system = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._file_system.makeQualified(root)
@@ -20,7 +22,14 @@ class Folder:
         """List the files and folders directly inside, in order of name."""
         if not self._file_system.exists(self._root):
             return []
-        return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._root))
+        paths = self._hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(self._root))
+        # As one text the paths take one call into the JVM, not several each.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+    def size(self) -> int:
+        """Count the bytes of all files inside, or of the file that the path names."""
+        return self._file_system.getContentSummary(self._root).getLength()
 
     def holds(self, name: str) -> bool:
         """Tell whether a relative path exists."""

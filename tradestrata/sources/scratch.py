@@ -11,17 +11,16 @@ SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """Return this application's folder inside the one named by ``spark.checkpoint.dir``.
+    """Return the folder named by ``spark.checkpoint.dir``, making sure that Spark uses one too.
 
     A local session without the setting gets a temporary folder. A cluster must name its own.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(SCRATCH_SETTING, None)
     if not context.getCheckpointDir():
-        configured = spark.conf.get(SCRATCH_SETTING, None)
         if not configured and not context.master.startswith("local"):
             raise ValueError(f"Set {SCRATCH_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tradestrata-"))
-    return context.getCheckpointDir()
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -118,13 +118,18 @@ def run_everything_at_once(
     run_refresh(spark, lakehouse)
     run_together(spark, [_then(ingest, ingest_ended), _then(refresh, refresh_ended), watch])
 
-    whole = _totals_after_each_batch(opening_rows, bronze.batch_history(after=opening_version))
-    seen = sightings.read().join(whole, ["side", "operations"], "left_anti")
-    torn = seen.groupBy("layer", "side").agg(F.count("*").alias("torn_reads"))
+    torn = torn_reads(sightings.read(), opening_rows, bronze.batch_history(after=opening_version))
     final = layer_sql(spark, lakehouse, _LAYER_TOTALS)
     return final.join(torn, ["layer", "side"], "left").fillna({"torn_reads": 0})
 
 
+def torn_reads(sightings: DataFrame, opening_rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """Count per layer and side the sighted totals that no whole number of batches explains."""
+    whole = _totals_after_each_batch(opening_rows, kept)
+    unexplained = sightings.join(whole, ["side", "operations"], "left_anti")
+    return unexplained.groupBy("layer", "side").agg(F.count("*").alias("torn_reads"))
+
+
 def _then(action: Callable[[], None], ended: Event) -> Callable[[], None]:
     """Wrap an action so that it signals its end, even by failure."""
 
