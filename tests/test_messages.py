@@ -19,7 +19,7 @@ from tradestrata.plans.publish import PublishSettings, run_publish
 from tradestrata.plans.validation import run_validation, validation_tables
 from tradestrata.queries import steps
 from tradestrata.queries.messages import publish_trades
-from tradestrata.sources.messages import from_kafka_records, to_kafka_records
+from tradestrata.sources.messages import KAFKA_COLUMNS, as_messages, to_kafka_records
 
 
 def payloads(spark, *texts):
@@ -182,7 +182,8 @@ def test_trades_without_an_exchange_are_set_aside(spark, tmp_path):
 
 def test_kafka_records_round_trip(spark):
     ddl = "key binary, value binary, topic string, offset long, timestamp timestamp"
-    messages = from_kafka_records(tuples(spark, [(b"EAST", "é".encode(), "t", 7, NOON)], ddl))
+    records = tuples(spark, [(b"EAST", "é".encode(), "t", 7, NOON)], ddl)
+    messages = as_messages(records, KAFKA_COLUMNS)
     assert messages.schema == schemas.MESSAGE
     assert_rows(to_kafka_records(messages), [("EAST", "é")])
 

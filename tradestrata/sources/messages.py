@@ -10,6 +10,13 @@ from tradestrata.schemas import MESSAGE
 
 FILE_FORMATS = ("parquet", "orc", "json")
 
+KAFKA_COLUMNS = {
+    "sequence_number": "offset",
+    "arrival_time": "timestamp",
+    "partition_key": "key",
+    "payload": "value",
+}
+
 
 def folder_stream(
     spark: SparkSession,
@@ -28,26 +35,28 @@ def stream_source(
     source: str,
     source_format: str = "parquet",
     options: Mapping[str, str] | None = None,
+    columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Open a stream of messages, from a folder or a Kafka topic.
+    """Open a stream of messages, from a folder, a Kafka topic or any other Spark source.
 
-    Kafka needs its connector on the class path and the brokers' address in ``options``.
+    A broker needs its connector on the class path and its address in ``options``. Where a source
+    names a message's columns differently, ``columns`` gives the SQL expression for each.
     """
     if source_format in FILE_FORMATS:
-        return folder_stream(spark, source, MESSAGE, source_format, options)
-    if source_format == "kafka":
+        records = folder_stream(spark, source, MESSAGE, source_format, options)
+    elif source_format == "kafka":
         settings = {"subscribe": source, "startingOffsets": "earliest", **(options or {})}
-        return from_kafka_records(spark.readStream.format("kafka").options(**settings).load())
-    raise ValueError(f"Unknown source format {source_format!r}")
+        records = spark.readStream.format("kafka").options(**settings).load()
+        columns = {**KAFKA_COLUMNS, **(columns or {})}
+    else:
+        records = spark.readStream.format(source_format).options(**(options or {})).load(source)
+    return as_messages(records, columns or {})
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Give Kafka records the columns of a message."""
+def as_messages(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Give a source's records the columns of a message."""
     return records.select(
-        F.col("offset").alias("sequence_number"),
-        F.col("timestamp").alias("arrival_time"),
-        F.col("key").cast("string").alias("partition_key"),
-        F.col("value").cast("string").alias("payload"),
+        *(F.expr(columns.get(f.name, f.name)).cast(f.dataType).alias(f.name) for f in MESSAGE)
     )
 
 

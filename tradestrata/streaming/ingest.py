@@ -11,7 +11,7 @@ from tradestrata.operators.codec import json_decode
 from tradestrata.plans.bronze import BronzeSettings, BronzeTable
 from tradestrata.schemas import DELIVERY, TRADE, struct
 from tradestrata.settings import setting
-from tradestrata.sources.messages import FILE_FORMATS, stream_source
+from tradestrata.sources.messages import stream_source
 from tradestrata.sources.versioned import VersionedTable
 from tradestrata.streaming.consumer import Consumer
 
@@ -23,12 +23,15 @@ class MessageConsumer(Consumer):
     """A consumer, and the stream of raw messages that it reads."""
 
     source: str = setting("message folder or Kafka topic")
-    source_format: str = setting("kind of source", "parquet", (*FILE_FORMATS, "kafka"))
+    source_format: str = setting("parquet, orc, json, kafka or another Spark source", "parquet")
     source_options: Mapping[str, str] | None = setting("options of the Spark reader", None)
+    source_columns: Mapping[str, str] | None = setting("SQL for each column of a message", None)
 
     def messages(self, spark: SparkSession) -> DataFrame:
         """Open the stream."""
-        return stream_source(spark, self.source, self.source_format, self.source_options)
+        return stream_source(
+            spark, self.source, self.source_format, self.source_options, self.source_columns
+        )
 
     def trades(self, spark: SparkSession) -> DataFrame:
         """Open the stream and decode it, skipping the payloads that are not one JSON object.
