@@ -36,9 +36,12 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a reliable checkpoint; lighter than `stage` for a small result."""
+    """Compute rows once into a reliable checkpoint; lighter than `stage` for a small result.
+
+    The columns get new identities, so that the result can be joined to the rows it came from.
+    """
     scratch_root(rows.sparkSession)
-    return rows.checkpoint()
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @contextmanager
