@@ -16,8 +16,8 @@ from tradestrata.analytics.traders import symbol_switches
 from tradestrata.operators import quantiles, series
 from tradestrata.operators.graph import connected_components, page_rank
 from tradestrata.operators.sampling import sample_per_group
-from tradestrata.operators.similarity import similar_sets
-from tradestrata.operators.skew import number_rows
+from tradestrata.operators.similarity import candidate_pairs, signatures, similar_sets
+from tradestrata.operators.skew import ROWS_PER_TASK, number_rows
 from tradestrata.queries import traders
 from tradestrata.queries.workspace import bronze_trades
 
@@ -124,6 +124,15 @@ def test_similar_sets_with_a_crowd_of_copies(spark, any_limits):
     assert set(found) <= expected
 
 
+def test_items_that_everyone_has_do_not_make_everyone_a_candidate(spark, configure):
+    configure({ROWS_PER_TASK: 100})
+    members = [(f"p{n}", item) for n in range(2_000) for item in (-1, -2, -3, 2 * n, 2 * n + 1)]
+    members += [("copier", item) for item in (-1, -2, -3, -4, 0, 1)]
+    items = tuples(spark, members, "owner string, item long")
+    pairs = rows_of(candidate_pairs(signatures(items, 0.7), items, 0.7).select("a", "b"))
+    assert ("copier", "p0") in pairs and len(pairs) < 500
+
+
 def test_copy_traders_in_the_sample_tables(spark, sample_dir):
     moves = defaultdict(set)
     for row in read_table(sample_dir("sf0.01")):

@@ -10,6 +10,7 @@ from tradestrata.operators.skew import ROWS_PER_TASK, join_lookup, limit_of
 from tradestrata.sources.scratch import checkpoint, stage
 
 _STEPS_PER_CHECK = 6
+_EXTRAPOLATIONS = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
     """Give each distinct ``node`` its weighted PageRank ``score``; the scores add up to 1.
 
@@ -107,18 +108,19 @@ def _settle(scores: DataFrame, moves: DataFrame, damping: float, tolerance: floa
     """Pass scores along the moves until they are within the tolerance of their limit.
 
     A closed group of nodes holds convergence at the slowest possible rate. That rate being known,
-    one extrapolation removes its share of the error (Haveliwala et al., 2003).
+    an extrapolation removes its share of the error (Haveliwala et al., 2003). Only a few are
+    tried, since on some cycles they do harm.
     """
     slowest = damping**_STEPS_PER_CHECK
-    last_change, may_extrapolate = math.inf, True
+    last_change, tries_left = math.inf, _EXTRAPOLATIONS
     while True:
         after = checkpoint(_advance(scores, moves))
         change = _blend(after, 1, scores, -1).agg(F.sum(F.abs("score"))).first()[0]
         if change * slowest / (1 - slowest) <= tolerance:
             return after
-        if may_extrapolate and change > last_change * slowest / 2:
+        if tries_left and change > last_change * slowest / 2:
             after = _blend(after, 1 / (1 - slowest), scores, -slowest / (1 - slowest))
-            may_extrapolate = False
+            change, tries_left = math.inf, tries_left - 1
         scores, last_change = after, change
 
 

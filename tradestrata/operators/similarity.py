@@ -2,12 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradestrata.operators.skew import ROWS_PER_TASK, as_lookup, limit_of, shuffle_width
+from tradestrata.operators.skew import ROWS_PER_TASK, join_lookup, limit_of, shuffle_width
 from tradestrata.operators.upsert import latest_per_key
-from tradestrata.sources.scratch import stage
+from tradestrata.sources.scratch import checkpoint, stage
 
 HASHES_PER_BAND = 4
 
@@ -28,30 +28,22 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     # With each owner's items side by side, one long signature per owner is shuffled, not per item.
     items = members.select("owner", F.xxhash64("item").alias("item")).distinct()
     items = stage(items.hint("rebalance", "owner").sortWithinPartitions("owner"))
-    owners = stage(_signatures(items, _bands_for(threshold)).where(F.col("size") >= min_size))
-
+    owners = stage(signatures(items, threshold).where(F.col("size") >= min_size))
     sets = stage(latest_per_key(owners, ["set"], ["owner"]))
-    entry = F.struct("owner", "size").alias("entry")
-    mates = _bucket_mates(sets.select(F.explode("bands").alias("bucket"), entry))
-    size_ratio = F.least("a.size", "b.size") / F.greatest("a.size", "b.size")
-    near = _overlaps(mates.where(size_ratio >= threshold).distinct(), items)
 
-    twins = _bucket_mates(owners.select(F.col("set").alias("bucket"), entry))
+    overlaps = _overlaps(candidate_pairs(sets, items, threshold), items)
     stand_ins = owners.select("set", "owner").join(sets.select("set", "owner"), "set").drop("set")
-    return _for_all_owners(near.where(F.col("similarity") >= threshold), stand_ins).union(
-        twins.select("a.owner", "b.owner", "a.size", F.lit(1.0))
-    )
+    near = _for_all_owners(overlaps.where(F.col("similarity") >= threshold), stand_ins)
+    twins = _mates(_shared_buckets(owners.withColumnRenamed("set", "bucket")))
+    return near.union(twins.select("a", "b", "size_a", F.lit(1.0)))
 
 
-def _bands_for(threshold: float) -> int:
+def signatures(items: DataFrame, threshold: float) -> DataFrame:
+    """Give each owner its ``size``, its MinHash ``bands`` and a fingerprint of its ``set``."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     band_misses = 1 - threshold**HASHES_PER_BAND
-    return math.ceil(math.log(MISS_RATE) / math.log(band_misses)) if band_misses else 1
-
-
-def _signatures(items: DataFrame, bands: int) -> DataFrame:
-    """Give each owner its ``size``, its MinHash ``bands`` and a fingerprint of its ``set``."""
+    bands = math.ceil(math.log(MISS_RATE) / math.log(band_misses)) if band_misses else 1
     hashes = [F.xxhash64("item", F.lit(seed)) for seed in range(bands * HASHES_PER_BAND)]
     minima = [F.min(one_hash) for one_hash in hashes]
     return items.groupBy("owner").agg(
@@ -61,37 +53,70 @@ def _signatures(items: DataFrame, bands: int) -> DataFrame:
     )
 
 
-def _bucket_mates(entries: DataFrame) -> DataFrame:
-    """Pair the entries of each ``bucket`` as ``a`` and ``b``, the lesser first.
+def candidate_pairs(sets: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """Pair the owners, ``a`` and ``b``, whose `signatures` agree in a band and whose sizes fit.
 
-    Only look-alikes share a bucket, so a large one means that many pairs belong in the result.
-    It is cut into tiles, each of which is a bounded amount of work.
+    A few very common items can fill a band's bucket with owners who share nothing else. So a
+    crowded bucket is split once more, by its owners' rarest items, which loses no similar pair.
     """
-    tile_side = math.isqrt(limit_of(entries, ROWS_PER_TASK))
-    sizes = entries.groupBy("bucket").count().where("count > 1")
-    strips = F.ceil(F.col("count") / tile_side)
-    spread = entries.join(as_lookup(sizes), "bucket").select(
-        "bucket",
-        "entry",
-        F.pmod(F.xxhash64("entry"), strips).alias("own_strip"),
-        F.explode(F.sequence(F.lit(0), strips - 1)).alias("other_strip"),
-    )
+    entries = _shared_buckets(sets.withColumn("bucket", F.explode("bands")))
+    is_crowded = F.col("count") > _tile_side(sets)
+    crowded = entries.where(is_crowded)
+    if not crowded.isEmpty():
+        rarest = _rarest_items(crowded.select("owner", "size").distinct(), items, threshold)
+        split = crowded.join(rarest, "owner").withColumn("bucket", F.xxhash64("bucket", "item"))
+        entries = entries.where(~is_crowded).unionByName(_shared_buckets(split))
+    size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
+    return _mates(entries).where(size_ratio >= threshold).distinct()
+
+
+def _rarest_items(owners: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """Keep so many of each owner's rarest items that two similar sets must share one of them."""
+    owned = items.join(owners, "owner")
+    counted = join_lookup(owned, owned.groupBy("item").count(), ["item"])
+    rarer = F.row_number().over(Window.partitionBy("owner").orderBy("count", "item")) - 1
+    best_without_rarer = (F.col("size") - rarer) / F.col("size")
+    needed = counted.withColumn("is_needed", best_without_rarer >= threshold).where("is_needed")
+    return needed.select("owner", "item")
+
+
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """Keep the owners who are not alone in their ``bucket``, with its ``count``."""
+    counts = entries.groupBy("bucket").count().where("count > 1")
+    return checkpoint(join_lookup(entries.select("bucket", "owner", "size"), counts, ["bucket"]))
+
+
+def _tile_side(rows: DataFrame) -> int:
+    return math.isqrt(limit_of(rows, ROWS_PER_TASK))
+
+
+def _mates(entries: DataFrame) -> DataFrame:
+    """Pair the look-alikes in each bucket, the lesser owner first.
+
+    Where many pairs belong in the result, the bucket is cut into tiles of a task's worth of them.
+    """
+    strips = F.ceil(F.col("count") / _tile_side(entries))
+    own_strip = F.pmod(F.xxhash64("owner"), strips)
+    every_strip = F.explode(F.sequence(F.lit(0), strips - 1))
+    spread = entries.select("bucket", "owner", "size", own_strip, every_strip)
     tile, width = ["bucket", "row", "column"], shuffle_width(entries)
-    left = spread.toDF("bucket", "a", "row", "column").repartition(width, *tile)
-    right = spread.toDF("bucket", "b", "column", "row").repartition(width, *tile)
-    return left.join(right.hint("merge"), tile).where("a < b").select("a", "b")
+    left = spread.toDF("bucket", "a", "size_a", "row", "column").repartition(width, *tile)
+    right = spread.toDF("bucket", "b", "size_b", "column", "row").repartition(width, *tile)
+    return left.join(right.hint("merge"), tile).where("a < b").drop(*tile)
 
 
 def _overlaps(candidates: DataFrame, items: DataFrame) -> DataFrame:
     """Count the items that each pair shares, by joins, so that no set is ever gathered."""
+    candidates = checkpoint(candidates)
+    involved = candidates.select(F.explode(F.array("a", "b")).alias("owner")).distinct()
+    items = join_lookup(items, involved, ["owner"], "left_semi")
     shared = F.count("*")
+    either = F.col("size_a") + F.col("size_b") - shared
     return (
-        candidates.select("a.owner", "b.owner", F.col("a.size") + F.col("b.size"))
-        .toDF("a", "b", "sizes")
-        .join(items.toDF("a", "item"), "a")
+        candidates.join(items.toDF("a", "item"), "a")
         .join(items.toDF("b", "item"), ["b", "item"], "left_semi")
-        .groupBy("a", "b", "sizes")
-        .agg(shared.alias("shared"), (shared / (F.col("sizes") - shared)).alias("similarity"))
+        .groupBy(*candidates.columns)
+        .agg(shared.alias("shared"), (shared / either).alias("similarity"))
     )
 
 

@@ -12,7 +12,7 @@ from tradestrata.sources.scratch import checkpoint, stage
 # and the number of rows of one key that a single task is trusted with.
 BROADCAST_BYTES = "spark.tradestrata.broadcastBytes"
 ROWS_PER_TASK = "spark.tradestrata.rowsPerTask"
-_DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, ROWS_PER_TASK: 500_000}
+_DEFAULTS = {BROADCAST_BYTES: 128 * 1024 * 1024, ROWS_PER_TASK: 500_000}
 
 KEY_BUCKETS = 65_536
 _BYTES_PER_VALUE = 16

@@ -28,6 +28,8 @@ REPLAY_INTERVAL = "50 milliseconds"
 # The triggers in which a job works off an archive when it is catching up, not keeping pace.
 CATCH_UP_TRIGGERS = 3
 
+_POLL_SECONDS = 0.5
+
 _SIGHTING = struct(layer=STRING, side=STRING, operations=LONG)
 _LAYER_TOTALS = """
     SELECT 'bronze' AS layer, 'sales' AS side, count(*) AS operations
@@ -106,13 +108,16 @@ def run_everything_at_once(
         replay.play(query, triggers=triggers)
 
     def refresh() -> None:
-        is_last = False
+        refreshed, is_last = opening_version, False
         while not is_last:
-            is_last = ingest_ended.is_set()
-            run_refresh(spark, lakehouse)
+            is_last = ingest_ended.wait(_POLL_SECONDS)
+            current = bronze.version()
+            if is_last or current != refreshed:
+                run_refresh(spark, lakehouse)
+                refreshed = current
 
     def watch() -> None:
-        while not refresh_ended.is_set():
+        while not refresh_ended.wait(_POLL_SECONDS):
             sightings.append(layer_sql(spark, lakehouse, _LAYER_TOTALS).hint("rebalance"))
 
     run_refresh(spark, lakehouse)
