@@ -134,5 +134,6 @@ def test_a_cluster_gets_only_the_scratch_space_that_it_names():
 
 def test_staged_rows_lie_in_scratch_space(spark):
     files = stage(spark.range(3)).inputFiles()
-    root = spark.conf.get("spark.checkpoint.dir")
+    named = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+    root = urlparse(named).path
     assert files and all(urlparse(file).path.startswith(root) for file in files)

@@ -8,7 +8,7 @@ from tradestrata.functions.trades import has, has_market_price
 from tradestrata.models.mispricing import median_prices
 from tradestrata.operators.quantiles import value_range
 from tradestrata.operators.skew import as_lookup, number_in_slices
-from tradestrata.sources.scratch import stage
+from tradestrata.sources.scratch import checkpoint, stage
 
 ASPECTS = ("timing", "symbols", "prices")
 
@@ -79,7 +79,7 @@ def _habits(trades: DataFrame) -> DataFrame:
 def _divergences(habits: DataFrame) -> DataFrame:
     """Give each trader's ``trades`` and, per aspect, their divergence from the market."""
     habits = stage(habits)
-    market = as_lookup(habits.groupBy("aspect", "habit").agg(F.sum("count").alias("in_market")))
+    market = checkpoint(habits.groupBy("aspect", "habit").agg(F.sum("count").alias("in_market")))
     all_trades = (market.agg(F.sum("in_market")).first()[0] or 0) / len(ASPECTS)
     own_trades = F.sum("count") / len(ASPECTS)
     surprise = F.col("count") * F.log(F.col("count") / F.col("in_market"))
@@ -89,7 +89,7 @@ def _divergences(habits: DataFrame) -> DataFrame:
         return (total / own_trades + F.log(all_trades / own_trades)).alias(aspect)
 
     return (
-        habits.join(market, ["aspect", "habit"])
+        habits.join(as_lookup(market), ["aspect", "habit"])
         .groupBy("person_name")
         .agg(own_trades.cast("long").alias("trades"), *map(divergence, ASPECTS))
     )

@@ -112,9 +112,11 @@ def create_table(
     """Declare an external Parquet table and its database, unless they exist."""
     columns = ", ".join(f"{quote(field.name)} {field.dataType.simpleString()}" for field in schema)
     partitioning = f"PARTITIONED BY ({quote_all(partition_by)})" if partition_by else ""
+    folder = Folder(spark, path)
+    folder.create()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.namespace}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
         f" OPTIONS (partitionOverwriteMode 'static') {partitioning}"
-        f" LOCATION {literal(Folder(spark, path).path)}"
+        f" LOCATION {literal(folder.path)}"
     )

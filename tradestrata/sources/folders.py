@@ -36,8 +36,9 @@ class Folder:
         return self._file_system.exists(self._child(name))
 
     def create(self) -> None:
-        """Make the folder and its parents."""
-        self._file_system.mkdirs(self._root)
+        """Make the folder and its parents, unless the path exists."""
+        if not self._file_system.exists(self._root):
+            self._file_system.mkdirs(self._root)
 
     def touch(self, name: str) -> None:
         """Add an empty file."""
