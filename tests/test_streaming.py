@@ -188,7 +188,8 @@ def test_a_late_purchase_raises_or_revises_a_reversal(spark, tmp_path, output):
 
     reversals = alerts.QuickReversals(spark, output)
     inbox = Inbox(spark, tmp_path, reversals.start)
-    inbox.run(delivery("s1", traded=60), delivery("s2", traded=500), purchase("p1", 0))
+    sales = [delivery("s1", traded=60), delivery("s2", traded=500)]
+    inbox.run(*(sale | {"sequence_number": 0} for sale in sales), purchase("p1", 0))
     inbox.run_through_a_crash(purchase("p2", 30), purchase("s1", 59), purchase("p3", 440))
     found = reversals.alerts.read().select("operation_id", "bought_at")
     assert_rows(found, [("s1", at(30)), ("s2", at(440))])

@@ -71,5 +71,12 @@ class Replay:
             query.stop()
 
     def _deliver_next(self, count: int) -> None:
-        for _ in range(count):
-            self._waiting.move(f"batch={self._pending.pop(0)}", self._inbox)
+        """Deliver batches in one move, so that the stream cannot see a later one first."""
+        batches, self._pending = self._pending[:count], self._pending[count:]
+        if batches:
+            name = f"from-{batches[0]}"
+            parcel = Folder(self.stream.sparkSession, f"{self._waiting.path}/{name}")
+            parcel.create()
+            for batch in batches:
+                self._waiting.move(f"batch={batch}", parcel)
+            self._waiting.move(name, self._inbox)

@@ -49,8 +49,10 @@ class QuickReversals:
     def __init__(self, spark: SparkSession, path: str, within_seconds: int = MINUTE):
         self.within_seconds = within_seconds
         self._legs = VersionedTable(spark, f"{path}/legs", _LEG, compact_after=COMPACT_AFTER)
+        # Each shard of a broker counts on its own, so a number alone does not identify a sale.
+        sale = ["sequence_number", "operation_id"]
         self.alerts = KeyedTable(
-            spark, f"{path}/alerts", REVERSAL, ["sequence_number"], compact_after=COMPACT_AFTER
+            spark, f"{path}/alerts", REVERSAL, sale, compact_after=COMPACT_AFTER
         )
 
     def start(self, feed: DataFrame, consumer: Consumer) -> StreamingQuery:

@@ -84,8 +84,9 @@ def start_gold_counts(
 ) -> StreamingQuery:
     """Upsert a stream into bronze, and adjust the stored gold counts by what each batch changes.
 
-    Bronze is counted in full only on the very first start. Gold is written before bronze, so that
-    a batch repeated after a crash is never measured against a bronze table that already holds it.
+    Bronze is counted in full only when the gold table is new, so start a new one after changing
+    bronze by other means. Gold is written before bronze, so that a batch repeated after a crash is
+    never measured against a bronze table that already holds it.
     """
     if bronze.newest_by:
         raise ValueError("Live gold counts need a bronze table in which the later batch wins")
