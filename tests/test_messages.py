@@ -1,8 +1,9 @@
-"""Encoding, decoding and judging messages. The damaged payloads are made up for these tests."""
+"""Encoding, decoding and validating messages. The damaged payloads are made up for these tests."""
 
 import json
 import math
 from datetime import UTC, datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +45,10 @@ def test_times_and_prices_are_read_strictly(spark, configure, ansi):
         ("2025-03-09 02:30:00", datetime(2025, 3, 9, 2, 30, tzinfo=UTC), None),
         ("2025-02-29 00:00:00", None, None),
         ("2025-01-01 00:00:60", None, None),
+        ("2016-12-31 23:59:60", None, None),
+        ("2025-01-01 24:00:00", None, None),
+        ("2025-00-01 00:00:00", None, None),
+        ("2025-04-31 00:00:00", None, None),
         ("2025-01-01 00:00:00Z", None, None),
         ("２０２５-01-01 00:00:00", None, None),
         ("-12.5e1", None, -125.0),
@@ -204,3 +209,27 @@ def test_every_message_is_stored_or_quarantined(spark, lakehouse):
     assert_rows(valid.read(), [trade("7", price=-1.5, symbol="7").values()])
     rejects = [(row["payload"], reason) for row, reason in cases if reason]
     assert_rows(quarantine.read().select("payload", "reason"), rejects)
+
+
+def test_damaged_payloads_are_told_from_sound_ones_as_python_does(spark):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def symbol_of(text):
+        try:
+            fields = json.loads(text, parse_constant=refuse)
+        except ValueError:
+            return True, None
+        return (False, fields.get("symbol")) if isinstance(fields, dict) else (True, None)
+
+    random, texts = Random(8), set()
+    sound = '{"symbol": "A\\u00e9\\"B", "price": -1.5e2, "route": {"tags": [true, null, "x"]}}'
+    while len(texts) < 20_000:
+        letters = list(sound)
+        for _ in range(random.randint(1, 3)):
+            place = random.randrange(len(letters) + 1)
+            insert = random.choices('{}[]",:\\ \n\t0-.e/é', k=random.randrange(2))
+            letters[place : place + random.randrange(3)] = insert
+        texts.add("".join(letters))
+    decoded = json_decode(payloads(spark, *texts)).select("payload", "malformed", "symbol")
+    assert_rows(decoded, [(text, *symbol_of(text)) for text in texts])

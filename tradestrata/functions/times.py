@@ -13,14 +13,13 @@ DAY = 86_400
 BATCH_SECONDS = 100
 REFRESH_SECONDS = 600
 
-# How producers write a trade time: in UTC, with no zone and no fraction.
-WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# How producers write a trade time: yyyy-MM-dd HH:mm:ss in UTC, with no zone and no fraction.
 _WIRE_TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def parse_timestamp(text: Column | str) -> Column:
     """Read a wire time strictly; any other shape, or an impossible date, gives null."""
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{WIRE_TIME_FORMAT}X"))
+    parsed = F.concat(text, F.lit("Z")).try_cast("timestamp")
     return F.when(F.rlike(text, F.lit(_WIRE_TIME_SHAPE)), parsed)
 
 
