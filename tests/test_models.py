@@ -21,6 +21,8 @@ from tradestrata.queries import models
 from tradestrata.queries.workspace import bronze_trades
 from tradestrata.sources.datasets import load
 
+TODAY = at().date()
+
 
 def area_under_curve(scores, labels):
     scores, labels = np.array(scores), np.array(labels)
@@ -66,6 +68,16 @@ def test_the_forecast_keeps_up_with_the_weekday_mean(spark, sample_dir, size, fi
     assert 0 < error <= 1.1 * simple_error
 
 
+def test_the_forecast_ignores_a_rush_but_follows_a_lasting_rise(spark):
+    def daily(exchange, days, count):
+        return [trade(exchange=exchange, timestamp=at(days=day)) for day in days] * count
+
+    rushed = daily("RUSHED", range(-350, 0), 10) + daily("RUSHED", [-200], 5_000)
+    risen = daily("RISEN", range(-350, -84), 1) + daily("RISEN", range(-84, 0), 30)
+    for exchange, _, _, forecast in rows_of(volume_forecast(frame(spark, rushed + risen), TODAY)):
+        assert forecast == pytest.approx({"RUSHED": 10, "RISEN": 30}[exchange], rel=0.03)
+
+
 def test_the_forecast_does_not_see_the_future(spark, awkward_dir):
     trades, first_day = bronze_trades(spark, awkward_dir), date(2025, 2, 10)
     blind = volume_forecast(trades.where(utc_day("timestamp") < first_day), first_day)

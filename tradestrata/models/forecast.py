@@ -24,8 +24,10 @@ def volume_forecast(
     is_recent = is_past & (F.col("day") >= first_day - timedelta(level_days))
 
     past = F.when(is_past, F.col("trades"))
-    mean = F.avg(past).over(weekday)
-    ceiling = 2 * mean + 2 * F.sqrt(mean) + 1
+    # The upper quartile ignores a rush of any size; the recent one follows a lasting rise.
+    quartiles = (F.percentile(span, 0.75).over(weekday) for span in (past, F.when(is_recent, past)))
+    busy_day = F.greatest(*quartiles)
+    ceiling = 1.5 * busy_day + F.sqrt(busy_day) + 1
     recent_volume, recent_norm = (
         F.sum(F.when(is_recent, F.col(name))).over(exchange) for name in ("clipped", "usual")
     )
