@@ -2,6 +2,8 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,20 +91,16 @@ class Table:
         The files of all other partitions are left alone. The rows may be read from the table.
         """
         key = F.col(self.partition_key)
-        named = [value for value in values if value is not None]
-        chosen = key.isin(named) | key.isNull() if None in values else key.isin(named)
+        chosen = reduce(or_, map(key.eqNullSafe, values), F.lit(False))
         replacement = stage(self._in_stored_order(rows).where(chosen))
-        writer = replacement.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_key)
-
-        written = {row[0] for row in replacement.select(key).distinct().collect()}
-        no_rows = f"SELECT {', '.join(['NULL'] * (len(self.schema) - 1))} WHERE false"
-        for emptied in set(values) - written:
-            partition = f"{quote(self.partition_key)} = {literal(emptied)}"
-            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) {no_rows}")
-        self.spark.catalog.refreshTable(str(self.name))
+        for value in values:
+            partition = f"{quote(self.partition_key)} = {literal(value)}"
+            insert = f"INSERT OVERWRITE {self.name} PARTITION ({partition})"
+            template = insert.replace("{", "{{").replace("}", "}}") + " SELECT * FROM {rows}"
+            self.spark.sql(template, rows=replacement.where(key.eqNullSafe(value)).drop(key))
 
     def _in_stored_order(self, rows: DataFrame) -> DataFrame:
+        """Conform rows to the catalog's column order, since an insert goes by position."""
         return conform_to_schema(rows, self.spark.table(str(self.name)).schema)
 
 
