@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -132,6 +133,16 @@ def test_a_cluster_gets_only_the_scratch_space_that_it_names():
     assert scratch_root(SimpleNamespace(sparkContext=context, conf=named)) == "hdfs:///shared"
 
 
+def test_a_local_session_without_the_setting_gets_one_temporary_folder():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert Path(scratch_root(session)).is_dir()
+    assert folders == [None, scratch_root(session)]
+
+
 def test_staged_rows_lie_in_scratch_space(spark):
     files = stage(spark.range(3)).inputFiles()
     named = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
