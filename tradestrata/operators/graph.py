@@ -56,8 +56,10 @@ def _as_links(edges: DataFrame, one: Column, other: Column) -> DataFrame:
 
 
 def _condense(links: DataFrame) -> DataFrame:
-    max_edges = limit_of(links, ROWS_PER_TASK)
-    condensed = links.mapInPandas(lambda frames: condense_edges(frames, max_edges), links.schema)
+    """Condense links in as few tasks as may hold them; a task joins up the more, the fuller it is."""
+    max_edges, stored = limit_of(links, ROWS_PER_TASK), stage(links)
+    runs = stored.coalesce(stored.count() // max_edges + 1)
+    condensed = runs.mapInPandas(lambda frames: condense_edges(frames, max_edges), links.schema)
     return stage(condensed.distinct())
 
 
@@ -109,11 +111,14 @@ def _settle(scores: DataFrame, moves: DataFrame, damping: float, tolerance: floa
 
     A closed group of nodes holds convergence at the slowest possible rate. That rate being known,
     an extrapolation removes its share of the error (Haveliwala et al., 2003). Only a few are
-    tried, since on some cycles they do harm.
+    tried, since on some cycles they do harm. Every step shrinks the error by the damping factor,
+    so it is an error to need more steps than that implies.
     """
     slowest = damping**_STEPS_PER_CHECK
     last_change, tries_left = math.inf, _EXTRAPOLATIONS
-    while True:
+    first_change = 4 * ((1 + slowest) / (1 - slowest)) ** _EXTRAPOLATIONS
+    max_checks = math.ceil(math.log(tolerance * (1 - slowest) / first_change, slowest)) + 1
+    for _ in range(max_checks):
         after = checkpoint(_advance(scores, moves))
         change = _blend(after, 1, scores, -1).agg(F.sum(F.abs("score"))).first()[0]
         if change * slowest / (1 - slowest) <= tolerance:
@@ -122,6 +127,7 @@ def _settle(scores: DataFrame, moves: DataFrame, damping: float, tolerance: floa
             after = _blend(after, 1 / (1 - slowest), scores, -slowest / (1 - slowest))
             change, tries_left = math.inf, tries_left - 1
         scores, last_change = after, change
+    raise ArithmeticError(f"PageRank did not settle in {max_checks * _STEPS_PER_CHECK} steps")
 
 
 def _advance(scores: DataFrame, moves: DataFrame) -> DataFrame:
