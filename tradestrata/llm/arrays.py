@@ -19,11 +19,10 @@ def slices_of(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Give the UTF-8 bytes of texts end to end, and the offsets at which they start and end."""
-    _, offsets, data = texts.cast(pa.large_binary()).buffers()
-    sizes = pc.binary_length(texts).to_numpy()
-    bounds = offsets_of(sizes)
-    first = np.frombuffer(offsets, np.int64)[texts.offset]
-    return np.frombuffer(data or b"", np.uint8)[first : first + bounds[-1]], bounds
+    binary = texts.cast(pa.large_binary())
+    _, offsets, data = binary.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(binary) + 1, 8 * binary.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
 def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -92,3 +91,14 @@ def groups_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Record
             held_key = keys[start]
     if held:
         yield pa.concat_batches(held)
+
+
+def matrix_of(lists: pa.Array) -> np.ndarray:
+    """View an array of equally long lists as a matrix with one row each."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def lists_of(matrix: np.ndarray) -> pa.Array:
+    """Make one list of each row of a matrix."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -8,12 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradestrata.llm import recipe
+from tradestrata.llm.embedding_dedup import embedding_classes
+from tradestrata.llm.html_extraction import extract_main_text
 from tradestrata.llm.license_scan import scan_licenses
 from tradestrata.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from tradestrata.llm.mixing import calibrate
+from tradestrata.llm.near_dedup import near_duplicate_classes
 from tradestrata.llm.quality_rules import judge_quality
 from tradestrata.llm.recipe import read_table
 from tradestrata.llm.secret_scan import scan_secrets
+from tradestrata.llm.toxicity import THRESHOLD, score_toxicity
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that are linked by a cosine of 0.95, and keep the first of each group."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"))
+
 
 KEPT_LINES_SQL = r"""
     WITH split AS (
@@ -44,6 +54,11 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return applied.select("doc.doc_id", "n_lines", "n_dropped", digest)
 
 
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 75% of their shingles, and keep the first of each group."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licences whose notices each document holds, and the words at which they stand."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))
@@ -56,6 +71,11 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenize all documents and place their pieces in sequences of 2048 tokens."""
+    return recipe.packed_layout(read_table(spark, data_dir, "documents"))
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its calibrated probability and tell whether it is drawn into the mix."""
     drawn = calibrate(read_table(spark, data_dir, "documents"), **recipe.mixture())
@@ -78,6 +98,23 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's article with the help of its host's template."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document, and mark the quarter whose labels the model has not seen."""
+    model = recipe.toxicity_model(spark, data_dir)
+    return score_toxicity(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        recipe.is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the threshold table; too short or too repetitive is a base failure."""
     base_failed = F.arrays_overlap("failed_rules", F.lit(["too_short", "repeated_words"]))

@@ -1,12 +1,17 @@
 """The input tables and production settings that the queries and the corpus pipeline share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradestrata.llm.columns import text_or_empty, words_of
 from tradestrata.llm.mixing import Marginal, keyword_topic
+from tradestrata.llm.packing import pack
+from tradestrata.llm.tokens import token_pieces
+from tradestrata.llm.toxicity import ToxicityModel, fit_toxicity
 from tradestrata.sources.datasets import input_path
 
+SEQUENCE_LENGTH = 2048
+
 # Documents carry no topic, so these marks in their text stand in for one.
 TOPIC_KEYWORDS = {
     "legal": ("License", "license", "Copyright", "rights reserved"),
@@ -33,3 +38,20 @@ def mixture() -> dict:
         Marginal("topic", topic, exponent=0.9, max_classes=len(TOPIC_KEYWORDS) + 1),
     ]
     return {"marginals": marginals, "tokens": F.size(words_of(text_or_empty())), "token_share": 0.6}
+
+
+def is_held_out() -> Column:
+    """Mark a fixed quarter of all ids, whose labels are saved for measuring a model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Fit the toxicity model to the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def packed_layout(docs: DataFrame) -> DataFrame:
+    """Place each piece of each document in a sequence; a checksum stands in for its ids."""
+    pieces = token_pieces(docs, SEQUENCE_LENGTH)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
