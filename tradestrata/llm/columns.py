@@ -1,6 +1,5 @@
 """Column expressions that several of the corpus operators share."""
 
-import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -25,12 +24,6 @@ def lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else. On plain ASCII the much faster ``lower`` does that."""
-    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
-
-
 def positions(count: Column) -> Column:
     """List 0, 1, ... up to but not including ``count``; none if that is not positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())

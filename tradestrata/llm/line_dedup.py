@@ -6,7 +6,8 @@ Only built-in functions are used, and no text is shuffled until a bitmap is appl
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradestrata.llm.columns import WHITE_SPACE, ascii_lower, let, lines_of, text_or_empty
+from tradestrata.functions.text import ascii_lower
+from tradestrata.llm.columns import WHITE_SPACE, let, lines_of, text_or_empty
 from tradestrata.operators.skew import shuffle_width
 from tradestrata.sources.scratch import stage
 

@@ -24,7 +24,7 @@ THRESHOLD = 0.3
 # How far apart the two words of a pair stand: 1 is a bigram and 2 a skip-gram.
 _DISTANCES = (1, 2)
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
-_WIDE_PUNCTUATION = "[ -¿ -⁯　-〿]"
+_WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _SLICE_BYTES = 512 * 1024
 _FILTER_BITS = 22
 # Added to a text's length, so that one word in a very short text is not given extreme weight.
