@@ -1,6 +1,7 @@
 """Putting names and values into SQL text safely."""
 
 from collections.abc import Iterable
+from itertools import count
 
 
 def quote(identifier: str) -> str:
@@ -18,3 +19,16 @@ def literal(text: str | None) -> str:
     if text is None:
         return "NULL"
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def unique_names(names: Iterable[str]) -> list[str]:
+    """Number the repeats among column names, which Spark compares without regard to case."""
+    names, seen, unique = list(names), set(), []
+    taken = set(map(str.lower, names))
+    for name in names:
+        numbered = (f"{name}_{number}" for number in count(2))
+        is_repeat = name.lower() in seen
+        unique.append(next(n for n in numbered if n.lower() not in taken) if is_repeat else name)
+        seen.add(name.lower())
+        taken.add(unique[-1].lower())
+    return unique

@@ -1,17 +1,27 @@
 """Trades to JSON messages and back, all inside the JVM."""
 
-from pyspark.sql import DataFrame
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from tradestrata.functions.prices import to_whole_cents
+from tradestrata.functions.quoting import quote, unique_names
 from tradestrata.functions.times import format_timestamp
 from tradestrata.operators.conform import conform_to_schema
 from tradestrata.schemas import BOOLEAN, STRING, TRADE, struct
 
 CURRENCY = "USD"
 
-_SEAL = "_seal"
+# A field name and a mark that no producer can know, and so no payload holds.
+_SEAL, _MARK = f"seal_{uuid4().hex[:16]}", f"#{uuid4().hex[:16]}#"
+
+# All of a JSON text up to its next number or truth value outside a string, and that value.
+_BARE_VALUE = (
+    r'(?s)\G((?:[^"\dtf-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false)(?=\s*+[,}\]])"
+)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,7 +45,9 @@ def json_encode_keyed(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(F.col(key).alias("partition_key"), payload.alias("payload"))
 
 
-def with_json_object(rows: DataFrame, shape: StructType | MapType) -> DataFrame:
+def with_json_object(
+    rows: DataFrame, shape: StructType | MapType, payload: Column | str = "payload"
+) -> DataFrame:
     """Add the ``payload`` parsed as ``fields``; null unless it is exactly one JSON object.
 
     ``from_json`` stops reading after the first value and would accept any text behind it. So the
@@ -48,7 +60,7 @@ def with_json_object(rows: DataFrame, shape: StructType | MapType) -> DataFrame:
     seal = F.xxhash64("payload").cast("string")
     sealed = (F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}'))
     wrapped = F.concat(
-        F.lit('{"items":['), *sealed, F.lit(","), "payload", F.lit(","), *sealed, F.lit("]}")
+        F.lit('{"items":['), *sealed, F.lit(","), payload, F.lit(","), *sealed, F.lit("]}")
     )
     item = shape if isinstance(shape, MapType) else struct(shape, **{_SEAL: STRING})
     parsed = F.from_json(wrapped, struct(items=ArrayType(item), damage=STRING), _STRICT_JSON)
@@ -64,9 +76,30 @@ def json_decode(messages: DataFrame, schema: StructType = TRADE) -> DataFrame:
 
     Fields match by exact name, and the last of a repeated name counts. A field that is missing
     or does not fit its type is null, and so are all fields of a malformed payload. A text column
-    takes any other JSON value as JSON text, in Spark's spelling: 1.50 becomes 1.5.
+    takes any other JSON value as JSON text, with numbers spelt as they were sent, and a boolean
+    column only an unquoted truth value. A field whose name another column has, in whatever case,
+    gets a numbered column of its own.
     """
-    parsed = with_json_object(messages, struct(**dict.fromkeys(schema.names, STRING)))
-    texts = {name: F.col("fields")[name] for name in schema.names}
-    as_text = parsed.withColumns({"malformed": F.col("fields").isNull(), **texts})
-    return conform_to_schema(as_text, struct(messages.schema, struct(malformed=BOOLEAN), schema))
+    # The parser would pass numbers through a double, so they travel as marked strings.
+    marked = F.regexp_replace("payload", _BARE_VALUE, f'$1"{_MARK}$2{_MARK}"')
+    parsed = with_json_object(messages, struct(**dict.fromkeys(schema.names, STRING)), marked)
+    by_place = struct(**{f"at_{place}": STRING for place in range(len(schema) + 1)})
+    placed = parsed.withColumn("fields", F.col("fields").cast(by_place))
+
+    envelope = struct(messages.schema, malformed=BOOLEAN)
+    names = unique_names([*envelope.names, *schema.names])[len(envelope) :]
+    types = {name: field.dataType for name, field in zip(names, schema, strict=True)}
+    texts = (
+        f"{_unmarked_sql(f'fields.at_{place}', data_type)} AS {quote(name)}"
+        for place, (name, data_type) in enumerate(types.items())
+    )
+    as_text = placed.selectExpr(*map(quote, messages.columns), "fields IS NULL AS malformed", *texts)
+    return conform_to_schema(as_text, struct(envelope, **types))
+
+
+def _unmarked_sql(text: str, data_type: DataType) -> str:
+    if data_type == BOOLEAN:
+        cases = (f"WHEN '{_MARK}{value}{_MARK}' THEN {value}" for value in ("true", "false"))
+        return f"CASE {text} {' '.join(cases)} END"
+    # Inside a nested value the marks are still in their quotes.
+    return f"""replace(replace(replace({text}, '"{_MARK}'), '{_MARK}"'), '{_MARK}')"""
