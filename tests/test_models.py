@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, read_table, trade
+from tests.builders import at, frame, read_table, trade, tuples
 from tests.comparison import assert_rows, rows_of
+from tradestrata import schemas
 from tradestrata.functions.times import utc_day
 from tradestrata.models.behaviour import unusual_traders
 from tradestrata.models.forecast import volume_forecast
@@ -123,6 +124,15 @@ def test_every_new_case_is_scored_without_its_verdict(spark, awkward_dir, since)
     assert_rows(score_reviews(flipped, trades, since), scored)
 
 
+def test_the_classifier_learns_from_three_verdicts_of_each_kind(spark):
+    # These analysts object to a missing price, which lies at no distance from the median.
+    trades = [trade(f"t{number}", price=None if number % 2 else 10.0) for number in range(8)]
+    cases = [(number, f"t{number}", at(number), number % 2 == 1) for number in range(8)]
+    reviews = tuples(spark, cases, schemas.REVIEW.simpleString())
+    (*_, priced), (*_, unpriced) = rows_of(score_reviews(reviews, frame(spark, trades), at(6)))
+    assert priced < 0.2 and unpriced > 0.8
+
+
 def test_planted_oddballs_rank_first_for_the_right_reason(spark):
     random = Random(7)
 
@@ -141,8 +151,8 @@ def test_planted_oddballs_rank_first_for_the_right_reason(spark):
     }
     rows = [usual(f"trader {n}") for n in range(100) for _ in range(40)]
     rows += [usual(name) | oddity for name, oddity in oddities.items() for _ in range(40)]
-    rows += [usual("too few"), usual(None), usual("undated") | {"timestamp": None}]
+    rows += [usual("one trade"), usual(None), usual("undated") | {"timestamp": None}]
     ranked = unusual_traders(frame(spark, rows)).orderBy("place").collect()
-    assert [row.place for row in ranked] == list(range(1, 104))
+    assert [row.place for row in ranked] == list(range(1, 106))
     assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
     assert {row.person_name: row.main_aspect for row in ranked[:3]} == {a: a for a in oddities}

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradestrata.functions.times import is_weekend, utc_hour, utc_month
-from tradestrata.functions.trades import has, has_market_price
+from tradestrata.functions.trades import has, is_quote
 from tradestrata.models.mispricing import median_prices
 from tradestrata.operators.quantiles import value_range
 from tradestrata.operators.skew import as_lookup, number_in_slices
@@ -14,27 +14,33 @@ ASPECTS = ("timing", "symbols", "prices")
 
 _HOURS_PER_SLOT = 3
 
+# A trader with this many trades gets half the score that their divergence alone would give.
+_HALF_TRUSTED_TRADES = 5
+
 # Prices are banded by their logarithmic distance from the symbol's monthly median.
 _PRICE_BAND = 0.25
 _OUTERMOST_BAND = 4
 
 
-def unusual_traders(trades: DataFrame, min_trades: int = 5) -> DataFrame:
-    """Give every trader with enough trades a ``score`` and a ``place``, the most unusual first.
+def unusual_traders(trades: DataFrame) -> DataFrame:
+    """Give every named trader a ``score`` and a ``place``, the most unusual first.
 
     For each aspect, the trader's habits are compared with the whole market's by Kullback-Leibler
     divergence. Few trades diverge by chance alone, so a divergence is then stated in standard
-    deviations above that of traders who are about as active. The score is the length of the
-    vector of those that are positive, and ``main_aspect`` names the greatest.
+    deviations above that of traders who are about as active, and shrunk the more, the fewer trades
+    there are. The score is the length of the vector of those that are positive, and
+    ``main_aspect`` names the greatest. A missing time, symbol or price is a habit of its own.
     """
-    divergences = stage(_divergences(_habits(trades)).where(F.col("trades") >= min_trades))
+    divergences = stage(_divergences(_habits(trades)))
     banded = divergences.withColumn("activity", F.floor(F.log2("trades")))
     peers = banded.groupBy("activity").agg(
         *(F.avg(aspect).alias(f"{aspect}_mean") for aspect in ASPECTS),
         *(F.stddev_pop(aspect).alias(f"{aspect}_spread") for aspect in ASPECTS),
     )
+    trust = F.col("trades") / (F.col("trades") + _HALF_TRUSTED_TRADES)
     standing = {
-        aspect: F.zeroifnull(
+        aspect: trust
+        * F.zeroifnull(
             F.try_divide(F.col(aspect) - F.col(f"{aspect}_mean"), F.round(f"{aspect}_spread", 9))
         )
         for aspect in ASPECTS
@@ -61,14 +67,14 @@ def _habits(trades: DataFrame) -> DataFrame:
     clipped = F.greatest(F.least(band, F.lit(_OUTERMOST_BAND)), F.lit(-_OUTERMOST_BAND)).cast("int")
     slot = F.floor(utc_hour("timestamp") / _HOURS_PER_SLOT)
     return (
-        trades.where(has("person_name", "symbol", "timestamp"))
+        trades.where(has("person_name"))
         .withColumn("month", utc_month("timestamp"))
         .join(as_lookup(median_prices(trades, "month")), ["symbol", "month"], "left")
         .select(
             "person_name",
             F.concat_ws(" ", is_weekend("timestamp"), slot).alias("timing"),
-            F.col("symbol").alias("symbols"),
-            F.when(has_market_price(), clipped.cast("string")).otherwise("none").alias("prices"),
+            F.coalesce("symbol", F.lit("")).alias("symbols"),
+            F.when(is_quote(), clipped.cast("string")).otherwise("none").alias("prices"),
         )
         .unpivot("person_name", list(ASPECTS), "aspect", "habit")
         .groupBy("person_name", "aspect", "habit")

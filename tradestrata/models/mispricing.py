@@ -18,9 +18,6 @@ _FEATURES = ("off_month", "off_week", "no_price", "impossible_price")
 # A price this far from the median, as a logarithm, is half as suspect as any price can be.
 _HALF_SUSPECT = 0.25
 
-# With fewer verdicts of either kind, a fitted model is worse than the plain distance.
-_MIN_VERDICTS = 10
-
 
 def suspicion(price: Column, median: Column) -> Column:
     """Map the distance between a price and a median to the range from 0 to 1."""
@@ -68,7 +65,8 @@ def score_reviews(reviews: DataFrame, trades: DataFrame, since: datetime) -> Dat
     newer = cases.where(F.col("opened_at") >= since).drop("is_error")
 
     verdicts = settled.agg(F.count_if("is_error"), F.count_if(~F.col("is_error"))).first()
-    if min(verdicts) < _MIN_VERDICTS:
+    if not all(verdicts):
+        # Without verdicts of both kinds there is nothing to tell apart; the distance alone remains.
         scored = newer.withColumn("error_score", F.greatest("off_month", "impossible_price"))
     else:
         examples = settled.withColumn("label", F.col("is_error").cast("double"))
