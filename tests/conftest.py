@@ -36,7 +36,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> Callable[[str], str]:
-    """Give the folder of the sample tables of a size."""
+    """Give the folder of the sample tables of a size; without them, their tests are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return lambda size: os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 

@@ -3,18 +3,21 @@
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import ParseException
+from pyspark.errors import ParseException, PySparkException
+from pyspark.sql import functions as F
 
-from tests.builders import frame, trade
+from tests.builders import NOON, at, frame, trade, tuples
 from tests.comparison import assert_rows, rows_of
 from tradestrata import schemas
 from tradestrata.operators.routing import pool
-from tradestrata.plans.dashboard import layer_sql
+from tradestrata.plans.dashboard import LAYER_TOTALS, layer_sql, store_answer
+from tradestrata.plans.purge import run_purge
 from tradestrata.plans.refresh import run_refresh
-from tradestrata.plans.silver import run_silver, split_by_side
+from tradestrata.plans.silver import run_silver, with_side
 from tradestrata.plans.silver_repair import differences, repair_duplicates, sync_with_bronze
 from tradestrata.queries.workspace import bronze_trades, copy_of_silver
-from tradestrata.sources.catalog import Table
+from tradestrata.sources.versioned import VersionedTable
+from tradestrata.streaming.delivery import DeliverySettings, run_delivery
 
 
 def fill_bronze(spark, lakehouse, *trades):
@@ -25,6 +28,19 @@ def gold_rows(spark, lakehouse):
     return pool(lakehouse.gold.open(spark, schemas.EXCHANGE_COUNT).read(), "side")
 
 
+def fail_on_purchases(monkeypatch):
+    """Make each write to a layer of trades fail inside Spark when it comes to a purchase."""
+    save = VersionedTable._save
+
+    def save_or_fail(table, rows, write):
+        if "side" in rows.columns and "symbol" in rows.columns:
+            symbol = F.when(F.col("side") == "purchases", F.raise_error(F.lit("no space left")))
+            rows = rows.withColumn("symbol", symbol.otherwise(F.col("symbol")))
+        save(table, rows, write)
+
+    monkeypatch.setattr(VersionedTable, "_save", save_or_fail)
+
+
 def test_settings_are_trimmed_and_checked(lakehouse):
     assert replace(lakehouse.silver, table=" trades\n").table == "trades"
     with pytest.raises(ValueError, match="blank"):
@@ -42,21 +58,15 @@ def test_a_refresh_can_be_repeated_unless_it_appends(spark, lakehouse):
     assert all("/exchange=EAST/" in file for file in gold_rows(spark, lakehouse).inputFiles())
 
 
-def test_a_failure_between_the_silver_writes_spares_gold(spark, lakehouse, monkeypatch):
-    overwrite = Table.overwrite
-
-    def fail_on_purchases(table, rows):
-        if table.name.table.endswith("purchases"):
-            raise OSError("no space left")
-        overwrite(table, rows)
-
+def test_a_failed_refresh_spares_silver_and_gold(spark, lakehouse, monkeypatch):
     fill_bronze(spark, lakehouse, trade(exchange="GONE"))
     run_refresh(spark, lakehouse)
     fill_bronze(spark, lakehouse, trade(), trade(operation="purchase"))
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="no space"):
-        patch.setattr(Table, "overwrite", fail_on_purchases)
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="no space"):
+        fail_on_purchases(patch)
         run_refresh(spark, lakehouse)
     assert_rows(gold_rows(spark, lakehouse), [("sales", "GONE", 1)])
+    assert_rows(layer_sql(spark, lakehouse, "SELECT exchange FROM {silver_sales}"), [("GONE",)])
 
     run_refresh(spark, lakehouse)
     assert_rows(gold_rows(spark, lakehouse), [("sales", "EAST", 1), ("purchases", "EAST", 1)])
@@ -69,24 +79,106 @@ def test_a_second_repair_removes_nothing(spark, lakehouse, awkward_dir):
     assert_rows(repair_duplicates(silver), [(*row, 1) for row in kept])
 
 
-@pytest.mark.parametrize("versioned", [False, True])
-def test_a_sync_leaves_no_differences(spark, lakehouse, awkward_dir, versioned):
-    silver = copy_of_silver(spark, awkward_dir, replace(lakehouse, versioned=versioned))
+def test_a_sync_leaves_no_differences(spark, lakehouse, awkward_dir, any_limits):
+    silver = copy_of_silver(spark, awkward_dir, lakehouse)
     bronze = bronze_trades(spark, awkward_dir).where("exchange IN ('EAST', 'N/2', '007')")
     sync_with_bronze(bronze, silver)
-    assert_rows(pool(silver.read(), "side"), rows_of(pool(split_by_side(bronze), "side")))
-    assert differences(bronze, silver.read()).isEmpty()
+    assert_rows(silver.table.read(), rows_of(with_side(bronze)))
+    assert differences(bronze, silver).isEmpty()
+
+
+def test_a_sync_rewrites_files_only_for_surplus_rows(spark, lakehouse):
+    fill_bronze(spark, lakehouse, *[trade()] * 3)
+    silver = run_silver(spark, lakehouse.silver)
+    before = set(silver.table.read().inputFiles())
+    for copies, keeps_files in [(3, True), (2, False)]:
+        wanted = [trade("new", exchange="WEST"), *[trade()] * copies]
+        sync_with_bronze(frame(spark, wanted), silver)
+        assert_rows(silver.read()["sales"], [row.values() for row in wanted])
+        assert (before <= set(silver.table.read().inputFiles())) == keeps_files
 
 
-def test_a_sync_rewrites_only_partitions_with_surplus_rows(spark, lakehouse):
-    fill_bronze(spark, lakehouse, trade(), *[trade(exchange="WEST")] * 3)
+def test_a_failed_repair_or_sync_leaves_the_old_rows(spark, lakehouse, monkeypatch):
+    stored = [trade(), trade(), trade("p", operation="purchase")]
+    fill_bronze(spark, lakehouse, *stored)
     silver = run_silver(spark, lakehouse.silver)
-    before = set(silver.read()["sales"].inputFiles())
-    wanted = [trade(), trade("new"), *[trade(exchange="WEST")] * 2]
-    sync_with_bronze(frame(spark, wanted), silver)
-    assert_rows(silver.read()["sales"], [row.values() for row in wanted])
-    [untouched] = before & set(silver.read()["sales"].inputFiles())
-    assert "/exchange=EAST/" in untouched
+    fail_on_purchases(monkeypatch)
+    with pytest.raises(PySparkException, match="no space"):
+        repair_duplicates(silver)
+    with pytest.raises(PySparkException, match="no space"):
+        sync_with_bronze(frame(spark, stored[1:]), silver)
+    assert_rows(silver.table.read().drop("side"), [row.values() for row in stored])
+
+
+def test_a_paused_refresh_never_shows_a_trade_on_both_sides_or_neither(spark, lakehouse, monkeypatch):
+    publish, seen, writes = VersionedTable._publish, [], []
+
+    def look_before_and_after(table):
+        if table.version().snapshot[0] not in table._in_catalog and table._in_catalog:
+            writes.append(table.name.database)
+            seen.extend(rows_of(layer_sql(spark, lakehouse, LAYER_TOTALS)))
+        publish(table)
+
+    fill_bronze(spark, lakehouse, trade())
+    run_refresh(spark, lakehouse)
+    fill_bronze(spark, lakehouse, trade(operation="purchase"))
+    monkeypatch.setattr(VersionedTable, "_publish", look_before_and_after)
+    run_refresh(spark, lakehouse)
+    assert writes == [lakehouse.silver.database, lakehouse.gold.database]
+    assert set(seen) == {("bronze", 0, 1), ("silver", 1, 0), ("silver", 0, 1), ("gold", 1, 0)}
+
+
+def test_a_purge_completes_after_a_failure_and_then_deletes_nothing(spark, lakehouse, monkeypatch):
+    rows = [trade("wrong"), trade("wrong"), trade("cleared", operation="purchase"), trade(None)]
+    fill_bronze(spark, lakehouse, *rows)
+    run_refresh(spark, lakehouse)
+    cases = [
+        (1, "wrong", NOON, False),
+        (2, "wrong", NOON, True),
+        (3, "wrong", at(1), None),
+        (5, "cleared", NOON, True),
+        (4, "cleared", at(1), False),
+        (6, None, NOON, True),
+    ]
+    reviews = tuples(spark, cases, schemas.REVIEW.simpleString())
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="no space"):
+        fail_on_purchases(patch)
+        run_purge(reviews, lakehouse)
+    totals = [("bronze", 1, 1), ("silver", 3, 1), ("gold", 3, 1)]
+    assert_rows(layer_sql(spark, lakehouse, LAYER_TOTALS), totals)
+
+    purged = lakehouse.bronze.open(spark).version()
+    run_purge(reviews, lakehouse)
+    assert_rows(layer_sql(spark, lakehouse, LAYER_TOTALS).drop("layer"), [(1, 1)] * 3)
+    assert lakehouse.bronze.open(spark).version() == purged
+
+
+def test_a_delivery_goes_through_any_connector_into_any_file_format(spark, lakehouse, tmp_path):
+    read_back = {"sequence_number": "0", "arrival_time": "timestamp_seconds(0)", "payload": "value"}
+    settings = DeliverySettings(
+        **vars(replace(lakehouse, table_format="orc")),
+        target=str(tmp_path / "lines"),
+        rejects_path=str(tmp_path / "unkeyed"),
+        target_format="text",
+        target_columns={"value": "payload"},
+        source_columns=read_back | {"partition_key": "get_json_object(value, '$.exchange')"},
+    )
+    pending = [trade(), trade(), trade("odd", operation="cancel"), trade("lost", exchange="")]
+    outbox = frame(spark, [row | {"traded_at": NOON} for row in pending], schemas.OUTBOX)
+    account = [("EAST", 3, 3, 2, 1, 0, 1, 1), (None, 1, 0, 0, 0, 0, 0, 0)]
+    assert_rows(run_delivery(outbox, settings), account)
+    silver = settings.silver.open(spark, schemas.TRADE).table.read()
+    for layer in (settings.bronze.open(spark).read(), silver, gold_rows(spark, settings)):
+        assert {file.rpartition(".")[2] for file in layer.inputFiles()} == {"orc"}
+
+
+def test_an_answer_with_repeated_column_names_is_stored(spark, lakehouse, tmp_path):
+    fill_bronze(spark, lakehouse, trade(), trade(), trade(operation="purchase"))
+    run_refresh(spark, lakehouse)
+    statement = "SELECT * FROM {gold_sales} s JOIN {gold_purchases} p ON s.exchange = p.exchange"
+    answer = store_answer(spark, lakehouse, statement, str(tmp_path / "answer"))
+    assert answer.columns == ["exchange", "count_operations", "exchange_2", "count_operations_2"]
+    assert_rows(answer, [("EAST", 2, "EAST", 1)])
 
 
 def test_dashboards_can_query_but_not_change_tables(spark, lakehouse):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import NOON, at, frame, message, read_table, trade, tuples, wire
 from tests.comparison import assert_rows, rows_of
 from tradestrata import schemas
-from tradestrata.analytics.messages import average_record_size, field_census, infer_schema
+from tradestrata.analytics.messages import average_record_size, decode_inferred, field_census
 from tradestrata.functions.prices import cast_price
 from tradestrata.functions.times import format_timestamp, parse_timestamp
 from tradestrata.operators.codec import json_decode
@@ -97,8 +97,14 @@ def test_text_fields_take_the_last_value_of_any_kind(spark):
         '{"Symbol": "A", "route": {"symbol": "B"}}': None,
         '{"symbol": [1, {"a": true}]}': '[1,{"a":true}]',
         '{"symbol": 123456789012345678901234}': "123456789012345678901234",
-        '{"symbol": 1.50}': "1.5",
-        '{"symbol": 9000000000.0}': "9.0E9",
+        '{"symbol": 1.50}': "1.50",
+        '{"symbol": 9000000000.0}': "9000000000.0",
+        '{"note": "\\" 1, ", "symbol": 12345678.5 }': "12345678.5",
+        '{"symbol": 1e400}': "1e400",
+        '{"symbol": -0}': "-0",
+        '{"symbol": false}': "false",
+        '{"symbol": {"a": [0.10, "0.10"]}}': '{"a":[0.10,"0.10"]}',
+        '{"symbol": "1.50, true}"}': "1.50, true}",
     }
     assert_rows(json_decode(payloads(spark, *cases)).select("payload", "symbol"), cases.items())
 
@@ -130,19 +136,49 @@ def test_census_tells_the_kinds_of_json_apart(spark):
 
 def test_decoding_with_an_inferred_schema(spark):
     raw = payloads(spark, '{"n": 1, "a.b": 2.5}', '{"n": 2, "ok": true, "t": [1]}', '{"N": 3}', "x")
-    decoded = json_decode(raw, infer_schema(raw)).drop("payload")
-    assert decoded.columns == ["malformed", "a.b", "n", "ok", "t"]
+    decoded = decode_inferred(raw).drop("payload")
+    assert decoded.columns == ["malformed", "a.b", "n", "N_2", "ok", "t"]
     assert_rows(
         decoded,
         [
-            (False, 2.5, 1, None, None),
-            (False, None, 2, True, "[1]"),
-            (False, None, None, None, None),
-            (True, None, None, None, None),
+            (False, 2.5, 1, None, None, None),
+            (False, None, 2, None, True, "[1]"),
+            (False, None, None, 3, None, None),
+            (True, None, None, None, None, None),
         ],
     )
 
 
+def test_payload_fields_leave_the_envelope_alone(spark):
+    payload = '{"sequence_number": 99, "payload": "p", "malformed": true, "fields": 1}'
+    raw = tuples(spark, [(1, payload)], "sequence_number long, payload string")
+    assert decode_inferred(raw).first().asDict() == {
+        "sequence_number": 1,
+        "payload": payload,
+        "malformed": False,
+        "fields": 1,
+        "malformed_2": True,
+        "payload_2": "p",
+        "sequence_number_2": 99,
+    }
+
+
+def test_a_message_with_a_thousand_and_one_fields_loses_none(spark):
+    sent = {f"f{number:04d}": number for number in range(1_001)}
+    raw = payloads(spark, json.dumps(sent), *['{"usual": "x"}'] * 2)
+    wide, *usual = decode_inferred(raw).toArrow().sort_by("payload").to_pylist()
+    assert [row["usual"] for row in usual] == ["x", "x"]
+    assert all(wide[name] == sent[name] for name in list(sent)[:999])
+    assert json.loads(wide["other_fields"]) == {"f0999": "999", "f1000": "1000"}
+
+
+def test_a_boolean_column_takes_only_unquoted_truth_values(spark):
+    cases = {"true": True, "false": False, '"true"': None, "1": None, "[true]": None}
+    raw = payloads(spark, *(f'{{"urgent": {sent}}}' for sent in cases))
+    decoded = json_decode(raw, schemas.struct(urgent=schemas.BOOLEAN))
+    assert [row.urgent for row in decoded.collect()] == list(cases.values())
+
+
 def test_inferred_decoding_shows_extra_fields(spark, awkward_dir):
     def attempt(payload):
         try:

@@ -210,3 +210,13 @@ def test_a_sample_weighs_copies_fairly_and_ignores_row_order(spark):
     assert not Counter(row[:2] for row in sample) - Counter(rows)
     thirds = Counter((value + 2_999) // 3_000 for key, value, _ in sample if key)
     assert all(abs(count / 500 - 1 / 3) < 0.07 for count in thirds.values())
+
+
+def test_page_rank_gives_up_after_the_steps_that_its_damping_implies(spark, monkeypatch):
+    def restless(scores, moves):
+        return scores.withColumn("score", F.col("score") + 1)
+
+    monkeypatch.setattr("tradestrata.operators.graph._advance", restless)
+    edges = tuples(spark, [("a", "a", 1.0)], "source string, target string, weight double")
+    with pytest.raises(ArithmeticError, match="did not settle in 18 steps"):
+        page_rank(tuples(spark, [("a",)], "node string"), edges, damping=0.1, tolerance=1e-9)

@@ -20,14 +20,17 @@ from tradestrata.operators.skew import (
     hot_key_test,
     join_lookup,
 )
+from tradestrata.operators.upsert import merge_upsert
 from tradestrata.plans.bronze import ARRIVAL, EVENT_TIME, BronzeTable
-from tradestrata.plans.silver import split_by_side
+from tradestrata.plans.silver import with_side
 from tradestrata.queries import activity, ingest, prices
 from tradestrata.queries.workspace import bronze_trades
 from tradestrata.sources.catalog import catalog_scan
 from tradestrata.sources.datasets import load
 from tradestrata.sources.scratch import scratch_root, stage
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_BYTES: 0}
+
 # Spark's own handling of skewed joins, scaled down to test data.
 EAGER_SKEW_SPLITTING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
@@ -43,9 +46,17 @@ def plan_of(rows):
     return text.getvalue()
 
 
+def shuffled_rows(context, job_group):
+    tracker, backend = context.statusTracker(), context._jsc.sc()
+    backend.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = {stage_id for job in jobs for stage_id in job.stageIds}
+    return sum(backend.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+
 def test_the_silver_split_pushes_its_filter_and_does_not_shuffle(spark, awkward_dir):
-    plan = plan_of(split_by_side(bronze_trades(spark, awkward_dir))["sales"])
-    assert "EqualTo(operation,sale)" in plan and "Exchange" not in plan
+    plan = plan_of(with_side(bronze_trades(spark, awkward_dir)))
+    assert "In(operation, [purchase,sale])" in plan and "Exchange" not in plan
 
 
 @pytest.mark.parametrize(
@@ -105,7 +116,7 @@ def test_a_hot_key_stays_spread_where_the_lookup_is_too_large(facts, configure,
 
 @pytest.mark.parametrize(("policy", "joins"), [(ARRIVAL, 1), (EVENT_TIME, 2)])
 def test_reading_bronze_splits_a_much_repeated_id(spark, facts, configure, tmp_path, policy, joins):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, **EAGER_SKEW_SPLITTING})
+    configure({**NO_BROADCASTS, **EAGER_SKEW_SPLITTING})
     usual = {name: F.lit(value) for name, value in trade().items()}
     bronze = BronzeTable(spark, str(tmp_path), policy=policy)
     bronze.overwrite(facts.withColumns(usual | {"operation_id": F.col("k"), "price": F.col("id")}))
@@ -115,6 +126,41 @@ def test_reading_bronze_splits_a_much_repeated_id(spark, facts, configure, tmp_p
     assert len(set(re.findall(r"\(skew=true\) (Left\w+)", plan_of(rows)))) == joins
 
 
+def test_unchanged_bronze_rows_bypass_the_shuffle(spark, facts, configure, tmp_path):
+    configure(NO_BROADCASTS)
+    usual = {name: F.lit(value) for name, value in trade().items()}
+    bronze = BronzeTable(spark, str(tmp_path))
+    bronze.overwrite(facts.withColumns(usual | {"operation_id": F.col("id")}))
+    bronze.apply(feed(spark, *(delivery(str(number), price=1.0) for number in range(100))))
+
+    context = spark.sparkContext
+    context.setJobGroup(tmp_path.name, "reading bronze")
+    assert Counter(bronze.read().toArrow()["price"].to_pylist()) == {10.0: 89_900, 1.0: 100}
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 100 <= shuffled_rows(context, tmp_path.name) < 2_000
+
+
+def test_a_merge_evaluates_its_target_once(spark, any_limits):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    stored = frame(spark, [trade("a"), trade("a"), trade("b"), trade(None)])
+    source = frame(spark, [trade("a"), trade(None)])
+    assert merge_upsert(stored.mapInArrow(counted, stored.schema), source, "operation_id").count() == 4
+    assert reads.value == 4
+
+
+def test_the_limit_for_a_hot_key_does_not_grow_with_the_table(spark, configure):
+    configure({ROWS_PER_TASK: 60})
+    rows = spark.range(3_000_000).select(F.expr("if(id < 70, 0, id) AS k"))
+    passed = Counter(row.k for row in rows.where(hot_key_test(rows, ["k"])).collect())
+    assert passed[0] == 70 and len(passed) < 60
+
+
 def test_only_crowded_keys_count_as_hot(spark, configure):
     rows = spark.range(3_000).select(F.expr("if(id % 3 = 0, 0, id) AS k"))
     assert hot_key_test(rows, ["k"]) is None

@@ -1,5 +1,6 @@
 """What the streaming jobs do across batches, crashes and restarts."""
 
+from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,27 +10,36 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import at, delivery, drop_file, feed, frame, message, trade, tuples
 from tests.comparison import assert_rows
 from tradestrata import schemas
+from tradestrata.analytics.audit import SIGHTING, torn_reads
 from tradestrata.operators.routing import pool
 from tradestrata.plans.bronze import BronzeTable
+from tradestrata.sources.folders import Folder
 from tradestrata.sources.messages import folder_stream
-from tradestrata.sources.replay import Replay
 from tradestrata.sources.versioned import VersionedTable
-from tradestrata.streaming import alerts, batch_log, drills, live_layers, sessions, windows
+from tradestrata.streaming import alerts, batch_log, live_layers, sessions, windows
 from tradestrata.streaming.consumer import LATEST, Consumer
-from tradestrata.streaming.ingest import KEYLESS_TRADE, start_upsert
+from tradestrata.streaming.ingest import (
+    KEYLESS_TRADE,
+    IngestSettings,
+    StreamSchema,
+    start_ingest,
+    start_upsert,
+)
 from tradestrata.streaming.lateness import LatenessSplit
-from tradestrata.streaming.resends import start_resend_filter
+from tradestrata.streaming.resends import PassedMessages, start_resend_filter
+
+DAY = 86_400
 
 
 class DyingConsumer(Consumer):
     """Fails after a batch has been handled, before its progress is recorded."""
 
-    def start(self, stream, handle, stateful=False):
+    def start(self, stream, handle):
         def handle_and_die(rows, label):
             handle(rows, label)
             raise RuntimeError("killed")
 
-        return super().start(stream, handle_and_die, stateful)
+        return super().start(stream, handle_and_die)
 
 
 class Inbox:
@@ -53,6 +63,20 @@ class Inbox:
         self.run()
 
 
+@contextmanager
+def unreadable(folder, spared_days=()):
+    """Fill a table's files with made-up junk for a while, so that reading any of them fails."""
+    spared = {f"day={int(at(days=day).timestamp()) // DAY}" for day in spared_days}
+    files = (file for file in Path(folder).rglob("*.parquet") if file.parent.name not in spared)
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"junk")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 @pytest.fixture
 def bronze(spark, tmp_path):
     return BronzeTable(spark, str(tmp_path / "bronze"))
@@ -103,26 +127,63 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, tmp_path, bronze,
     assert keyless.read().count() == 1
 
 
-@pytest.mark.parametrize(("triggers", "writes"), [(24, 3), (2, 2)])
-def test_a_replay_delivers_whole_batches_in_order(spark, bronze, triggers, writes):
-    archive = [delivery("a", batch, price=float(batch)) for batch in (7, 0, 1, 1)]
-    replay = Replay(feed(spark, *archive).repartition(4))
-    replay.play(start_upsert(replay.stream, bronze, drills.replay_consumer(spark)), None, triggers)
-    assert len(bronze.version().changes) == writes
-    assert_rows(bronze.read().select("price"), [(7.0,)])
-
-
-def test_the_audit_notices_a_read_of_half_a_batch(spark, bronze):
-    kept = bronze.kept_rows(feed(spark, delivery("a"), delivery("b"), delivery("c", batch=1)))
-    seen = [("gold", "sales", total) for total in (1, 2, 3, 4)] + [("gold", "purchases", 0)]
-    sightings = tuples(spark, seen, "layer string, side string, operations long")
-    torn = drills.torn_reads(sightings, frame(spark, [trade("old")]), kept)
-    assert_rows(torn, [("gold", "sales", 1)])
+def test_a_crash_after_going_to_the_tip_skips_nothing_more(spark, tmp_path, bronze, monkeypatch):
+    inbox = Inbox(spark, tmp_path, lambda s, c: start_upsert(s, bronze, c), start_at=LATEST)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError, match="touch"):
+        patch.delattr(Folder, "touch")
+        inbox.run(delivery("backlog"))
+    inbox.run(delivery("meanwhile", batch=1))
+    assert_rows(bronze.read().select("operation_id"), [("meanwhile",)])
+
+
+def test_a_running_ingest_fills_a_new_column_and_infers_the_schema(spark, tmp_path, lakehouse, output):
+    inbox, progress = tmp_path / "inbox", str(tmp_path / "progress")
+    stream = {"source": str(inbox), "checkpoint": progress, "interval": "20 milliseconds"}
+    drop_file(inbox, [message({"operation_id": "before", "channel": "web"})], schemas.MESSAGE)
+    query = start_ingest(spark, IngestSettings(**vars(lakehouse.bronze), **stream, schema_path=output))
+    try:
+        query.processAllAvailable()
+        bronze = lakehouse.bronze.open(spark)
+        bronze.add_columns(schemas.struct(channel=schemas.STRING, urgent=schemas.BOOLEAN))
+        drop_file(inbox, [message({"channel": 1.5, "attempt": 2}, batch=1)], schemas.MESSAGE)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = [(*trade("before").values(), None, None), (*trade().values(), "1.5", None)]
+    assert_rows(spark.table(str(bronze.name)), expected)
+    unknown = StreamSchema(spark, output).read(bronze.schema).where("NOT in_table")
+    assert_rows(unknown.select("field", "inferred_type"), [("attempt", "long")])
+
+
+def test_the_audit_notices_half_a_batch_and_a_trade_on_both_sides(spark, bronze):
+    flip = delivery("old", batch=1, operation="purchase")
+    kept = bronze.kept_rows(feed(spark, delivery("a"), delivery(None), flip))
+    seen = [("bronze", 1, 0), ("bronze", 3, 0), ("bronze", 2, 1), ("gold", 2, 0), ("silver", 3, 1)]
+    torn = torn_reads(tuples(spark, seen, SIGHTING.simpleString()), frame(spark, [trade("old")]), kept)
+    assert_rows(torn, [("gold", 1), ("silver", 1)])
+
+
+def test_logs_and_counts_hold_for_batches_cut_and_out_of_order(spark, tmp_path, bronze, output):
+    log, split = batch_log.log_table(spark, output), LatenessSplit(spark, str(tmp_path / "split"))
+    gold = live_layers.gold_count_table(spark, str(tmp_path / "gold"))
+    inbox = Inbox(spark, tmp_path, split.start)
+    for part in (
+        [delivery("a", batch=5, traded=9), delivery(None, batch=5)],
+        [delivery("a", batch=5, operation="purchase"), delivery(None, batch=5), delivery("b", 5)],
+        [delivery("a", batch=1, exchange="WEST")],
+    ):
+        log.append(batch_log.log_changes(feed(spark, *part), bronze))
+        gold.append(live_layers.count_changes(bronze.kept_rows(feed(spark, *part)), bronze))
+        bronze.apply(feed(spark, *part))
+        inbox.run(*part)
+    assert_rows(log.read(), [(at(100), 1, 1, 1, 0), (at(500), 5, 3, 2, 1)])
+    assert_rows(gold.read(), [("sales", "EAST", 3)])
+    assert_rows(split.report().select("batch_start", "timely"), [(at(100), 1), (at(500), 5)])
 
 
 def test_a_replayed_batch_is_logged_once(spark, tmp_path, bronze, output):
     bronze.overwrite(frame(spark, [trade("old"), trade("old"), trade(None)]))
-    log = VersionedTable(spark, output, batch_log.BATCH_LOG)
+    log = batch_log.log_table(spark, output)
     inbox = Inbox(spark, tmp_path, lambda s, c: batch_log.start_logged_upsert(s, bronze, log, c))
     inbox.run_through_a_crash(*map(delivery, ["old", "new", "new", None, None]))
     assert_rows(log.read(), [(at(0), 5, 3, 2, 1)])
@@ -130,7 +191,7 @@ def test_a_replayed_batch_is_logged_once(spark, tmp_path, bronze, output):
 
 def test_gold_takes_counts_back_and_counts_a_replayed_batch_once(spark, tmp_path, bronze, output):
     bronze.overwrite(frame(spark, [trade("moved"), trade("moved"), trade("cancelled")]))
-    gold = live_layers.GoldCounts(spark, output)
+    gold = live_layers.gold_count_table(spark, output)
     inbox = Inbox(spark, tmp_path, lambda s, c: live_layers.start_gold_counts(s, bronze, gold, c))
     inbox.run_through_a_crash(delivery("moved", exchange=""), delivery(None, exchange=None))
     assert_rows(gold.read(), [("sales", "EAST", 1), ("sales", None, 2)])
@@ -143,7 +204,7 @@ def test_a_trade_follows_its_corrected_side(spark, tmp_path, output):
     silver = live_layers.live_silver_tables(spark, output)
     inbox = Inbox(spark, tmp_path, lambda s, c: live_layers.start_silver_routing(s, silver, c))
     inbox.run(delivery("flips"), delivery("goes"), delivery(None))
-    silver.tables["sales"].compact()
+    silver.table.compact()
     inbox.run_through_a_crash(
         delivery("flips", batch=1, traded=-9, operation="purchase"),
         delivery("goes", batch=1, operation=None),
@@ -153,7 +214,7 @@ def test_a_trade_follows_its_corrected_side(spark, tmp_path, output):
 
 
 def test_a_payload_passes_once_a_day(spark, tmp_path, output):
-    passed = VersionedTable(spark, output, schemas.MESSAGE)
+    passed = PassedMessages(spark, output)
     inbox = Inbox(spark, tmp_path, lambda s, c: start_resend_filter(s, passed, c), schemas.MESSAGE)
     midnight = 12 * 3600
     retry, first, tie, that_night, next_day = (
@@ -173,8 +234,8 @@ def test_a_very_late_trade_revises_its_bar(spark, tmp_path, output):
 
 
 def test_a_late_trade_joins_two_sessions(spark, tmp_path, output):
-    table = sessions.session_table(spark, output)
-    inbox = Inbox(spark, tmp_path, lambda s, c: sessions.start_sessions(s, table, c))
+    table = sessions.TraderSessions(spark, output)
+    inbox = Inbox(spark, tmp_path, table.start)
     inbox.run(*(delivery(traded=second) for second in (0, 120, 181)))
     assert table.read().count() == 3
     inbox.run_through_a_crash(delivery(traded=60, operation="purchase"), delivery(traded=-1))
@@ -208,3 +269,82 @@ def test_late_rows_go_aside_and_a_wrong_clock_moves_no_cutoff(spark, tmp_path, o
     assert split.timely.read().count() == 4
     aside = split.aside.read().select("operation_id", "verdict")
     assert_rows(aside, [("late", "late"), ("undated", "undated")])
+
+
+def test_a_message_four_days_behind_passes_unless_it_is_a_resend(spark, tmp_path, output):
+    passed = PassedMessages(spark, output)
+    inbox = Inbox(spark, tmp_path, lambda s, c: start_resend_filter(s, passed, c), schemas.MESSAGE)
+    inbox.run(message("old"), message("ahead", arrival_time=at(days=4)))
+    passed.compact()
+    with unreadable(output, spared_days=[0]):
+        inbox.run(message("old"), message("never seen"))
+    assert_rows(passed.read().select("payload"), [("old",), ("ahead",), ("never seen",)])
+
+
+def test_activity_counts_a_replayed_batch_once_however_late(spark, tmp_path, output):
+    activity = windows.activity_table(spark, output)
+    inbox = Inbox(spark, tmp_path, lambda s, c: windows.start_sliding_activity(s, activity, c))
+    inbox.run(delivery(), delivery(exchange=None, arrival_time=at(days=4)))
+    activity.compact()
+    inbox.run_through_a_crash(delivery(operation="purchase"))
+    starts = range(-500, 1, 100)
+    ahead = [(at(start, days=4), None, 1, 1, 0) for start in starts]
+    assert_rows(activity.read(), ahead + [(at(start), "EAST", 2, 1, 1) for start in starts])
+
+
+def test_a_replayed_batch_raises_its_price_alerts_once(spark, tmp_path, output):
+    history = frame(spark, [trade(price=price) for price in (9.0, 10.0, 11.0)])
+    raised = VersionedTable(spark, output, alerts.PRICE_ALERT)
+    inbox = Inbox(spark, tmp_path, lambda s, c: alerts.start_price_alerts(s, history, raised, c))
+    inbox.run_through_a_crash(delivery("high", price=14.0), delivery("on the line", price=13.0))
+    inbox.run(delivery("low", price=5.0))
+    assert_rows(raised.read().select("operation_id", "z_score"), [("high", 4.0), ("low", -5.0)])
+
+
+def sixty_days():
+    return [delivery(f"day {day}", traded=day * DAY) for day in range(60)]
+
+
+def a_year_late(traded, **values):
+    return delivery("late", arrival_time=at(days=400), traded=30 * DAY + traded, **values)
+
+
+def test_bars_are_revised_without_reading_any(spark, tmp_path, output):
+    bars = windows.minute_bar_table(spark, output)
+    inbox = Inbox(spark, tmp_path, lambda s, c: windows.start_minute_bars(s, bars, c))
+    inbox.run(*sixty_days())
+    bars.compact()
+    with unreadable(output):
+        inbox.run(a_year_late(1, price=12.0))
+    assert bars.read().count() == 60
+    assert_rows(bars.read().where("deliveries > 1"), [("ABC", at(days=30), 10.0, 12.0, 10.0, 12.0, 2)])
+
+
+def test_sessions_read_only_the_days_of_their_batch(spark, tmp_path, output):
+    table = sessions.TraderSessions(spark, output)
+    inbox = Inbox(spark, tmp_path, table.start)
+    inbox.run(*sixty_days())
+    table.daily.compact()
+    with unreadable(output, spared_days=[30]):
+        inbox.run(a_year_late(-60))
+    revised = table.read().where("deliveries > 1").select("session_start", "session_end")
+    assert_rows(revised, [(at(-60, days=30), at(days=30))])
+    assert table.read().count() == 60
+
+
+def test_reversals_read_only_the_days_around_their_batch(spark, tmp_path, output):
+    reversals, midnight = alerts.QuickReversals(spark, output), DAY // 2
+    inbox = Inbox(spark, tmp_path, reversals.start)
+    inbox.run(*sixty_days(), delivery("at night", traded=30 * DAY + midnight + 5))
+    reversals.legs.compact()
+    with unreadable(output, spared_days=[30, 31]):
+        inbox.run(a_year_late(midnight - 5, operation="purchase"))
+    assert_rows(reversals.alerts.read().select("operation_id"), [("at night",)])
+
+
+def test_a_session_runs_on_over_midnight(spark, tmp_path, output):
+    table, midnight = sessions.TraderSessions(spark, output), DAY // 2
+    seconds = [midnight + shift for shift in (-90, -60, 0, 50, DAY - 1, DAY + 60)]
+    Inbox(spark, tmp_path, table.start).run(*(delivery(traded=second) for second in seconds))
+    expected = [(at(seconds[a]), at(seconds[b]), b - a + 1) for a, b in [(0, 3), (4, 4), (5, 5)]]
+    assert_rows(table.read().select("session_start", "session_end", "deliveries"), expected)

@@ -1,16 +1,17 @@
 """Plain, versioned, keyed and bronze tables."""
 
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import EXCHANGES
-from tests.builders import at, delivery, feed, frame, trade, tuples
+from tests.builders import at, delivery, feed, frame, read_table, trade, tuples
 from tests.comparison import assert_rows, rows_of
 from tradestrata import schemas
-from tradestrata.plans.bronze import EVENT_TIME, BronzeTable, load_json_lines
+from tradestrata.plans.bronze import ARRIVAL, EVENT_TIME, BronzeTable, load_json_lines
 from tradestrata.sources.catalog import Table, catalog_scan
 from tradestrata.sources.keyed import KeyedTable
 from tradestrata.sources.versioned import VersionedTable
@@ -30,7 +31,7 @@ def bronze(spark, tmp_path):
 
 
 @pytest.mark.parametrize("kind", [Table, VersionedTable])
-def test_catalog_tables_keep_odd_partitions_and_drop_vanished_ones(spark, lakehouse, kind):
+def test_catalog_tables_keep_odd_partitions(spark, lakehouse, kind):
     def create(name):
         path, full_name = f"{lakehouse.root}/shared", lakehouse.table_name("silver", name)
         return kind(spark, path, schemas.TRADE, full_name, "exchange").create_if_absent()
@@ -43,6 +44,14 @@ def test_catalog_tables_keep_odd_partitions_and_drop_vanished_ones(spark, lakeho
         assert_rows(stored, [(name or None,) for name in exchanges])
     assert stored.where("exchange IS NULL").count() == 2
 
+
+def test_an_overwrite_drops_vanished_partitions_unless_it_fails(spark, lakehouse):
+    table = lakehouse.new_table(spark, "gold", "t", schemas.TRADE, "exchange")
+    table.append(frame(spark, [trade()]))
+    with pytest.raises(PySparkException):
+        table.overwrite(failing(frame(spark, [trade("b")])))
+    assert_rows(catalog_scan(spark, table.name), [trade().values()])
+
     table.overwrite(frame(spark, [trade(exchange="NEW")]))
     assert_rows(table.read(), [trade(exchange="NEW").values()])
     table.overwrite(frame(spark, []))
@@ -192,3 +201,69 @@ def test_loading_files_sets_unreadable_lines_aside(spark, bronze, tmp_path):
     assert_rows(prices(bronze), [("a", 2.0), ("b", 10.0)])
     [(file, line)] = rows_of(spark.read.parquet(str(tmp_path / "aside")))
     assert (Path(file).name, line) == ("one.json", lines[1])
+
+
+def test_each_file_load_is_a_batch_of_its_own(spark, bronze, tmp_path):
+    def load(name, *lines):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "lines.json").write_text("\n".join(lines))
+        return load_json_lines(bronze, str(tmp_path / name), str(tmp_path / "aside"))
+
+    load("first", '{"operation_id": "a", "price": 1, "timestamp": "2025-01-02 00:00:00"}', "{}")
+    second = load("second", '{"operation_id": "a", "price": 2}', "{}")
+    assert_rows(prices(bronze), [("a", 2.0), (None, None), (None, None)])
+    bronze.withdraw(second)
+    assert_rows(prices(bronze), [("a", 1.0), (None, None)])
+
+
+@pytest.mark.parametrize("policy", [ARRIVAL, EVENT_TIME])
+def test_bronze_is_the_same_however_its_feed_is_cut(spark, tmp_path, awkward_dir, any_limits, policy):
+    sent = read_table(awkward_dir, "trade_feed")
+    whole, cut = (BronzeTable(spark, str(tmp_path / name), policy=policy) for name in "ab")
+    whole.apply(feed(spark, *sent))
+    Random(9).shuffle(sent)
+    for number, part in enumerate([sent[:200], sent[200:400], sent[400:]]):
+        cut.apply(feed(spark, *part))
+        if number == 0:
+            cut.compact()
+    assert_rows(cut.read(), rows_of(whole.read()))
+
+
+def test_a_table_compacts_itself_once_its_changes_rival_its_snapshot(spark, tmp_path, monkeypatch):
+    def numbers(count):
+        return spark.range(count, numPartitions=1).withColumn("noise", F.xxhash64("id"))
+
+    monkeypatch.setattr("tradestrata.sources.versioned._FEW_WRITES", 2)
+    table = KeyedTable(spark, str(tmp_path), numbers(1).schema, ["id"])
+    table.overwrite(numbers(20_000))
+    for count, uncompacted in [(1, 1), (1, 2), (10_000, 0)]:
+        table.upsert(numbers(count))
+        assert len(table.version().changes) == uncompacted
+
+
+def test_time_travel_starts_from_the_last_compaction_before_it(spark, bronze):
+    for batch in range(4):
+        bronze.apply(feed(spark, delivery("a", batch, price=float(batch)), delivery(f"{batch}", batch)))
+        if batch % 2:
+            bronze.compact()
+    then = bronze.as_of(at(300))
+    assert_rows(then.where("operation_id = 'a'").select("price"), [(2.0,)])
+    opened = {tuple(file.split("write_id=")[1].split("-")[0:3:2]) for file in then.inputFiles()}
+    assert opened == {("000000002", "fold"), ("000000003", "change"), ("000000004", "change")}
+
+    bronze.withdraw(at(100))
+    assert_rows(bronze.as_of(at(200)).select("operation_id", "price"), [("a", 0.0), ("0", 10.0)])
+
+
+def test_added_columns_outlast_reopening_and_compaction(spark, lakehouse):
+    bronze, channel = lakehouse.bronze.open(spark), schemas.struct(channel=schemas.STRING)
+    bronze.apply(feed(spark, delivery("before", channel="web")))
+    for _ in range(2):
+        lakehouse.bronze.open(spark).add_columns(channel)
+    with pytest.raises(ValueError, match="taken"):
+        bronze.add_columns(schemas.struct(Channel=schemas.LONG))
+    bronze.apply(feed(spark, delivery("after", channel="app", note="no column")))
+    bronze.compact()
+    stored = catalog_scan(spark, bronze.name)
+    assert stored.columns == [*schemas.TRADE_COLUMNS, "channel"]
+    assert_rows(stored.select("operation_id", "channel"), [("before", None), ("after", "app")])

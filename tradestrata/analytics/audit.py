@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from tradestrata.functions.times import BATCH_SECONDS, add_seconds
 from tradestrata.functions.trades import has
 from tradestrata.operators.skew import join_lookup
-from tradestrata.schemas import TRADE_COLUMNS
+from tradestrata.schemas import LONG, SIDES, STRING, TRADE_COLUMNS, struct
+
+# The totals that a reader saw in one layer at one moment.
+SIGHTING = struct(layer=STRING, **dict.fromkeys(SIDES, LONG))
 
 _VALUE_COLUMNS = [name for name in TRADE_COLUMNS if name != "operation_id"]
 
@@ -94,3 +97,29 @@ def exchange_moves(kept: DataFrame) -> DataFrame:
 
 def _batches_of_id() -> WindowSpec:
     return Window.partitionBy("operation_id").orderBy(F.asc_nulls_first("batch_start"))
+
+
+def torn_reads(sightings: DataFrame, opening_rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """Count per layer the `SIGHTING` rows whose pair of totals no whole number of batches explains."""
+    unexplained = sightings.join(totals_by_batch(opening_rows, kept), list(SIDES), "left_anti")
+    return unexplained.groupBy("layer").agg(F.count("*").alias("torn_reads"))
+
+
+def totals_by_batch(stored: DataFrame, kept: DataFrame) -> DataFrame:
+    """Give a table's numbers of sales and purchases at first, and after each batch of kept rows.
+
+    A row counts from its own batch until the next batch that has its id.
+    """
+    first_batches = kept.groupBy("operation_id").agg(F.min("batch_start").alias("until"))
+    next_batch = F.lead("batch_start").over(Window.partitionBy("operation_id").orderBy("batch_start"))
+    lives = join_lookup(stored, first_batches, ["operation_id"], "left").unionByName(
+        kept.withColumn("until", F.when(has("operation_id"), next_batch)), allowMissingColumns=True
+    )
+    ends = lives.select("operation", F.posexplode(F.array("batch_start", "until")).alias("end", "at"))
+    change = F.when(F.col("end") == 0, 1).when(has("at"), -1)
+    changes = ends.groupBy("at").pivot("operation", list(SIDES.values())).agg(F.sum(change))
+    # The window spans one row per batch.
+    totals = (F.sum(operation).over(Window.orderBy("at")) for operation in SIDES.values())
+    nothing = stored.sparkSession.range(1).select(F.lit(None).cast("timestamp").alias("at"))
+    from_nothing = changes.unionByName(nothing, allowMissingColumns=True)
+    return from_nothing.select(*map(F.zeroifnull, totals)).toDF(*SIDES)

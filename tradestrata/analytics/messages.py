@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
+from tradestrata.functions.quoting import literal
 from tradestrata.functions.times import DAY, parse_timestamp, span_start
-from tradestrata.operators.codec import with_json_object
+from tradestrata.operators.codec import json_decode, with_json_object
 from tradestrata.operators.quantiles import at_percent, order_statistics, value_counts
 from tradestrata.schemas import BOOLEAN, DOUBLE, LONG, STRING, TRADE, struct
 
@@ -13,8 +14,11 @@ from tradestrata.schemas import BOOLEAN, DOUBLE, LONG, STRING, TRADE, struct
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
 
-# The most columns that a schema inferred from messages may have.
-MAX_INFERRED_FIELDS = 1_000
+# How often a field holds each kind of JSON value; the kind of null is null.
+FIELD_KIND = struct(field=STRING, kind=STRING, count=LONG)
+
+# The most fields that get a column each when messages are decoded by their inferred schema.
+MAX_COLUMNS = 1_000
 
 
 def average_record_size(messages: DataFrame) -> DataFrame:
@@ -60,14 +64,22 @@ def arrival_lateness(feed: DataFrame) -> DataFrame:
 
 def field_census(messages: DataFrame, table: StructType = TRADE) -> DataFrame:
     """List the top-level fields of all well-formed payloads, with their type and frequency."""
+    return fields_of_kinds(field_kinds(messages), table)
+
+
+def field_kinds(messages: DataFrame) -> DataFrame:
+    """Count the kinds of value that each top-level field holds, in rows of `FIELD_KIND`."""
     # Parsing to text loses the difference between 1 and "1", so every string gets a mark first.
     marked = F.regexp_replace("payload", _JSON_STRING, f'"{_STRING_MARK}$1').alias("payload")
     objects = with_json_object(messages.select(marked), MapType(STRING, STRING))
     entries = objects.select(F.inline(_last_of_each_name(F.col("fields"))))
-    kinds = entries.groupBy(
+    return entries.groupBy(
         F.substr("key", F.lit(2)).alias("field"), _kind(F.col("value")).alias("kind")
     ).count()
 
+
+def fields_of_kinds(kinds: DataFrame, table: StructType = TRADE) -> DataFrame:
+    """Sum up `field_kinds` into one row per field."""
     least, greatest = F.min("kind"), F.max("kind")
     inferred = (
         F.when(least == greatest, least)
@@ -82,20 +94,33 @@ def field_census(messages: DataFrame, table: StructType = TRADE) -> DataFrame:
     )
 
 
-def infer_schema(messages: DataFrame) -> StructType:
-    """Derive a schema for `json_decode` from all messages; nested values stay JSON text.
+def infer_schema(messages: DataFrame, max_columns: int = MAX_COLUMNS) -> StructType:
+    """Derive a schema of the commonest fields from all messages; nested values stay JSON text.
 
-    Spark's column names ignore case, so of several spellings of a name the commonest is taken.
+    Fields are in order of name, and of several spellings of one name the commonest comes first.
     """
-    commonest = F.max(F.struct("messages", "field", "inferred_type")).alias("commonest")
-    spellings = field_census(messages).groupBy(F.lower("field")).agg(commonest)
-    fields = spellings.select("commonest.*").orderBy("field").take(MAX_INFERRED_FIELDS + 1)
-    if len(fields) > MAX_INFERRED_FIELDS:
-        raise ValueError(f"The messages have more than {MAX_INFERRED_FIELDS} different fields")
+    commonest = field_census(messages).orderBy(F.desc("messages"), "field").take(max_columns)
     types = {"long": LONG, "double": DOUBLE, "boolean": BOOLEAN}
+    fields = sorted(commonest, key=lambda row: row.field.lower())
     return struct(**{row.field: types.get(row.inferred_type, STRING) for row in fields})
 
 
+def decode_inferred(messages: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
+    """Decode messages by their inferred schema, losing no field.
+
+    If the schema is full, the fields that it has no room for are in the JSON object ``other_fields``.
+    """
+    schema = infer_schema(messages, max_columns)
+    if len(schema) == max_columns:
+        named = F.expr(f"array({', '.join(map(literal, schema.names))})")
+        entries = _last_of_each_name(F.col("fields"))
+        others = F.filter(entries, lambda entry: ~F.array_contains(named, entry.key))
+        messages = with_json_object(messages, MapType(STRING, STRING)).select(
+            *messages.columns, F.to_json(F.map_from_entries(others)).alias("other_fields")
+        )
+    return json_decode(messages, schema)
+
+
 def _count_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("count")).otherwise(0))
 

@@ -1,10 +1,11 @@
 """Cutting delivered trades into batches.
 
 A batch is an epoch-aligned span of arrival time. A job that catches up on a backlog thus sees the
-same batches as one that never stopped. Only where a trigger fires in the middle of a span does the
-rest of that span count as a batch of its own.
+same batches as one that never stopped, and a span that two triggers share is still one batch.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -32,11 +33,12 @@ def kept_per_batch(
     key: str = "operation_id",
     batch_seconds: int = BATCH_SECONDS,
     schema: StructType = TRADE,
+    order: Sequence[str] = NEWEST_DELIVERY,
 ) -> DataFrame:
     """Give the one row that each batch stores for each key, with its ``batch_start``.
 
-    That is the row with the newest trade time, and of those the last one sent.
+    By default that is the row with the newest trade time, and of those the last one sent.
     """
     trades = deliveries(feed, schema).withColumn("exchange", empty_to_null("exchange"))
     batched = with_batch_start(trades, batch_seconds).drop("arrival_time")
-    return latest_per_key(batched, [key, "batch_start"], NEWEST_DELIVERY)
+    return latest_per_key(batched, [key, "batch_start"], order)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -19,9 +19,14 @@ _BYTES_PER_VALUE = 16
 _CROWDED_OVER_MEAN = 4
 
 
+def session_limit(spark: SparkSession, setting: str) -> int:
+    """Read one of this module's settings."""
+    return int(spark.conf.get(setting, str(_DEFAULTS[setting])))
+
+
 def limit_of(rows: DataFrame, setting: str) -> int:
     """Read one of this module's settings from the session of a DataFrame."""
-    return int(rows.sparkSession.conf.get(setting, str(_DEFAULTS[setting])))
+    return session_limit(rows.sparkSession, setting)
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -54,9 +59,9 @@ def join_lookup(
     return rows.where(~is_hot).join(stored.hint("merge"), key, how).union(hot)
 
 
-def key_bucket(key: Sequence[str]) -> Column:
-    """Hash a key into one of `KEY_BUCKETS` buckets."""
-    return F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS))
+def key_bucket(key: Sequence[str], n_buckets: int = KEY_BUCKETS) -> Column:
+    """Hash a key into a bucket."""
+    return F.pmod(F.xxhash64(*key), F.lit(n_buckets))
 
 
 def bucket_loads(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -71,12 +76,16 @@ def bucket_loads(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """Return a test that every key too large for one task passes, or None if there is no such key.
 
-    The few small keys that share a bucket with a large one pass too.
+    The few small keys that share a bucket with a large one pass too. A table so large that its
+    mean bucket nears the limit is counted again, in as many buckets as keep it well below.
     """
-    mean_load = F.col("total") / KEY_BUCKETS
-    limit = F.greatest(F.lit(limit_of(rows, ROWS_PER_TASK)), _CROWDED_OVER_MEAN * mean_load)
-    crowded = bucket_loads(rows, key).where(F.col("load") > limit).select("bucket").collect()
-    return key_bucket(key).isin([row.bucket for row in crowded]) if crowded else None
+    limit, bucket = limit_of(rows, ROWS_PER_TASK), key_bucket(key)
+    crowded = bucket_loads(rows, key).where(F.col("load") > limit).collect()
+    if crowded and (n_buckets := _CROWDED_OVER_MEAN * crowded[0].total // limit) > KEY_BUCKETS:
+        bucket = key_bucket(key, n_buckets)
+        loads = rows.groupBy(bucket.alias("bucket")).count()
+        crowded = loads.where(F.col("count") > limit).collect()
+    return bucket.isin([row.bucket for row in crowded]) if crowded else None
 
 
 def number_rows(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradestrata.operators.skew import join_lookup
+from tradestrata.operators.skew import as_lookup
 from tradestrata.sources.scratch import stage
 
 
@@ -25,11 +25,14 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 
     A source row replaces all target rows of its key (``updated``) or is added (``inserted``).
     The other target rows are ``kept``. Null keys never match.
+
+    The target is scanned once, and not shuffled while the source's keys may be broadcast. That
+    pass parts the kept rows from the matched keys, which a full outer join could only do by giving
+    all rows of a hot key to one task.
     """
     source = stage(source.select(*target.columns))
-    updates = source.select(key, F.lit("updated").alias("action"))
-    marked = join_lookup(target, updates, [key], "left")
-    kept = marked.where(F.col("action").isNull()).withColumn("action", F.lit("kept"))
-    matched = marked.where(F.col("action").isNotNull()).select(key, "action").distinct()
+    updates = as_lookup(source.select(key, F.lit("updated").alias("action")))
+    marked = stage(target.join(updates, key, "left").fillna({"action": "kept"}), "action")
+    matched = marked.where("action = 'updated'").select(key, "action").distinct()
     incoming = source.join(matched, key, "left").fillna({"action": "inserted"})
-    return kept.unionByName(incoming).select(*target.columns, "action")
+    return marked.where("action = 'kept'").unionByName(incoming).select(*target.columns, "action")

@@ -1,55 +1,75 @@
 """The bronze layer: one current row per operation, with its history."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from typing import Self
+from urllib import parse
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tradestrata.functions.quoting import quote
 from tradestrata.functions.text import empty_to_null
-from tradestrata.functions.times import BATCH_SECONDS, span_start
-from tradestrata.operators.batches import NEWEST_DELIVERY, kept_per_batch
+from tradestrata.functions.times import BATCH_SECONDS
+from tradestrata.operators.batches import kept_per_batch
 from tradestrata.operators.codec import json_decode
+from tradestrata.operators.skew import as_lookup
 from tradestrata.operators.upsert import latest_per_key
-from tradestrata.schemas import LONG, STRING, TIMESTAMP, TRADE, struct
+from tradestrata.schemas import LONG, MESSAGE, STRING, TIMESTAMP, TRADE, struct
 from tradestrata.settings import Settings, setting
-from tradestrata.sources.catalog import DEFAULT_CATALOG, TableName
+from tradestrata.sources.catalog import DEFAULT_CATALOG, DEFAULT_FORMAT, TableName, columns_sql
 from tradestrata.sources.keyed import KeyedTable
-from tradestrata.sources.versioned import FOLD, Version, Write
+from tradestrata.sources.scratch import stage
+from tradestrata.sources.versioned import COMPACT_AFTER, FOLD, Cut, Version, Write
 
 # Which version of a trade wins: the one in the later batch, or the one with the newer trade time.
 ARRIVAL, EVENT_TIME = "arrival", "event_time"
 
 UNREADABLE_LINE = struct(file=STRING, payload=STRING)
 
-_RULE = "_rule-"
-_WITHDRAWAL = "without_"
+# Starts of the names of the table's marker files, and of the labels of its folds.
+_RULE, _COLUMN = "_rule-", "_column-"
+_WITHDRAWAL, _COMPACTION = "without_", "through_"
+
+_MICROSECOND = timedelta(microseconds=1)
+_EPOCH = datetime.fromtimestamp(0, UTC)
 
 
 class BronzeTable(KeyedTable):
-    """A keyed table of trades that remembers in which batch each row came."""
+    """A keyed table of trades that remembers in which batch each row came.
+
+    Versions of a trade are ranked by their own columns, and a null key stands for one trade per
+    batch. So the table is the same however a stream is cut into writes, and in whatever order they
+    come. Equal trade times are decided by ``tie_break`` and then by the sequence number.
+    """
 
     hidden_schema = struct(KeyedTable.hidden_schema, batch_start=TIMESTAMP, sequence_number=LONG)
-    change_order = ("write_id", "batch_start")
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         primary_key: str = "operation_id",
-        partition_key: str = "exchange",
+        partition_key: str | Sequence[str] = "exchange",
         policy: str = ARRIVAL,
         batch_seconds: int = BATCH_SECONDS,
+        tie_break: Sequence[str] = (),
+        schema: StructType = TRADE,
         **options,
     ):
-        newest_by = {ARRIVAL: (), EVENT_TIME: NEWEST_DELIVERY}[policy]
+        self._within_batch = ("timestamp", *tie_break, "sequence_number")
+        newest_by = {ARRIVAL: ("batch_start",), EVENT_TIME: ()}[policy] + self._within_batch
         super().__init__(
-            spark, path, TRADE, [primary_key], newest_by, partition_key=partition_key, **options
+            spark, path, schema, [primary_key], newest_by, partition_key=partition_key, **options
         )
         self.primary_key = primary_key
         self.policy = policy
         self.batch_seconds = batch_seconds
+        self._rule = (primary_key, *self._partition_by, policy, str(batch_seconds), *tie_break)
+        self.schema = struct(schema, *self._added_columns())
 
     def create_if_absent(self) -> Self:
         """Create the table, or make sure that it is opened as it was created.
@@ -57,62 +77,141 @@ class BronzeTable(KeyedTable):
         Reading merges the stored rows, so another key or policy would give other rows, and a
         compaction would make that permanent.
         """
-        rule = f"{self.primary_key}-{self.partition_key}-{self.policy}-{self.batch_seconds}"
+        rule = _RULE + "-".join(self._rule)
         recorded = [name for name in self._folder.names() if name.startswith(_RULE)]
         if not recorded:
-            self._folder.touch(f"{_RULE}{rule}")
-        elif recorded != [f"{_RULE}{rule}"]:
+            self._folder.touch(rule)
+        elif recorded != [rule]:
             raise ValueError(f"{self.path} was created as {recorded[0].removeprefix(_RULE)}")
         return super().create_if_absent()
 
+    def add_columns(self, columns: StructType) -> None:
+        """Widen the table; stored rows have null there. Adding a column again changes nothing."""
+        for field in columns:
+            if field in self.current_schema():
+                continue
+            taken = [*self._stored_schema.names, *MESSAGE.names, "malformed", "write_id"]
+            if field.name.lower() in map(str.lower, taken):
+                raise ValueError(f"The column name {field.name} is taken")
+            place = len(self._added_columns())
+            self._folder.touch(f"{_COLUMN}{place:05d}-{parse.quote(columns_sql([field]), '')}")
+        self.current_schema()
+
+    def current_schema(self) -> StructType:
+        """Look the columns up in the stored table, which another application may have widened."""
+        stored = struct(self.schema, *self._added_columns())
+        if stored != self.schema:
+            self.schema = stored
+            super().create_if_absent()
+        return stored
+
     def kept_rows(self, feed: DataFrame) -> DataFrame:
         """Conform delivered trades to the table, and keep one per key and batch."""
-        return kept_per_batch(feed, self.primary_key, self.batch_seconds, self.schema)
+        key, seconds = self.primary_key, self.batch_seconds
+        return kept_per_batch(feed, key, seconds, self.schema, self._within_batch)
 
     def apply(self, feed: DataFrame, label: str | None = None) -> None:
         """Upsert delivered trades. Several batches take effect in order, each as a version."""
         self.upsert(self.kept_rows(feed), label)
 
-    def as_of(self, moment: datetime) -> DataFrame:
+    def with_rivals(self, incoming: DataFrame) -> DataFrame:
+        """Stack rows that have a ``batch_start`` on all stored versions of their trades.
+
+        Each row gets its trade's ``identity``, its ``rank`` among the versions, and ``is_new``.
+        Only the stored rows of these trades leave the scan.
+        """
+
+        def identified(rows: DataFrame) -> DataFrame:
+            return rows.alias("own").withColumn("identity", F.expr(self._key_sql("own")))
+
+        # A tilde sorts after the id of every finished write.
+        new = identified(incoming).withColumns({"is_new": F.lit(True), "write_id": F.lit("~")})
+        snapshot, changes = map(self._scan, self.version())
+        rivals = identified(snapshot.unionByName(changes)).join(
+            as_lookup(new.select("identity")), "identity", "left_semi"
+        )
+        both = rivals.withColumn("is_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
+        return both.withColumn("rank", F.struct(*self.newest_by, "write_id"))
+
+    def as_of(self, moment: datetime, cut: Cut = lambda rows: rows) -> DataFrame:
         """Return the table after the batches that had ended by a time, less any withdrawn since.
 
-        History reaches back to the last overwrite, whose rows count as older than any batch.
+        Reading starts from the newest compaction that holds no later batch. History reaches back
+        to the last overwrite. ``cut`` is as for `read`.
         """
         last_start = moment - timedelta(seconds=self.batch_seconds)
-        rows = self._replay(self.version(with_history=True), F.col("batch_start") <= last_start)
-        return rows.select(*self.schema.names)
+        version = self._history_before(_micros(last_start) + 1)
+        rows = self._replay(version, F.col("batch_start") <= last_start, cut)
+        return rows.select(*map(quote, self.schema.names))
+
+    def changed_since(self, moment: datetime) -> Cut:
+        """Give the cut that leaves only the keys which batches ending after a time have written."""
+        last_start = moment - timedelta(seconds=self.batch_seconds)
+        later = self._scan(self._history_before(_micros(last_start) + 1).changes)
+        keys = as_lookup(later.where(F.col("batch_start") > last_start).select(*self.key).distinct())
+        return lambda rows: rows.join(keys, self.primary_key, "left_semi")
 
     def batch_history(self, after: Version | None = None) -> DataFrame:
         """Return the rows that batches stored, with ``batch_start`` and ``sequence_number``."""
-        snapshot, changes = self.version(with_history=True)
+        changes = self.version(with_history=True).changes
         newer = [write for write in changes if not after or write.position > after.position]
-        return self._standing_changes(Version(snapshot, newer)).drop("is_removal", "write_id")
+        return self._scan(newer).where(self._is_standing()).drop("is_removal", "write_id")
+
+    def compact(self) -> None:
+        """Fold the current rows into one snapshot, whose label names the last batch in it."""
+        version = self.version()
+        if version.changes:
+            snapshot, changes = (self._scan(part).select("batch_start") for part in version)
+            last = snapshot.union(changes).agg(F.unix_micros(F.max("batch_start"))).first()[0]
+            label = f"{_COMPACTION}{max(last or 0, 0)}_{uuid4().hex}"
+            self._fold(self._rows_of(version), version, label)
 
     def withdraw(self, batch_start: datetime) -> None:
         """Rebuild the table as if one batch had never arrived; doing so again changes nothing."""
-        seconds = batch_start.timestamp()
-        if seconds % self.batch_seconds:
+        if batch_start.timestamp() % self.batch_seconds and not batch_start.microsecond:
             raise ValueError(f"No batch starts at {batch_start}")
-        history = self.version(with_history=True)
-        repaired = self._replay(history, F.col("batch_start") != batch_start)
-        self._fold(repaired, history, f"{_WITHDRAWAL}{int(seconds)}")
+        history = self._history_before(_micros(batch_start))
+        repaired = self._replay(history, F.col("batch_start") != batch_start, lambda rows: rows)
+        self._fold(repaired, history, f"{_WITHDRAWAL}{_micros(batch_start)}")
 
     def superseded_folders(self) -> list[str]:
         """List the folders no longer needed; a withdrawal's is its only record, and stays."""
-        records = {f"{self.path}/{write.folder}" for write in self._withdrawals()}
+        records = {f"{self.path}/{write.folder}" for write in self._folds(_WITHDRAWAL)}
         return [folder for folder in super().superseded_folders() if folder not in records]
 
-    def _replay(self, history: Version, batches: Column) -> DataFrame:
-        changes = self._standing_changes(history).where(batches)
-        return self._combine(self._scan(history.snapshot), changes)
+    def _added_columns(self) -> list[StructType]:
+        markers = (name for name in self._folder.names() if name.startswith(_COLUMN))
+        return [StructType.fromDDL(parse.unquote(name.split("-", 2)[2])) for name in markers]
+
+    def _key_sql(self, alias: str) -> str:
+        key = f"{alias}.{quote(self.primary_key)}"
+        return f"struct({key} AS key, if({key} IS NULL, {alias}.batch_start, NULL) AS batch)"
+
+    def _may_win_sql(self, changes: str) -> str:
+        if self.policy == ARRIVAL:
+            return f"stored.batch_start >= (SELECT min(batch_start) FROM {changes})"
+        return super()._may_win_sql(changes)
 
-    def _standing_changes(self, history: Version) -> DataFrame:
-        withdrawn = [int(write.label.removeprefix(_WITHDRAWAL)) for write in self._withdrawals()]
-        return self._scan(history.changes).where(~F.unix_seconds("batch_start").isin(withdrawn))
+    def _history_before(self, micros: int) -> Version:
+        """Name the newest snapshot with only standing batches before a time, and all changes since."""
+        history, withdrawals = self.version(with_history=True), self._folds(_WITHDRAWAL).items()
+        for fold, last_batch in reversed(self._folds(_COMPACTION).items()):
+            is_spoilt = any(fold < later and batch <= last_batch for later, batch in withdrawals)
+            if last_batch < micros and not is_spoilt and history.snapshot < [fold]:
+                return Version([fold], [w for w in history.changes if w.position > fold.position])
+        return history
 
-    def _withdrawals(self) -> list[Write]:
-        folds = (write for write in self._writes() if write.kind == FOLD)
-        return [w for w in folds if w.label.startswith(_WITHDRAWAL) and self._is_finished(w)]
+    def _replay(self, version: Version, batches: Column, cut: Cut) -> DataFrame:
+        changes = self._scan(version.changes).where(batches & self._is_standing())
+        return self._combine(cut(self._scan(version.snapshot)), cut(changes), version)
+
+    def _is_standing(self) -> Column:
+        return ~F.unix_micros("batch_start").isin(list(self._folds(_WITHDRAWAL).values()))
+
+    def _folds(self, purpose: str) -> dict[Write, int]:
+        """Map the finished folds of one purpose, in order, to the batch that their label names."""
+        own = (w for w in self._writes() if w.kind == FOLD and w.label.startswith(purpose))
+        return {write: int(write.label.split("_")[1]) for write in own if self._is_finished(write)}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -122,8 +221,10 @@ class BronzeRules(Settings):
     primary_key: str = setting("column that identifies a trade", "operation_id")
     partition_key: str = setting("column that partitions bronze", "exchange")
     policy: str = setting("which version of a trade wins", ARRIVAL, (ARRIVAL, EVENT_TIME))
+    tie_break: str | None = setting("columns that decide equal trade times, with commas", None)
     batch_seconds: int = setting("length of a batch, in seconds of arrival time", BATCH_SECONDS)
-    compact_after: int | None = setting("compact whenever this many writes have piled up", None)
+    compact_after: int = setting("most writes between two compactions; 0 for none", COMPACT_AFTER)
+    table_format: str = setting("Spark file format of the tables", DEFAULT_FORMAT)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -144,25 +245,34 @@ class BronzeSettings(BronzeRules):
             self.partition_key,
             self.policy,
             self.batch_seconds,
+            [name.strip() for name in self.tie_break.split(",")] if self.tie_break else (),
             name=TableName(self.database, self.table, self.catalog),
             compact_after=self.compact_after,
+            table_format=self.table_format,
         ).create_if_absent()
 
 
-def load_json_lines(bronze: BronzeTable, folder: str, rejects_path: str) -> None:
+def load_json_lines(bronze: BronzeTable, folder: str, rejects_path: str) -> datetime:
     """Upsert a folder of JSON-lines files as one batch, and set unreadable lines aside.
 
     Files have no order of arrival. So of a key's lines with the newest trade time the greatest
-    wins, which makes the result independent of how lines are spread over files.
+    wins, which makes the result independent of how lines are spread over files. The batch starts
+    at the returned time, whose fraction of a second keeps it apart from the stream's batches.
     """
     lines = bronze.spark.read.text(folder, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("payload")
+        F.col("_metadata.file_path").alias("partition_key"), F.col("value").alias("payload")
     )
-    decoded = json_decode(lines, bronze.schema)
-    unreadable = decoded.where("malformed").select(*UNREADABLE_LINE.names)
+    decoded = stage(json_decode(lines, bronze.current_schema()))
+    unreadable = decoded.where("malformed").select(*lines.columns).toDF(*UNREADABLE_LINE.names)
     unreadable.write.mode("append").parquet(rejects_path)
 
     trades = decoded.where("NOT malformed").withColumn("exchange", empty_to_null("exchange"))
     newest = latest_per_key(trades, [bronze.primary_key], ["timestamp", "payload"])
-    this_batch = span_start(F.current_timestamp(), bronze.batch_seconds)
-    bronze.upsert(newest.withColumn("batch_start", this_batch))
+    now = datetime.now(UTC)
+    batch_start = now.replace(microsecond=now.microsecond or 1)
+    bronze.upsert(newest.withColumn("batch_start", F.lit(batch_start)))
+    return batch_start
+
+
+def _micros(moment: datetime) -> int:
+    return (moment.astimezone(UTC) - _EPOCH) // _MICROSECOND

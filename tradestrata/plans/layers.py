@@ -1,45 +1,41 @@
 """The layout of a lakehouse: one database per layer, and one table per side above bronze."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass, fields
-from functools import partial
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradestrata.functions.quoting import literal
+from tradestrata.functions.quoting import literal, quote_all
 from tradestrata.plans.bronze import BronzeRules, BronzeSettings
-from tradestrata.schemas import EXCHANGE_COUNT, SIDES, TRADE
-from tradestrata.session import run_together
+from tradestrata.schemas import EXCHANGE_COUNT, SIDES, STRING, TRADE, struct
 from tradestrata.settings import Settings, setting
-from tradestrata.sources.catalog import DEFAULT_CATALOG, Table, TableName
+from tradestrata.sources.catalog import DEFAULT_CATALOG, DEFAULT_FORMAT, TableName
 from tradestrata.sources.scratch import new_scratch_folder
 from tradestrata.sources.versioned import VersionedTable
 
-_VERSIONED_HELP = "write atomically, so that readers never see half a run; keeps the old files"
-
 
 @dataclass(frozen=True)
 class SideTables:
-    """The sales table and the purchases table of a layer."""
+    """The sales table and the purchases table of a layer.
 
-    spark: SparkSession
-    tables: Mapping[str, Table | VersionedTable]
+    They are the two ``side`` partitions of one versioned ``table``, so that one write changes both
+    and no reader sees a trade on both sides or on neither.
+    """
 
-    def read(self) -> dict[str, DataFrame]:
-        """Return the rows of each side."""
-        return {side: table.read() for side, table in self.tables.items()}
+    table: VersionedTable
 
-    def append(self, rows: Mapping[str, DataFrame]) -> None:
-        """Add each side's rows to its table."""
-        writes = (partial(table.append, rows[side]) for side, table in self.tables.items())
-        run_together(self.spark, writes)
+    def read(self) -> dict[str, DataFrame]:
+        """Return the rows of each side, as of one moment."""
+        rows = self.table.read()
+        return {side: rows.where(F.col("side") == side).drop("side") for side in SIDES}
 
-    def overwrite(self, rows: Mapping[str, DataFrame]) -> None:
-        """Replace each table's content with its side's rows."""
-        writes = (partial(table.overwrite, rows[side]) for side, table in self.tables.items())
-        run_together(self.spark, writes)
+    def pooled(self, label: str) -> DataFrame:
+        """Return the rows of both sides, with a first column that names the side of each."""
+        rows = self.table.read().where(F.col("side").isNotNull())
+        return rows.select(F.col("side").alias(label), *rows.drop("side").columns)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -53,7 +49,7 @@ class LayerSettings(Settings):
     path: str = setting("folder that holds both tables")
     catalog: str = setting("catalog that holds both databases", DEFAULT_CATALOG)
     partition_key: str = setting("column that partitions the tables", "exchange")
-    versioned: bool = setting(_VERSIONED_HELP, False)
+    table_format: str = setting("Spark file format of the tables", DEFAULT_FORMAT)
 
     @property
     def input_name(self) -> TableName:
@@ -62,13 +58,19 @@ class LayerSettings(Settings):
 
     def open(self, spark: SparkSession, schema: StructType) -> SideTables:
         """Return the layer's tables, creating them and their database if they are absent."""
-        kind = VersionedTable if self.versioned else Table
-        tables = {}
+        name = TableName(self.database, self.table, self.catalog)
+        both = VersionedTable(
+            spark,
+            f"{self.path.rstrip('/')}/{self.table}",
+            struct(schema, side=STRING),
+            name.with_suffix("sides"),
+            ("side", self.partition_key),
+            table_format=self.table_format,
+        ).create_if_absent()
         for side in SIDES:
-            name = TableName(self.database, self.table, self.catalog).with_suffix(side)
-            path = f"{self.path.rstrip('/')}/{name.table}"
-            tables[side] = kind(spark, path, schema, name, self.partition_key).create_if_absent()
-        return SideTables(spark, tables)
+            rows = f"SELECT {quote_all(schema.names)} FROM {both.name} WHERE side = {literal(side)}"
+            spark.sql(f"CREATE VIEW IF NOT EXISTS {name.with_suffix(side)} AS {rows}")
+        return SideTables(both)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -79,13 +81,12 @@ class Lakehouse(BronzeRules):
     name: str = setting("start of the names of the three databases", "lakehouse")
     table: str = setting("name of the trades table in each layer", "trades")
     catalog: str = setting("catalog that holds the databases", DEFAULT_CATALOG)
-    versioned: bool = setting(_VERSIONED_HELP, False)
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession, versioned: bool = False) -> "Lakehouse":
+    def in_scratch(cls, spark: SparkSession, **settings) -> Self:
         """Lay out a lakehouse of its own that lies wholly in scratch space."""
         root = new_scratch_folder(spark, "lakehouse")
-        lakehouse = cls(root=root, name=f"scratch_{uuid4().hex}", versioned=versioned)
+        lakehouse = cls(root=root, name=f"scratch_{uuid4().hex}", **settings)
         for layer in ("bronze", "silver", "gold"):
             database, location = lakehouse.table_name(layer).namespace, literal(f"{root}/{layer}")
             spark.sql(f"CREATE DATABASE {database} LOCATION {location}")
@@ -108,10 +109,12 @@ class Lakehouse(BronzeRules):
         table: str,
         schema: StructType,
         partition_key: str | None = None,
-    ) -> Table:
+    ) -> VersionedTable:
         """Return a further table of a layer, creating it if it is absent."""
         path, name = f"{self.root}/{layer}/{table}", self.table_name(layer, table)
-        return Table(spark, path, schema, name, partition_key).create_if_absent()
+        return VersionedTable(
+            spark, path, schema, name, partition_key, table_format=self.table_format
+        ).create_if_absent()
 
     def store(
         self, rows: DataFrame, layer: str, table: str, partition_key: str | None = None
@@ -150,5 +153,5 @@ class Lakehouse(BronzeRules):
             table=self.table,
             path=f"{self.root}/{layer}",
             catalog=self.catalog,
-            versioned=self.versioned,
+            table_format=self.table_format,
         )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tradestrata.functions.text import empty_to_null
 from tradestrata.operators.codec import format_trade, json_encode_keyed
 from tradestrata.settings import Settings, setting
-from tradestrata.sources.messages import FILE_FORMATS, send_messages
+from tradestrata.sources.messages import send_messages
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -17,8 +17,9 @@ class PublishSettings(Settings):
 
     target: str = setting("message folder or Kafka topic")
     rejects_path: str = setting("folder for the trades that have no exchange")
-    target_format: str = setting("kind of target", "parquet", (*FILE_FORMATS, "kafka"))
+    target_format: str = setting("parquet, orc, json, kafka or another Spark sink", "parquet")
     target_options: Mapping[str, str] | None = setting("options of the Spark writer", None)
+    target_columns: Mapping[str, str] | None = setting("SQL for each column of the sink", None)
 
 
 def run_publish(outbox: DataFrame, settings: PublishSettings) -> None:
@@ -26,4 +27,5 @@ def run_publish(outbox: DataFrame, settings: PublishSettings) -> None:
     has_key = empty_to_null("exchange").isNotNull()
     outbox.where(~has_key).write.mode("append").parquet(settings.rejects_path)
     messages = json_encode_keyed(format_trade(outbox.where(has_key)), "exchange")
-    send_messages(messages, settings.target, settings.target_format, settings.target_options)
+    options, columns = settings.target_options, settings.target_columns
+    send_messages(messages, settings.target, settings.target_format, options, columns)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradestrata.functions.text import empty_to_null
+from tradestrata.functions.trades import has_side, side_table
 from tradestrata.operators.conform import conform_to_schema
-from tradestrata.operators.routing import route_by_value
 from tradestrata.plans.layers import LayerSettings, SideTables
-from tradestrata.schemas import SIDES, TRADE
+from tradestrata.schemas import TRADE
 from tradestrata.sources.catalog import catalog_scan
 
 
@@ -15,21 +15,21 @@ def as_stored(trades: DataFrame) -> DataFrame:
     return conform_to_schema(trades, TRADE).withColumn("exchange", empty_to_null("exchange"))
 
 
-def split_by_side(trades: DataFrame) -> dict[str, DataFrame]:
-    """Return the sales and the purchases; any other operation or spelling is in neither."""
-    return route_by_value(as_stored(trades), "operation", SIDES)
+def with_side(trades: DataFrame) -> DataFrame:
+    """Give the sales and the purchases their ``side``; any other operation or spelling is left out."""
+    return as_stored(trades).where(has_side()).withColumn("side", side_table())
 
 
 def run_silver(spark: SparkSession, settings: LayerSettings, append: bool = False) -> SideTables:
-    """Write all of bronze's sales and purchases to the two silver tables.
+    """Write all of bronze's sales and purchases to the two silver tables, in one atomic write.
 
     By default a run replaces their content, so it can be repeated. With ``append`` it adds to
     them, and a trade is then stored once for every run that found it in bronze.
     """
-    sides = split_by_side(catalog_scan(spark, settings.input_name))
+    sides = with_side(catalog_scan(spark, settings.input_name))
     silver = settings.open(spark, TRADE)
     if append:
-        silver.append(sides)
+        silver.table.append(sides)
     else:
-        silver.overwrite(sides)
+        silver.table.overwrite(sides)
     return silver

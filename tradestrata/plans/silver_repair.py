@@ -1,26 +1,21 @@
 """Mending silver tables that repeated appends have inflated or that lag behind bronze."""
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradestrata.operators.routing import pool, route_by_value
-from tradestrata.operators.skew import explode_range
+from tradestrata.operators.skew import explode_range, join_lookup
 from tradestrata.plans.layers import SideTables
-from tradestrata.plans.silver import as_stored, split_by_side
-from tradestrata.schemas import SIDES, TRADE_COLUMNS
-from tradestrata.session import run_together
-from tradestrata.sources.catalog import Table
+from tradestrata.plans.silver import with_side
+from tradestrata.schemas import TRADE_COLUMNS
 from tradestrata.sources.scratch import stage
-from tradestrata.sources.versioned import VersionedTable
+
+_ROW = ("side", *TRADE_COLUMNS)
 
 # Of a trade's stored versions the greatest in these columns is kept. All but the first are there
 # only to make the choice repeatable.
 _PREFERENCE = (
     "timestamp",
-    "silver_table",
+    "side",
     "price",
     "exchange",
     "symbol",
@@ -30,42 +25,42 @@ _PREFERENCE = (
 )
 
 
-def distinct_trades(silver: Mapping[str, DataFrame]) -> DataFrame:
-    """Keep each trade once across both tables, with the number of ``copies`` that it had.
+def distinct_trades(silver: SideTables) -> DataFrame:
+    """Keep each trade once across both tables, with its ``side`` and the ``copies`` that it had.
 
     Rows without an id are the same trade only if they are equal and in the same table.
     """
     version = F.struct(*_PREFERENCE)
     whole_row = F.when(F.col("operation_id").isNull(), version)
     return (
-        _pooled(silver)
+        silver.table.read()
         .groupBy("operation_id", whole_row)
         .agg(F.max(version).alias("kept"), F.count("*").alias("copies"))
         .select("operation_id", "kept.*", "copies")
-        .select("silver_table", *TRADE_COLUMNS, "copies")
+        .select(*_ROW, "copies")
     )
 
 
 def repair_duplicates(silver: SideTables) -> DataFrame:
-    """Rewrite both tables with their `distinct_trades`, and return those."""
-    kept = stage(distinct_trades(silver.read()))
-    silver.overwrite(_by_table(kept))
-    return kept
+    """Rewrite both tables with their `distinct_trades` in one atomic write, and return those."""
+    kept = stage(distinct_trades(silver))
+    silver.table.overwrite(kept)
+    return kept.withColumnRenamed("side", "silver_table")
 
 
-def differences(bronze: DataFrame, silver: Mapping[str, DataFrame]) -> DataFrame:
-    """List the rows of which a silver table has too few or too many copies.
+def differences(bronze: DataFrame, silver: SideTables) -> DataFrame:
+    """List the rows of which a ``side`` has too few or too many copies.
 
     ``action`` and ``copies`` say what to do about it, and ``wanted`` how many there should be.
     """
-    wanted = pool(split_by_side(bronze), "silver_table").withColumn("is_wanted", F.lit(True))
-    stored = _pooled(silver).withColumn("is_wanted", F.lit(False))
-    counts = wanted.unionByName(stored).groupBy("silver_table", *TRADE_COLUMNS).agg(
+    wanted = with_side(bronze).withColumn("is_wanted", F.lit(True))
+    stored = silver.table.read().withColumn("is_wanted", F.lit(False))
+    counts = wanted.unionByName(stored).groupBy(*_ROW).agg(
         F.count_if("is_wanted").alias("wanted"), F.count_if(~F.col("is_wanted")).alias("stored")
     )
     lacking = F.col("wanted") - F.col("stored")
     return counts.where(lacking != 0).select(
-        "silver_table",
+        "side",
         F.when(lacking > 0, "insert").otherwise("delete").alias("action"),
         *TRADE_COLUMNS,
         F.abs(lacking).alias("copies"),
@@ -74,35 +69,23 @@ def differences(bronze: DataFrame, silver: Mapping[str, DataFrame]) -> DataFrame
 
 
 def sync_with_bronze(bronze: DataFrame, silver: SideTables) -> DataFrame:
-    """Apply the `differences` to the silver tables, and return them."""
-    changes = stage(differences(bronze, silver.read()))
-    updates = (partial(_apply, silver.tables[s], rows) for s, rows in _by_table(changes).items())
-    run_together(silver.spark, updates)
-    return changes.drop("wanted")
-
-
-def _apply(table: Table | VersionedTable, changes: DataFrame) -> None:
-    """Rewrite the partitions that hold surplus rows, and then append the missing rows."""
-    surplus = changes.where(F.col("action") == "delete")
-    affected = [row[0] for row in surplus.select(table.partition_key).distinct().collect()]
-    if affected:
-        stored = table.read()
-        same_row = [stored[name].eqNullSafe(surplus[name]) for name in TRADE_COLUMNS]
-        remaining = stored.join(surplus, same_row, "left_anti")
-        table.overwrite_partitions(affected, remaining.union(_repeat(surplus, F.col("wanted"))))
-    missing = changes.where(F.col("action") == "insert")
-    if not missing.isEmpty():
-        table.append(_repeat(missing, F.col("copies")))
+    """Apply the `differences` to both silver tables in one atomic write, and return them.
+
+    Missing rows alone are appended. Surplus rows cannot be taken out of files, so they cost a new
+    snapshot.
+    """
+    changes = stage(differences(bronze, silver))
+    actions = {row.action for row in changes.select("action").distinct().collect()}
+    if "delete" in actions:
+        row = F.struct(*_ROW).alias("row")
+        stored = silver.table.read().select(row)
+        unchanged = join_lookup(stored, changes.select(row), ["row"], "left_anti").select("row.*")
+        silver.table.overwrite(unchanged.union(_repeat(changes, F.col("wanted"))))
+    elif actions:
+        silver.table.append(_repeat(changes, F.col("copies")))
+    return changes.drop("wanted").withColumnRenamed("side", "silver_table")
 
 
 def _repeat(rows: DataFrame, times: Column) -> DataFrame:
     once = F.lit(1).cast("long")
-    return explode_range(rows.where(times > 0), once, times, "copy").select(*TRADE_COLUMNS)
-
-
-def _pooled(silver: Mapping[str, DataFrame]) -> DataFrame:
-    return pool({side: as_stored(rows) for side, rows in silver.items()}, "silver_table")
-
-
-def _by_table(rows: DataFrame) -> dict[str, DataFrame]:
-    return route_by_value(rows, "silver_table", {side: side for side in SIDES})
+    return explode_range(rows.where(times > 0), once, times, "copy").select(*_ROW)

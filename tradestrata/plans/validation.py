@@ -9,8 +9,8 @@ from tradestrata.operators.codec import json_decode
 from tradestrata.plans.layers import Lakehouse
 from tradestrata.schemas import MESSAGE, STRING, TRADE, struct
 from tradestrata.session import run_together
-from tradestrata.sources.catalog import Table
 from tradestrata.sources.scratch import stage
+from tradestrata.sources.versioned import VersionedTable
 
 # Decoded text that may stem from a JSON number, truth value, array or object.
 _MAY_BE_NO_STRING = r'\A(?:[\[{"]|(?:true|false|[-+.\deE]+)\z)'
@@ -29,7 +29,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
     return checked.withColumn("valid", F.col("reason").isNull())
 
 
-def validation_tables(spark: SparkSession, lakehouse: Lakehouse) -> tuple[Table, Table]:
+def validation_tables(spark: SparkSession, lakehouse: Lakehouse) -> tuple[VersionedTable, ...]:
     """Return the table of valid trades and the quarantine, creating them if they are absent."""
     return (
         lakehouse.new_table(spark, "bronze", "valid_trades", TRADE),

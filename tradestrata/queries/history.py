@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tradestrata.analytics import audit
 from tradestrata.operators.batches import kept_per_batch
 from tradestrata.plans.layers import Lakehouse
+from tradestrata.queries.drills import replay_consumer, upsert_each_batch
+from tradestrata.queries.replay import Replay
 from tradestrata.queries.shared_sql import BRONZE, FEED, TRADE, kept, upserted
 from tradestrata.queries.workspace import bronze_trades, copy_of_bronze, empty_bronze
 from tradestrata.schemas import TRADE_COLUMNS
 from tradestrata.sources.datasets import load
-from tradestrata.sources.replay import Replay
-from tradestrata.streaming.drills import replay_consumer
 from tradestrata.streaming.ingest import start_upsert
 
 # The moment to look back to, and the start of the batch to withdraw, unless told otherwise.
@@ -36,8 +36,7 @@ def bronze_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = EARLIER_MOMENT
 ) -> DataFrame:
     """Store all batches of the feed, and then read the table as it stood at an earlier moment."""
-    bronze = empty_bronze(spark)
-    bronze.apply(load(spark, data_dir, "trade_feed"))
+    bronze = upsert_each_batch(load(spark, data_dir, "trade_feed"), empty_bronze(spark))
     return bronze.as_of(moment)
 
 
@@ -55,9 +54,9 @@ def bronze_version_diff(
     spark: SparkSession, data_dir: str, moment: datetime = EARLIER_MOMENT
 ) -> DataFrame:
     """List the trades inserted or changed in bronze since an earlier moment."""
-    bronze = empty_bronze(spark)
-    bronze.apply(load(spark, data_dir, "trade_feed"))
-    return audit.version_diff(bronze.as_of(moment), bronze.read())
+    bronze = upsert_each_batch(load(spark, data_dir, "trade_feed"), empty_bronze(spark))
+    written_since = bronze.changed_since(moment)
+    return audit.version_diff(bronze.as_of(moment, written_since), bronze.read(written_since))
 
 
 VERSION_HISTORY_SQL = f"""
@@ -89,8 +88,7 @@ def bronze_undo_batch(
     spark: SparkSession, data_dir: str, batch_start: datetime = BAD_BATCH
 ) -> DataFrame:
     """Upsert all batches of the feed into the stored trades, and then withdraw one of them."""
-    bronze = copy_of_bronze(spark, data_dir)
-    bronze.apply(load(spark, data_dir, "trade_feed"))
+    bronze = upsert_each_batch(load(spark, data_dir, "trade_feed"), copy_of_bronze(spark, data_dir))
     bronze.withdraw(batch_start)
     return bronze.read()
 

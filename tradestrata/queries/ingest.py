@@ -9,6 +9,8 @@ from tradestrata.operators.batches import NEWEST_DELIVERY, deliveries
 from tradestrata.operators.conform import conform_to_schema
 from tradestrata.plans.bronze import EVENT_TIME
 from tradestrata.plans.layers import Lakehouse
+from tradestrata.queries import drills
+from tradestrata.queries.replay import Replay
 from tradestrata.queries.shared_sql import (
     BRONZE,
     FEED,
@@ -19,17 +21,20 @@ from tradestrata.queries.shared_sql import (
     upserted,
 )
 from tradestrata.queries.workspace import bronze_trades, copy_of_bronze, empty_bronze
+from tradestrata.schemas import BOOLEAN, STRING, struct
 from tradestrata.sources.datasets import input_path, load
-from tradestrata.sources.replay import Replay
 from tradestrata.sources.scratch import new_scratch_folder
 from tradestrata.sources.versioned import VersionedTable
-from tradestrata.streaming import drills
 from tradestrata.streaming.consumer import LATEST
 from tradestrata.streaming.ingest import KEYLESS_TRADE, start_ingest, start_upsert
 
 # When the consumer of `bronze_ingest_from_tip` first starts, unless told otherwise.
 FIRST_START = datetime(2025, 12, 31, 13, 10, tzinfo=UTC)
 
+# The columns that `bronze_schema_evolution` adds, and when, unless told otherwise.
+NEW_COLUMNS = struct(channel=STRING, urgent=BOOLEAN)
+WIDENED_AT = datetime(2025, 12, 31, 14, 15, tzinfo=UTC)
+
 _NEWEST = f"""newest AS (
     SELECT sequence_number, {TRADE} FROM feed QUALIFY row_number() OVER (
         PARTITION BY operation_id ORDER BY timestamp DESC NULLS LAST, sequence_number DESC
@@ -91,7 +96,7 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the stored trades through a crash, a restart and an idle restart."""
     bronze = copy_of_bronze(spark, data_dir)
     replay, consumer = Replay(load(spark, data_dir, "trade_feed")), drills.replay_consumer(spark)
-    drills.upsert_through_a_crash(replay, bronze, consumer, drills.CATCH_UP_TRIGGERS)
+    drills.upsert_through_a_crash(replay, bronze, consumer)
     replay.play(start_upsert(replay.stream, bronze, consumer))
     return bronze.read()
 
@@ -110,8 +115,8 @@ def bronze_ingest_from_tip(
     replay = Replay(load(spark, data_dir, "trade_feed"))
     consumer = drills.replay_consumer(spark, start_at=LATEST)
     replay.deliver(until=first_start)
-    replay.play(start_upsert(replay.stream, bronze, consumer), replay.halfway(), triggers=1)
-    replay.deliver()
+    replay.play(start_upsert(replay.stream, bronze, consumer), replay.halfway())
+    replay.deliver_one()
     replay.play(start_upsert(replay.stream, bronze, consumer))
     return bronze.read()
 
@@ -132,8 +137,36 @@ def stream_upsert_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the stored trades so that the newest trade time always wins."""
     bronze = copy_of_bronze(spark, data_dir, policy=EVENT_TIME)
     keyless = VersionedTable(spark, new_scratch_folder(spark, "keyless"), KEYLESS_TRADE)
-    drills.run_with_a_pause(
+    drills.run_batch_by_batch(
         load(spark, data_dir, "trade_feed"),
         lambda feed, consumer: start_upsert(feed, bronze, consumer, keyless),
     )
     return bronze.read()
+
+
+WIDENED_BRONZE_SQL = f"""
+    WITH {BRONZE}, {decoded()}, {kept("decoded", "body IS NOT NULL")}, later AS (
+        SELECT sequence_number, body ->> 'channel' AS channel,
+               if(json_type(body, 'urgent') = 'BOOLEAN', (body ->> 'urgent') = 'true', NULL) AS urgent
+        FROM decoded WHERE batch_start >= '{WIDENED_AT:%F %T}'
+    )
+    SELECT {TRADE}, channel, urgent FROM kept LEFT JOIN later USING (sequence_number)
+    QUALIFY operation_id IS NULL OR batch_start = max(batch_start) OVER (PARTITION BY operation_id)
+    UNION ALL SELECT {STORED_TRADE}, NULL, NULL FROM bronze ANTI JOIN kept USING (operation_id)
+"""
+
+
+def bronze_schema_evolution(
+    spark: SparkSession, data_dir: str, moment: datetime = WIDENED_AT
+) -> DataFrame:
+    """Stream the raw messages into the stored trades, which gain two columns on the way."""
+    lakehouse = Lakehouse.in_scratch(spark)
+    bronze = lakehouse.bronze.open(spark)
+    bronze.overwrite(bronze_trades(spark, data_dir))
+    replay = Replay(load(spark, data_dir, "trade_messages"))
+    schema_path = f"{lakehouse.root}/live/schema"
+    settings = drills.replay_ingest_settings(replay, lakehouse, schema_path=schema_path)
+    replay.play(start_ingest(spark, settings), until=moment)
+    bronze.add_columns(NEW_COLUMNS)
+    replay.play(start_ingest(spark, settings))
+    return bronze.read()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradestrata.operators.routing import pool
+from tradestrata.queries.drills import run_batch_by_batch, run_on_backlogs
 from tradestrata.queries.shared_sql import (
     BRONZE,
     FEED,
@@ -15,14 +15,12 @@ from tradestrata.queries.shared_sql import (
     utc,
 )
 from tradestrata.queries.workspace import bronze_trades, copy_of_bronze
-from tradestrata.schemas import MESSAGE
 from tradestrata.sources.datasets import load
 from tradestrata.sources.scratch import new_scratch_folder
 from tradestrata.sources.versioned import VersionedTable
 from tradestrata.streaming import alerts, batch_log, live_layers, sessions, windows
-from tradestrata.streaming.drills import run_with_a_pause
 from tradestrata.streaming.lateness import LatenessSplit
-from tradestrata.streaming.resends import start_resend_filter
+from tradestrata.streaming.resends import PassedMessages, start_resend_filter
 
 BATCH_LOG_SQL = f"""
     WITH {FEED}, marked AS (
@@ -41,8 +39,8 @@ BATCH_LOG_SQL = f"""
 def micro_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the stored trades, and return the log of what each batch did."""
     bronze = copy_of_bronze(spark, data_dir)
-    log = VersionedTable(spark, new_scratch_folder(spark, "batch-log"), batch_log.BATCH_LOG)
-    run_with_a_pause(
+    log = batch_log.log_table(spark, new_scratch_folder(spark, "batch-log"))
+    run_batch_by_batch(
         load(spark, data_dir, "trade_feed"),
         lambda feed, consumer: batch_log.start_logged_upsert(feed, bronze, log, consumer),
     )
@@ -58,11 +56,11 @@ ROUTED_FEED_SQL = f"""
 def stream_silver_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep both silver tables current straight from the feed."""
     silver = live_layers.live_silver_tables(spark, new_scratch_folder(spark, "silver"))
-    run_with_a_pause(
+    run_batch_by_batch(
         load(spark, data_dir, "trade_feed"),
         lambda feed, consumer: live_layers.start_silver_routing(feed, silver, consumer),
     )
-    return pool(silver.read(), "silver_table")
+    return silver.pooled("silver_table")
 
 
 GOLD_AFTER_FEED_SQL = f"""
@@ -73,8 +71,8 @@ GOLD_AFTER_FEED_SQL = f"""
 def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the gold counts current while the feed is upserted into the stored trades."""
     bronze = copy_of_bronze(spark, data_dir)
-    gold = live_layers.GoldCounts(spark, new_scratch_folder(spark, "gold"))
-    run_with_a_pause(
+    gold = live_layers.gold_count_table(spark, new_scratch_folder(spark, "gold"))
+    run_batch_by_batch(
         load(spark, data_dir, "trade_feed"),
         lambda feed, consumer: live_layers.start_gold_counts(feed, bronze, gold, consumer),
     )
@@ -92,8 +90,8 @@ FIRST_COPIES_SQL = f"""
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each raw message on once, however often its producer sent it."""
-    output = VersionedTable(spark, new_scratch_folder(spark, "first-copies"), MESSAGE)
-    run_with_a_pause(
+    output = PassedMessages(spark, new_scratch_folder(spark, "first-copies"))
+    run_on_backlogs(
         load(spark, data_dir, "trade_messages"),
         lambda messages, consumer: start_resend_filter(messages, output, consumer),
     )
@@ -113,7 +111,7 @@ MINUTE_BARS_SQL = f"""
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one-minute price bars per symbol, revised as late trades arrive."""
     bars = windows.minute_bar_table(spark, new_scratch_folder(spark, "minute-bars"))
-    run_with_a_pause(
+    run_on_backlogs(
         load(spark, data_dir, "trade_feed"),
         lambda feed, consumer: windows.start_minute_bars(feed, bars, consumer),
     )
@@ -132,7 +130,7 @@ SLIDING_ACTIVITY_SQL = f"""
 def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each exchange's activity over the last ten minutes, every 100 seconds."""
     activity = windows.activity_table(spark, new_scratch_folder(spark, "activity"))
-    run_with_a_pause(
+    run_on_backlogs(
         load(spark, data_dir, "trade_feed"),
         lambda feed, consumer: windows.start_sliding_activity(feed, activity, consumer),
     )
@@ -156,12 +154,9 @@ TRADER_SESSIONS_SQL = f"""
 
 def stream_trader_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each trader's live activity into sessions separated by pauses."""
-    table = sessions.session_table(spark, new_scratch_folder(spark, "sessions"))
-    run_with_a_pause(
-        load(spark, data_dir, "trade_feed"),
-        lambda feed, consumer: sessions.start_sessions(feed, table, consumer),
-    )
-    return table.read()
+    grouped = sessions.TraderSessions(spark, new_scratch_folder(spark, "sessions"))
+    run_on_backlogs(load(spark, data_dir, "trade_feed"), grouped.start)
+    return grouped.read()
 
 
 PRICE_ALERTS_SQL = """
@@ -178,7 +173,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on incoming trades priced far from their symbol's stored history."""
     history = bronze_trades(spark, data_dir)
     raised = VersionedTable(spark, new_scratch_folder(spark, "price-alerts"), alerts.PRICE_ALERT)
-    run_with_a_pause(
+    run_on_backlogs(
         load(spark, data_dir, "trade_feed"),
         lambda feed, consumer: alerts.start_price_alerts(feed, history, raised, consumer),
     )
@@ -200,7 +195,7 @@ QUICK_REVERSALS_SQL = f"""
 def stream_quick_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a trader sells a symbol within a minute of buying it."""
     reversals = alerts.QuickReversals(spark, new_scratch_folder(spark, "reversals"))
-    run_with_a_pause(load(spark, data_dir, "trade_feed"), reversals.start)
+    run_on_backlogs(load(spark, data_dir, "trade_feed"), reversals.start)
     return reversals.alerts.read()
 
 
@@ -221,5 +216,5 @@ LATE_ROWS_SQL = f"""
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed at a ten-minute lateness limit, and return the counts of each batch."""
     split = LatenessSplit(spark, new_scratch_folder(spark, "lateness"))
-    run_with_a_pause(load(spark, data_dir, "trade_feed"), split.start)
+    run_batch_by_batch(load(spark, data_dir, "trade_feed"), split.start)
     return split.report()

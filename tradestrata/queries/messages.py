@@ -9,14 +9,10 @@ from tradestrata.plans.layers import Lakehouse
 from tradestrata.plans.publish import PublishSettings, run_publish
 from tradestrata.plans.validation import run_validation
 from tradestrata.queries.shared_sql import FEED, HAS_SIDE, TRADE, decoded, span_start
-from tradestrata.sources.datasets import load, load_spread
+from tradestrata.sources.datasets import load
 from tradestrata.sources.scratch import new_scratch_folder
 
 
-def _to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_spread(spark, data_dir, "trade_messages", by="sequence_number")
-
-
 def publish_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outbox to a message folder, and return each message with its decoded fields."""
     folder = new_scratch_folder(spark, "publish")
@@ -34,7 +30,7 @@ DECODED_MESSAGES_SQL = f"""
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every raw message into typed trade columns, flagging junk instead of failing on it."""
-    trades = json_decode(_to_decode(spark, data_dir))
+    trades = json_decode(load(spark, data_dir, "trade_messages"))
     return trades.select("sequence_number", "malformed", *schemas.TRADE_COLUMNS)
 
 
@@ -56,7 +52,7 @@ MESSAGE_VERDICTS_SQL = f"""
 
 def validate_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid trades, quarantine the other messages, and return each message's verdict."""
-    return run_validation(_to_decode(spark, data_dir), Lakehouse.in_scratch(spark))
+    return run_validation(load(spark, data_dir, "trade_messages"), Lakehouse.in_scratch(spark))
 
 
 MESSAGE_FIELDS_SQL = f"""
@@ -83,7 +79,7 @@ MESSAGE_FIELDS_SQL = f"""
 
 def infer_message_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields that the messages carry, and whether bronze has a column for each."""
-    return messages.field_census(_to_decode(spark, data_dir))
+    return messages.field_census(load(spark, data_dir, "trade_messages"))
 
 
 AVERAGE_RECORD_SIZE_SQL = """

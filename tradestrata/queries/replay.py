@@ -1,4 +1,4 @@
-"""Playing an archived stream back to a streaming job, for backfills and recovery drills."""
+"""Playing an archived stream back to a streaming job, one batch at a time."""
 
 import math
 from datetime import UTC, datetime
@@ -11,9 +11,6 @@ from tradestrata.sources.folders import Folder
 from tradestrata.sources.messages import folder_stream
 from tradestrata.sources.scratch import new_scratch_folder
 
-# A longer archive is played several batches at a time, as to a job that is catching up.
-DEFAULT_TRIGGERS = 24
-
 
 class Replay:
     """Rows with an ``arrival_time``, delivered to `stream` in order and in whole batches.
@@ -52,20 +49,16 @@ class Replay:
         """Put all batches that end by a given time into the stream at once."""
         self._deliver_next(len(self.pending(until)))
 
-    def play(
-        self,
-        query: StreamingQuery,
-        until: datetime | None = None,
-        triggers: int = DEFAULT_TRIGGERS,
-    ) -> None:
-        """Feed a running query batch by batch, in at most ``triggers`` steps, and then stop it."""
-        remaining = len(self.pending(until))
-        step = math.ceil(remaining / triggers)
+    def deliver_one(self) -> None:
+        """Put the next batch into the stream."""
+        self._deliver_next(1)
+
+    def play(self, query: StreamingQuery, until: datetime | None = None) -> None:
+        """Feed a running query one batch per trigger, and then stop it."""
         try:
             query.processAllAvailable()
-            while remaining > 0:
-                self._deliver_next(min(step, remaining))
-                remaining -= step
+            for _ in self.pending(until):
+                self.deliver_one()
                 query.processAllAvailable()
         finally:
             query.stop()

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradestrata import schemas
-from tradestrata.analytics.messages import infer_schema
+from tradestrata.analytics.messages import decode_inferred
 from tradestrata.functions import prices, times
 from tradestrata.operators import codec, conform, routing
 from tradestrata.operators.batches import with_batch_start
 from tradestrata.plans import dashboard, gold
 from tradestrata.plans.layers import Lakehouse
+from tradestrata.queries import drills
 from tradestrata.queries.history import EARLIER_MOMENT, ENDED_EARLIER
+from tradestrata.queries.replay import Replay
 from tradestrata.queries.shared_sql import (
     BRONZE,
     FEED,
@@ -30,10 +32,8 @@ from tradestrata.queries.shared_sql import (
 from tradestrata.queries.workspace import bronze_trades, copy_of_bronze, lakehouse_reading
 from tradestrata.sources import catalog, messages
 from tradestrata.sources.datasets import load, load_silver
-from tradestrata.sources.replay import Replay
 from tradestrata.sources.scratch import new_scratch_folder
 from tradestrata.sources.versioned import VersionedTable
-from tradestrata.streaming import drills
 from tradestrata.streaming.ingest import start_upsert
 
 _PRICE_AS_TEXT = schemas.struct(price=schemas.STRING)
@@ -61,7 +61,7 @@ def json_encode_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the messages with a schema inferred from them, so that extra fields show up too."""
     raw = load(spark, data_dir, "trade_messages").select("sequence_number", "payload")
-    return codec.json_decode(raw, infer_schema(raw)).drop("payload")
+    return decode_inferred(raw).drop("payload")
 
 
 PARSED_TIMES_SQL = f"""
@@ -133,7 +133,7 @@ def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_scan(spark, lakehouse.table_name("bronze"))
 
 
-def _partitioned_table(spark: SparkSession) -> catalog.Table:
+def _partitioned_table(spark: SparkSession) -> VersionedTable:
     lakehouse = Lakehouse.in_scratch(spark)
     return lakehouse.new_table(spark, "silver", "by_exchange", schemas.TRADE, "exchange")
 
@@ -223,7 +223,7 @@ RESUMED_MESSAGES_SQL = _ALL_MESSAGES
 def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the messages to a table in two runs that share a checkpoint; each arrives once."""
     copy = VersionedTable(spark, new_scratch_folder(spark, "messages"), schemas.MESSAGE)
-    drills.run_with_a_pause(
+    drills.run_on_backlogs(
         load(spark, data_dir, "trade_messages"),
         lambda stream, consumer: consumer.start(stream, copy.append),
     )
@@ -253,5 +253,4 @@ EARLIER_TRADES_SQL = f"""
 def table_as_of(spark: SparkSession, data_dir: str, moment: datetime = EARLIER_MOMENT) -> DataFrame:
     """Upsert the feed into the stored trades, and look back to before some were replaced."""
     bronze = copy_of_bronze(spark, data_dir)
-    bronze.apply(load(spark, data_dir, "trade_feed"))
-    return bronze.as_of(moment)
+    return drills.upsert_each_batch(load(spark, data_dir, "trade_feed"), bronze).as_of(moment)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradestrata.operators.routing import pool
 from tradestrata.plans.bronze import BronzeTable
 from tradestrata.plans.layers import Lakehouse, SideTables
 from tradestrata.schemas import SIDES, TRADE
@@ -30,7 +31,7 @@ def copy_of_bronze(spark: SparkSession, data_dir: str, **options) -> BronzeTable
 def copy_of_silver(spark: SparkSession, data_dir: str, lakehouse: Lakehouse) -> SideTables:
     """Fill a lakehouse's silver tables with the stored silver rows."""
     silver = lakehouse.silver.open(spark, TRADE)
-    silver.overwrite(load_silver(spark, data_dir))
+    silver.table.overwrite(pool(load_silver(spark, data_dir), "side"))
     return silver
 
 

@@ -19,11 +19,6 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A streaming job makes a few small checkpoints per trigger, and would keep them for ever.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state can outgrow the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -1,21 +1,18 @@
-"""Plain Parquet tables in Spark's catalog."""
+"""Plain file tables in Spark's catalog."""
 
-from collections.abc import Collection
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tradestrata.functions.quoting import literal, quote, quote_all
 from tradestrata.operators.conform import conform_to_schema
 from tradestrata.sources.folders import Folder
-from tradestrata.sources.scratch import stage
 
 DEFAULT_CATALOG = "spark_catalog"
+DEFAULT_FORMAT = "parquet"
 
 
 @dataclass(frozen=True)
@@ -45,17 +42,17 @@ def catalog_scan(spark: SparkSession, name: TableName) -> DataFrame:
     return spark.table(str(name))
 
 
-def in_even_files(rows: DataFrame, partition_key: str | None) -> DataFrame:
+def in_even_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Shuffle rows so that a write makes few files; Spark splits the large partitions."""
-    return rows.hint("rebalance", partition_key) if partition_key else rows.hint("rebalance")
+    return rows.hint("rebalance", *partition_by)
 
 
 @dataclass
 class Table:
-    """An external Parquet table, optionally partitioned by one column.
+    """An external table, optionally partitioned by one column.
 
-    As in any folder-partitioned table, an empty partition value reads back as null. An overwrite
-    is not atomic; use a `VersionedTable` where readers must not see one half done.
+    As in any folder-partitioned table, an empty partition value reads back as null. There is no
+    overwrite, which Spark begins by deleting the old files; a `VersionedTable` has a safe one.
     """
 
     spark: SparkSession
@@ -63,12 +60,15 @@ class Table:
     schema: StructType
     name: TableName
     partition_key: str | None = None
+    table_format: str = DEFAULT_FORMAT
 
     def create_if_absent(self) -> Self:
         """Create the database and the table; rows already stored at the path are kept."""
         if not self.spark.catalog.tableExists(str(self.name)):
             partition_by = [self.partition_key] if self.partition_key else []
-            create_table(self.spark, self.name, self.schema, partition_by, self.path)
+            create_table(
+                self.spark, self.name, self.schema, partition_by, self.path, self.table_format
+            )
             if partition_by and Folder(self.spark, self.path).names():
                 self.spark.catalog.recoverPartitions(str(self.name))
         return self
@@ -78,43 +78,30 @@ class Table:
         return catalog_scan(self.spark, self.name).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        self._in_stored_order(rows).write.insertInto(str(self.name))
+        """Add rows, in the catalog's order of columns, since an insert goes by position."""
+        stored = self.spark.table(str(self.name)).schema
+        conform_to_schema(rows, stored).write.insertInto(str(self.name))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows; partitions that get no new rows disappear."""
-        self._in_stored_order(rows).write.insertInto(str(self.name), overwrite=True)
 
-    def overwrite_partitions(self, values: Collection[str | None], rows: DataFrame) -> None:
-        """Make ``rows`` the table's content, given that they differ only in these partitions.
-
-        The files of all other partitions are left alone. The rows may be read from the table.
-        """
-        key = F.col(self.partition_key)
-        chosen = reduce(or_, map(key.eqNullSafe, values), F.lit(False))
-        replacement = stage(self._in_stored_order(rows).where(chosen))
-        for value in values:
-            partition = f"{quote(self.partition_key)} = {literal(value)}"
-            insert = f"INSERT OVERWRITE {self.name} PARTITION ({partition})"
-            template = insert.replace("{", "{{").replace("}", "}}") + " SELECT * FROM {rows}"
-            self.spark.sql(template, rows=replacement.where(key.eqNullSafe(value)).drop(key))
-
-    def _in_stored_order(self, rows: DataFrame) -> DataFrame:
-        """Conform rows to the catalog's column order, since an insert goes by position."""
-        return conform_to_schema(rows, self.spark.table(str(self.name)).schema)
+def columns_sql(fields: Iterable[StructField]) -> str:
+    """Declare columns in SQL text."""
+    return ", ".join(f"{quote(field.name)} {field.dataType.simpleString()}" for field in fields)
 
 
 def create_table(
-    spark: SparkSession, name: TableName, schema: StructType, partition_by: list[str], path: str
+    spark: SparkSession,
+    name: TableName,
+    schema: StructType,
+    partition_by: list[str],
+    path: str,
+    table_format: str = DEFAULT_FORMAT,
 ) -> None:
-    """Declare an external Parquet table and its database, unless they exist."""
-    columns = ", ".join(f"{quote(field.name)} {field.dataType.simpleString()}" for field in schema)
+    """Declare an external table and its database, unless they exist."""
     partitioning = f"PARTITIONED BY ({quote_all(partition_by)})" if partition_by else ""
     folder = Folder(spark, path)
     folder.create()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.namespace}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
-        f" OPTIONS (partitionOverwriteMode 'static') {partitioning}"
-        f" LOCATION {literal(folder.path)}"
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns_sql(schema)}) USING {quote(table_format)}"
+        f" {partitioning} LOCATION {literal(folder.path)}"
     )

@@ -3,9 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradestrata import schemas
-from tradestrata.sources.folders import Folder
-
-_ROW_GROUP_BYTES = 64 * 1024 * 1024
 
 INPUT_SCHEMAS = {
     "trade_outbox": schemas.OUTBOX,
@@ -30,17 +27,6 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def load_spread(spark: SparkSession, data_dir: str, name: str, by: str) -> DataFrame:
-    """Read an input table for costly work on each row.
-
-    A small table may be a single row group, which one task would get whole, so it is shuffled by
-    a column of distinct values. A large one has enough row groups as it is.
-    """
-    rows, size = load(spark, data_dir, name), Folder(spark, input_path(data_dir, name)).size()
-    is_small = size < _ROW_GROUP_BYTES * spark.sparkContext.defaultParallelism
-    return rows.repartition(by) if is_small else rows
-
-
 def load_silver(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Read both silver tables, by side."""
     return {side: load(spark, data_dir, f"silver_{side}") for side in schemas.SIDES}

@@ -1,11 +1,12 @@
-"""Upserts on plain Parquet, which has no ``MERGE INTO``.
+"""Upserts on plain files, which have no ``MERGE INTO``.
 
-An upsert stores only its own rows, so it costs one batch however large the table is. Reading does
-the merge: an anti-join of the snapshot with the changed keys, plus the newest change of each key.
-Spark broadcasts those keys while their files are under its size limit, and shuffles beyond it.
+An upsert stores only its own rows, so it costs one batch however large the table is, and reading
+does the merge. The snapshot's unchanged rows are not shuffled for that. Few changed keys are
+broadcast. Many are summed up in a Bloom filter of fixed size, and only the rows that it lets
+through meet the changes in a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,19 @@ from pyspark.sql.types import StructType
 
 from tradestrata.functions.quoting import quote, quote_all
 from tradestrata.schemas import BOOLEAN, struct
-from tradestrata.sources.versioned import VersionedTable
+from tradestrata.sources.versioned import COMPACT_AFTER, VersionedTable
+
+# The filter has at most this many 64-bit words. A key sets three bits of one word, each chosen by
+# the six bits of its hash that start at one of these places.
+_FILTER_WORDS = 2**21
+_BIT_CHOICES = (40, 46, 52)
 
 
 class KeyedTable(VersionedTable):
     """A versioned table in which a row replaces everything stored under its key.
 
     A null key matches nothing, as in SQL. A key of several columns is compared as a whole, so
-    its parts may be null.
+    its parts may be null. The table compacts itself.
 
     The later write wins, unless ``newest_by`` names columns. Then the row that is greatest in
     those columns wins, with null as the least, and the later write only on a tie.
@@ -28,9 +34,6 @@ class KeyedTable(VersionedTable):
 
     hidden_schema = struct(is_removal=BOOLEAN)
 
-    # Orders the changes of one key when `newest_by` does not decide.
-    change_order: Sequence[str] = ("write_id",)
-
     def __init__(
         self,
         spark: SparkSession,
@@ -38,9 +41,10 @@ class KeyedTable(VersionedTable):
         schema: StructType,
         key: Sequence[str],
         newest_by: Sequence[str] = (),
+        compact_after: int | None = COMPACT_AFTER,
         **options,
     ):
-        super().__init__(spark, path, schema, **options)
+        super().__init__(spark, path, schema, compact_after=compact_after, **options)
         self.key = tuple(key)
         self.newest_by = tuple(newest_by)
 
@@ -55,17 +59,46 @@ class KeyedTable(VersionedTable):
             )
         self.append(rows, label)
 
-    def _current_rows_sql(self, snapshot: str, changes: str) -> str:
+    def _key_sql(self, alias: str) -> str:
+        return _tuple(alias, self.key)
+
+    def _may_win_sql(self, changes: str) -> str:
+        """State a cheap test that every ``stored`` row passes which is newer than some change."""
+        return "true"
+
+    def _current_rows_sql(self, snapshot: str, changes: str, are_few: bool) -> str:
+        if are_few:
+            return self._merged_sql(snapshot, changes, "BROADCAST")
+        return f"""
+            {self._filtered_sql(snapshot, changes, "ANTI")}
+            UNION ALL
+            {self._merged_sql(self._filtered_sql(snapshot, changes, "SEMI"), changes, "MERGE")}
+        """
+
+    def _filtered_sql(self, snapshot: str, changes: str, join: str) -> str:
+        """State the snapshot's rows whose key may have changed (SEMI) or surely has not (ANTI)."""
+
+        def word_and_bits(alias: str) -> tuple[str, str]:
+            hashed = f"xxhash64({self._key_sql(alias)})"
+            bits = (f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in _BIT_CHOICES)
+            return f"pmod({hashed}, {_FILTER_WORDS})", f"({' | '.join(bits)})"
+
+        (word, bits), (stored_word, stored_bits) = map(word_and_bits, ("incoming", "stored"))
+        return f"""(
+            SELECT /*+ BROADCAST(changed) */ {quote_all(self._stored_schema.names)}
+            FROM {snapshot} AS stored LEFT {join} JOIN (
+                SELECT {word} AS _word, bit_or({bits}) AS _bits FROM {changes} AS incoming GROUP BY 1
+            ) AS changed ON {stored_word} = _word AND ({stored_bits} & ~_bits) = 0
+        )"""
+
+    def _merged_sql(self, snapshot: str, changes: str, hint: str) -> str:
         columns = quote_all(self._stored_schema.names)
-        stored_key, incoming_key = _tuple("stored", self.key), _tuple("incoming", self.key)
-        order = ", ".join(f"{quote(name)} DESC" for name in (*self.newest_by, *self.change_order))
-        applied = replacing = changes
-        if self.newest_by:
-            applied = self._unbeaten_changes_sql(snapshot, changes)
-            replacing = _reshuffled(applied)
+        stored_key, incoming_key = self._key_sql("stored"), self._key_sql("incoming")
+        order = ", ".join(f"{quote(name)} DESC" for name in (*self.newest_by, "write_id"))
+        applied = self._unbeaten_sql(snapshot, changes, hint) if self.newest_by else changes
         return f"""
-            SELECT {columns} FROM {snapshot} AS stored
-            LEFT ANTI JOIN {replacing} AS incoming ON {stored_key} = {incoming_key}
+            SELECT /*+ {hint}(incoming) */ {columns} FROM {snapshot} AS stored
+            LEFT ANTI JOIN {_apart(applied, hint)} AS incoming ON {stored_key} = {incoming_key}
             UNION ALL
             SELECT {columns} FROM (
                 SELECT *, row_number() OVER (PARTITION BY {incoming_key} ORDER BY {order}) AS _place
@@ -76,9 +109,9 @@ class KeyedTable(VersionedTable):
             WHERE {incoming_key} IS NULL AND is_removal IS NOT TRUE
         """
 
-    def _unbeaten_changes_sql(self, snapshot: str, changes: str) -> str:
+    def _unbeaten_sql(self, snapshot: str, changes: str, hint: str) -> str:
         """State the changes of those keys for which the snapshot has nothing newer."""
-        stored_key, incoming_key = _tuple("stored", self.key), _tuple("incoming", self.key)
+        stored_key, incoming_key = self._key_sql("stored"), self._key_sql("incoming")
         stored_rank = _tuple("stored", self.newest_by, as_struct=True)
         incoming_rank = _tuple("incoming", self.newest_by, as_struct=True)
         newest = f"""(
@@ -86,22 +119,62 @@ class KeyedTable(VersionedTable):
             FROM {changes} AS incoming GROUP BY ALL
         )"""
         newer_rows = f"""(
-            SELECT {stored_key} AS _key FROM {snapshot} AS stored
-            LEFT SEMI JOIN {_reshuffled(newest)} ON {stored_key} = _key AND {stored_rank} > _rank
+            SELECT /*+ {hint}(newest) */ {stored_key} AS _key FROM {snapshot} AS stored
+            LEFT SEMI JOIN {_apart(newest, hint)} AS newest
+            ON {stored_key} = _key AND {stored_rank} > _rank WHERE {self._may_win_sql(changes)}
         )"""
         return f"""(
-            SELECT * FROM {changes} AS incoming
-            LEFT ANTI JOIN (SELECT DISTINCT _key FROM {_reshuffled(newer_rows)})
+            SELECT /*+ {hint}(beaten) */ * FROM {changes} AS incoming
+            LEFT ANTI JOIN (SELECT DISTINCT _key FROM {_apart(newer_rows, hint)}) AS beaten
             ON {incoming_key} = _key
         )"""
 
 
-def _reshuffled(relation: str) -> str:
-    """Keep a join from sharing its partitioning with the step before or after it.
+class TotalsTable(KeyedTable):
+    """A table of aggregates, to which each write adds its own partial results.
+
+    ``totals`` gives the SQL aggregate that combines the partial results of each column; the other
+    columns are the key. A write reads nothing and no state is held, so no row comes too late. Keys
+    whose totals fail ``keep_where`` have no row.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        totals: Mapping[str, str],
+        hidden_schema: StructType = struct(),
+        keep_where: str = "true",
+    ):
+        super().__init__(spark, path, schema, [name for name in schema.names if name not in totals])
+        self.hidden_schema, self._totals, self._keep_where = hidden_schema, totals, keep_where
+
+    def _current_rows_sql(self, snapshot: str, changes: str, are_few: bool) -> str:
+        return super()._current_rows_sql(snapshot, changes, are_few=False)
+
+    def _merged_sql(self, snapshot: str, changes: str, hint: str) -> str:
+        names = self._stored_schema.names
+        columns = ", ".join(f"{self._totals.get(n, quote(n))} AS {quote(n)}" for n in names)
+        parts = (f"SELECT {quote_all(names)} FROM {part}" for part in (snapshot, changes))
+        return f"""
+            SELECT * FROM (
+                SELECT {columns} FROM ({" UNION ALL ".join(parts)}) GROUP BY {quote_all(self.key)}
+            ) WHERE {self._keep_where}
+        """
+
+
+def sums_of(*names: str) -> dict[str, str]:
+    """State that the partial results of these columns of a `TotalsTable` add up."""
+    return {name: f"sum({quote(name)})" for name in names}
+
+
+def _apart(relation: str, hint: str) -> str:
+    """Keep a shuffled join from sharing its partitioning with the step before or after it.
 
     Spark splits a key that the snapshot holds very often only in a join that shares with neither.
     """
-    return f"(SELECT /*+ REBALANCE */ * FROM {relation})"
+    return relation if hint == "BROADCAST" else f"(SELECT /*+ REBALANCE */ * FROM {relation})"
 
 
 def _tuple(alias: str, names: Sequence[str], as_struct: bool = False) -> str:

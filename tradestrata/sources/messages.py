@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradestrata.schemas import MESSAGE
+from tradestrata.sources.folders import Folder
 
 FILE_FORMATS = ("parquet", "orc", "json")
 
@@ -70,22 +71,32 @@ def send_messages(
     target: str,
     target_format: str = "parquet",
     options: Mapping[str, str] | None = None,
+    columns: Mapping[str, str] | None = None,
 ) -> None:
-    """Add ``partition_key`` and ``payload`` pairs to a Kafka topic or a message folder.
+    """Add ``partition_key`` and ``payload`` pairs to a folder, a Kafka topic or any Spark sink.
 
-    A folder has no broker to stamp the messages, so all those of one call get the time of the
-    call, and sequence numbers that are unique within it.
+    Where a sink wants other columns, ``columns`` gives the SQL expression for each. A folder has no
+    broker to stamp the messages, so all those of one call get the time of the call, and sequence
+    numbers above all that it holds. It takes one sender at a time.
     """
-    if target_format == "kafka":
-        writer = to_kafka_records(messages).write.format("kafka").option("topic", target)
-        writer.options(**(options or {})).save()
-    elif target_format in FILE_FORMATS:
-        stamped = messages.select(
-            F.monotonically_increasing_id().alias("sequence_number"),
+    if target_format in FILE_FORMATS:
+        first = _next_sequence_number(messages.sparkSession, target, target_format)
+        messages = messages.select(
+            (F.monotonically_increasing_id() + first).alias("sequence_number"),
             F.current_timestamp().alias("arrival_time"),
             "partition_key",
             "payload",
         )
-        stamped.write.format(target_format).mode("append").options(**(options or {})).save(target)
-    else:
-        raise ValueError(f"Unknown target format {target_format!r}")
+    if columns:
+        messages = messages.select(*(F.expr(sql).alias(name) for name, sql in columns.items()))
+    elif target_format == "kafka":
+        messages = to_kafka_records(messages)
+    settings = {"topic" if target_format == "kafka" else "path": target, **(options or {})}
+    messages.write.format(target_format).mode("append").options(**settings).save()
+
+
+def _next_sequence_number(spark: SparkSession, folder: str, file_format: str) -> int:
+    if not Folder(spark, folder).names():
+        return 0
+    sent = spark.read.load(folder, file_format, MESSAGE, recursiveFileLookup=True)
+    return sent.agg(F.zeroifnull(F.max("sequence_number") + 1)).first()[0]

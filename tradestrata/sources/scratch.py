@@ -28,10 +28,10 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_key: str | None = None) -> DataFrame:
     """Compute rows once into scratch Parquet, for a result that several plans go on to read."""
     folder = new_scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_key)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,4 +1,4 @@
-"""Parquet tables whose readers only ever see whole writes.
+"""File tables whose readers only ever see whole writes.
 
 Every write goes to a partition of its own, ``write_id=...``, and counts once Spark has marked that
 folder with ``_SUCCESS``. The table is a query over its newest snapshot and the changes after it.
@@ -9,7 +9,7 @@ A table has one writer at a time, though a compaction may run beside that writer
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 from urllib.parse import unquote
@@ -20,15 +20,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradestrata.functions.quoting import literal, quote, quote_all
+from tradestrata.functions.times import DAY, add_seconds, span_number
 from tradestrata.operators.conform import conform_to_schema
-from tradestrata.schemas import STRING, struct
-from tradestrata.sources.catalog import TableName, create_table, in_even_files
+from tradestrata.operators.skew import BROADCAST_BYTES, join_lookup, session_limit
+from tradestrata.schemas import LONG, STRING, struct
+from tradestrata.sources.catalog import (
+    DEFAULT_FORMAT,
+    TableName,
+    columns_sql,
+    create_table,
+    in_even_files,
+)
 from tradestrata.sources.folders import Folder
 
 # A change adds to a table. The other two are snapshots: a load replaces the table's content,
 # and a fold restates what earlier writes add up to.
 CHANGE, LOAD, FOLD = "change", "load", "fold"
 
+# A table that compacts itself does so after a day's batches at the latest, and after a few once its
+# changes are a share of its snapshot's size. That share bounds how often a row is rewritten.
+COMPACT_AFTER = 864
+_FEW_WRITES = 16
+_SHARE_OF_SNAPSHOT = 0.25
+
+# The keys of some files take at most about this many times the files' size in memory.
+_EXPANSION = 4
+
+# Narrows down stored rows before they are merged. It must keep or drop all rows of a key alike.
+Cut = Callable[[DataFrame], DataFrame]
+
 _WRITE_FOLDER = re.compile(rf"write_id=(\d+)-(\d+)-({CHANGE}|{LOAD}|{FOLD})-(\w+)", re.ASCII)
 
 
@@ -67,9 +87,12 @@ class Version(NamedTuple):
 class VersionedTable:
     """A table that can be appended to and overwritten atomically.
 
-    With a ``name`` it is also in the catalog: ``<name>_writes`` is the partitioned Parquet table,
-    and ``<name>`` a view of its current rows. With ``compact_after`` it compacts itself whenever
-    that many changes have piled up.
+    With a ``name`` it is also in the catalog: ``<name>_writes`` is the partitioned table of files,
+    and ``<name>`` a view of its current rows. With ``compact_after`` it compacts itself, at the
+    latest when that many changes have piled up.
+
+    A table without a name may be laid out by the UTC ``day_of`` a time column, for `days_near`.
+    Its snapshots then have a folder per day, and its changes, which are small, are sorted by day.
     """
 
     # Columns that are stored with each row but hidden from readers.
@@ -81,33 +104,49 @@ class VersionedTable:
         path: str,
         schema: StructType,
         name: TableName | None = None,
-        partition_key: str | None = None,
+        partition_key: str | Sequence[str] | None = None,
         compact_after: int | None = None,
+        table_format: str = DEFAULT_FORMAT,
+        day_of: str | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.name = name
-        self.partition_key = partition_key
         self.compact_after = compact_after
+        self.table_format = table_format
+        self.day_of = day_of
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self._partition_by = [partition_key] if partition_key else []
-        self._stored_schema = struct(schema, self.hidden_schema)
+        is_one = isinstance(partition_key, str)
+        self._partition_by = [partition_key] if is_one else list(partition_key or ())
+        self._by_day = struct(day=LONG) if day_of else struct()
         self._finished: set[Write] = set()
         self._in_catalog: set[Write] = set()
+        self._sizes: dict[Write, int] = {}
 
     def create_if_absent(self) -> Self:
         """Put a named table into the catalog, showing whatever its folder already holds."""
         if self.name:
-            schema = struct(self._stored_schema, write_id=STRING)
+            name, schema = self._writes_name, struct(self._stored_schema, write_id=STRING)
             partition_by = ["write_id", *self._partition_by]
-            create_table(self.spark, self._writes_name, schema, partition_by, self.path)
+            create_table(self.spark, name, schema, partition_by, self.path, self.table_format)
+            declared = self.spark.table(str(name)).columns
+            if added := [field for field in schema if field.name not in declared]:
+                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns_sql(added)})")
             self._publish()
         return self
 
-    def read(self) -> DataFrame:
+    def read(self, cut: Cut = lambda rows: rows, with_hidden: bool = False) -> DataFrame:
         """Return the rows as they are now; later writes do not affect the returned plan."""
-        return self._rows_of(self.version()).select(*self.schema.names)
+        schema = self._stored_schema if with_hidden else self.schema
+        return self._rows_of(self.version(), cut).select(*map(quote, schema.names))
+
+    def days_near(self, rows: DataFrame, seconds: int = 0) -> Cut:
+        """Give the cut that reads only the days within some seconds of these rows' times."""
+        ends = (span_number(add_seconds(self.day_of, shift), DAY) for shift in (-seconds, seconds))
+        # The calendar bounds how many different days there are.
+        days = [day for (day,) in rows.select(F.explode(F.sequence(*ends))).distinct().collect()]
+        return lambda stored: stored.where(f"day IN ({', '.join(map(str, days)) or 'NULL'})")
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, unless a write with this label has already finished."""
@@ -117,10 +156,11 @@ class VersionedTable:
         """Replace all rows, unless a write with this label has already finished."""
         self._store(rows, LOAD, label)
 
-    def overwrite_partitions(self, values: Collection[str | None], rows: DataFrame) -> None:
-        """Make ``rows`` the table's content; a snapshot is whole, however few partitions differ."""
-        if values:
-            self.overwrite(rows)
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows that match some distinct keys; if none does, nothing is written."""
+        rows = self.read(with_hidden=True)
+        if not join_lookup(rows.select(*keys.columns), keys, keys.columns, "left_semi").isEmpty():
+            self.overwrite(join_lookup(rows, keys, keys.columns, "left_anti"))
 
     def compact(self) -> None:
         """Rewrite the current rows into few files, so that readers can skip all earlier writes."""
@@ -153,27 +193,50 @@ class VersionedTable:
             if current.snapshot and write < current.snapshot[0] and write not in needed
         ]
 
-    def _current_rows_sql(self, snapshot: str, changes: str) -> str:
-        """State the table's rows, given SQL text for its snapshot and for its changes."""
+    @property
+    def _stored_schema(self) -> StructType:
+        return struct(self.schema, self.hidden_schema, self._by_day)
+
+    def _current_rows_sql(self, snapshot: str, changes: str, are_few: bool) -> str:
+        """State the table's rows, given SQL text for its snapshot and for its changes.
+
+        If the changes ``are_few``, their keys may be broadcast.
+        """
         columns = quote_all(self._stored_schema.names)
         return f"SELECT {columns} FROM {snapshot} UNION ALL SELECT {columns} FROM {changes}"
 
-    def _combine(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        statement = self._current_rows_sql("{snapshot}", "{changes}")
+    def _combine(self, snapshot: DataFrame, changes: DataFrame, version: Version) -> DataFrame:
+        statement = self._current_rows_sql("{snapshot}", "{changes}", self._has_few_changes(version))
         return self.spark.sql(statement, snapshot=snapshot, changes=changes)
 
-    def _rows_of(self, version: Version) -> DataFrame:
+    def _rows_of(self, version: Version, cut: Cut = lambda rows: rows) -> DataFrame:
+        snapshot = cut(self._scan(version.snapshot))
         if not version.changes:
-            return self._scan(version.snapshot)
-        return self._combine(self._scan(version.snapshot), self._scan(version.changes))
+            return snapshot
+        return self._combine(snapshot, cut(self._scan(version.changes)), version)
 
     def _scan(self, writes: list[Write]) -> DataFrame:
         schema = struct(self._stored_schema, write_id=STRING)
         if not writes:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            nulls = [f"NULL::{f.dataType.simpleString()} AS {quote(f.name)}" for f in schema]
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
         folders = [f"{self.path}/{write.folder}" for write in writes]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return self.spark.read.load(folders, self.table_format, schema, basePath=self.path)
+
+    def _bytes_of(self, writes: list[Write]) -> int:
+        for write in set(writes) - self._sizes.keys():
+            self._sizes[write] = Folder(self.spark, f"{self.path}/{write.folder}").size()
+        return sum(self._sizes[write] for write in writes)
+
+    def _has_few_changes(self, version: Version) -> bool:
+        limit = session_limit(self.spark, BROADCAST_BYTES)
+        return _EXPANSION * self._bytes_of(version.changes) <= limit
+
+    def _is_due_for_compaction(self) -> bool:
+        snapshot, changes = self.version()
+        if len(changes) >= self.compact_after or len(changes) < _FEW_WRITES:
+            return len(changes) >= self.compact_after
+        return self._bytes_of(changes) >= _SHARE_OF_SNAPSHOT * self._bytes_of(snapshot)
 
     def _writes(self) -> list[Write]:
         """List all writes in order, unfinished ones too."""
@@ -186,7 +249,8 @@ class VersionedTable:
         return write in self._finished
 
     def _fold(self, rows: DataFrame, version: Version, label: str | None = None) -> None:
-        self._store(in_even_files(rows, self.partition_key), FOLD, label, version)
+        even = in_even_files(rows, self._partition_by + self._by_day.names)
+        self._store(even, FOLD, label, version)
 
     def _store(
         self, rows: DataFrame, kind: str, label: str | None, covers: Version | None = None
@@ -195,16 +259,24 @@ class VersionedTable:
             write = self._next_write(kind, label or uuid4().hex, covers)
             if not _WRITE_FOLDER.fullmatch(write.folder):
                 raise ValueError(f"A label has only letters, digits and underscores: {label!r}")
-            unset = set(self.hidden_schema.names) - set(rows.columns)
-            filled = rows.withColumns({name: F.lit(None) for name in unset})
-            writer = conform_to_schema(filled, self._stored_schema).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.partitionBy(*self._partition_by).parquet(f"{self.path}/{write.folder}")
+            self._save(rows, write)
         if self.name:
             self._publish()
-        if kind == CHANGE and self.compact_after:
-            if len(self.version().changes) >= self.compact_after:
-                self.compact()
+        if kind == CHANGE and self.compact_after and self._is_due_for_compaction():
+            self.compact()
+
+    def _save(self, rows: DataFrame, write: Write) -> None:
+        added = {name: F.lit(None) for name in set(self.hidden_schema.names) - set(rows.columns)}
+        if self.day_of:
+            added["day"] = span_number(self.day_of, DAY)
+        stored = conform_to_schema(rows.withColumns(added), self._stored_schema)
+        partition_by = self._partition_by + self._by_day.names
+        if self.day_of and write.kind == CHANGE:
+            stored, partition_by = stored.sortWithinPartitions("day"), self._partition_by
+        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(f"{self.path}/{write.folder}", self.table_format, partitionBy=partition_by)
+        if not self._is_finished(write):
+            raise ValueError(f"{self.table_format} is no file format that marks finished writes")
 
     def _next_write(self, kind: str, label: str, covers: Version | None) -> Write:
         """Choose a folder that no earlier attempt has used."""
@@ -221,10 +293,13 @@ class VersionedTable:
 
     def _publish(self) -> None:
         """Point the view at the current version, in one catalog update."""
-        snapshot, changes = self.version()
-        for write in {*snapshot, *changes} - self._in_catalog:
+        version = self.version()
+        for write in {*version.snapshot, *version.changes} - self._in_catalog:
             self._add_partitions(write)
-        rows = self._current_rows_sql(self._catalog_scan(snapshot), self._catalog_scan(changes))
+        snapshot, changes = map(self._catalog_scan, version)
+        rows = f"SELECT * FROM {snapshot}"
+        if version.changes:
+            rows = self._current_rows_sql(snapshot, changes, self._has_few_changes(version))
         verb = "ALTER" if self.spark.catalog.tableExists(str(self.name)) else "CREATE"
         columns = quote_all(self.schema.names)
         self.spark.sql(f"{verb} VIEW {self.name} AS SELECT {columns} FROM ({rows})")
@@ -235,12 +310,15 @@ class VersionedTable:
         return f"(SELECT * FROM {self._writes_name} WHERE {condition})"
 
     def _add_partitions(self, write: Write) -> None:
-        specs = [f"write_id = {literal(write.id)}"]
-        if self.partition_key:
-            names = Folder(self.spark, f"{self.path}/{write.folder}").names()
-            values = [unquote(name.partition("=")[2]) for name in names if "=" in name]
-            specs = [f"{specs[0]}, {quote(self.partition_key)} = {literal(v)}" for v in values]
+        specs = {f"{self.path}/{write.folder}": f"write_id = {literal(write.id)}"}
+        for key in self._partition_by:
+            specs = {
+                f"{folder}/{name}": f"{spec}, {quote(key)} = {literal(unquote(value))}"
+                for folder, spec in specs.items()
+                for name in Folder(self.spark, folder).names()
+                if (value := name.partition("=")[2])
+            }
         if specs:
-            partitions = " ".join(f"PARTITION ({spec})" for spec in specs)
+            partitions = " ".join(f"PARTITION ({spec})" for spec in specs.values())
             self.spark.sql(f"ALTER TABLE {self._writes_name} ADD IF NOT EXISTS {partitions}")
         self._in_catalog.add(write)

@@ -8,11 +8,12 @@ from tradestrata.analytics.anomalies import Z_LIMIT, far_from_mean
 from tradestrata.functions.times import MINUTE, add_seconds, span_number
 from tradestrata.functions.trades import has, has_side, is_purchase, is_sale
 from tradestrata.operators.batches import deliveries
-from tradestrata.operators.skew import join_lookup
+from tradestrata.operators.skew import as_lookup, join_lookup
 from tradestrata.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 from tradestrata.sources.keyed import KeyedTable
-from tradestrata.sources.versioned import VersionedTable
-from tradestrata.streaming.consumer import COMPACT_AFTER, Consumer
+from tradestrata.sources.scratch import checkpoint
+from tradestrata.sources.versioned import COMPACT_AFTER, VersionedTable
+from tradestrata.streaming.consumer import Consumer
 
 PRICE_ALERT = struct(
     sequence_number=LONG, operation_id=STRING, symbol=STRING, price=DOUBLE, z_score=DOUBLE
@@ -42,18 +43,19 @@ def start_price_alerts(
 class QuickReversals:
     """Alerts on sales that closely follow the same trader's purchase of the same symbol.
 
-    Either side may arrive first, and arbitrarily late. So all sales and purchases are stored, and
-    each micro-batch looks again at the slots of trader, symbol and time that it touches.
+    Either side may arrive first, and arbitrarily late. So all sales and purchases are stored by
+    trade day. A micro-batch reads the days that it touches, once, and looks again at its own slots
+    of trader, symbol and time there.
     """
 
     def __init__(self, spark: SparkSession, path: str, within_seconds: int = MINUTE):
         self.within_seconds = within_seconds
-        self._legs = VersionedTable(spark, f"{path}/legs", _LEG, compact_after=COMPACT_AFTER)
+        self.legs = VersionedTable(
+            spark, f"{path}/legs", _LEG, compact_after=COMPACT_AFTER, day_of="timestamp"
+        )
         # Each shard of a broker counts on its own, so a number alone does not identify a sale.
         sale = ["sequence_number", "operation_id"]
-        self.alerts = KeyedTable(
-            spark, f"{path}/alerts", REVERSAL, sale, compact_after=COMPACT_AFTER
-        )
+        self.alerts = KeyedTable(spark, f"{path}/alerts", REVERSAL, sale)
 
     def start(self, feed: DataFrame, consumer: Consumer) -> StreamingQuery:
         """Keep `alerts` current from a stream of trades."""
@@ -61,9 +63,10 @@ class QuickReversals:
         return consumer.start(deliveries(feed).where(usable).select(*_LEG.names), self._update)
 
     def _update(self, batch: DataFrame, label: str) -> None:
-        self._legs.append(batch, label)
-        touched = self._in_slots(batch).select("slot_hash").distinct()
-        legs = join_lookup(self._in_slots(self._legs.read()), touched, ["slot_hash"], "left_semi")
+        self.legs.append(batch, label)
+        touched = as_lookup(self._in_slots(batch).select("slot_hash").distinct())
+        near = self.legs.read(self.legs.days_near(batch, 2 * self.within_seconds))
+        legs = checkpoint(self._in_slots(near).join(touched, "slot_hash", "left_semi"))
         legs = join_lookup(legs, _two_sided_slots(legs), ["slot_hash"], "left_semi")
         sales = join_lookup(legs.where(is_sale()), _purchase_times(legs), _SLOT)
         found = sales.withColumns({"sold_at": F.col("timestamp"), "bought_at": self._last_match()})

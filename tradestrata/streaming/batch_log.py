@@ -1,57 +1,62 @@
 """An upsert into bronze that also logs what each batch did."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradestrata.functions.times import BATCH_SECONDS
 from tradestrata.operators.batches import with_batch_start
-from tradestrata.operators.skew import join_lookup
 from tradestrata.plans.bronze import BronzeTable
 from tradestrata.schemas import LONG, TIMESTAMP, struct
-from tradestrata.sources.versioned import VersionedTable
+from tradestrata.sources.keyed import TotalsTable, sums_of
 from tradestrata.streaming.consumer import Consumer
 
-BATCH_LOG = struct(batch_start=TIMESTAMP, rows_in=LONG, rows_kept=LONG, inserted=LONG, updated=LONG)
-
-
-def batch_statistics(
-    feed: DataFrame,
-    stored: DataFrame,
-    key: str = "operation_id",
-    batch_seconds: int = BATCH_SECONDS,
-) -> DataFrame:
-    """Count what each batch of a feed receives, inserts and updates in a table of stored rows."""
-    matched = join_lookup(stored, feed.select(key).distinct(), [key], "left_semi")
-    known = matched.select(key, F.lit(True).alias("is_stored")).distinct()
-    per_key = with_batch_start(feed, batch_seconds).groupBy(key, "batch_start").count()
-    came_before = F.row_number().over(Window.partitionBy(key).orderBy("batch_start")) > 1
-    is_update = F.col("is_stored").isNotNull() | (F.col(key).isNotNull() & came_before)
+_COUNTS = ("rows_in", "rows_kept", "inserted", "updated")
+BATCH_LOG = struct(batch_start=TIMESTAMP, **dict.fromkeys(_COUNTS, LONG))
+
+
+def log_table(spark: SparkSession, path: str) -> TotalsTable:
+    """Return the log, which has one row per batch in however many triggers that came."""
+    return TotalsTable(spark, path, BATCH_LOG, sums_of(*_COUNTS))
+
+
+def log_changes(feed: DataFrame, bronze: BronzeTable) -> DataFrame:
+    """Count what delivered rows add to the log of a table that does not hold them yet.
+
+    A trade is inserted by its first batch. If an earlier batch comes late, that one takes over the
+    insert, and the other batch's becomes an update.
+    """
+    batched = with_batch_start(feed, bronze.batch_seconds)
+    arrivals = batched.groupBy(bronze.primary_key, "batch_start").agg(F.count("*").alias("rows_in"))
+    visits = bronze.with_rivals(arrivals).groupBy("identity", "batch_start").agg(
+        F.sum("rows_in").alias("rows_in"), F.bool_or(~F.col("is_new")).alias("is_stored")
+    )
+    so_far, is_stored = Window.partitionBy("identity").orderBy("batch_start"), F.col("is_stored")
+    was_first = is_stored & (F.count_if(is_stored).over(so_far) == 1)
+    is_first = F.count("*").over(so_far) == 1
+
+    def total(name: str) -> Column:
+        return F.zeroifnull(F.sum(name)).alias(name)
+
     return (
-        per_key.join(known, key, "left")
-        .withColumn("is_update", is_update)
+        visits.withColumn("inserted", is_first.cast("long") - was_first.cast("long"))
         .groupBy("batch_start")
-        .agg(
-            F.sum("count").alias("rows_in"),
-            F.count("*").alias("rows_kept"),
-            F.count_if(~F.col("is_update")).alias("inserted"),
-            F.count_if("is_update").alias("updated"),
-        )
+        .agg(total("rows_in"), F.count_if(~is_stored).alias("rows_kept"), total("inserted"))
+        .where("rows_in > 0 OR inserted != 0")
+        .withColumn("updated", F.col("rows_kept") - F.col("inserted"))
     )
 
 
 def start_logged_upsert(
-    feed: DataFrame, bronze: BronzeTable, log: VersionedTable, consumer: Consumer
+    feed: DataFrame, bronze: BronzeTable, log: TotalsTable, consumer: Consumer
 ) -> StreamingQuery:
-    """Upsert a stream of trades into bronze, and add one row per batch to a log.
+    """Upsert a stream of trades into bronze, and keep one row per batch in a log.
 
     The log is written first. If the job dies between the two writes, the repeated batch is thus
     never measured against a bronze table that already holds it.
     """
 
     def log_and_upsert(batch: DataFrame, label: str) -> None:
-        key, seconds = bronze.primary_key, bronze.batch_seconds
-        log.append(batch_statistics(batch, bronze.read(), key, seconds), label)
+        log.append(log_changes(batch, bronze), label)
         bronze.apply(batch, label)
 
     return consumer.start(feed, log_and_upsert)

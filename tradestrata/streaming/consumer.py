@@ -10,13 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tradestrata.functions.times import BATCH_SECONDS
 from tradestrata.settings import Settings, setting
 from tradestrata.sources.folders import Folder
-from tradestrata.sources.versioned import VersionedTable
 
 EARLIEST, LATEST = "earliest", "latest"
 
-# A table that a job reads back on every micro-batch is compacted after this many writes.
-COMPACT_AFTER = 100
-
 _IDENTITY = "consumer_"
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -33,46 +29,21 @@ class Consumer(Settings):
         "where a job without progress starts; later starts resume", EARLIEST, (EARLIEST, LATEST)
     )
 
-    def start(
-        self, stream: DataFrame, handle: BatchHandler, stateful: bool = False
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Call ``handle(rows, label)`` for each micro-batch with rows; an error stops the query.
 
         After a crash Spark hands over the last micro-batch again. It then has the same label,
         which no batch of this or any other checkpoint shares, so a versioned table skips it.
-
-        A stateful stream hands over the rows that changed, even if there are none. Its state
-        advances only if the handler computes them all.
         """
         identity = self._identity(stream)
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            if stateful or not rows.isEmpty():
+            if not rows.isEmpty():
                 handle(rows, f"{identity}_{batch_id}")
 
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
-        writer = stream.writeStream.outputMode("update" if stateful else "append")
-        writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        return writer.foreachBatch(on_batch).start()
-
-    def store_updates(
-        self,
-        aggregate: DataFrame,
-        table: VersionedTable,
-        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> StreamingQuery:
-        """Write what each micro-batch changes in a streaming aggregate, after a last step.
-
-        A replayed micro-batch that the table already holds is still computed, for its state.
-        """
-
-        def store(rows: DataFrame, label: str) -> None:
-            if table.has_write(label):
-                rows.write.format("noop").mode("append").save()
-            else:
-                table.append(finish(rows), label)
-
-        return self.start(aggregate, store, stateful=True)
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
+        return writer.trigger(**trigger).foreachBatch(on_batch).start()
 
     def _identity(self, stream: DataFrame) -> str:
         """Name this checkpoint, and on its first use move it to where the job should start."""
@@ -80,7 +51,8 @@ class Consumer(Settings):
         for name in folder.names():
             if name.startswith(_IDENTITY):
                 return name.removeprefix(_IDENTITY)
-        if self.start_at == LATEST:
+        # A commit shows that an earlier start has skipped the backlog and died before it was named.
+        if self.start_at == LATEST and not folder.holds("commits/0"):
             self._skip_backlog(stream)
         identity = uuid4().hex
         folder.touch(f"{_IDENTITY}{identity}")

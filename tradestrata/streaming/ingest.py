@@ -6,12 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tradestrata.analytics.messages import FIELD_KIND, field_kinds, fields_of_kinds
 from tradestrata.operators.codec import json_decode
 from tradestrata.plans.bronze import BronzeSettings, BronzeTable
 from tradestrata.schemas import DELIVERY, TRADE, struct
 from tradestrata.settings import setting
+from tradestrata.sources.keyed import TotalsTable, sums_of
 from tradestrata.sources.messages import stream_source
+from tradestrata.sources.scratch import cached
 from tradestrata.sources.versioned import VersionedTable
 from tradestrata.streaming.consumer import Consumer
 
@@ -33,27 +37,60 @@ class MessageConsumer(Consumer):
             spark, self.source, self.source_format, self.source_options, self.source_columns
         )
 
-    def trades(self, spark: SparkSession) -> DataFrame:
-        """Open the stream and decode it, skipping the payloads that are not one JSON object.
-
-        Messages are keyed by exchange, so one shard carries a third of them. Decoding costs far
-        more than a shuffle does, and so they are first spread evenly.
-        """
-        spread = self.messages(spark).repartition("sequence_number")
-        return json_decode(spread).where("NOT malformed").drop("payload")
-
 
 @dataclass(frozen=True, kw_only=True)
 class IngestSettings(MessageConsumer, BronzeSettings):
     """The stream to read and the bronze table to write."""
 
     keyless_path: str | None = setting("keep trades without a key here instead of in bronze", None)
+    schema_path: str | None = setting("infer the stream's schema, and keep it here", None)
+
+
+class StreamSchema:
+    """The fields that a stream has carried so far, inferred from all its messages."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._kinds = TotalsTable(spark, path, FIELD_KIND, sums_of("count"))
+
+    def read(self, table: StructType = TRADE) -> DataFrame:
+        """List the fields with their types, and whether a table has a column for each."""
+        return fields_of_kinds(self._kinds.read(), table)
+
+    def learn(self, messages: DataFrame, label: str, table: StructType) -> StructType:
+        """Add a batch's fields, and return those of a table's columns that it carries."""
+        with cached(field_kinds(messages)) as kinds:
+            carried = {row.field for row in kinds.where(kinds.field.isin(table.names)).collect()}
+            self._kinds.append(kinds.hint("rebalance"), label)
+        return StructType([column for column in table if column.name in carried])
+
+
+def decode_trades(messages: DataFrame, schema: StructType = TRADE) -> DataFrame:
+    """Decode messages, skipping the payloads that are not one JSON object.
+
+    Messages are keyed by exchange, so one shard carries a third of them. Decoding costs far more
+    than a shuffle does, and so they are first spread evenly.
+    """
+    decoded = json_decode(messages.repartition("sequence_number"), schema)
+    return decoded.where("NOT malformed").drop("payload")
 
 
 def start_ingest(spark: SparkSession, settings: IngestSettings) -> StreamingQuery:
-    """Upsert a stream of JSON messages into bronze, which is created if it is absent."""
+    """Upsert a stream of JSON messages into bronze, which is created if it is absent.
+
+    Each batch takes its columns and their types from the stored table, so a column that is added
+    while the job runs is filled from the next batch on. Other fields never widen the table.
+    """
+    bronze = settings.open(spark)
     keyless = settings.keyless_path and VersionedTable(spark, settings.keyless_path, KEYLESS_TRADE)
-    return start_upsert(settings.trades(spark), settings.open(spark), settings, keyless)
+    inferred = settings.schema_path and StreamSchema(spark, settings.schema_path)
+
+    def ingest(messages: DataFrame, label: str) -> None:
+        columns = bronze.current_schema()
+        carried = inferred.learn(messages, label, columns) if inferred else columns
+        absent = {name: F.lit(None) for name in columns.names if name not in carried.names}
+        _upsert(decode_trades(messages, carried).withColumns(absent), label, bronze, keyless)
+
+    return settings.start(settings.messages(spark), ingest)
 
 
 def start_upsert(
@@ -63,12 +100,14 @@ def start_upsert(
 
     Given a ``keyless`` table, the trades without a key go there instead.
     """
+    return consumer.start(feed, lambda batch, label: _upsert(batch, label, bronze, keyless))
 
-    def upsert(batch: DataFrame, label: str) -> None:
-        if keyless:
-            has_key = F.col(bronze.primary_key).isNotNull()
-            keyless.append(batch.where(~has_key), label)
-            batch = batch.where(has_key)
-        bronze.apply(batch, label)
 
-    return consumer.start(feed, upsert)
+def _upsert(
+    batch: DataFrame, label: str, bronze: BronzeTable, keyless: VersionedTable | None
+) -> None:
+    if keyless:
+        has_key = F.col(bronze.primary_key).isNotNull()
+        keyless.append(batch.where(~has_key), label)
+        batch = batch.where(has_key)
+    bronze.apply(batch, label)

@@ -6,13 +6,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tradestrata.plans.layers import Lakehouse
-from tradestrata.schemas import MESSAGE
 from tradestrata.settings import setting
 from tradestrata.sources.versioned import VersionedTable
 from tradestrata.streaming import alerts, batch_log, live_layers, sessions, windows
-from tradestrata.streaming.ingest import MessageConsumer
+from tradestrata.streaming.ingest import MessageConsumer, decode_trades
 from tradestrata.streaming.lateness import LatenessSplit
-from tradestrata.streaming.resends import start_resend_filter
+from tradestrata.streaming.resends import PassedMessages, start_resend_filter
 
 LIVE_JOBS = (
     "logged-upsert",
@@ -42,27 +41,31 @@ class LiveSettings(MessageConsumer, Lakehouse):
 
 def start_live_job(spark: SparkSession, settings: LiveSettings) -> StreamingQuery:
     """Start a live job. One that upserts into bronze runs instead of the ingest, not beside it."""
-    feed, path = settings.trades(spark), settings.output_path
+    messages, path = settings.messages(spark), settings.output_path
+    feed = decode_trades(messages)
     match settings.job:
         case "logged-upsert":
-            log = VersionedTable(spark, path, batch_log.BATCH_LOG)
-            return batch_log.start_logged_upsert(feed, settings.bronze.open(spark), log, settings)
+            bronze, log = settings.bronze.open(spark), batch_log.log_table(spark, path)
+            feed = decode_trades(messages, bronze.schema)
+            return batch_log.start_logged_upsert(feed, bronze, log, settings)
         case "gold-counts":
-            gold = live_layers.GoldCounts(spark, path)
-            return live_layers.start_gold_counts(feed, settings.bronze.open(spark), gold, settings)
+            bronze, gold = settings.bronze.open(spark), live_layers.gold_count_table(spark, path)
+            feed = decode_trades(messages, bronze.schema)
+            return live_layers.start_gold_counts(feed, bronze, gold, settings)
         case "silver-routing":
-            silver = live_layers.live_silver_tables(spark, path)
+            silver = live_layers.live_silver_tables(
+                spark, path, compact_after=settings.compact_after, table_format=settings.table_format
+            )
             return live_layers.start_silver_routing(feed, silver, settings)
         case "drop-resends":
-            output = VersionedTable(spark, path, MESSAGE)
-            return start_resend_filter(settings.messages(spark), output, settings)
+            return start_resend_filter(messages, PassedMessages(spark, path), settings)
         case "minute-bars":
             return windows.start_minute_bars(feed, windows.minute_bar_table(spark, path), settings)
         case "sliding-activity":
             activity = windows.activity_table(spark, path)
             return windows.start_sliding_activity(feed, activity, settings)
         case "sessions":
-            return sessions.start_sessions(feed, sessions.session_table(spark, path), settings)
+            return sessions.TraderSessions(spark, path).start(feed, settings)
         case "price-alerts":
             history = settings.bronze.open(spark).read()
             raised = VersionedTable(spark, path, alerts.PRICE_ALERT)

@@ -9,8 +9,9 @@ from tradestrata.operators.batches import deliveries, with_batch_start
 from tradestrata.operators.skew import as_lookup
 from tradestrata.schemas import DELIVERY, LONG, STRING, TIMESTAMP, TRADE, struct
 from tradestrata.session import run_together
+from tradestrata.sources.keyed import TotalsTable, sums_of
 from tradestrata.sources.versioned import VersionedTable
-from tradestrata.streaming.consumer import COMPACT_AFTER, Consumer
+from tradestrata.streaming.consumer import Consumer
 
 _VERDICTS = ("timely", "late", "undated")
 _LOG = struct(
@@ -30,7 +31,8 @@ class LatenessSplit:
         self.limit_seconds = limit_seconds
         self.timely = VersionedTable(spark, f"{path}/timely", struct(DELIVERY, TRADE))
         self.aside = VersionedTable(spark, f"{path}/aside", struct(DELIVERY, TRADE, verdict=STRING))
-        self._log = VersionedTable(spark, f"{path}/log", _LOG, compact_after=COMPACT_AFTER)
+        totals = {"cutoff": "max(cutoff)", "newest": "max(newest)", **sums_of(*_VERDICTS)}
+        self._log = TotalsTable(spark, f"{path}/log", _LOG, totals)
 
     def start(self, feed: DataFrame, consumer: Consumer) -> StreamingQuery:
         """Split a stream of trades."""
@@ -61,10 +63,13 @@ class LatenessSplit:
         )
 
     def _cutoffs(self, incoming: DataFrame) -> DataFrame:
-        """Give every batch its cutoff. The window spans one row per batch."""
-        batches = self._log.read().select("batch_start", "newest").union(incoming)
+        """Give the incoming batches their cutoffs; all older ones enter the window as one row."""
+        first = incoming.agg(F.min("batch_start")).scalar()
+        lumped = F.greatest("batch_start", add_seconds(first, -1)).alias("batch_start")
+        logged = self._log.read().select(lumped, "newest")
+        batches = logged.union(incoming).groupBy("batch_start").agg(F.max("newest").alias("newest"))
         earlier = Window.orderBy(F.unix_seconds("batch_start")).rangeBetween(
             Window.unboundedPreceding, -1
         )
         cutoff = add_seconds(F.max("newest").over(earlier), -self.limit_seconds)
-        return batches.select("batch_start", cutoff.alias("cutoff")).distinct()
+        return batches.select("batch_start", cutoff.alias("cutoff"))

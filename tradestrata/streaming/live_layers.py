@@ -1,86 +1,66 @@
 """Silver and gold kept current from the stream, in place of the periodic refresh."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradestrata.functions.trades import has, has_side, side_table
-from tradestrata.operators.batches import kept_per_batch
-from tradestrata.operators.skew import join_lookup
 from tradestrata.plans.bronze import BronzeTable
 from tradestrata.plans.gold import count_by_exchange
 from tradestrata.plans.layers import SideTables
-from tradestrata.schemas import EXCHANGE_COUNT, SIDES, STRING, TIMESTAMP, struct
-from tradestrata.session import run_together
-from tradestrata.sources.scratch import cached
-from tradestrata.sources.versioned import VersionedTable
-from tradestrata.streaming.consumer import COMPACT_AFTER, Consumer
-
-
-class GoldCounts(VersionedTable):
-    """Both sides' counts per exchange, stored as what each batch added or took back."""
-
-    hidden_schema = struct(batch_start=TIMESTAMP)
+from tradestrata.schemas import EXCHANGE_COUNT, STRING, TRADE, struct
+from tradestrata.sources.keyed import TotalsTable, sums_of
+from tradestrata.sources.scratch import checkpoint
+from tradestrata.streaming.consumer import Consumer
+from tradestrata.streaming.ingest import start_upsert
 
-    def __init__(self, spark: SparkSession, path: str, **options):
-        schema = struct(struct(gold_table=STRING), EXCHANGE_COUNT)
-        super().__init__(spark, path, schema, compact_after=COMPACT_AFTER, **options)
+GOLD_COUNT = struct(struct(gold_table=STRING), EXCHANGE_COUNT)
 
-    def _current_rows_sql(self, snapshot: str, changes: str) -> str:
-        return f"""
-            SELECT * FROM (
-                SELECT gold_table, exchange, sum(count_operations) AS count_operations
-                FROM ({super()._current_rows_sql(snapshot, changes)}) GROUP BY ALL
-            ) WHERE count_operations != 0
-        """
 
-
-def live_silver_tables(spark: SparkSession, path: str) -> SideTables:
-    """Return a sales and a purchases table that, like bronze, take upserts batch by batch."""
-    return SideTables(spark, {side: BronzeTable(spark, f"{path}/{side}") for side in SIDES})
+def live_silver_tables(spark: SparkSession, path: str, **options) -> SideTables:
+    """Return a sales and a purchases table that, like bronze, take upserts and compact themselves."""
+    schema, partition_key = struct(TRADE, side=STRING), ("side", "exchange")
+    return SideTables(BronzeTable(spark, path, schema=schema, partition_key=partition_key, **options))
 
 
 def start_silver_routing(feed: DataFrame, silver: SideTables, consumer: Consumer) -> StreamingQuery:
-    """Put each batch's trades into the table of their side, and remove them from the other."""
-
-    def route(batch: DataFrame, label: str) -> None:
-        with cached(kept_per_batch(batch)) as kept:
-            upserts = (
-                partial(table.upsert, kept, label, remove_where=~side_table().eqNullSafe(side))
-                for side, table in silver.tables.items()
-            )
-            run_together(silver.spark, upserts)
+    """Move each batch's trades to the table of their side, or out of both, in one write."""
+    routed = feed.where(has("operation_id")).withColumn("side", side_table())
+    return start_upsert(routed, silver.table, consumer)
 
-    return consumer.start(feed.where(has("operation_id")), route)
 
+def gold_count_table(spark: SparkSession, path: str) -> TotalsTable:
+    """Return both sides' counts per exchange, stored as what each batch added or took back."""
+    totals = sums_of("count_operations")
+    return TotalsTable(spark, path, GOLD_COUNT, totals, keep_where="count_operations != 0")
 
-def count_changes(stored: DataFrame, kept: DataFrame, key: str = "operation_id") -> DataFrame:
-    """Give the ``change`` that each batch of kept rows makes to the gold counts of stored rows.
 
-    A row counts from its own batch until the next batch that has its key.
-    """
-    first_batches = kept.groupBy(key).agg(F.min("batch_start").alias("batch_start"))
-    next_batch = F.lead("batch_start").over(Window.partitionBy(key).orderBy("batch_start"))
-    replaced = kept.where(has(key)).withColumn("batch_start", next_batch).where(has("batch_start"))
+def count_changes(kept: DataFrame, bronze: BronzeTable) -> DataFrame:
+    """Count what upserting kept rows would add to the gold counts of a table, or take from them."""
+    versions = bronze.with_rivals(kept).groupBy(
+        "identity",
+        "is_new",
+        F.struct("write_id", "batch_start").alias("version"),
+        side_table().alias("gold_table"),
+        "exchange",
+    )
 
-    def counted(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.where(has_side()).select(
-            "batch_start", side_table().alias("gold_table"), "exchange", F.lit(sign).alias("change")
-        )
+    def wins(rank: Column) -> Column:
+        winner = F.max_by("version", rank).over(Window.partitionBy("identity"))
+        return winner.eqNullSafe(F.col("version")).cast("long")
 
+    gain = wins(F.col("rank")) - wins(F.when(~F.col("is_new"), F.col("rank")))
     return (
-        counted(kept, +1)
-        .union(counted(replaced, -1))
-        .union(counted(join_lookup(stored, first_batches, [key]), -1))
-        .groupBy("batch_start", "gold_table", "exchange")
-        .agg(F.sum("change").alias("change"))
+        versions.agg(F.max("rank").alias("rank"), F.count("*").alias("copies"))
+        .withColumn("change", gain * F.col("copies"))
+        .groupBy("gold_table", "exchange")
+        .agg(F.sum("change").alias("count_operations"))
+        .where(has("gold_table"))
     )
 
 
 def start_gold_counts(
-    feed: DataFrame, bronze: BronzeTable, gold: GoldCounts, consumer: Consumer
+    feed: DataFrame, bronze: BronzeTable, gold: TotalsTable, consumer: Consumer
 ) -> StreamingQuery:
     """Upsert a stream into bronze, and adjust the stored gold counts by what each batch changes.
 
@@ -88,15 +68,12 @@ def start_gold_counts(
     bronze by other means. Gold is written before bronze, so that a batch repeated after a crash is
     never measured against a bronze table that already holds it.
     """
-    if bronze.newest_by:
-        raise ValueError("Live gold counts need a bronze table in which the later batch wins")
     routed = bronze.read().where(has_side()).withColumn("gold_table", side_table())
     gold.overwrite(count_by_exchange(routed, "gold_table"), "opening_counts")
 
     def adjust(batch: DataFrame, label: str) -> None:
-        with cached(bronze.kept_rows(batch)) as kept:
-            changes = count_changes(bronze.read(), kept, bronze.primary_key)
-            gold.append(changes.withColumnRenamed("change", "count_operations"), label)
-            bronze.upsert(kept, label)
+        kept = checkpoint(bronze.kept_rows(batch))
+        gold.append(count_changes(kept, bronze), label)
+        bronze.upsert(kept, label)
 
     return consumer.start(feed, adjust)

@@ -1,49 +1,45 @@
 """Removing producer retries from the raw message stream.
 
-``dropDuplicates`` would keep any one copy of a micro-batch, not the first, and would send all
-copies of a payload to one task. Here a streaming aggregate remembers which digests it has seen, and
-announces the new ones beside the messages themselves. The state thus holds no payloads.
+``dropDuplicates`` would keep any one copy of a micro-batch, not the first, and would either hold
+its state for ever or drop messages behind a watermark. Here the output is the state: it keeps a
+digest of each message, and a micro-batch reads the digests of its own arrival days.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BinaryType
 
 from tradestrata.functions.times import utc_day
-from tradestrata.sources.versioned import VersionedTable
+from tradestrata.operators.skew import as_lookup
+from tradestrata.schemas import MESSAGE, struct
+from tradestrata.sources.scratch import checkpoint
+from tradestrata.sources.versioned import COMPACT_AFTER, VersionedTable
 from tradestrata.streaming.consumer import Consumer
 
 
+class PassedMessages(VersionedTable):
+    """The messages that the filter has passed on."""
+
+    hidden_schema = struct(digest=BinaryType())
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, MESSAGE, compact_after=COMPACT_AFTER, day_of="arrival_time")
+
+
 def start_resend_filter(
-    messages: DataFrame, output: VersionedTable, consumer: Consumer, shard_lag: str = "1 day"
+    messages: DataFrame, output: PassedMessages, consumer: Consumer
 ) -> StreamingQuery:
-    """Append the first of the messages that share a key, a payload and a UTC arrival date.
-
-    A day's state is dropped ``shard_lag`` after its end; no shard of the source may trail the
-    others by more than that.
-    """
+    """Append the first of the messages that share a key, a payload and a UTC arrival date."""
     identity = (utc_day("arrival_time"), F.length("partition_key"), "partition_key", "payload")
-    digest = F.unhex(F.sha2(F.concat_ws(" ", *identity), 256))
-    digested = messages.withWatermark("arrival_time", shard_lag).withColumn("digest", digest)
+    digest = F.unhex(F.sha2(F.concat_ws(" ", *identity), 256)).alias("digest")
     message = F.struct("arrival_time", "sequence_number", "partition_key", "payload")
-    copies = digested.select("digest", message.alias("message"))
-    announced = copies.unionByName(_new_digests(digested), allowMissingColumns=True)
-    return consumer.store_updates(announced, output, finish=_first_copies)
-
-
-def _new_digests(digested: DataFrame) -> DataFrame:
-    """Emit a digest in the micro-batch that first has it, which the trigger's timestamp tells."""
-    return (
-        digested.withColumn("trigger_time", F.current_timestamp())
-        .groupBy(F.window("arrival_time", "1 day"), "digest")
-        .agg(F.min("trigger_time").alias("first_seen"))
-        .where(F.col("first_seen") == F.current_timestamp())
-        .select("digest", F.lit(True).alias("is_new"))
-    )
-
-
-def _first_copies(announced: DataFrame) -> DataFrame:
-    groups = announced.groupBy("digest").agg(
-        F.min("message").alias("first"), F.bool_or("is_new").alias("is_new")
-    )
-    return groups.where("is_new").select("first.*")
+
+    def pass_on(batch: DataFrame, label: str) -> None:
+        copies = batch.groupBy(digest).agg(F.min(message).alias("first"))
+        firsts = checkpoint(copies.select("digest", "first.*"))
+        passed = output.read(output.days_near(firsts), with_hidden=True).select("digest")
+        resent = passed.join(as_lookup(firsts.select("digest")), "digest", "left_semi")
+        output.append(firsts.join(resent, "digest", "left_anti"), label)
+
+    return consumer.start(messages, pass_on)

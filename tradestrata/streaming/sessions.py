@@ -1,20 +1,22 @@
 """Traders' sessions, kept current however late their trades arrive.
 
 Spark's ``session_window`` either drops late rows at a watermark or rewrites every session on every
-trigger. Here the stored sessions are the state, and a micro-batch writes only those it changes.
+trigger. Here the stored sessions are the state. They are stored cut at midnight, so a micro-batch
+reads only the days that it touches and no task gets more than one day of a trader.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradestrata.functions.times import MINUTE, add_seconds, span_number
+from tradestrata.functions.times import DAY, MINUTE, add_seconds, second_of_day, span_number
 from tradestrata.functions.trades import has, is_purchase
 from tradestrata.operators.batches import deliveries
-from tradestrata.operators.skew import join_lookup
+from tradestrata.operators.skew import as_lookup
 from tradestrata.schemas import LONG, STRING, TIMESTAMP, struct
 from tradestrata.sources.keyed import KeyedTable
-from tradestrata.streaming.consumer import COMPACT_AFTER, Consumer
+from tradestrata.sources.scratch import checkpoint
+from tradestrata.streaming.consumer import Consumer
 
 SESSION = struct(
     person_name=STRING,
@@ -25,58 +27,67 @@ SESSION = struct(
 )
 
 
-def session_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Return the table that `start_sessions` writes."""
-    key = ["person_name", "session_start"]
-    return KeyedTable(spark, path, SESSION, key, compact_after=COMPACT_AFTER)
+class TraderSessions:
+    """Groups each trader's trades into sessions; a pause of more than the gap starts a new one."""
 
+    def __init__(self, spark: SparkSession, path: str, gap_seconds: int = MINUTE):
+        self.gap_seconds = gap_seconds
+        key = ["person_name", "session_start"]
+        self.daily = KeyedTable(spark, path, SESSION, key, day_of="session_start")
 
-def start_sessions(
-    feed: DataFrame, sessions: KeyedTable, consumer: Consumer, gap_seconds: int = MINUTE
-) -> StreamingQuery:
-    """Group each trader's trades into sessions; a pause of more than the gap starts a new one."""
+    def start(self, feed: DataFrame, consumer: Consumer) -> StreamingQuery:
+        """Keep the sessions current from a stream of trades."""
+        return consumer.start(deliveries(feed).where(has("person_name", "timestamp")), self._merge)
 
-    def merge(batch: DataFrame, label: str) -> None:
-        active = batch.select("person_name").distinct()
-        stored = join_lookup(sessions.read(), active, ["person_name"], "left_semi")
-        changes = _merged(stored, _fragments(batch, gap_seconds), gap_seconds)
-        sessions.upsert(changes, label, remove_where=F.col("absorbed"))
+    def read(self) -> DataFrame:
+        """Return all sessions; only the few pieces next to a midnight are shuffled to be joined."""
+        pieces = self.daily.read()
+        is_at_midnight = (second_of_day("session_start") < self.gap_seconds) | (
+            second_of_day("session_end") >= DAY - self.gap_seconds
+        )
+        near = pieces.where(is_at_midnight).withColumn("is_new", F.lit(False))
+        joined = self._joined_up(near, ["person_name"]).where("NOT absorbed").select(*SESSION.names)
+        return pieces.where(~is_at_midnight).union(joined)
 
-    return consumer.start(deliveries(feed).where(has("person_name", "timestamp")), merge)
+    def _merge(self, batch: DataFrame, label: str) -> None:
+        fragments, key = checkpoint(self._fragments(batch)), ["person_name", "day"]
+        own_days, active = self.daily.days_near(fragments), as_lookup(fragments.select(*key))
+        stored = self.daily.read(
+            lambda rows: own_days(rows).join(active, key, "left_semi"), with_hidden=True
+        )
+        pieces = stored.withColumn("is_new", F.lit(False)).select(*fragments.columns)
+        joined = self._joined_up(pieces.union(fragments), key)
+        changes = joined.where("changed AND NOT (absorbed AND is_new)")
+        self.daily.upsert(changes, label, remove_where=F.col("absorbed"))
 
+    def _fragments(self, trades: DataFrame) -> DataFrame:
+        """Sum up each trader's trades per day and span of one gap, inside which no session can end.
 
-def _fragments(trades: DataFrame, gap_seconds: int) -> DataFrame:
-    """Sum up each trader's trades per span of one gap, inside which no session can end.
+        However busy a trader is, a day thus has no more of their fragments than it has spans.
+        """
+        day, span = span_number("timestamp", DAY), span_number("timestamp", self.gap_seconds)
+        fragments = trades.groupBy("person_name", day.alias("day"), span).agg(
+            F.min("timestamp").alias("session_start"),
+            F.max("timestamp").alias("session_end"),
+            F.count("*").alias("deliveries"),
+            F.count_if(is_purchase()).alias("purchases"),
+        )
+        return fragments.select(*SESSION.names, "day", F.lit(True).alias("is_new"))
 
-    However busy a trader is, their fragments are thus no more than the calendar has spans.
-    """
-    per_span = trades.groupBy("person_name", span_number("timestamp", gap_seconds))
-    return per_span.agg(
-        F.min("timestamp").alias("session_start"),
-        F.max("timestamp").alias("session_end"),
-        F.count("*").alias("deliveries"),
-        F.count_if(is_purchase()).alias("purchases"),
-    ).select(*SESSION.names)
-
-
-def _merged(stored: DataFrame, fragments: DataFrame, gap_seconds: int) -> DataFrame:
-    """Give the sessions that the fragments open or extend, and the stored ones ``absorbed``."""
-    pieces = stored.withColumn("is_new", F.lit(False)).unionByName(
-        fragments.withColumn("is_new", F.lit(True))
-    )
-    in_order = Window.partitionBy("person_name").orderBy("session_start", "is_new")
-    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    joins_previous = F.col("session_start") <= add_seconds(reached, gap_seconds)
-    session = Window.partitionBy("person_name", "session")
-    totals = {
-        "session_end": F.max("session_end").over(session),
-        "deliveries": F.sum("deliveries").over(session),
-        "purchases": F.sum("purchases").over(session),
-        "changed": F.max("is_new").over(session),
-    }
-    return (
-        pieces.withColumn("absorbed", joins_previous.eqNullSafe(True))
-        .withColumn("session", F.count_if(~F.col("absorbed")).over(in_order))
-        .withColumns(totals)
-        .where("changed AND NOT (absorbed AND is_new)")
-    )
+    def _joined_up(self, pieces: DataFrame, key: list[str]) -> DataFrame:
+        """Give each piece its session's totals, and mark all but its first piece ``absorbed``."""
+        in_order = Window.partitionBy(*key).orderBy("session_start", "is_new")
+        reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        joins_previous = F.col("session_start") <= add_seconds(reached, self.gap_seconds)
+        session = Window.partitionBy(*key, "session")
+        totals = {
+            "session_end": F.max("session_end").over(session),
+            "deliveries": F.sum("deliveries").over(session),
+            "purchases": F.sum("purchases").over(session),
+            "changed": F.max("is_new").over(session),
+        }
+        return (
+            pieces.withColumn("absorbed", joins_previous.eqNullSafe(True))
+            .withColumn("session", F.count_if(~F.col("absorbed")).over(in_order))
+            .withColumns(totals)
+        )

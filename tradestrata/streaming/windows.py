@@ -1,4 +1,8 @@
-"""Live aggregates over time windows, upserted into a table as they change."""
+"""Live aggregates over time windows.
+
+Each micro-batch adds its own partial results to the stored table. There is no streaming state and
+no watermark, so a trigger's work is that of its batch, and a row a year late still counts.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +12,8 @@ from tradestrata.functions.times import BATCH_SECONDS, MINUTE, span_start
 from tradestrata.functions.trades import is_purchase, is_quote, is_sale
 from tradestrata.operators.batches import deliveries
 from tradestrata.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
-from tradestrata.sources.keyed import KeyedTable
-from tradestrata.streaming.consumer import COMPACT_AFTER, Consumer
+from tradestrata.sources.keyed import TotalsTable, sums_of
+from tradestrata.streaming.consumer import Consumer
 
 MINUTE_BAR = struct(
     symbol=STRING,
@@ -24,62 +28,63 @@ ACTIVITY = struct(
     window_start=TIMESTAMP, exchange=STRING, deliveries=LONG, sales=LONG, purchases=LONG
 )
 
+_PLACE_IN_TIME = struct(timestamp=TIMESTAMP, sequence_number=LONG)
+
 
-def minute_bar_table(spark: SparkSession, path: str) -> KeyedTable:
+def minute_bar_table(spark: SparkSession, path: str) -> TotalsTable:
     """Return the table that `start_minute_bars` writes."""
-    key = ["symbol", "minute_start"]
-    return KeyedTable(spark, path, MINUTE_BAR, key, compact_after=COMPACT_AFTER)
-
-
-def start_minute_bars(feed: DataFrame, bars: KeyedTable, consumer: Consumer) -> StreamingQuery:
-    """Keep one price bar per symbol and minute of trade time.
-
-    Trades come up to a year late and still revise their bar, so there is no watermark. The state
-    grows with symbols and minutes, not with trades.
-    """
-    in_time_order = F.struct("timestamp", "sequence_number")
-    revised = (
-        deliveries(feed)
-        .where(is_quote())
-        .groupBy("symbol", span_start("timestamp", MINUTE).alias("minute_start"))
-        .agg(
-            F.min_by("price", in_time_order).alias("open"),
+    totals = {
+        "open": "min_by(open, opened)",
+        "high": "max(high)",
+        "low": "min(low)",
+        "close": "max_by(close, closed)",
+        "deliveries": "sum(deliveries)",
+        "opened": "min(opened)",
+        "closed": "max(closed)",
+    }
+    ends = struct(opened=_PLACE_IN_TIME, closed=_PLACE_IN_TIME)
+    return TotalsTable(spark, path, MINUTE_BAR, totals, hidden_schema=ends)
+
+
+def start_minute_bars(feed: DataFrame, bars: TotalsTable, consumer: Consumer) -> StreamingQuery:
+    """Keep one price bar per symbol and minute of trade time."""
+    place = F.struct(*_PLACE_IN_TIME.names)
+
+    def add(quotes: DataFrame, label: str) -> None:
+        partial = quotes.groupBy("symbol", span_start("timestamp", MINUTE).alias("minute_start")).agg(
+            F.min_by("price", place).alias("open"),
             F.max("price").alias("high"),
             F.min("price").alias("low"),
-            F.max_by("price", in_time_order).alias("close"),
+            F.max_by("price", place).alias("close"),
             F.count("*").alias("deliveries"),
+            F.min(place).alias("opened"),
+            F.max(place).alias("closed"),
         )
-    )
-    return consumer.store_updates(revised, bars)
+        bars.append(partial, label)
+
+    return consumer.start(deliveries(feed).where(is_quote()), add)
 
 
-def activity_table(spark: SparkSession, path: str) -> KeyedTable:
+def activity_table(spark: SparkSession, path: str) -> TotalsTable:
     """Return the table that `start_sliding_activity` writes."""
-    key = ["window_start", "exchange"]
-    return KeyedTable(spark, path, ACTIVITY, key, compact_after=COMPACT_AFTER)
+    return TotalsTable(spark, path, ACTIVITY, sums_of("deliveries", "sales", "purchases"))
 
 
 def start_sliding_activity(
     feed: DataFrame,
-    activity: KeyedTable,
+    activity: TotalsTable,
     consumer: Consumer,
     length: str = "10 minutes",
     slide: str = f"{BATCH_SECONDS} seconds",
-    shard_lag: str = "1 day",
 ) -> StreamingQuery:
-    """Keep each exchange's deliveries, sales and purchases per sliding window of arrival time.
-
-    A window's state is dropped ``shard_lag`` after its end; no shard of the source may trail the
-    others by more than that.
-    """
-    revised = (
-        feed.withWatermark("arrival_time", shard_lag)
-        .groupBy(F.window("arrival_time", length, slide), "exchange")
-        .agg(
+    """Keep each exchange's deliveries, sales and purchases per sliding window of arrival time."""
+
+    def add(batch: DataFrame, label: str) -> None:
+        partial = batch.groupBy(F.window("arrival_time", length, slide), "exchange").agg(
             F.count("*").alias("deliveries"),
             F.count_if(is_sale()).alias("sales"),
             F.count_if(is_purchase()).alias("purchases"),
         )
-        .withColumn("window_start", F.col("window.start"))
-    )
-    return consumer.store_updates(revised, activity)
+        activity.append(partial.withColumn("window_start", F.col("window.start")), label)
+
+    return consumer.start(feed.select("arrival_time", "exchange", "operation"), add)
