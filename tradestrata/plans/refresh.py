@@ -25,7 +25,8 @@ def record_refresh(lakehouse: Lakehouse, gold: SideTables, refreshed_at: datetim
     """Keep a copy of the gold counts, which the next refresh overwrites; once for each time."""
     counts = pool({SIDES[side]: rows for side, rows in gold.read().items()}, "operation")
     stamped = counts.withColumn("refreshed_at", F.lit(refreshed_at)).hint("rebalance")
-    _history_table(gold.spark, lakehouse).append(stamped, f"at_{int(refreshed_at.timestamp())}")
+    history = _history_table(counts.sparkSession, lakehouse)
+    history.append(stamped, f"at_{int(refreshed_at.timestamp())}")
 
 
 def refresh_history(spark: SparkSession, lakehouse: Lakehouse) -> DataFrame:
