@@ -137,6 +137,9 @@ def _valuable_configurations(
         odds = np.cumsum(demand[:fitting] * np.exp(-np.minimum(sharpness * loss, _MAX_EXPONENT)))
         chosen = lengths[odds.searchsorted(random.random(len(by_room[room])) * odds[-1])]
         for members, length in zip(by_room[room], chosen.tolist(), strict=True):
+            if length != lengths[fitting - 1]:
+                # Ending with the longest piece that fits is a column too.
+                configurations.append([*members, int(lengths[fitting - 1])])
             members.append(length)
             by_room[room - length].append(members)
     return [tuple(sorted(members, reverse=True)) for members in configurations]
