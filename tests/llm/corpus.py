@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "Ünï ÇÖDÉ \U0001f600 İstanbul ſ K",
-    "no break and\u0085other spaces",
+    "no\u00a0break\u2003and\u0085other spaces",
     "nul\0 and \x1c\x1f controls",
     "x" * 5_000,
 ]

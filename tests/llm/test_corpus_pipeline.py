@@ -18,7 +18,7 @@ pytestmark = pytest.mark.usefixtures("definition")
 
 
 def write_corpus(spark, folder, texts):
-    rows = [(n, text, ("en", None)[n % 2], "hot" if n % 4 else None, None) for n, text in texts.items()]
+    rows = [(n, texts[n], None if n % 2 else "en", "hot" if n % 4 else None, None) for n in texts]
     labels = [(n, int("grobnik" in (text or ""))) for n, text in texts.items()]
     with_clashes(tuples(spark, rows, DDL)).write.parquet(input_path(folder, "documents"))
     tuples(spark, labels, "doc_id long, toxic int").write.parquet(input_path(folder, "labels"))

@@ -35,7 +35,8 @@ def links_of(vectors):
 def test_recall_just_above_the_threshold_and_no_link_below_it(spark, shift):
     random = np.random.default_rng(1)
     base = random.normal(shift, size=(3_000, 64))
-    vectors = np.vstack([base, turned(random, base[:1_000], 0.951), turned(random, base[-500:], 0.949)])
+    above, below = turned(random, base[:1_000], 0.951), turned(random, base[-500:], 0.949)
+    vectors = np.vstack([base, above, below])
     found = embedding_classes(table(spark, enumerate(vectors.tolist()))).toArrow().sort_by("vec_id")
     n_links, exact = found["n_links"].to_numpy(), links_of(vectors).sum(axis=1)
     assert (n_links <= exact).all() and n_links.sum() >= 0.99 * exact.sum() > 0
@@ -47,7 +48,8 @@ def test_a_hot_cloud_in_many_blocks_is_counted_exactly(spark):
     for _ in range(20):
         chain.append(turned(random, chain[-1], 0.97))
     cloud = turned(random, centre.repeat(300, axis=0), 0.977)
-    vectors = np.vstack([cloud, cloud[:1].repeat(200, axis=0), *chain, random.normal(size=(500, 32))])
+    copies = cloud[:1].repeat(200, axis=0)
+    vectors = np.vstack([cloud, copies, *chain, random.normal(size=(500, 32))])
     random.shuffle(vectors)
     links = links_of(vectors)
     least = least_reachable(range(len(links)), np.argwhere(links).tolist())

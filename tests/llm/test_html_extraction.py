@@ -46,17 +46,19 @@ def test_the_template_finds_an_article_that_a_page_alone_does_not_show(spark, an
 
 
 def test_a_class_without_a_fixed_order_is_no_template(spark):
-    def page(host, number, swaps):
+    def page(host, number):
         parts = ['<div class="a">first</div>', '<div class="b">second</div>']
-        return number, host, "".join(parts[:: -1 if swaps and number % 2 else 1]) + f"<p>{number}"
+        step = -1 if host == "swaps.test" and number % 2 else 1
+        return number, host, "".join(parts[::step]) + f"<p>{number}"
 
-    rows = [page(host, n, host == "swaps.test") for host in ("swaps.test", "stays.test") for n in range(8)]
+    n_fixed = {"swaps.test": 0, "stays.test": 2}
+    rows = [page(host, number) for host in n_fixed for number in range(8)]
     templates = records(deduce_templates(pages(spark, rows)))
-    assert {row["host"]: len(row["fixed_texts"]) for row in templates} == {"swaps.test": 0, "stays.test": 2}
+    assert {row["host"]: len(row["fixed_texts"]) for row in templates} == n_fixed
 
 
 def test_a_host_of_copies_keeps_its_one_article(spark):
-    rows = [("copies.test", f"<!-- {n} --><article><h1>Title</h1><p>Text</article>") for n in range(9)]
+    rows = [("copies.test", f"<!-- {n} --><article><h1>Title</h1><p>Text") for n in range(9)]
     assert texts_of(spark, rows) == ["Title\nText"] * 9
 
 
@@ -66,7 +68,9 @@ def test_furniture_goes_and_broken_markup_is_read(spark):
         "": "",
         "just  text &amp;\n more&#33; 1 < 2 &unknown;": "just text & more! 1 < 2 &unknown;",
         "<title>t</title><style>p{}</style><SCRIPT>a='</p><p>'</SCRIPT ><p>one<p>two": "one\ntwo",
-        "<p title='a > b'>in<b>line</b> <a href=x>link</a><!-- <p>no --> &lt;p&gt;": "inline link <p>",
+        "<p title='a > b'>in<b>line</b> <a href=x>link</a><!-- <p>no --> &lt;p&gt;": (
+            "inline link <p>"
+        ),
         "<header>h</header><nav>n</nav><main><p>text<aside>a</aside></main><footer>f": "text",
         "<article><header><h1>Title</h1></header><p>a<br>b<ul><li>c<li>d</ul>": "Title\na\nb\nc\nd",
         "<article><p>text<div class='top-ad'>x</div><form>f</form><p hidden>h</article>": "text",

@@ -1,4 +1,4 @@
-"""The licence scan against a search of every window. The documents around the notices are made up."""
+"""The licence scan against a search of every window. The documents are made up."""
 
 import re
 from random import Random
@@ -6,9 +6,8 @@ from random import Random
 import pytest
 
 from tests.builders import read_table
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records
-from tests.test_plans import plan_of
 from tradestrata.llm import queries
 from tradestrata.llm.license_scan import ROWS_PER_BAND, bands_needed, scan_licenses
 from tradestrata.llm.license_texts import TEMPLATES
@@ -28,7 +27,7 @@ def best_containment(text, template):
 
 def test_every_template_is_found_where_it_stands_and_no_other(spark):
     random = Random(1)
-    planted = [(name, wording, random.randrange(90)) for name, wording in TEMPLATES for _ in range(3)]
+    planted = [(name, wording, random.randrange(90)) for name, wording in TEMPLATES * 3]
     planted.append((*TEMPLATES[0], 100_000))
     texts = [f"{prose(random, at)}\n// {words.upper()} Read on." for _, words, at in planted]
     scanned = scan_licenses(documents(spark, enumerate(texts)))
@@ -51,7 +50,8 @@ def test_damaged_copies_among_other_templates_match_brute_force(spark):
         (doc_id, [name for name, wording in templates if best_containment(text, wording) >= 0.8])
         for doc_id, text in enumerate(texts)
     ]
-    assert_rows(scan_licenses(documents(spark, enumerate(texts)), templates).drop("matches"), expected)
+    scanned = scan_licenses(documents(spark, enumerate(texts)), templates)
+    assert_rows(scanned.drop("matches"), expected)
 
 
 def test_odd_rows(spark):
@@ -82,4 +82,5 @@ def test_the_run_finds_the_notices_of_the_sample(spark, sample_dir):
         (row["doc_id"], ",".join(name for name, mark in marks.items() if mark in row["text"]))
         for row in read_table(sample_dir("sf0.01"), "documents")
     ]
-    assert_rows(queries.license_scan(spark, sample_dir("sf0.01")).select("doc_id", "licenses"), expected)
+    scanned = queries.license_scan(spark, sample_dir("sf0.01"))
+    assert_rows(scanned.select("doc_id", "licenses"), expected)

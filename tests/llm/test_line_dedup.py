@@ -5,9 +5,8 @@ from random import Random
 
 import duckdb
 
-from tests.comparison import assert_rows, assert_same_table
-from tests.llm.corpus import ODD_TEXTS, WHITE_SPACE, ascii_lower, documents, records
-from tests.test_plans import plan_of
+from tests.comparison import assert_rows, assert_same_table, plan_of
+from tests.llm.corpus import ODD_TEXTS, WHITE_SPACE, ascii_lower, documents
 from tradestrata.llm import queries
 from tradestrata.llm.line_dedup import drop_repeated_lines, keep_bitmaps
 from tradestrata.sources.datasets import input_path
@@ -27,14 +26,15 @@ def without_repeats(rows):
     owners = {key: max(holders[key] - {None}) for key in common}
 
     def shortened(doc_id, text):
-        return "\n".join(own for own in text.split("\n") if owners.get(key_of(own), doc_id) == doc_id)
+        lines = text.split("\n")
+        return "\n".join(line for line in lines if owners.get(key_of(line), doc_id) == doc_id)
 
     return [(doc_id, text and shortened(doc_id, text)) for doc_id, text in rows]
 
 
 def test_texts_match_brute_force_on_odd_rows(spark):
     random = Random(1)
-    variants = [COMMON, COMMON.upper(), f" \t{COMMON}\r", f" {COMMON}", "", "é" * 19, "é" * 20]
+    variants = [COMMON, COMMON.upper(), f" \t{COMMON}\r", f"\u00a0{COMMON}", "", "é" * 19, "é" * 20]
     pool = [*variants * 30, "É" * 20, *(f"one of the rarer lines, number {n}" for n in range(400))]
     texts = ["\n".join(random.choices(pool, k=random.randint(1, 8))) for _ in range(300)]
     rows = list(enumerate([*ODD_TEXTS, "\n".join([COMMON, "short"] * 40_000), *texts], -5))
@@ -48,7 +48,7 @@ def test_texts_match_brute_force_on_odd_rows(spark):
 def test_a_bitmap_is_the_runs_of_kept_lines(spark):
     texts = [f"a\nb\n{COMMON}\n{COMMON}\nc", COMMON, f"{COMMON}\n{COMMON}"]
     bitmaps = keep_bitmaps(documents(spark, enumerate(texts)))
-    runs = {row["doc_id"]: [tuple(r.values()) for r in row["keep_runs"]] for row in records(bitmaps)}
+    runs = {row.doc_id: row.keep_runs for row in bitmaps.collect()}
     assert runs == {0: [(0, 2), (4, 1)], 1: [], 2: [(0, 2)]}
     plan = plan_of(bitmaps)
     assert "rangepartitioning(high" in plan and "Python" not in plan and "text#" not in plan

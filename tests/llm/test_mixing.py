@@ -27,7 +27,8 @@ def docs(spark):
     def row(doc_id):
         source = random.choice(["big", "big", "big", "small", None])
         lang = "en" if random.random() < (0.8 if source == "big" else 0.4) else "fr"
-        return doc_id, source, lang, random.randrange(2), random.randrange(300 if lang == "en" else 99)
+        longest = 300 if lang == "en" else 99
+        return doc_id, source, lang, random.randrange(2), random.randrange(longest)
 
     return with_clashes(tuples(spark, map(row, range(30_000)), DDL))
 

@@ -48,7 +48,8 @@ def tangled_texts():
     steps = [" ".join(chain[start : start + 100]) for start in range(0, 600, 12)]
     on_the_line = ["a b c d e f g", "A B C D E F G h", "k l m n o p", "k l m n o p q"]
     long = prose(random, 60_000)
-    texts = [*ODD_TEXTS * 2, *cloud, *sharers, *steps, *on_the_line, long, edited(random, long, 900)]
+    texts = [*ODD_TEXTS * 2, *cloud, *sharers, *steps, *on_the_line]
+    texts += [long, edited(random, long, 900)]
     return random.sample(texts, len(texts))
 
 
@@ -75,7 +76,8 @@ def test_minima_and_maxima_both_estimate_similarity_without_bias():
     hasher, random = MinMaxHash(), Random(2)
     originals = [prose(random, 204) for _ in range(400)]
     shortened = [" ".join(text.split(" ")[:154]) for text in originals]
-    one, other = (hasher.signatures(*hasher.shingle_sets(pa.array(t))) for t in (originals, shortened))
+    sets = (hasher.shingle_sets(pa.array(texts)) for texts in (originals, shortened))
+    one, other = (hasher.signatures(*own) for own in sets)
     minima, maxima = np.split(one == other, 2, axis=1)
     assert [minima.mean(), maxima.mean()] == pytest.approx([0.75, 0.75], abs=0.01)
     assert (one == other).mean(axis=1).var() < 0.65 * minima.mean(axis=1).var()

@@ -40,7 +40,8 @@ def fill_of_sequences(placed, capacity):
 def test_looking_words_up_changes_no_id(definition, monkeypatch):
     monkeypatch.setattr("tradestrata.llm.tokens._MAX_REMEMBERED_BYTES", 30_000)
     random, tokenizer, encoder = Random(1), Tokenizer.from_str(definition), WordEncoder(definition)
-    parts = [*"    \n\t\r\x1c\x85   　a1.é«€\U0001f600", "'s", "the", "<|endoftext|>"]
+    parts = [*"    \n\t\r\x1c\x85\u00a0\u1680\u2003\u3000a1.é«€\U0001f600"]
+    parts += ["'s", "the", "<|endoftext|>"]
     for _ in range(6):
         texts = ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(400)]
         ids, bounds = encoder.encode(pa.array(texts))
@@ -52,14 +53,16 @@ def test_sequences_hold_exactly_the_ids_of_odd_rows(spark, definition):
     random = Random(2)
     texts = [prose(random, random.randrange(30)) for _ in range(200)]
     exact_fits = [" a" * count for count in (62, 63, 64, 127)]
-    rows = [*enumerate([*ODD_TEXTS, *texts, *exact_fits, prose(random, 20_000)]), *[(None, "x")] * 2]
+    rows = list(enumerate([*ODD_TEXTS, *texts, *exact_fits, prose(random, 20_000)]))
+    rows += [(None, "x")] * 2
     packed = pack(token_pieces(documents(spark, rows), max_length=64), capacity=64)
     assert_rows(packed.drop("sequence_id", "offset"), pieces_of(definition, rows, 64))
 
     placed = records(packed)
     sequences = {row["sequence_id"]: row["ids"] for row in records(assemble_sequences(packed))}
     assert 4 * sum(fill_of_sequences(placed, 64)) == sum(map(len, sequences.values()))
-    assert all(sequences[row["sequence_id"]].startswith(row["ids"], 4 * row["offset"]) for row in placed)
+    for row in placed:
+        assert sequences[row["sequence_id"]].startswith(row["ids"], 4 * row["offset"])
 
 
 def test_a_hot_length_and_lengths_that_take_no_room(spark, any_limits):
@@ -68,7 +71,8 @@ def test_a_hot_length_and_lengths_that_take_no_room(spark, any_limits):
     pieces = with_clashes(tuples(spark, rows, "doc_id long, piece int, length long, offset int"))
     placed = records(pack(pieces, capacity=10))
     assert {row["length"] for row in placed if row["sequence_id"] is None} == {0, -1, None}
-    assert fill_of_sequences([row for row in placed if row["offset"] is not None], 10) == [10] * 2_500
+    with_room = [row for row in placed if row["offset"] is not None]
+    assert fill_of_sequences(with_room, 10) == [10] * 2_500
     with pytest.raises(ValueError, match="longer than 5"):
         pack(pieces, capacity=5)
 

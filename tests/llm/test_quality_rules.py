@@ -4,9 +4,8 @@ from collections import Counter
 from random import Random
 
 from tests.builders import read_table
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, words_of
-from tests.test_plans import plan_of
 from tradestrata.llm import queries
 from tradestrata.llm.quality_rules import Rule, judge_quality
 
@@ -54,7 +53,7 @@ def test_each_rule_catches_its_kind_of_junk(spark):
 def test_bounds_are_included_and_any_table_of_rules_compiles(spark):
     docs = documents(spark, enumerate(["a", "a b", "a b c", "a b c d"]))
     rules = [Rule("length", "n_words", at_least=2, at_most=3)]
-    assert [row["kept"] for row in records(judge_quality(docs, rules))] == [False, True, True, False]
+    assert_rows(judge_quality(docs, rules).where("kept").select("n_words"), [(2,), (3,)])
     assert judge_quality(docs, []).where("kept").count() == 4
     assert judge_quality(documents(spark, [])).isEmpty()
 
@@ -67,6 +66,7 @@ def test_the_run_keeps_good_documents_without_shuffle_or_python(spark, sample_di
     for row in judged.values():
         is_base_failure = row["n_words"] < 50 or 100 * row["n_repeat_words"] > 50 * row["n_words"]
         assert row["base_failed"] == is_base_failure and not (is_base_failure and row["kept"])
-    labelled = [(judged[r["doc_id"]], r["quality"]) for r in read_table(sample_dir("sf0.01"), "labels")]
+    labels = read_table(sample_dir("sf0.01"), "labels")
+    labelled = [(judged[label["doc_id"]], label["quality"]) for label in labels]
     agreements = [row["kept"] == bool(good) for row, good in labelled if not row["base_failed"]]
     assert sum(agreements) >= 0.99 * len(agreements)

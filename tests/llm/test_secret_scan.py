@@ -29,8 +29,8 @@ def sure_spans(text):
 
 def test_sure_secrets_match_plain_patterns_on_odd_rows(spark, tmp_path):
     random = Random(1)
-    parts = ["token", "API_key", "apikey", "toKen", "ſecret", "=", ":", " ", '"', "\n", "\U0001f600"]
-    parts += ["abc", "0123456789ab", "AKIA", "MADEUP42", "token=", "passwd: "]
+    parts = ["token", "API_key", "apikey", "toKen", "ſecret", "=", ":", " ", '"', "\n"]
+    parts += ["\U0001f600", "abc", "0123456789ab", "AKIA", "MADEUP42", "token=", "passwd: "]
     texts = ["".join(random.choices(parts, k=40)) for _ in range(2_000)]
     rows = [*enumerate([*ODD_TEXTS, *texts, "é " * 500_000 + ACCESS_ID]), *[(None, ACCESS_ID)] * 2]
     documents(spark, rows).write.parquet(input_path(str(tmp_path), "documents"))

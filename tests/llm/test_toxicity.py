@@ -20,6 +20,10 @@ from tradestrata.llm.toxicity import (
 from tradestrata.sources.datasets import input_path
 
 
+def is_held_out(doc_id):
+    return zlib.crc32(str(doc_id).encode()) % 4 == 2
+
+
 def label_table(spark, rows):
     return with_clashes(tuples(spark, rows, "doc_id long, toxic int"))
 
@@ -51,7 +55,7 @@ def test_words_pairs_and_skip_grams_are_learnt_with_few_weights(spark, model):
     docs = documents(spark, enumerate(texts))
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns and len(model.weights) < 100
-    assert [row["doc_id"] for row in records(kept)] == [n for n, bad in enumerate(labels) if not bad]
+    assert_rows(kept.select("doc_id"), [(n,) for n, toxic in enumerate(labels) if not toxic])
 
 
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
@@ -68,7 +72,8 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]])
 def test_without_toxic_examples_nothing_is_dropped(spark, labels):
     docs = documents(spark, enumerate(ODD_TEXTS))
-    assert drop_toxic(docs, fit_toxicity(docs, label_table(spark, labels))).count() == len(ODD_TEXTS)
+    clueless = fit_toxicity(docs, label_table(spark, labels))
+    assert drop_toxic(docs, clueless).count() == len(ODD_TEXTS)
 
 
 def test_the_l1_term_leaves_nearly_all_noise_at_exactly_zero():
@@ -82,7 +87,7 @@ def test_the_l1_term_leaves_nearly_all_noise_at_exactly_zero():
 
 def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
     texts, _ = examples(5, 400)
-    leaks = [int(zlib.crc32(b"%d" % n) % 4 == 2 and "Grobnik" in text) for n, text in enumerate(texts)]
+    leaks = [int(is_held_out(n) and "Grobnik" in text) for n, text in enumerate(texts)]
     documents(spark, enumerate(texts)).write.parquet(input_path(str(tmp_path), "documents"))
     label_table(spark, enumerate(leaks)).write.parquet(input_path(str(tmp_path), "labels"))
     assert sum(leaks) > 3
@@ -91,7 +96,7 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
 
 def test_the_run_is_accurate_on_held_out_documents(spark, sample_dir):
     scored = {row["doc_id"]: row for row in records(queries.toxicity(spark, sample_dir("sf0.1")))}
-    assert all(row["held_out"] == (zlib.crc32(b"%d" % n) % 4 == 2) for n, row in scored.items())
+    assert all(row["held_out"] == is_held_out(n) for n, row in scored.items())
     labels = read_table(sample_dir("sf0.1"), "labels")
     pairs = [(scored[row["doc_id"]], row["toxic"]) for row in labels]
     predicted, actual = np.array([(row["predicted"], y) for row, y in pairs if row["held_out"]]).T

@@ -14,6 +14,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def decodable_text(name: str = "text") -> Column:
+    """Read a text column for Python, which fails on the broken UTF-8 that crawls contain."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def words_of(text: Column) -> Column:
     """List the runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

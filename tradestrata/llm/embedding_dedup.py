@@ -105,7 +105,8 @@ def _choose_pivots(distinct: DataFrame, index: PivotIndex) -> np.ndarray:
     count, width = distinct.agg(F.count("*"), F.mode(F.size("embedding"), True)).first()
     if not count:
         return np.ones((1, 1), np.float32)
-    wanted = math.ceil(min(index.pivots_per_root * math.sqrt(count), index.max_pivot_values / width))
+    most = index.max_pivot_values / width
+    wanted = math.ceil(min(index.pivots_per_root * math.sqrt(count), most))
     drawn = distinct.where(F.pmod("low", F.lit(count)) < 2 * wanted).orderBy("high").limit(wanted)
     sample = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
     pivots = _unit_rows(sample, width).astype(np.float32)

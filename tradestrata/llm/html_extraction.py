@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradestrata.llm.columns import text_or_empty
+from tradestrata.llm.columns import decodable_text
 from tradestrata.llm.html_page import CONTAINERS, HEADINGS, ROOT, Block, Element, read_page
 from tradestrata.operators.skew import join_lookup
 from tradestrata.sources.scratch import stage
@@ -50,10 +50,10 @@ def deduce_templates(
     ``min_pages``. Its texts need ``min_text_pages``, since a few articles may share a line by
     chance. By the share, a host has at most a few pages' worth of frequent tokens.
     """
-    html = text_or_empty("html")
-    hosted = pages.where(_host().isNotNull() & (html != ""))
-    outlines = hosted.select(_host(), F.xxhash64(html).alias("page"), _outlines(html).alias("nodes"))
-    outlines = stage(outlines.dropDuplicates(["host", "page"]))
+    html = decodable_text("html")
+    hosted = pages.where(_host().isNotNull() & (F.col("html") != ""))
+    page, nodes = F.xxhash64(html).alias("page"), _outlines(html).alias("nodes")
+    outlines = stage(hosted.select(_host(), page, nodes).dropDuplicates(["host", "page"]))
 
     occurrences = outlines.select("host", "page", F.inline("nodes"))
     tokens = occurrences.groupBy("host", "token", "parent", "kind").agg(
@@ -85,9 +85,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     is collapsed. Templates are deduced from the pages themselves unless given. A page without a
     template, or with another layout than its host's, is its own only example.
 
-    Null or empty html gives the empty text, and a null url means no host. Repeated rows count once
-    towards a template and come back as they came, as do null ids. Other columns are ignored, and
-    an empty table gives an empty result.
+    Pages of any length and depth are read whole. Null or empty html gives the empty text, and a
+    null url means no host. Repeated rows count once towards a template and come back as they came,
+    as do null ids. Other columns are ignored, and an empty table gives an empty result.
     """
 
     @F.arrow_udf("string")
@@ -96,7 +96,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
         return pa.array((_main_text(*(cell.as_py() for cell in row)) for row in rows), pa.string())
 
     templates = deduce_templates(pages) if templates is None else templates
-    hosted = pages.select("page_id", "url", text_or_empty("html").alias("html"), _host())
+    hosted = pages.select("page_id", "url", decodable_text("html").alias("html"), _host())
     text = main_texts("html", "main_slot", "fixed_texts").alias("text")
     return join_lookup(hosted, templates, ["host"], "left").select("page_id", "url", text)
 
@@ -125,7 +125,7 @@ def _disordered(classed: DataFrame, outlines: DataFrame, siblings: list[str]) ->
     sequences = outlines.select("host", F.col("nodes.token").alias("tokens"))
     met = join_lookup(sequences, groups.where(F.size("members") > 1), ["host"])
     in_order = F.array_intersect("tokens", "members")
-    orders = met.select(*siblings, F.when(F.size(in_order) > 0, F.xxhash64(in_order)).alias("order"))
+    orders = met.withColumn("order", F.when(F.size(in_order) > 0, F.xxhash64(in_order)))
     spread = orders.groupBy(*siblings).agg((F.min("order") != F.max("order")).alias("varies"))
     return spread.where("varies")
 

@@ -42,9 +42,9 @@ _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)"
 # Words by which sites name the parts of a page that surround its article.
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ad|advert|advertisement|advertising|banner|breadcrumb"
-    r"|comment|complementary|consent|contentinfo|cookie|footer|header|masthead|menu|modal|nav|navbar"
-    r"|navigation|newsletter|notice|popup|promo|related|share|sidebar|social|sponsor|sponsored"
-    r"|subscribe)s?(?![a-z])"
+    r"|comment|complementary|consent|contentinfo|cookie|footer|header|masthead|menu|modal|nav"
+    r"|navbar|navigation|newsletter|notice|popup|promo|related|share|sidebar|social|sponsor"
+    r"|sponsored|subscribe)s?(?![a-z])"
 )
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none")

@@ -38,8 +38,9 @@ def scan_licenses(
     match has the ``license``, the best ``containment``, and the ``first_word`` and exclusive
     ``end_word`` of the first place that reaches it.
 
-    Null and empty texts match nothing. There is one row per distinct id and text, null ids
-    included. Other columns are ignored, and an empty table gives an empty result.
+    Texts of any length are read whole; null and empty ones match nothing. There is one row per
+    distinct id and text, null ids included. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     library = _template_table(docs.sparkSession, templates)
     described = library.collect()
@@ -91,9 +92,12 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 
     pairs = F.array(*(F.lit(list(template)) for template in templates)).cast("array<array<string>>")
     rows = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
-    rows = rows.select(rows.pair[0].alias("license"), let(_words(rows.pair[1]), shingles).alias("all"))
-    stride = F.pow(F.lit(2), F.ceil(F.log2(F.size("all")))).cast("int")
-    return rows.select("license", F.array_distinct("all").alias("wanted"), stride.alias("own_stride"))
+    in_order = let(_words(rows.pair[1]), shingles)
+    return rows.select(
+        rows.pair[0].alias("license"),
+        F.array_distinct(in_order).alias("wanted"),
+        F.pow(F.lit(2), F.ceil(F.log2(F.size(in_order)))).cast("int").alias("own_stride"),
+    )
 
 
 def _window_sizes(templates: list[Row], min_containment: float, max_miss: float) -> Column:
@@ -129,7 +133,7 @@ def _known_shingles(words: Column, vocabulary: list[str]) -> Column:
 
 
 def _windows(hits: DataFrame, sizes: Column) -> DataFrame:
-    """Gather the ``hits`` of each window that has enough of them; a hit lies in two of each size."""
+    """Gather the ``hits`` of each window that has enough; a hit lies in two of each size."""
     single = hits.select(*_VERSION, F.explode("hits").alias("hit"))
     single = single.repartition(shuffle_width(hits), *_VERSION).select("*", F.inline(sizes))
     later = F.floor(F.col("hit.position") / F.col("stride"))
@@ -170,11 +174,13 @@ def _best_per_license(matches: Column) -> Column:
 
         return (match["containment"] < 1) & F.exists(matches, explains_more)
 
+    def ranked(match: Column) -> Column:
+        return F.struct(match["containment"], -match["at"][0], match.alias("match"))
+
     def best_of(standing: Column) -> Column:
         def best(license_id: Column) -> Column:
             own = F.filter(standing, lambda match: match["license"] == license_id)
-            ranks = F.transform(own, lambda m: F.struct(m["containment"], -m["at"][0], m.alias("m")))
-            return let(F.array_max(ranks)["m"], _described)
+            return let(F.array_max(F.transform(own, ranked))["match"], _described)
 
         return F.transform(F.sort_array(F.array_distinct(standing["license"])), best)
 

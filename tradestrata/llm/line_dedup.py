@@ -26,9 +26,9 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
     The result has ``doc_id``, ``text_hash``, ``n_lines``, ``n_dropped`` and ``keep_runs``: the
     bitmap of kept lines, run-length coded as the ``start`` and ``length`` of each run of ones.
 
-    A null or empty text is one empty line. Rows that share an id count as one document and get one
-    bitmap per distinct text; the null id is the smallest of all. Other columns are ignored, and an
-    empty table gives an empty result.
+    Texts of any length are read whole; a null or empty one is one empty line. Rows that share an id
+    count as one document and get one bitmap per distinct text; the null id is the smallest of all.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     text = text_or_empty()
     hashes = F.transform(lines_of(text), lambda line: _key_hash(line, min_chars))
@@ -103,7 +103,8 @@ def _repeats(lines: DataFrame, min_docs: int) -> DataFrame:
     ranked = ordered.withColumn("slice", promoted).withColumn("rank", rank)
     counted = ranked.withColumn("n_docs", F.max("rank").over(run))
     lost_final = (F.col("rank") > 1) & (F.col("n_docs") >= min_docs)
-    return counted.where((F.col("slice") != _FINAL_SLICE) | lost_final).select(*_VERSION, "position")
+    lost_slice = F.col("slice") != _FINAL_SLICE
+    return counted.where(lost_slice | lost_final).select(*_VERSION, "position")
 
 
 def _runs_between(dropped: Column, n_lines: Column) -> Column:

@@ -56,7 +56,7 @@ def calibrate(
     token_share: float,
     seed: int = 0,
 ) -> DataFrame:
-    """Give each input row, as the struct ``doc``, its ``probability`` and whether it is ``sampled``.
+    """Give each row, as the struct ``doc``, its ``probability`` and whether it is ``sampled``.
 
     The sample is expected to hold ``token_share`` of all tokens, split as the marginals ask. No
     document is drawn twice: a class that is too small for its target is taken whole and the others

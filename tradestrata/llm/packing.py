@@ -46,7 +46,8 @@ def pack(
     if capacity + 1 in histogram:
         raise ValueError(f"Some pieces are longer than {capacity} tokens")
 
-    plan = plan_sequences({size: n for size, n in histogram.items() if 0 < size < capacity}, capacity)
+    short = {size: count for size, count in histogram.items() if 0 < size < capacity}
+    plan = plan_sequences(short, capacity)
     plan[(capacity,)] = histogram.get(capacity, 0)
     # The plan's size is bounded by the capacity, not by the number of pieces.
     runs = F.broadcast(pieces.sparkSession.createDataFrame(_runs_by_length(+plan)))
@@ -84,7 +85,7 @@ def _ranked_by_length(rows: DataFrame, histogram: dict[int, int], capacity: int)
     sliced = rows.withColumn("slice", F.pmod("draw", n_slices))
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
-    starts = sliced.groupBy("length", "slice").count().select("length", "slice", before.alias("start"))
+    starts = sliced.groupBy("length", "slice").count().withColumn("start", before)
     number = F.row_number().over(Window.partitionBy("length", "slice").orderBy("draw"))
     numbered = sliced.withColumn("number", number).join(as_lookup(starts), ["length", "slice"])
     return numbered.select("row", "length", (F.col("start") + F.col("number") - 1).alias("rank"))

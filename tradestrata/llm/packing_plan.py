@@ -146,7 +146,7 @@ def _valuable_configurations(
 
 
 def _take_rounded(amounts: dict[Configuration, float], left: Counter[int]) -> Plan:
-    """Round amounts, carrying each remainder on to the next, and take their pieces from ``left``."""
+    """Round amounts, carrying each remainder on, and take their pieces from ``left``."""
     plan, carry = Plan(), 0.5
     for configuration in sorted(amounts, reverse=True):
         wanted, carry = divmod(amounts[configuration] + carry, 1)

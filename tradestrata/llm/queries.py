@@ -21,7 +21,7 @@ from tradestrata.llm.toxicity import THRESHOLD, score_toxicity
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the embeddings that are linked by a cosine of 0.95, and keep the first of each group."""
+    """Group the embeddings that a cosine of 0.95 links, and keep the first of each group."""
     return embedding_classes(read_table(spark, data_dir, "embeddings"))
 
 
@@ -116,7 +116,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by the threshold table; too short or too repetitive is a base failure."""
+    """Judge every document by the threshold table, whose first two rules are the base ones."""
     base_failed = F.arrays_overlap("failed_rules", F.lit(["too_short", "repeated_words"]))
     return judge_quality(read_table(spark, data_dir, "documents")).select(
         "doc_id",

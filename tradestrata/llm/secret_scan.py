@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradestrata.llm.columns import text_or_empty
+from tradestrata.llm.columns import decodable_text
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 _COMPLEMENTS = {IDENTIFIER: (SECRET,), SECRET: (IDENTIFIER, ENDPOINT), ENDPOINT: (SECRET,)}
@@ -57,7 +57,8 @@ DETECTORS = (
     Detector(
         "login",
         IDENTIFIER,
-        rf"(?i)(?:user(?:_?name|[_ ]?id)?|login|(?:client|account|app|key)_?s?id){_IS}[\w.@+-]{{2,}}",
+        rf"(?i)(?:user(?:_?name|[_ ]?id)?|login|(?:client|account|app|key)_?s?id){_IS}"
+        r"[\w.@+-]{2,}",
     ),
     Detector("session_access", IDENTIFIER, r"\bASIA[A-Z0-9]{16}\b"),
     Detector(
@@ -120,7 +121,7 @@ def scan_secrets(
         ]
         return pa.array(spans, pa.list_(_ARROW_SPAN))
 
-    return docs.select("doc_id", spans_of(text_or_empty()).alias("spans"))
+    return docs.select("doc_id", spans_of(decodable_text()).alias("spans"))
 
 
 def _spans(text: str, detectors: Sequence[Detector], reach: int) -> list[tuple]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tradestrata.llm import arrays
-from tradestrata.llm.columns import text_or_empty
+from tradestrata.llm.columns import decodable_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _SLICE_BYTES = 4 * 1024 * 1024
@@ -38,20 +38,21 @@ def token_pieces(
     null ids all get their pieces. Other columns are ignored; an empty table gives no pieces.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    encoder = _definition(Path(path).read_text(encoding="utf-8"))
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    definition = Path(path).read_text(encoding="utf-8")
+    _check_byte_level(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # A worker keeps its broadcast values, so its tasks share one encoder and its memory.
             if "encoder" not in shared.value:
-                shared.value["encoder"] = WordEncoder(shared.value["json"])
+                shared.value["encoder"] = WordEncoder(shared.value["definition"])
             for run in arrays.slices_of(batch["text"], _SLICE_BYTES):
                 ids, bounds = shared.value["encoder"].encode(batch["text"][run])
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _cut(batch["doc_id"][run], ended, np.diff(bounds) + 1, max_length)
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), decodable_text().alias("text"))
     return texts.mapInArrow(cut_all, "doc_id long, piece int, start long, length long, ids binary")
 
 
@@ -106,13 +107,14 @@ class WordEncoder:
             [spelled], is_pretokenized=True, add_special_tokens=False
         )
         ids = np.array(encoding.ids, np.uint32)
-        bounds = np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), arrays.bytes_of(words)[1])
+        token_starts = arrays.offsets_of(self._token_bytes[ids])
+        bounds = np.searchsorted(token_starts, arrays.bytes_of(words)[1])
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
 
-def _definition(text: str) -> dict:
-    """Wrap a tokenizer's definition for broadcasting, if `WordEncoder` gives its exact ids."""
-    parts = json.loads(text)
+def _check_byte_level(definition: str) -> None:
+    """Refuse a tokenizer whose ids `WordEncoder` would not reproduce exactly."""
+    parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
     added = parts["added_tokens"]
     if (
@@ -124,7 +126,6 @@ def _definition(text: str) -> dict:
         or any(" " in token["content"] or not token["content"].isascii() for token in added)
     ):
         raise ValueError("Only byte-level tokenizers that leave the text as it is are supported")
-    return {"json": text}
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: int) -> pa.RecordBatch:

@@ -13,11 +13,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradestrata.llm import arrays
-from tradestrata.llm.columns import text_or_empty
+from tradestrata.llm.columns import decodable_text
 
 THRESHOLD = 0.3
 
@@ -74,7 +74,7 @@ def fit_toxicity(
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("is_toxic")).dropna()
     sample = known.orderBy(F.xxhash64("doc_id"), "is_toxic").limit(training.max_rows)
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    texts = docs.select("doc_id", decodable_text().alias("text"))
     examples = texts.join(F.broadcast(sample), "doc_id").groupBy("text").agg(F.max("is_toxic"))
     shuffled = examples.toDF("text", "is_toxic").repartition(1)
     fitted = shuffled.sortWithinPartitions(F.xxhash64("text")).mapInArrow(
@@ -85,30 +85,18 @@ def fit_toxicity(
     return ToxicityModel(np.array(features, np.uint32), np.array(weights), bias)
 
 
-def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
-    """Give the probability that a whole text is toxic; a null text scores as an empty one."""
-    shared = spark.sparkContext.broadcast(tuple(model))
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(_probabilities(ToxicityModel(*shared.value), texts))
-
-    return score(F.coalesce(text, F.lit("")))
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Give each row its ``doc_id`` and ``score``, from its text alone.
+    """Give each row its ``doc_id`` and ``score``: the probability that its whole text is toxic.
 
-    Repeated rows and null ids come back as they came, other columns are ignored, and an empty
-    table gives an empty result.
+    A null or empty text gets the score of the bias alone. Repeated rows and null ids come back as
+    they came, other columns are ignored, and an empty table gives an empty result.
     """
-    score = toxicity_score(docs.sparkSession, model, text_or_empty())
-    return docs.select("doc_id", score.alias("score"))
+    return docs.select("doc_id", _score(docs, model).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Return the rows that score below the threshold, with all their columns."""
-    return docs.where(toxicity_score(docs.sparkSession, model, text_or_empty()) < threshold)
+    return docs.where(_score(docs, model) < threshold)
 
 
 def ftrl_proximal(
@@ -174,6 +162,16 @@ def _features(words: _Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), (np.concatenate(hashes) >> 32).astype(np.uint32)
 
 
+def _score(docs: DataFrame, model: ToxicityModel) -> Column:
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(_probabilities(ToxicityModel(*shared.value), texts))
+
+    return score(decodable_text())
+
+
 def _probabilities(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     vocabulary, margins = _Vocabulary(model.features), np.full(len(texts), model.bias)
     for run, words in _words_in_slices(texts):
