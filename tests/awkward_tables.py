@@ -106,7 +106,8 @@ def _payload(random: Random, row: dict) -> str:
         fields["price"] = random.choice(["12.5", "1e2", " 3", "+4", "NaN", "1,5", "07", True, 8])
     oddities = [{"Price": 1}, {"symbol": 42}, {"operation_id": 7}, {"route": {"price": 2}}]
     oddities += [{"tags": [1]}, {"urgent": True}, {"attempt": 2}, {"nothing": None}]
-    oddities += [{"urgent": "true"}, {"urgent": False}, {"channel": "web"}, {"channel": 4}, *[{}] * 8]
+    oddities += [{"urgent": "true"}, {"urgent": False}, {"channel": "web"}, {"channel": 4}]
+    oddities += [{}] * 8
     text = json.dumps(
         fields | random.choice(oddities),
         ensure_ascii=random.random() < 0.5,

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +21,13 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan_of(rows: DataFrame) -> str:
+    """Return a result's physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Return a result's rows in a fixed order, with times as naive UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

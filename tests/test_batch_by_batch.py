@@ -4,8 +4,6 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
-import pytest
-
 from tests.builders import delivery, message, write_tables
 from tests.comparison import assert_rows
 from tradestrata.queries import history, ingest, layers, live, steps
@@ -32,16 +30,16 @@ TABLES_WRITTEN = {
 
 def write_batches(folder, count):
     arrivals = [ingest.WIDENED_AT + timedelta(seconds=100 * (batch - 2)) for batch in range(count)]
-    fields = [{"operation_id": f"t{batch}", "urgent": True} for batch in range(count)]
-    write_tables(
-        folder,
-        trade_feed=[delivery(arrival_time=arrival) for arrival in arrivals],
-        trade_messages=[message(own, arrival_time=at) for own, at in zip(fields, arrivals, strict=True)],
-    )
+    messages = [
+        message({"operation_id": f"t{batch}", "urgent": True}, arrival_time=arrival)
+        for batch, arrival in enumerate(arrivals)
+    ]
+    deliveries = [delivery(arrival_time=arrival) for arrival in arrivals]
+    write_tables(folder, trade_feed=deliveries, trade_messages=messages)
 
 
 def writes_of(spark, query, data_dir, scratch):
-    """Run a query in a scratch folder of its own, and count each table's finished writes by kind."""
+    """Run a query in a scratch folder of its own, and count each table's writes by kind."""
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(scratch))
@@ -71,4 +69,5 @@ def test_a_long_ingest_stores_thirty_batches_and_compacts_itself(spark, tmp_path
 def test_only_batches_after_the_widening_fill_the_new_columns(spark, tmp_path):
     write_batches(str(tmp_path), 3)
     widened = ingest.bronze_schema_evolution(spark, str(tmp_path))
-    assert_rows(widened.select("operation_id", "urgent"), [("t0", None), ("t1", None), ("t2", True)])
+    expected = [("t0", None), ("t1", None), ("t2", True)]
+    assert_rows(widened.select("operation_id", "urgent"), expected)

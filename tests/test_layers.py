@@ -110,7 +110,7 @@ def test_a_failed_repair_or_sync_leaves_the_old_rows(spark, lakehouse, monkeypat
     assert_rows(silver.table.read().drop("side"), [row.values() for row in stored])
 
 
-def test_a_paused_refresh_never_shows_a_trade_on_both_sides_or_neither(spark, lakehouse, monkeypatch):
+def test_a_paused_refresh_shows_a_trade_on_exactly_one_side(spark, lakehouse, monkeypatch):
     publish, seen, writes = VersionedTable._publish, [], []
 
     def look_before_and_after(table):

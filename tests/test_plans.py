@@ -2,8 +2,6 @@
 
 import re
 from collections import Counter
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import delivery, feed, frame, trade
+from tests.comparison import plan_of
 from tradestrata.operators.codec import json_decode
 from tradestrata.operators.skew import (
     BROADCAST_BYTES,
@@ -40,12 +39,6 @@ EAGER_SKEW_SPLITTING = {
 }
 
 
-def plan_of(rows):
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 def shuffled_rows(context, job_group):
     tracker, backend = context.statusTracker(), context._jsc.sc()
     backend.listenerBus().waitUntilEmpty()
@@ -150,7 +143,8 @@ def test_a_merge_evaluates_its_target_once(spark, any_limits):
 
     stored = frame(spark, [trade("a"), trade("a"), trade("b"), trade(None)])
     source = frame(spark, [trade("a"), trade(None)])
-    assert merge_upsert(stored.mapInArrow(counted, stored.schema), source, "operation_id").count() == 4
+    merged = merge_upsert(stored.mapInArrow(counted, stored.schema), source, "operation_id")
+    assert merged.count() == 4
     assert reads.value == 4
 
 

@@ -100,9 +100,10 @@ def test_cleansing_touches_only_spaces_and_ascii_case(run):
 def test_enrichment_takes_the_listing_valid_on_the_utc_day(run):
     listings = [
         {"listing_id": number, "symbol": "ABC", "valid_from": day, "company_name": name}
-        for number, day, name in [(2, MONDAY, "second"), (1, MONDAY, "first"), (3, THURSDAY, "next")]
+        for number, day, name in [(2, MONDAY, "second"), (1, MONDAY, "old"), (3, THURSDAY, "new")]
     ]
-    rows = [trade("monday"), trade("sunday", timestamp=at(-MIDNIGHT - 1)), trade("x", exchange="east")]
+    sunday = trade("sunday", timestamp=at(-MIDNIGHT - 1))
+    rows = [trade("monday"), sunday, trade("x", exchange="east")]
     info = [{"exchange": "EAST", "area": "Dawn", "utc_offset_minutes": 720}]
     enriched = run(quality.enrich_trades, *rows, listings=listings, exchange_info=info)
     assert_rows(

@@ -136,11 +136,12 @@ def test_a_crash_after_going_to_the_tip_skips_nothing_more(spark, tmp_path, bron
     assert_rows(bronze.read().select("operation_id"), [("meanwhile",)])
 
 
-def test_a_running_ingest_fills_a_new_column_and_infers_the_schema(spark, tmp_path, lakehouse, output):
+def test_a_live_ingest_infers_fields_and_fills_a_new_column(spark, tmp_path, lakehouse, output):
     inbox, progress = tmp_path / "inbox", str(tmp_path / "progress")
     stream = {"source": str(inbox), "checkpoint": progress, "interval": "20 milliseconds"}
     drop_file(inbox, [message({"operation_id": "before", "channel": "web"})], schemas.MESSAGE)
-    query = start_ingest(spark, IngestSettings(**vars(lakehouse.bronze), **stream, schema_path=output))
+    settings = IngestSettings(**vars(lakehouse.bronze), **stream, schema_path=output)
+    query = start_ingest(spark, settings)
     try:
         query.processAllAvailable()
         bronze = lakehouse.bronze.open(spark)
@@ -159,7 +160,8 @@ def test_the_audit_notices_half_a_batch_and_a_trade_on_both_sides(spark, bronze)
     flip = delivery("old", batch=1, operation="purchase")
     kept = bronze.kept_rows(feed(spark, delivery("a"), delivery(None), flip))
     seen = [("bronze", 1, 0), ("bronze", 3, 0), ("bronze", 2, 1), ("gold", 2, 0), ("silver", 3, 1)]
-    torn = torn_reads(tuples(spark, seen, SIGHTING.simpleString()), frame(spark, [trade("old")]), kept)
+    sightings = tuples(spark, seen, SIGHTING.simpleString())
+    torn = torn_reads(sightings, frame(spark, [trade("old")]), kept)
     assert_rows(torn, [("gold", 1), ("silver", 1)])
 
 
@@ -317,7 +319,8 @@ def test_bars_are_revised_without_reading_any(spark, tmp_path, output):
     with unreadable(output):
         inbox.run(a_year_late(1, price=12.0))
     assert bars.read().count() == 60
-    assert_rows(bars.read().where("deliveries > 1"), [("ABC", at(days=30), 10.0, 12.0, 10.0, 12.0, 2)])
+    revised = bars.read().where("deliveries > 1")
+    assert_rows(revised, [("ABC", at(days=30), 10.0, 12.0, 10.0, 12.0, 2)])
 
 
 def test_sessions_read_only_the_days_of_their_batch(spark, tmp_path, output):

@@ -217,7 +217,7 @@ def test_each_file_load_is_a_batch_of_its_own(spark, bronze, tmp_path):
 
 
 @pytest.mark.parametrize("policy", [ARRIVAL, EVENT_TIME])
-def test_bronze_is_the_same_however_its_feed_is_cut(spark, tmp_path, awkward_dir, any_limits, policy):
+def test_cutting_a_feed_leaves_bronze_the_same(spark, tmp_path, awkward_dir, any_limits, policy):
     sent = read_table(awkward_dir, "trade_feed")
     whole, cut = (BronzeTable(spark, str(tmp_path / name), policy=policy) for name in "ab")
     whole.apply(feed(spark, *sent))
@@ -243,7 +243,8 @@ def test_a_table_compacts_itself_once_its_changes_rival_its_snapshot(spark, tmp_
 
 def test_time_travel_starts_from_the_last_compaction_before_it(spark, bronze):
     for batch in range(4):
-        bronze.apply(feed(spark, delivery("a", batch, price=float(batch)), delivery(f"{batch}", batch)))
+        update, insert = delivery("a", batch, price=float(batch)), delivery(str(batch), batch)
+        bronze.apply(feed(spark, update, insert))
         if batch % 2:
             bronze.compact()
     then = bronze.as_of(at(300))

@@ -100,7 +100,7 @@ def _batches_of_id() -> WindowSpec:
 
 
 def torn_reads(sightings: DataFrame, opening_rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """Count per layer the `SIGHTING` rows whose pair of totals no whole number of batches explains."""
+    """Count per layer the sightings whose pair of totals no whole number of batches explains."""
     unexplained = sightings.join(totals_by_batch(opening_rows, kept), list(SIDES), "left_anti")
     return unexplained.groupBy("layer").agg(F.count("*").alias("torn_reads"))
 
@@ -111,11 +111,13 @@ def totals_by_batch(stored: DataFrame, kept: DataFrame) -> DataFrame:
     A row counts from its own batch until the next batch that has its id.
     """
     first_batches = kept.groupBy("operation_id").agg(F.min("batch_start").alias("until"))
-    next_batch = F.lead("batch_start").over(Window.partitionBy("operation_id").orderBy("batch_start"))
+    in_order = Window.partitionBy("operation_id").orderBy("batch_start")
+    next_batch = F.when(has("operation_id"), F.lead("batch_start").over(in_order))
     lives = join_lookup(stored, first_batches, ["operation_id"], "left").unionByName(
-        kept.withColumn("until", F.when(has("operation_id"), next_batch)), allowMissingColumns=True
+        kept.withColumn("until", next_batch), allowMissingColumns=True
     )
-    ends = lives.select("operation", F.posexplode(F.array("batch_start", "until")).alias("end", "at"))
+    both_ends = F.posexplode(F.array("batch_start", "until")).alias("end", "at")
+    ends = lives.select("operation", both_ends)
     change = F.when(F.col("end") == 0, 1).when(has("at"), -1)
     changes = ends.groupBy("at").pivot("operation", list(SIDES.values())).agg(F.sum(change))
     # The window spans one row per batch.

@@ -108,7 +108,7 @@ def infer_schema(messages: DataFrame, max_columns: int = MAX_COLUMNS) -> StructT
 def decode_inferred(messages: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """Decode messages by their inferred schema, losing no field.
 
-    If the schema is full, the fields that it has no room for are in the JSON object ``other_fields``.
+    If the schema is full, the fields beyond it are in the JSON object ``other_fields``.
     """
     schema = infer_schema(messages, max_columns)
     if len(schema) == max_columns:

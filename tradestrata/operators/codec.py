@@ -93,7 +93,8 @@ def json_decode(messages: DataFrame, schema: StructType = TRADE) -> DataFrame:
         f"{_unmarked_sql(f'fields.at_{place}', data_type)} AS {quote(name)}"
         for place, (name, data_type) in enumerate(types.items())
     )
-    as_text = placed.selectExpr(*map(quote, messages.columns), "fields IS NULL AS malformed", *texts)
+    kept = map(quote, messages.columns)
+    as_text = placed.selectExpr(*kept, "fields IS NULL AS malformed", *texts)
     return conform_to_schema(as_text, struct(envelope, **types))
 
 

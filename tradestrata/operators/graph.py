@@ -56,7 +56,7 @@ def _as_links(edges: DataFrame, one: Column, other: Column) -> DataFrame:
 
 
 def _condense(links: DataFrame) -> DataFrame:
-    """Condense links in as few tasks as may hold them; a task joins up the more, the fuller it is."""
+    """Condense links in as few tasks as may hold them, since a full task joins up the most."""
     max_edges, stored = limit_of(links, ROWS_PER_TASK), stage(links)
     runs = stored.coalesce(stored.count() // max_edges + 1)
     condensed = runs.mapInPandas(lambda frames: condense_edges(frames, max_edges), links.schema)

@@ -147,8 +147,9 @@ class BronzeTable(KeyedTable):
     def changed_since(self, moment: datetime) -> Cut:
         """Give the cut that leaves only the keys which batches ending after a time have written."""
         last_start = moment - timedelta(seconds=self.batch_seconds)
-        later = self._scan(self._history_before(_micros(last_start) + 1).changes)
-        keys = as_lookup(later.where(F.col("batch_start") > last_start).select(*self.key).distinct())
+        changes = self._scan(self._history_before(_micros(last_start) + 1).changes)
+        later = changes.where(F.col("batch_start") > last_start)
+        keys = as_lookup(later.select(self.primary_key).distinct())
         return lambda rows: rows.join(keys, self.primary_key, "left_semi")
 
     def batch_history(self, after: Version | None = None) -> DataFrame:
@@ -160,6 +161,7 @@ class BronzeTable(KeyedTable):
     def compact(self) -> None:
         """Fold the current rows into one snapshot, whose label names the last batch in it."""
         version = self.version()
+        self.current_schema()
         if version.changes:
             snapshot, changes = (self._scan(part).select("batch_start") for part in version)
             last = snapshot.union(changes).agg(F.unix_micros(F.max("batch_start"))).first()[0]
@@ -171,6 +173,7 @@ class BronzeTable(KeyedTable):
         if batch_start.timestamp() % self.batch_seconds and not batch_start.microsecond:
             raise ValueError(f"No batch starts at {batch_start}")
         history = self._history_before(_micros(batch_start))
+        self.current_schema()
         repaired = self._replay(history, F.col("batch_start") != batch_start, lambda rows: rows)
         self._fold(repaired, history, f"{_WITHDRAWAL}{_micros(batch_start)}")
 
@@ -193,7 +196,7 @@ class BronzeTable(KeyedTable):
         return super()._may_win_sql(changes)
 
     def _history_before(self, micros: int) -> Version:
-        """Name the newest snapshot with only standing batches before a time, and all changes since."""
+        """Name the last snapshot of only standing batches before a time, and the changes since."""
         history, withdrawals = self.version(with_history=True), self._folds(_WITHDRAWAL).items()
         for fold, last_batch in reversed(self._folds(_COMPACTION).items()):
             is_spoilt = any(fold < later and batch <= last_batch for later, batch in withdrawals)

@@ -16,7 +16,7 @@ def as_stored(trades: DataFrame) -> DataFrame:
 
 
 def with_side(trades: DataFrame) -> DataFrame:
-    """Give the sales and the purchases their ``side``; any other operation or spelling is left out."""
+    """Give sales and purchases their ``side``; any other operation or spelling is left out."""
     return as_stored(trades).where(has_side()).withColumn("side", side_table())
 
 

@@ -147,7 +147,8 @@ def stream_upsert_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 WIDENED_BRONZE_SQL = f"""
     WITH {BRONZE}, {decoded()}, {kept("decoded", "body IS NOT NULL")}, later AS (
         SELECT sequence_number, body ->> 'channel' AS channel,
-               if(json_type(body, 'urgent') = 'BOOLEAN', (body ->> 'urgent') = 'true', NULL) AS urgent
+               CASE json_type(body, 'urgent') WHEN 'BOOLEAN' THEN (body ->> 'urgent') = 'true' END
+                   AS urgent
         FROM decoded WHERE batch_start >= '{WIDENED_AT:%F %T}'
     )
     SELECT {TRADE}, channel, urgent FROM kept LEFT JOIN later USING (sequence_number)

@@ -87,7 +87,8 @@ class KeyedTable(VersionedTable):
         return f"""(
             SELECT /*+ BROADCAST(changed) */ {quote_all(self._stored_schema.names)}
             FROM {snapshot} AS stored LEFT {join} JOIN (
-                SELECT {word} AS _word, bit_or({bits}) AS _bits FROM {changes} AS incoming GROUP BY 1
+                SELECT {word} AS _word, bit_or({bits}) AS _bits
+                FROM {changes} AS incoming GROUP BY 1
             ) AS changed ON {stored_word} = _word AND ({stored_bits} & ~_bits) = 0
         )"""
 

@@ -206,7 +206,8 @@ class VersionedTable:
         return f"SELECT {columns} FROM {snapshot} UNION ALL SELECT {columns} FROM {changes}"
 
     def _combine(self, snapshot: DataFrame, changes: DataFrame, version: Version) -> DataFrame:
-        statement = self._current_rows_sql("{snapshot}", "{changes}", self._has_few_changes(version))
+        are_few = self._has_few_changes(version)
+        statement = self._current_rows_sql("{snapshot}", "{changes}", are_few)
         return self.spark.sql(statement, snapshot=snapshot, changes=changes)
 
     def _rows_of(self, version: Version, cut: Cut = lambda rows: rows) -> DataFrame:
@@ -234,9 +235,10 @@ class VersionedTable:
 
     def _is_due_for_compaction(self) -> bool:
         snapshot, changes = self.version()
-        if len(changes) >= self.compact_after or len(changes) < _FEW_WRITES:
-            return len(changes) >= self.compact_after
-        return self._bytes_of(changes) >= _SHARE_OF_SNAPSHOT * self._bytes_of(snapshot)
+        return len(changes) >= self.compact_after or (
+            len(changes) >= _FEW_WRITES
+            and self._bytes_of(changes) >= _SHARE_OF_SNAPSHOT * self._bytes_of(snapshot)
+        )
 
     def _writes(self) -> list[Write]:
         """List all writes in order, unfinished ones too."""

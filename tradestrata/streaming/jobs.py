@@ -54,7 +54,10 @@ def start_live_job(spark: SparkSession, settings: LiveSettings) -> StreamingQuer
             return live_layers.start_gold_counts(feed, bronze, gold, settings)
         case "silver-routing":
             silver = live_layers.live_silver_tables(
-                spark, path, compact_after=settings.compact_after, table_format=settings.table_format
+                spark,
+                path,
+                compact_after=settings.compact_after,
+                table_format=settings.table_format,
             )
             return live_layers.start_silver_routing(feed, silver, settings)
         case "drop-resends":

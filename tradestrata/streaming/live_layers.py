@@ -18,9 +18,10 @@ GOLD_COUNT = struct(struct(gold_table=STRING), EXCHANGE_COUNT)
 
 
 def live_silver_tables(spark: SparkSession, path: str, **options) -> SideTables:
-    """Return a sales and a purchases table that, like bronze, take upserts and compact themselves."""
+    """Return a sales and a purchases table that take upserts and compact themselves."""
     schema, partition_key = struct(TRADE, side=STRING), ("side", "exchange")
-    return SideTables(BronzeTable(spark, path, schema=schema, partition_key=partition_key, **options))
+    both = BronzeTable(spark, path, schema=schema, partition_key=partition_key, **options)
+    return SideTables(both)
 
 
 def start_silver_routing(feed: DataFrame, silver: SideTables, consumer: Consumer) -> StreamingQuery:

@@ -32,14 +32,14 @@ def start_refresh(
 
 
 def start_tile(
-    spark: SparkSession, lakehouse: Lakehouse, statement: str, answers: VersionedTable, interval: str
+    lakehouse: Lakehouse, statement: str, answers: VersionedTable, interval: str
 ) -> StreamingQuery:
     """Append the answer of a dashboard query to a table at every interval."""
 
     def answer() -> None:
-        answers.append(layer_sql(spark, lakehouse, statement).hint("rebalance"))
+        answers.append(layer_sql(answers.spark, lakehouse, statement).hint("rebalance"))
 
-    return _repeat(spark, answer, interval)
+    return _repeat(answers.spark, answer, interval)
 
 
 def _repeat(spark: SparkSession, job: Callable[[], None], interval: str) -> StreamingQuery:

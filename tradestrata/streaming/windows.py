@@ -48,10 +48,11 @@ def minute_bar_table(spark: SparkSession, path: str) -> TotalsTable:
 
 def start_minute_bars(feed: DataFrame, bars: TotalsTable, consumer: Consumer) -> StreamingQuery:
     """Keep one price bar per symbol and minute of trade time."""
+    minute = span_start("timestamp", MINUTE).alias("minute_start")
     place = F.struct(*_PLACE_IN_TIME.names)
 
     def add(quotes: DataFrame, label: str) -> None:
-        partial = quotes.groupBy("symbol", span_start("timestamp", MINUTE).alias("minute_start")).agg(
+        partial = quotes.groupBy("symbol", minute).agg(
             F.min_by("price", place).alias("open"),
             F.max("price").alias("high"),
             F.min("price").alias("low"),
