@@ -164,7 +164,7 @@ def _link_tiles(places: DataFrame, sets: DataFrame, min_percent: int) -> DataFra
     def link_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_merge_classes(tile, min_percent) for tile in arrays.groups_of(batches, "tile"))
 
-    tiles = places.join(sets, "doc_id").repartition(shuffle_width(sets), "tile")
+    tiles = sets.join(as_lookup(places), "doc_id").repartition(shuffle_width(sets), "tile")
     return tiles.sortWithinPartitions("tile").mapInArrow(link_all, "class long, merged_into long")
 
 
