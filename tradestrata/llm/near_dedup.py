@@ -27,6 +27,7 @@ from tradestrata.sources.scratch import stage
 _SLICE_BYTES = 256 * 1024
 # A document weighs its shingles and this much more, which bounds a block's documents as well.
 _BASE_WEIGHT = 250
+_MOST_SHRINKING = 8
 _EITHER_SIDE = -1
 
 
@@ -111,7 +112,12 @@ def _group_members(sketches: DataFrame) -> DataFrame:
     return stage(shared.select("leader", "doc_id", "weight").distinct())
 
 
-def _near_links(members: DataFrame, sets: DataFrame, min_percent: int, limit: int) -> DataFrame:
+def _near_links(
+    members: DataFrame, sets: DataFrame, min_percent: int, block_weight: int
+) -> DataFrame:
+    # A block above a task's fair share of the work would keep the other tasks waiting.
+    fair_share = (members.agg(F.sum("weight")).first()[0] or 0) // shuffle_width(members)
+    limit = min(block_weight, max(fair_share, block_weight // _MOST_SHRINKING))
     totals = members.groupBy("leader").agg(F.ceil(F.sum("weight") / limit).alias("n_blocks"))
     crowded = as_lookup(totals.where(F.col("n_blocks") > 1))
     links = _link_tiles(_own_blocks(members.join(crowded, "leader", "left")), sets, min_percent)
