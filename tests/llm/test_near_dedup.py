@@ -10,7 +10,7 @@ import pytest
 from tests.builders import read_table
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, least_reachable, prose, words_of
-from tradestrata.llm import queries
+from tradestrata.llm import near_dedup, queries
 from tradestrata.llm.min_max_hash import MinMaxHash
 from tradestrata.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 
@@ -61,6 +61,22 @@ def test_classes_match_brute_force_on_odd_rows(spark, block_weight):
     assert_rows(found, classes_of(rows))
 
 
+def test_sharers_of_a_passage_are_not_compared_block_against_block(spark, monkeypatch):
+    random, block_pairs, paired = Random(3), near_dedup._block_pairs, set()
+
+    def record(members, limit):
+        paired.update(row.doc_id for row in members.collect())
+        return block_pairs(members, limit)
+
+    monkeypatch.setattr(near_dedup, "_block_pairs", record)
+    passage = prose(random, 100)
+    texts = [f"{passage} {prose(random, 25)}" for _ in range(1_000)]
+    docs = documents(spark, enumerate([*texts, f"{texts[7]} more"]))
+    dropped = near_duplicate_classes(docs, block_weight=20_000).where("NOT kept")
+    assert_rows(dropped.select("doc_id", "component_id"), [(1_000, 7)])
+    assert len(paired) < 10
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark, any_limits):
     docs = documents(spark, [(3, "a b"), (2, "A  b"), (1, None), (0, None), (None, "a b")])
     kept = drop_near_duplicates(docs)

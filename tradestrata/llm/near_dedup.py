@@ -4,10 +4,10 @@
 2. The buckets with the same smallest member form a group. Each group is dealt into blocks of
    bounded weight, and a task links a block's bucket mates, reporting only a spanning forest.
 3. A crowded group, one of several blocks, may still hold several classes. Its members outside the
-   largest class are then compared with all their bucket mates, block against block.
+   largest class are then compared with all their bucket mates, block against block. If they are
+   many, as around a common passage, those with too many shingles of their own are ruled out first.
 
-No bucket is capped and no pair is listed. The work for a group of near copies grows with its size;
-only bucket mates that stay in different classes must all be compared.
+No bucket is capped, no pair is listed, and only links that cannot exist are ruled out.
 """
 
 from collections.abc import Iterator
@@ -56,14 +56,14 @@ def near_duplicate_classes(
     members = _group_members(marked.where(~is_copy))
 
     wanted = texts.join(as_lookup(members.select("doc_id").distinct()), "doc_id", "left_semi")
-    sets = stage(_sketched(wanted, hasher, with_sets=True).drop("digest"))
+    sets = stage(_sketched(wanted, hasher, with_sets=True))
     links = _near_links(members, sets, min_percent, block_weight)
     components = connected_components(links.union(marked.where(is_copy).select("doc_id", "leader")))
 
     labelled = sketches.join(components, F.col("doc_id") == F.col("node"), "left")
     component = F.coalesce("component", "doc_id")
-    kept = component.eqNullSafe(F.col("doc_id"))
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
+    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept)
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -74,21 +74,20 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 def _sketched(texts: DataFrame, hasher: MinMaxHash, with_sets: bool) -> DataFrame:
     """Describe each text. Sets outweigh the texts, so they are made again for candidates only."""
-    schema = "doc_id long, n_shingles long, digest binary, bands array<long>, shingles binary"
+    schema = "doc_id long, n_shingles long, digest binary, bands array<long>, shingles array<long>"
 
     def sketch(rows: pa.RecordBatch) -> pa.RecordBatch:
         shingles, bounds = hasher.shingle_sets(rows["text"])
         sums = np.zeros((2, len(shingles) + 1), np.uint64)
         np.cumsum([shingles, arrays.scramble(shingles)], axis=1, out=sums[:, 1:])
         digests = np.diff(sums[:, bounds]).T.ravel()
+        sets = pa.ListArray.from_arrays(bounds.astype(np.int32), shingles.view(np.int64))
         return pa.record_batch({
             "doc_id": rows["doc_id"],
             "n_shingles": np.diff(bounds),
             "digest": arrays.binary_array(digests, 2 * np.arange(len(bounds))),
             "bands": arrays.lists_of(hasher.band_keys(hasher.signatures(shingles, bounds))),
-            "shingles": (
-                arrays.binary_array(shingles, bounds) if with_sets else pa.nulls(len(rows), "binary")
-            ),
+            "shingles": sets if with_sets else pa.nulls(len(rows), sets.type),
         })
 
     def sketch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,6 +117,8 @@ def _near_links(
     # A block above a task's fair share of the work would keep the other tasks waiting.
     fair_share = (members.agg(F.sum("weight")).first()[0] or 0) // shuffle_width(members)
     limit = min(block_weight, max(fair_share, block_weight // _MOST_SHRINKING))
+    # However long a document is, a block has room for one more.
+    members = members.withColumn("weight", F.least("weight", F.lit(limit // 2)))
     totals = members.groupBy("leader").agg(F.ceil(F.sum("weight") / limit).alias("n_blocks"))
     crowded = as_lookup(totals.where(F.col("n_blocks") > 1))
     links = _link_tiles(_own_blocks(members.join(crowded, "leader", "left")), sets, min_percent)
@@ -126,6 +127,10 @@ def _near_links(
     classes = connected_components(links).toDF("doc_id", "class")
     classed = members.join(crowded, "leader").join(classes, "doc_id", "left")
     classed = stage(classed.withColumn("class", F.coalesce("class", "doc_id")))
+    wide = as_lookup(_group_shapes(classed, limit).where(F.col("n_outside") > 1).select("leader"))
+    if wide.count():
+        hopeful = _without_loners(classed.join(wide, "leader"), sets, min_percent)
+        classed = stage(classed.join(wide, "leader", "left_anti").unionByName(hopeful))
     return classes.union(_link_tiles(_block_pairs(classed, limit), sets, min_percent))
 
 
@@ -141,15 +146,41 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _block_pairs(members: DataFrame, limit: int) -> DataFrame:
-    """Pair each block of a group's outsiders with every block of that group."""
+def _group_shapes(members: DataFrame, limit: int) -> DataFrame:
+    """Name each group's ``largest`` class, and count the blocks inside and outside of it."""
     classes = members.groupBy("leader", "class").agg(F.sum("weight").alias("weight"))
-    groups = classes.groupBy("leader").agg(
+    return classes.groupBy("leader").agg(
         F.max(F.struct("weight", "class"))["class"].alias("largest"),
         F.ceil(F.max("weight") / limit).alias("n_inside"),
         F.ceil((F.sum("weight") - F.max("weight")) / limit).alias("n_outside"),
     )
-    unsettled = members.join(as_lookup(groups.where(F.col("n_outside") > 0)), "leader")
+
+
+def _without_loners(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Leave out the members with too many shingles that only their own class has.
+
+    At best a partner has all their other shingles, and no more of its own than the group's fewest.
+    """
+    text = ["doc_id", "digest", "n_shingles"]
+    chosen = sets.join(as_lookup(members.select("doc_id", "class").distinct()), "doc_id")
+    held = chosen.select(*text, "class", F.explode("shingles").alias("shingle"))
+    spread = held.groupBy("shingle").agg((F.min("class") < F.max("class")).alias("is_shared"))
+    marked = join_lookup(held, spread.where("is_shared"), ["shingle"], "left")
+    # A share of the rows is the same however often a text is repeated.
+    n_own = F.count_if(F.isnull("is_shared")) * F.col("n_shingles") / F.count("*")
+    own = marked.groupBy(*text).agg(n_own.alias("n_own"))
+
+    counted = stage(members.join(own, "doc_id"))
+    fewest = counted.groupBy("leader").agg(F.min("n_own").alias("fewest"))
+    size = F.col("n_shingles")
+    may_link = 100 * (size - F.col("n_own")) >= min_percent * (size + F.col("fewest"))
+    return counted.join(as_lookup(fewest), "leader").where(may_link).select(*members.columns)
+
+
+def _block_pairs(members: DataFrame, limit: int) -> DataFrame:
+    """Pair each block of a group's outsiders with every block of that group."""
+    shapes = _group_shapes(members, limit).where(F.col("n_outside") > 0)
+    unsettled = members.join(as_lookup(shapes), "leader")
 
     def either(inside: Column, outside: Column) -> Column:
         return F.when(F.col("class") == F.col("largest"), inside).otherwise(outside)
@@ -179,14 +210,22 @@ def _merge_classes(tile: pa.RecordBatch, min_percent: int) -> pa.RecordBatch:
     before, sides, sizes = (tile[name].to_numpy() for name in ("class", "side", "n_shingles"))
     classes = before.copy()
     bands = np.ascontiguousarray(arrays.matrix_of(tile["bands"]).T)
-    shingles = arrays.bytes_of(tile["shingles"])[0].view(np.uint64)
-    sets = np.split(np.unique(shingles, return_inverse=True)[1], np.cumsum(sizes)[:-1])
-    is_own = np.zeros(len(shingles), bool)
+    shingles = tile["shingles"].flatten().to_numpy()
+    _, numbered, n_holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    starts = arrays.offsets_of(sizes)[:-1]
+    sets, is_own = np.split(numbered, starts[1:]), np.zeros(len(n_holders), bool)
+    n_sharable = np.add.reduceat(n_holders[numbered] > 1, starts, dtype=np.int64)
+
+    def is_enough(shared: np.ndarray, own: int, others: np.ndarray | slice) -> np.ndarray:
+        return 100 * shared >= min_percent * (sizes[own] + sizes[others] - shared)
 
     for own in range(1, len(tile)):
-        undecided = classes[:own] != classes[own]
+        undecided = is_enough(np.minimum(n_sharable[own], n_sharable[:own]), own, slice(own))
+        undecided &= classes[:own] != classes[own]
         if sides[own] != _EITHER_SIDE:
             undecided &= sides[:own] != sides[own]
+        if not undecided.any():
+            continue
         mates = np.flatnonzero(undecided & (bands[:, :own] == bands[:, own, None]).any(axis=0))
         is_own[sets[own]] = True
         # One link settles a whole class, so mates are tried in batches that start small.
@@ -195,8 +234,7 @@ def _merge_classes(tile: pa.RecordBatch, min_percent: int) -> pa.RecordBatch:
             tried, mates = mates[:batch_size], mates[batch_size:]
             found = is_own[np.concatenate([sets[mate] for mate in tried.tolist()])]
             shared = np.add.reduceat(found, arrays.offsets_of(sizes[tried])[:-1], dtype=np.int64)
-            linked = tried[100 * shared >= min_percent * (sizes[own] + sizes[tried] - shared)]
-            for other in set(classes[linked].tolist()):
+            for other in set(classes[tried[is_enough(shared, own, tried)]].tolist()):
                 classes[classes == max(other, classes[own])] = min(other, classes[own])
             mates, batch_size = mates[classes[mates] != classes[own]], 8 * batch_size
         is_own[sets[own]] = False
