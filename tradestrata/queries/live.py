@@ -111,7 +111,7 @@ MINUTE_BARS_SQL = f"""
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one-minute price bars per symbol, revised as late trades arrive."""
     bars = windows.minute_bar_table(spark, new_scratch_folder(spark, "minute-bars"))
-    run_on_backlogs(
+    run_batch_by_batch(
         load(spark, data_dir, "trade_feed"),
         lambda feed, consumer: windows.start_minute_bars(feed, bars, consumer),
     )
@@ -130,7 +130,7 @@ SLIDING_ACTIVITY_SQL = f"""
 def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each exchange's activity over the last ten minutes, every 100 seconds."""
     activity = windows.activity_table(spark, new_scratch_folder(spark, "activity"))
-    run_on_backlogs(
+    run_batch_by_batch(
         load(spark, data_dir, "trade_feed"),
         lambda feed, consumer: windows.start_sliding_activity(feed, activity, consumer),
     )
