@@ -27,6 +27,9 @@ from tradestrata.sources.scratch import stage
 _SLICE_BYTES = 256 * 1024
 # A document weighs its shingles and this much more, which bounds a block's documents as well.
 _BASE_WEIGHT = 250
+# However long they are, a block has room for about this many documents, or few would meet.
+_MIN_BLOCK_DOCS = 8
+# Blocks shrink by at most this factor to give every task a share of the work.
 _MOST_SHRINKING = 8
 _EITHER_SIDE = -1
 
@@ -42,10 +45,10 @@ def near_duplicate_classes(
     Documents are linked if the Jaccard similarity of their word shingles, with A to Z lower-cased,
     is at least ``min_percent``. A component is named after its smallest id, which alone is kept.
 
-    A text with too few words for a shingle is one shingle. A null text or one without words has
-    none and links with nothing. Rows that share an id are one document, linked through each of its
-    texts. A row with a null id is kept and has no component. Other columns are ignored, and an
-    empty table gives an empty result.
+    Texts of any length are read whole. One with too few words for a shingle is one shingle; a null
+    text or one without words has none and links with nothing. Rows that share an id are one
+    document, linked through each of its texts. A row with a null id is kept and has no component.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     sketches = stage(_sketched(texts, hasher, with_sets=False))
@@ -114,11 +117,10 @@ def _group_members(sketches: DataFrame) -> DataFrame:
 def _near_links(
     members: DataFrame, sets: DataFrame, min_percent: int, block_weight: int
 ) -> DataFrame:
-    # A block above a task's fair share of the work would keep the other tasks waiting.
+    """Give links that span the classes, from each group's own blocks and then its block pairs."""
     fair_share = (members.agg(F.sum("weight")).first()[0] or 0) // shuffle_width(members)
     limit = min(block_weight, max(fair_share, block_weight // _MOST_SHRINKING))
-    # However long a document is, a block has room for one more.
-    members = members.withColumn("weight", F.least("weight", F.lit(limit // 2)))
+    members = members.withColumn("weight", F.least("weight", F.lit(limit // _MIN_BLOCK_DOCS + 1)))
     totals = members.groupBy("leader").agg(F.ceil(F.sum("weight") / limit).alias("n_blocks"))
     crowded = as_lookup(totals.where(F.col("n_blocks") > 1))
     links = _link_tiles(_own_blocks(members.join(crowded, "leader", "left")), sets, min_percent)
