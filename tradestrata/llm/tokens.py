@@ -51,6 +51,8 @@ def token_pieces(
                 ids, bounds = shared.value["encoder"].encode(batch["text"][run])
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _cut(batch["doc_id"][run], ended, np.diff(bounds) + 1, max_length)
+                # Arrow would keep what a slice has freed for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), decodable_text().alias("text"))
     return texts.mapInArrow(cut_all, "doc_id long, piece int, start long, length long, ids binary")
