@@ -26,7 +26,7 @@ from tradestrata.streaming.ingest import (
     start_upsert,
 )
 from tradestrata.streaming.lateness import LatenessSplit
-from tradestrata.streaming.resends import PassedMessages, start_resend_filter
+from tradestrata.streaming.resends import ResendFilter
 
 DAY = 86_400
 
@@ -216,15 +216,15 @@ def test_a_trade_follows_its_corrected_side(spark, tmp_path, output):
 
 
 def test_a_payload_passes_once_a_day(spark, tmp_path, output):
-    passed = PassedMessages(spark, output)
-    inbox = Inbox(spark, tmp_path, lambda s, c: start_resend_filter(s, passed, c), schemas.MESSAGE)
+    resends = ResendFilter(spark, output)
+    inbox = Inbox(spark, tmp_path, resends.start, schemas.MESSAGE)
     midnight = 12 * 3600
     retry, first, tie, that_night, next_day = (
         message("same", arrival_time=at(second)) for second in (2, 1, 1, midnight - 1, midnight)
     )
     inbox.run_through_a_crash(retry, tie, first)
     inbox.run(that_night, next_day)
-    assert_rows(passed.read(), [first.values(), next_day.values()])
+    assert_rows(resends.passed.read(), [first.values(), next_day.values()])
 
 
 def test_a_very_late_trade_revises_its_bar(spark, tmp_path, output):
@@ -274,13 +274,13 @@ def test_late_rows_go_aside_and_a_wrong_clock_moves_no_cutoff(spark, tmp_path, o
 
 
 def test_a_message_four_days_behind_passes_unless_it_is_a_resend(spark, tmp_path, output):
-    passed = PassedMessages(spark, output)
-    inbox = Inbox(spark, tmp_path, lambda s, c: start_resend_filter(s, passed, c), schemas.MESSAGE)
+    resends = ResendFilter(spark, output)
+    inbox = Inbox(spark, tmp_path, resends.start, schemas.MESSAGE)
     inbox.run(message("old"), message("ahead", arrival_time=at(days=4)))
-    passed.compact()
+    resends.digests.compact()
     with unreadable(output, spared_days=[0]):
         inbox.run(message("old"), message("never seen"))
-    assert_rows(passed.read().select("payload"), [("old",), ("ahead",), ("never seen",)])
+    assert_rows(resends.passed.read().select("payload"), [("old",), ("ahead",), ("never seen",)])
 
 
 def test_activity_counts_a_replayed_batch_once_however_late(spark, tmp_path, output):

@@ -20,7 +20,7 @@ from tradestrata.sources.scratch import new_scratch_folder
 from tradestrata.sources.versioned import VersionedTable
 from tradestrata.streaming import alerts, batch_log, live_layers, sessions, windows
 from tradestrata.streaming.lateness import LatenessSplit
-from tradestrata.streaming.resends import PassedMessages, start_resend_filter
+from tradestrata.streaming.resends import ResendFilter
 
 BATCH_LOG_SQL = f"""
     WITH {FEED}, marked AS (
@@ -90,12 +90,9 @@ FIRST_COPIES_SQL = f"""
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each raw message on once, however often its producer sent it."""
-    output = PassedMessages(spark, new_scratch_folder(spark, "first-copies"))
-    run_on_backlogs(
-        load(spark, data_dir, "trade_messages"),
-        lambda messages, consumer: start_resend_filter(messages, output, consumer),
-    )
-    return output.read()
+    resends = ResendFilter(spark, new_scratch_folder(spark, "resends"))
+    run_on_backlogs(load(spark, data_dir, "trade_messages"), resends.start)
+    return resends.passed.read()
 
 
 MINUTE_BARS_SQL = f"""

@@ -11,7 +11,7 @@ from tradestrata.sources.versioned import VersionedTable
 from tradestrata.streaming import alerts, batch_log, live_layers, sessions, windows
 from tradestrata.streaming.ingest import MessageConsumer, decode_trades
 from tradestrata.streaming.lateness import LatenessSplit
-from tradestrata.streaming.resends import PassedMessages, start_resend_filter
+from tradestrata.streaming.resends import ResendFilter
 
 LIVE_JOBS = (
     "logged-upsert",
@@ -61,7 +61,7 @@ def start_live_job(spark: SparkSession, settings: LiveSettings) -> StreamingQuer
             )
             return live_layers.start_silver_routing(feed, silver, settings)
         case "drop-resends":
-            return start_resend_filter(messages, PassedMessages(spark, path), settings)
+            return ResendFilter(spark, path).start(messages, settings)
         case "minute-bars":
             return windows.start_minute_bars(feed, windows.minute_bar_table(spark, path), settings)
         case "sliding-activity":

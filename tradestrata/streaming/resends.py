@@ -1,8 +1,8 @@
 """Removing producer retries from the raw message stream.
 
 ``dropDuplicates`` would keep any one copy of a micro-batch, not the first, and would either hold
-its state for ever or drop messages behind a watermark. Here the output is the state: it keeps a
-digest of each message, and a micro-batch reads the digests of its own arrival days.
+its state for ever or drop messages behind a watermark. Here a table holds a digest of each passed
+message, and a micro-batch reads the digests of its own arrival days.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,34 +12,36 @@ from pyspark.sql.types import BinaryType
 
 from tradestrata.functions.times import utc_day
 from tradestrata.operators.skew import as_lookup
-from tradestrata.schemas import MESSAGE, struct
+from tradestrata.schemas import MESSAGE, TIMESTAMP, struct
 from tradestrata.sources.scratch import checkpoint
 from tradestrata.sources.versioned import COMPACT_AFTER, VersionedTable
 from tradestrata.streaming.consumer import Consumer
 
+_DIGEST = struct(digest=BinaryType(), arrival_time=TIMESTAMP)
 
-class PassedMessages(VersionedTable):
-    """The messages that the filter has passed on."""
 
-    hidden_schema = struct(digest=BinaryType())
+class ResendFilter:
+    """Passes on the first of the messages that share a key, a payload and a UTC arrival date."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, MESSAGE, compact_after=COMPACT_AFTER, day_of="arrival_time")
-
-
-def start_resend_filter(
-    messages: DataFrame, output: PassedMessages, consumer: Consumer
-) -> StreamingQuery:
-    """Append the first of the messages that share a key, a payload and a UTC arrival date."""
-    identity = (utc_day("arrival_time"), F.length("partition_key"), "partition_key", "payload")
-    digest = F.unhex(F.sha2(F.concat_ws(" ", *identity), 256)).alias("digest")
-    message = F.struct("arrival_time", "sequence_number", "partition_key", "payload")
-
-    def pass_on(batch: DataFrame, label: str) -> None:
-        copies = batch.groupBy(digest).agg(F.min(message).alias("first"))
-        firsts = checkpoint(copies.select("digest", "first.*"))
-        passed = output.read(output.days_near(firsts), with_hidden=True).select("digest")
-        resent = passed.join(as_lookup(firsts.select("digest")), "digest", "left_semi")
-        output.append(firsts.join(resent, "digest", "left_anti"), label)
-
-    return consumer.start(messages, pass_on)
+        self.passed = VersionedTable(spark, f"{path}/passed", MESSAGE)
+        self.digests = VersionedTable(
+            spark, f"{path}/digests", _DIGEST, compact_after=COMPACT_AFTER, day_of="arrival_time"
+        )
+
+    def start(self, messages: DataFrame, consumer: Consumer) -> StreamingQuery:
+        """Append a stream's first copies to `passed`."""
+        return consumer.start(messages, self._pass_on)
+
+    def _pass_on(self, batch: DataFrame, label: str) -> None:
+        identity = (utc_day("arrival_time"), F.length("partition_key"), "partition_key", "payload")
+        digest = F.unhex(F.sha2(F.concat_ws(" ", *identity), 256)).alias("digest")
+        message = F.struct("arrival_time", "sequence_number", "partition_key", "payload")
+        firsts = batch.groupBy(digest).agg(F.min(message).alias("first"))
+
+        known = self.digests.read(self.digests.days_near(batch))
+        resent = known.join(as_lookup(batch.select(digest).distinct()), "digest", "left_semi")
+        new = checkpoint(firsts.join(resent, "digest", "left_anti").select("digest", "first.*"))
+        # Messages go first, so that a batch repeated after a crash is not its own resend.
+        self.passed.append(new, label)
+        self.digests.append(new, label)
