@@ -1,5 +1,6 @@
 """Tokenizing and packing, by an exact round trip and against known optima."""
 
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import product
@@ -102,11 +103,20 @@ def test_a_plan_holds_its_histogram_exactly(seed):
     histogram = {size: int(10 ** random.uniform(0, 9)) for size in sizes}
     plan, held = plan_sequences(histogram, 128), Counter()
     for configuration, count in plan.items():
-        assert sum(configuration) <= 128
-        held.update({size: each * count for size, each in Counter(configuration).items()})
+        assert sum(size * each for size, each in configuration) <= 128
+        held.update({size: each * count for size, each in configuration})
     assert held == histogram and plan.total() <= best_fit_decreasing(histogram, 128).total()
 
 
+def test_a_crowd_of_tiny_pieces_keeps_the_program_small():
+    histogram = {1: 50_000, 2: 5_000} | dict.fromkeys(range(100, 2048, 100), 3_000)
+    tracemalloc.start()
+    plan_sequences(histogram, 2048)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 30_000_000
+
+
 def test_the_run_wastes_less_than_two_sequences(spark, sample_dir, definition):
     rows = [(row["doc_id"], row["text"]) for row in read_table(sample_dir("sf0.01"), "documents")]
     packed = queries.best_fit_packing(spark, sample_dir("sf0.01"))

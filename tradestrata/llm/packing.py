@@ -48,7 +48,7 @@ def pack(
 
     short = {size: count for size, count in histogram.items() if 0 < size < capacity}
     plan = plan_sequences(short, capacity)
-    plan[(capacity,)] = histogram.get(capacity, 0)
+    plan[((capacity, 1),)] = histogram.get(capacity, 0)
     # The plan's size is bounded by the capacity, not by the number of pieces.
     runs = F.broadcast(pieces.sparkSession.createDataFrame(_runs_by_length(+plan)))
 
@@ -95,7 +95,7 @@ def _runs_by_length(plan: Plan) -> pa.Table:
     runs, ranks, sequence = defaultdict(list), Counter(), 0
     for configuration, count in sorted(plan.items(), reverse=True):
         offset = 0
-        for length, each in Counter(configuration).items():
+        for length, each in configuration:
             runs[length].append((ranks[length], sequence, each, offset))
             ranks[length] += each * count
             offset += each * length

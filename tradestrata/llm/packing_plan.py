@@ -8,17 +8,21 @@ sequence length alone, however many pieces there are.
 import math
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import chain
 
 import numpy as np
 
-Configuration = tuple[int, ...]
+# Pairs of a length and its number of copies, longest first.
+Configuration = tuple[tuple[int, int], ...]
 Plan = Counter[Configuration]
 
 # How strongly each pricing pass prefers valuable configurations, per sequence's worth of value.
 _SHARPNESS = (30, 90, 270, 800, 2000, 4000)
 _UPDATES_PER_PASS = 20
 _MAX_NEW_PER_PASS = 4_000
+# Steps of a traceback that also offer a quick ending, and that take one piece at a time.
+_ENDING_STEPS, _SINGLE_STEPS = 3, 10
 _MAX_ROUNDINGS = 6
 _GOOD_ENOUGH = 1.0005
 _MAX_EXPONENT = 100
@@ -32,7 +36,7 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Plan:
     """
     left, fixed = +Counter(histogram), Plan()
     best = best_fit_decreasing(left, capacity)
-    floor = math.ceil(sum(length * count for length, count in left.items()) / capacity)
+    floor = math.ceil(tokens_in(left.items()) / capacity)
     random = np.random.default_rng(0)
     for _ in range(_MAX_ROUNDINGS):
         if not left:
@@ -52,25 +56,28 @@ def solve_relaxation(
 
     Each length has a weight, the exponential of its price. A configuration is used in proportion
     to the product of its lengths' weights, and a weight is multiplied by a power of how far its
-    length is from being covered. Each pass first adds the configurations that a knapsack finds most
-    valuable at the current prices.
+    length is from being covered. Each pass keeps the most used configurations of the last one, and
+    adds those that a knapsack finds most valuable at the current prices.
     """
     lengths, demand = np.array(sorted(histogram.items())).T
-    prices, pool = lengths / capacity, {}
+    prices, pool, amounts = lengths / capacity, [], np.zeros(0)
     n_new = int(min(_MAX_NEW_PER_PASS, 4 * demand.sum(), 50 * len(lengths)))
     for sharpness in _SHARPNESS:
         new = _valuable_configurations(lengths, prices, demand, capacity, sharpness, n_new, random)
-        pool.update(dict.fromkeys(new))
-        sizes = np.fromiter(map(len, pool), int)
-        owner = np.repeat(np.arange(len(pool)), sizes)
-        item = np.searchsorted(lengths, [length for members in pool for length in members])
+        most_used = (pool[at] for at in np.argsort(-amounts, kind="stable")[: len(new)])
+        pool = list(dict.fromkeys([*most_used, *new]))
+        owner = np.repeat(np.arange(len(pool)), np.fromiter(map(len, pool), int))
+        pairs = chain.from_iterable(pool)
+        held, copies = np.fromiter(chain.from_iterable(pairs), int).reshape(-1, 2).T
+        item, n_pieces = np.searchsorted(lengths, held), np.bincount(owner, copies)[owner]
         typical_amount = (demand @ (lengths / capacity)) / len(pool)
         for _ in range(_UPDATES_PER_PASS):
-            exponents = sharpness * (np.bincount(owner, prices[item]) - 1)
+            exponents = sharpness * (np.bincount(owner, prices[item] * copies) - 1)
             amounts = typical_amount * np.exp(np.clip(exponents, -_MAX_EXPONENT, _MAX_EXPONENT))
-            covered = np.bincount(item, amounts[owner])
+            supplied = amounts[owner] * copies
+            covered = np.bincount(item, supplied)
             # All lengths of a configuration move at once, so each takes its share of the step.
-            company = np.bincount(item, (amounts * sizes)[owner]) / covered
+            company = np.bincount(item, supplied * n_pieces) / covered
             prices = np.maximum(prices + np.log(demand / covered) / company / sharpness, 0)
     return dict(zip(pool, amounts.tolist(), strict=True))
 
@@ -89,7 +96,7 @@ def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> Plan:
     by_room, rooms = {capacity: Plan({(): sum(histogram.values())})}, [capacity]
 
     def add(configuration: Configuration, count: int) -> None:
-        room = capacity - sum(configuration)
+        room = capacity - tokens_in(configuration)
         if room not in by_room:
             by_room[room] = Plan()
             insort(rooms, room)
@@ -104,13 +111,18 @@ def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> Plan:
                 del by_room[room], rooms[place]
             each = min(room // length, left)
             filled = min(count, left // each)
-            add(configuration + (length,) * each, filled)
+            add((*configuration, (length, each)), filled)
             if count > filled:
                 add(configuration, count - filled)
             left -= each * filled
     return Plan({members: n for plan in by_room.values() for members, n in plan.items() if members})
 
 
+def tokens_in(pieces: Iterable[tuple[int, int]]) -> int:
+    """Add up pairs of a length and its number of copies."""
+    return sum(length * copies for length, copies in pieces)
+
+
 def _valuable_configurations(
     lengths: np.ndarray,
     prices: np.ndarray,
@@ -123,26 +135,35 @@ def _valuable_configurations(
     """Trace many best and nearly best solutions back through the knapsack's table.
 
     Every length starts at least one. Near ties are broken at random in favour of plentiful lengths,
-    since a single solution would spend the same few lengths over and over.
+    since a single solution would spend the same few lengths over and over. After some steps a
+    length fills half the room at once, so that tiny pieces make no long tracebacks.
     """
     best = knapsack_values(lengths, prices, capacity)
     firsts = [*lengths.tolist(), *random.choice(lengths, count, p=demand / demand.sum()).tolist()]
-    configurations = [[first] for first in firsts]
+    configurations = [[(first, 1)] for first in firsts]
     by_room = [[] for _ in range(capacity)]
-    for members in configurations:
-        by_room[capacity - members[0]].append(members)
+    for first, steps in zip(firsts, configurations, strict=True):
+        by_room[capacity - first].append(steps)
     for room in filter(by_room.__getitem__, range(capacity - 1, lengths[0] - 1, -1)):
         fitting = lengths.searchsorted(room, "right")
         loss = best[room] - prices[:fitting] - best[room - lengths[:fitting]]
         odds = np.cumsum(demand[:fitting] * np.exp(-np.minimum(sharpness * loss, _MAX_EXPONENT)))
         chosen = lengths[odds.searchsorted(random.random(len(by_room[room])) * odds[-1])]
-        for members, length in zip(by_room[room], chosen.tolist(), strict=True):
-            if length != lengths[fitting - 1]:
-                # Ending with the longest piece that fits is a column too.
-                configurations.append([*members, int(lengths[fitting - 1])])
-            members.append(length)
-            by_room[room - length].append(members)
-    return [tuple(sorted(members, reverse=True)) for members in configurations]
+        ending = int(lengths[fitting - 1]), 1
+        for steps, length in zip(by_room[room], chosen.tolist(), strict=True):
+            if len(steps) <= _ENDING_STEPS:
+                configurations.append([*steps, ending])
+            copies = 1 if len(steps) <= _SINGLE_STEPS else (room // length + 1) // 2
+            steps.append((length, copies))
+            by_room[room - length * copies].append(steps)
+    return list(map(_merged, configurations))
+
+
+def _merged(steps: list[tuple[int, int]]) -> Configuration:
+    totals = {}
+    for length, copies in steps:
+        totals[length] = totals.get(length, 0) + copies
+    return tuple(sorted(totals.items(), reverse=True))
 
 
 def _take_rounded(amounts: dict[Configuration, float], left: Counter[int]) -> Plan:
@@ -151,7 +172,7 @@ def _take_rounded(amounts: dict[Configuration, float], left: Counter[int]) -> Pl
     for configuration in sorted(amounts, reverse=True):
         wanted, carry = divmod(amounts[configuration] + carry, 1)
         if wanted:
-            needs = Counter(configuration)
-            plan[configuration] = min(int(wanted), *(left[size] // n for size, n in needs.items()))
-            left.subtract({size: n * plan[configuration] for size, n in needs.items()})
+            taken = min(int(wanted), *(left[length] // copies for length, copies in configuration))
+            left.subtract({length: taken * copies for length, copies in configuration})
+            plan[configuration] = taken
     return +plan
