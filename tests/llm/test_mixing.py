@@ -11,6 +11,7 @@ from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import records, with_clashes
 from tradestrata.llm import queries
 from tradestrata.llm.mixing import Marginal, calibrate, mix
+from tradestrata.sources.scratch import stage
 
 DDL = "doc_id long, source string, lang string, topic int, size long"
 TARGETS = {
@@ -30,7 +31,7 @@ def docs(spark):
         longest = 300 if lang == "en" else 99
         return doc_id, source, lang, random.randrange(2), random.randrange(longest)
 
-    return with_clashes(tuples(spark, map(row, range(30_000)), DDL))
+    return with_clashes(stage(tuples(spark, map(row, range(30_000)), DDL)))
 
 
 def marginals():

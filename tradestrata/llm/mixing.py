@@ -2,7 +2,7 @@
 
 Documents fall into cells, one per combination of classes such as source, language and topic. The
 cells' token counts are raked until every marginal meets its target, and each document is then
-drawn with its cell's probability. Only the cell totals are shuffled or reach the driver.
+drawn with its cell's probability. Only the cell totals are shuffled or collected.
 """
 
 import math
