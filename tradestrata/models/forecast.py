@@ -9,15 +9,15 @@ from tradestrata.analytics.activity import daily_volume
 
 
 def volume_forecast(
-    trades: DataFrame, first_day: date, days: int = 28, level_days: int = 84, shape_days: int = 364
+    trades: DataFrame, first_day: date, days: int = 28, level_days: int = 84
 ) -> DataFrame:
     """Forecast ``days`` days from ``first_day`` on, from earlier trades only, next to the actuals.
 
-    A forecast is the exchange's usual volume on that weekday over the last ``shape_days``, scaled
-    to how busy its last ``level_days`` were. One-off rushes are clipped before both are learnt,
-    since they say little about the weeks ahead.
+    A forecast is the exchange's usual volume on that weekday over its whole history, scaled to how
+    busy its last ``level_days`` were. One-off rushes are clipped before both are learnt, since they
+    say little about the weeks ahead.
     """
-    calendar = _full_calendar(daily_volume(trades), first_day, days, shape_days)
+    calendar = _full_calendar(daily_volume(trades), first_day, days)
     exchange = Window.partitionBy("exchange")
     weekday = Window.partitionBy("exchange", F.weekday("day"))
     is_past = F.col("day") < first_day
@@ -45,10 +45,9 @@ def volume_forecast(
     )
 
 
-def _full_calendar(volume: DataFrame, first_day: date, days: int, days_back: int) -> DataFrame:
+def _full_calendar(volume: DataFrame, first_day: date, days: int) -> DataFrame:
     """Fill in the silent days of each exchange that traded before ``first_day``."""
-    start = F.greatest("opened", F.lit(first_day - timedelta(days_back)))
-    every_day = F.explode(F.sequence(start, F.lit(first_day + timedelta(days - 1))))
+    every_day = F.explode(F.sequence("opened", F.lit(first_day + timedelta(days - 1))))
     return (
         volume.where(F.col("day") < first_day)
         .groupBy("exchange")
