@@ -59,6 +59,23 @@ def test_words_pairs_and_skip_grams_are_learnt_with_few_weights(spark, model):
     assert_rows(kept.select("doc_id"), [(n,) for n, toxic in enumerate(labels) if not toxic])
 
 
+def test_an_unseen_form_of_a_known_insult_is_caught_by_its_stem(spark, model):
+    random = Random(6)
+    words = ["grobniks", "Grobnikish", "grocer", "grow"]
+    docs = documents(spark, enumerate(f"{prose(random, 30)} {word}, {word}!" for word in words))
+    assert_rows(drop_toxic(docs, model).select("doc_id"), [(2,), (3,)])
+
+
+def test_an_id_with_many_texts_gives_the_sample_one_example(spark):
+    texts, _ = examples(7, 300)
+    labels = label_table(spark, [(1, 1)])
+    crowded, single = (
+        fit_toxicity(documents(spark, [(1, text) for text in own]), labels)
+        for own in (texts, [max(texts)])
+    )
+    assert crowded.bias == single.bias
+
+
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     long = prose(Random(3), 150_000)
     rows = [*enumerate(ODD_TEXTS), (None, long), (None, long), (7, long + " grobnik" * 4_000)]

@@ -1,6 +1,7 @@
 """Array helpers for tasks. They work on Arrow's buffers and make no Python object per word."""
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,14 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
+class Words(NamedTuple):
+    """The words of some texts: each one's 64-bit hash and first eight bytes; each text's count."""
+
+    hashes: np.ndarray
+    heads: np.ndarray
+    counts: np.ndarray
+
+
 def slices_of(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut an array of texts into runs of about ``max_bytes``; no text is cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
@@ -54,11 +63,8 @@ def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first * _ODD + second
 
 
-def hash_words(texts: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Give the 64-bit hashes of all words of the texts, and the number of words of each text.
-
-    ``in_word`` tells for each of the 256 byte values whether it belongs to a word.
-    """
+def hash_words(texts: pa.Array, in_word: np.ndarray) -> Words:
+    """Hash all words of the texts; ``in_word`` tells which of the 256 bytes belong to a word."""
     data, bounds = bytes_of(texts)
     inside = np.concatenate([[False], in_word.take(data), [False]])
     continues = inside[:-1] & inside[1:]
@@ -73,8 +79,16 @@ def hash_words(texts: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, np.nda
     at = np.repeat(starts, chunks) + 8 * places_in_runs(chunks)
     left = np.repeat(ends, chunks) - at
     content = eight_bytes_at[at] & _LOW_BYTES[np.minimum(left, 8)]
-    sums = np.cumsum(scramble(chain(left.view(np.uint64), content)))[np.cumsum(chunks) - 1]
-    return np.diff(sums, prepend=np.uint64(0)), np.diff(np.searchsorted(starts, bounds))
+    firsts = offsets_of(chunks)
+    sums = np.cumsum(scramble(chain(left.view(np.uint64), content)))[firsts[1:] - 1]
+    hashes = np.diff(sums, prepend=np.uint64(0))
+    return Words(hashes, content[firsts[:-1]], np.diff(np.searchsorted(starts, bounds)))
+
+
+def hash_stems(words: Words, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Give the places of the words that have ``n_bytes``, up to 8, and a hash of those bytes."""
+    places = np.flatnonzero(words.heads > _LOW_BYTES[n_bytes - 1])
+    return places, scramble(words.heads[places] & _LOW_BYTES[n_bytes])
 
 
 def groups_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

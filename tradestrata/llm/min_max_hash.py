@@ -32,7 +32,7 @@ class MinMaxHash:
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give the texts' sets of 64-bit shingle hashes end to end, and the bounds between them."""
-        words, counts = hash_words(pc.ascii_lower(texts), _IN_WORD)
+        words, _, counts = hash_words(pc.ascii_lower(texts), _IN_WORD)
         # Blanks after each text make all its words one shingle if it has too few for more.
         blanks = self.shingle_words - 1
         padded = np.insert(words, np.repeat(np.cumsum(counts), blanks), 0)

@@ -1,8 +1,8 @@
 """Toxicity scores from FTRL-proximal logistic regression (McMahan et al., 2013).
 
-The features are hashed words, word pairs and skip-grams. Each has its own learning rate, and the L1
-term leaves most weights at exactly zero, so the model that is broadcast is small. It is fitted on a
-bounded sample of labelled rows, and scoring shuffles nothing.
+The features are hashed words, whole and as stems, word pairs and skip-grams. Each has its own
+learning rate, and the L1 term leaves most weights at exactly zero, so the model that is broadcast
+is small. It is fitted on a bounded sample of labelled rows, and scoring shuffles nothing.
 """
 
 import math
@@ -17,12 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradestrata.llm import arrays
+from tradestrata.llm.arrays import Words
 from tradestrata.llm.columns import decodable_text
 
 THRESHOLD = 0.3
 
 # How far apart the two words of a pair stand: 1 is a bigram and 2 a skip-gram.
 _DISTANCES = (1, 2)
+# A word also counts cut to these lengths, so that its inflected forms share their evidence.
+_STEM_BYTES = (5, 7)
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _SLICE_BYTES = 512 * 1024
@@ -59,25 +62,22 @@ class ToxicityModel(NamedTuple):
     bias: float
 
 
-class _Words(NamedTuple):
-    hashes: np.ndarray
-    counts: np.ndarray
-
-
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents for which ``labels`` has ``toxic``, 0 or 1.
 
     Labels with a null id or verdict are ignored. A text counts once however many rows hold it, and
-    as toxic if any of its labels says so. Without a toxic example, every score is close to 0.
+    as toxic if any of its labels says so. An id with several texts gives only its greatest, which
+    keeps the sample within its bound. Without a toxic example, every score is close to 0.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("is_toxic")).dropna()
     sample = known.orderBy(F.xxhash64("doc_id"), "is_toxic").limit(training.max_rows)
     texts = docs.select("doc_id", decodable_text().alias("text"))
-    examples = texts.join(F.broadcast(sample), "doc_id").groupBy("text").agg(F.max("is_toxic"))
-    shuffled = examples.toDF("text", "is_toxic").repartition(1)
-    fitted = shuffled.sortWithinPartitions(F.xxhash64("text")).mapInArrow(
+    text, is_toxic = (F.max(name).alias(name) for name in ("text", "is_toxic"))
+    per_id = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id").agg(text, is_toxic)
+    examples = per_id.repartition(1).groupBy("text").agg(is_toxic)
+    fitted = examples.sortWithinPartitions(F.xxhash64("text")).mapInArrow(
         lambda batches: _fit(batches, training),
         "features array<long>, weights array<double>, bias double",
     )
@@ -132,7 +132,7 @@ class _Vocabulary:
         self._may_hold = np.zeros(2**_FILTER_BITS, bool)
         self._may_hold[features >> (32 - _FILTER_BITS)] = True
 
-    def find(self, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """List the texts' known features: text, feature, and the root of its frequency there."""
         owners, features = _features(words)
         likely = self._may_hold[features >> (32 - _FILTER_BITS)]
@@ -144,16 +144,20 @@ class _Vocabulary:
         return owners[known], at[known], values[known]
 
 
-def _words_in_slices(texts: pa.Array) -> Iterator[tuple[slice, _Words]]:
+def _words_in_slices(texts: pa.Array) -> Iterator[tuple[slice, Words]]:
     for run in arrays.slices_of(texts, _SLICE_BYTES):
         plain = pc.replace_substring_regex(pc.utf8_lower(texts[run]), _WIDE_PUNCTUATION, " ")
-        yield run, _Words(*arrays.hash_words(plain, _IN_WORD))
+        yield run, arrays.hash_words(plain, _IN_WORD)
 
 
-def _features(words: _Words) -> tuple[np.ndarray, np.ndarray]:
+def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """List every occurrence of a feature as the number of its text and its 32-bit hash."""
     owner = np.repeat(np.arange(len(words.counts)), words.counts)
     owners, hashes = [owner], [words.hashes]
+    for n_bytes in _STEM_BYTES:
+        places, stems = arrays.hash_stems(words, n_bytes)
+        owners.append(owner[places])
+        hashes.append(stems)
     for distance in _DISTANCES:
         together = owner[:-distance] == owner[distance:]
         pairs = arrays.chain(words.hashes[:-distance] + distance, words.hashes[distance:])
@@ -207,7 +211,7 @@ def _fit(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[pa.R
     })
 
 
-def _admit(sample: list[tuple[_Words, np.ndarray]], min_evidence: float) -> tuple[np.ndarray, ...]:
+def _admit(sample: list[tuple[Words, np.ndarray]], min_evidence: float) -> tuple[np.ndarray, ...]:
     """Choose the features to learn, and scale each by how much likelier it is in a toxic text.
 
     A few hundred examples hold millions of features, and most of those that separate them do so by
