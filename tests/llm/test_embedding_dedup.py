@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import tuples
 from tests.comparison import assert_rows
@@ -31,6 +32,16 @@ def links_of(vectors):
     return (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
 
 
+def assert_exact_in_small_blocks(spark, vectors):
+    links = links_of(vectors)
+    least = least_reachable(range(len(links)), np.argwhere(links).tolist())
+    rows = table(spark, enumerate(vectors.tolist()))
+    assert_rows(
+        embedding_classes(rows, index=PivotIndex(block_rows=70)),
+        [(own, int(links[own].sum()), first, own == first) for own, first in least.items()],
+    )
+
+
 @pytest.mark.parametrize("shift", [0, 1])
 def test_recall_just_above_the_threshold_and_no_link_below_it(spark, shift):
     random = np.random.default_rng(1)
@@ -50,14 +61,26 @@ def test_a_hot_cloud_in_many_blocks_is_counted_exactly(spark):
     cloud = turned(random, centre.repeat(300, axis=0), 0.977)
     copies = cloud[:1].repeat(200, axis=0)
     vectors = np.vstack([cloud, copies, *chain, random.normal(size=(500, 32))])
-    random.shuffle(vectors)
-    links = links_of(vectors)
-    least = least_reachable(range(len(links)), np.argwhere(links).tolist())
-    rows = table(spark, enumerate(vectors.tolist()))
-    assert_rows(
-        embedding_classes(rows, index=PivotIndex(block_rows=70)),
-        [(own, int(links[own].sum()), first, own == first) for own, first in least.items()],
-    )
+    assert_exact_in_small_blocks(spark, random.permutation(vectors))
+
+
+@pytest.mark.parametrize("between_centres", [0.79, 0.95])
+def test_tight_groups_and_their_fringes_are_counted_exactly(spark, between_centres):
+    random = np.random.default_rng(3)
+    centre = random.normal(size=(1, 8))
+    centres = np.vstack([centre, turned(random, centre, between_centres)])
+    shells = {0.999: 150, 0.988: 40, 0.97: 15, 0.94: 15}
+    groups = [turned(random, centres.repeat(n, axis=0), cosine) for cosine, n in shells.items()]
+    assert_exact_in_small_blocks(spark, random.permutation(np.vstack([*groups, groups[0][:20]])))
+
+
+def test_a_tight_group_is_counted_without_pairing_its_blocks(spark):
+    """In blocks of two, comparing these vectors would take hundreds of millions of tiles."""
+    count = 40_000
+    near_copy = F.array(*(1 + F.randn(seed) / 50 for seed in range(16))).alias("embedding")
+    rows = spark.range(count).select(F.col("id").alias("vec_id"), near_copy)
+    classes = embedding_classes(rows, index=PivotIndex(block_rows=2))
+    assert_rows(classes.groupBy("n_links", "component_id").count(), [(count - 1, 0, count)])
 
 
 def test_odd_rows(spark, any_limits):

@@ -4,6 +4,10 @@ A vector is described by its nearest pivots in order, and posted to the inverted
 few. Two members of a list are candidates if their descriptions share enough pivots, and a link if
 their cosine confirms it. A long list is cut into blocks that are compared pair by pair in separate
 tasks, so no list is capped. Tasks report counts and spanning links, never pairs.
+
+The vectors very close to a pivot are its core. By the triangle inequality they are all linked with
+each other and with no other core's, so they are counted instead of compared. A large group of near
+copies draws a pivot to its centre, and its cost then grows with its size, not with its square.
 """
 
 import math
@@ -13,10 +17,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradestrata.llm import arrays
+from tradestrata.llm.columns import positions
 from tradestrata.operators.graph import connected_components
 from tradestrata.operators.skew import join_lookup, shuffle_width
 from tradestrata.sources.scratch import stage
@@ -24,6 +29,8 @@ from tradestrata.sources.scratch import stage
 _KEY = ["high", "low"]
 _SCORES_AT_ONCE = 2**21
 _BLOCK_BITS = 20
+# Far more than single precision can be off in the cosine of a vector and a pivot.
+_COSINE_MARGIN = 1e-4
 
 
 @dataclass(frozen=True)
@@ -31,10 +38,11 @@ class PivotIndex:
     """The shape of the index.
 
     The pivots are a sample of ``pivots_per_root`` times the square root of the number of distinct
-    vectors, holding at most ``max_pivot_values`` numbers in all. Pivots closer than
-    ``max_pivot_cosine`` are thinned out, since they would tear a group of near copies apart. A
-    description has ``described`` pivots, the first ``posted`` of them list the vector, and
-    candidates share at least ``min_shared``. A task holds two blocks of about ``block_rows``.
+    vectors, holding at most ``max_pivot_values`` numbers in all. Each moves to the mean of its near
+    copies in the sample. Pivots closer than ``max_pivot_cosine`` are then thinned out, since they
+    would tear a group of near copies apart. A description has ``described`` pivots, the first
+    ``posted`` of them list the vector, and candidates share at least ``min_shared``. A task holds
+    two blocks of about ``block_rows``.
     """
 
     pivots_per_root: float = 8
@@ -70,8 +78,10 @@ def embedding_classes(
             F.first("embedding").alias("embedding"),
         )
     )
-    described = stage(_described(distinct, _choose_pivots(distinct, index), index))
-    found = stage(_search(_tiles(described, index), min_cosine, index))
+    pivots = _choose_pivots(distinct, min_cosine, index)
+    described = stage(_described(distinct, pivots, _core_cosine(min_cosine, index), index))
+    compared = _search(_tiles(described, index), min_cosine, index)
+    found = stage(compared.unionByName(_within_cores(described)))
 
     among_copies = distinct.where("copies > 1").select(*_KEY, "first_id", F.col("copies") - 1)
     counts = found.select(*_KEY, "first_id", "n_links").union(among_copies)
@@ -101,7 +111,7 @@ def _keyed(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _choose_pivots(distinct: DataFrame, index: PivotIndex) -> np.ndarray:
+def _choose_pivots(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> np.ndarray:
     count, width = distinct.agg(F.count("*"), F.mode(F.size("embedding"), True)).first()
     if not count:
         return np.ones((1, 1), np.float32)
@@ -109,43 +119,80 @@ def _choose_pivots(distinct: DataFrame, index: PivotIndex) -> np.ndarray:
     wanted = math.ceil(min(index.pivots_per_root * math.sqrt(count), most))
     drawn = distinct.where(F.pmod("low", F.lit(count)) < 2 * wanted).orderBy("high").limit(wanted)
     sample = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
-    pivots = _unit_rows(sample, width).astype(np.float32)
+    units, runs = _unit_rows(sample, width).astype(np.float32), _runs(len(sample), len(sample))
+    near_copies = np.concatenate([(units[run] @ units.T > min_cosine) @ units for run in runs])
+    pivots = _unit_rows(arrays.lists_of(units + near_copies), width).astype(np.float32)
 
     is_crowding = np.zeros(len(pivots), bool)
-    for run in _runs(len(pivots), len(pivots)):
+    for run in runs:
         close = pivots[run] @ pivots[: run.stop].T > index.max_pivot_cosine
         is_crowding[run] = np.tril(close, run.start - 1).any(axis=1)
     return pivots[~is_crowding]
 
 
-def _described(distinct: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
+def _core_cosine(min_cosine: float, index: PivotIndex) -> float:
+    """Give the cosine to a pivot that ensures a link within a core and excludes one between two."""
+    reach, apart = np.arccos(np.clip([min_cosine, index.max_pivot_cosine], -1, 1))
+    return math.cos(max(min(reach, apart - reach), 0) / 2) + _COSINE_MARGIN
+
+
+def _described(
+    distinct: DataFrame, pivots: np.ndarray, core_cosine: float, index: PivotIndex
+) -> DataFrame:
+    """Add each vector's ``pivots``, nearest first, and whether it is ``in_core`` of the first."""
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)
-    depth = min(index.described, len(pivots))
+    depth, width = min(index.described, len(pivots)), pivots.shape[1]
 
-    def nearest_first(embeddings: pa.Array) -> np.ndarray:
-        units = _unit_rows(embeddings, shared.value.shape[1]).astype(np.float32)
-        distances = -units @ shared.value.T
+    def describe_run(embeddings: pa.Array) -> pa.Array:
+        distances = -_unit_rows(embeddings, width).astype(np.float32) @ shared.value.T
         nearest = np.argpartition(distances, depth - 1)[:, :depth]
         order = np.argsort(np.take_along_axis(distances, nearest, 1), kind="stable")
-        return np.take_along_axis(nearest, order, 1).astype(np.int32)
+        ordered = arrays.lists_of(np.take_along_axis(nearest, order, 1).astype(np.int32))
+        is_whole = pc.list_value_length(embeddings).to_numpy() == width
+        in_core = is_whole & (-distances.min(axis=1) >= core_cosine)
+        return pa.StructArray.from_arrays([ordered, in_core], ["pivots", "in_core"])
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<pivots:array<int>, in_core:boolean>")
     def describe(embeddings: pa.Array) -> pa.Array:
         runs = _runs(len(embeddings), len(shared.value))
-        return arrays.lists_of(np.concatenate([nearest_first(embeddings[run]) for run in runs]))
+        return pa.concat_arrays([describe_run(embeddings[run]) for run in runs])
+
+    return distinct.withColumn("own", describe("embedding")).select(*distinct.columns, "own.*")
 
-    return distinct.withColumn("pivots", describe("embedding"))
+
+def _within_cores(described: DataFrame) -> DataFrame:
+    """Count each vector's links in its core, and name the core's first vector."""
+    members = described.where("in_core").withColumn("core", F.col("pivots")[0])
+    # There is at most one row per pivot, and the pivots are bounded.
+    cores = members.groupBy("core").agg(
+        F.sum("copies").alias("n_rows"), F.min("first_id").alias("reaches")
+    )
+    n_links = (F.col("n_rows") - F.col("copies")).alias("n_links")
+    counted = members.join(F.broadcast(cores), "core").select(*_KEY, "first_id", n_links, "reaches")
+    return counted.where("n_links > 0")
 
 
 def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
-    """Post each vector to its lists, and there to the tile of its block with every block."""
+    """Post each vector to its lists, and there to the tile of its block with every block.
+
+    Core members that outgrow a block get blocks of their own, which meet only the ordinary ones.
+    """
     postings = described.withColumn("list", F.explode(F.slice("pivots", 1, index.posted)))
+    in_cores = F.count_if("in_core")
+    set_apart = F.when(in_cores > index.block_rows, in_cores).otherwise(0)
     # There is one row per pivot, and the pivots are bounded.
-    sizes = postings.groupBy("list").agg(F.ceil(F.count("*") / index.block_rows).alias("n_blocks"))
-    paired = postings.join(F.broadcast(sizes), "list").withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    sizes = postings.groupBy("list").agg(
+        F.ceil((F.count("*") - set_apart) / index.block_rows).alias("n_ordinary"),
+        F.ceil(set_apart / index.block_rows).alias("n_apart"),
     )
-    block, other = F.pmod("high", "n_blocks"), F.col("other")
+    n_ordinary, n_apart, other = F.col("n_ordinary"), F.col("n_apart"), F.col("other")
+
+    def either(apart: Column, ordinary: Column) -> Column:
+        return F.when(F.col("in_core") & (n_apart > 0), apart).otherwise(ordinary)
+
+    block = either(n_ordinary + F.pmod("high", n_apart), F.pmod("high", n_ordinary))
+    partners = positions(either(n_ordinary, n_ordinary + n_apart))
+    paired = postings.join(F.broadcast(sizes), "list").withColumn("other", F.explode(partners))
     tile = F.col("list").cast("long")
     for part in (F.least(block, other), F.greatest(block, other)):
         tile = F.shiftleft(tile, _BLOCK_BITS) + part
@@ -179,6 +226,8 @@ def _search_tile(
     earlier = posted < tile["list"][0].as_py()
     elsewhere = np.where(earlier, posted, -1)[left], np.where(earlier, posted, -2)[right]
     is_candidate &= _shared_counts(*elsewhere) == 0
+    in_core = tile["in_core"].to_numpy(zero_copy_only=False)
+    is_candidate &= ~np.outer(in_core[left], in_core[right])
     if not sides.any():
         is_candidate = np.triu(is_candidate, 1)
 
