@@ -32,12 +32,12 @@ def links_of(vectors):
     return (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
 
 
-def assert_exact_in_small_blocks(spark, vectors):
+def assert_exact(spark, vectors, block_rows=70):
     links = links_of(vectors)
     least = least_reachable(range(len(links)), np.argwhere(links).tolist())
     rows = table(spark, enumerate(vectors.tolist()))
     assert_rows(
-        embedding_classes(rows, index=PivotIndex(block_rows=70)),
+        embedding_classes(rows, index=PivotIndex(block_rows=block_rows)),
         [(own, int(links[own].sum()), first, own == first) for own, first in least.items()],
     )
 
@@ -61,7 +61,13 @@ def test_a_hot_cloud_in_many_blocks_is_counted_exactly(spark):
     cloud = turned(random, centre.repeat(300, axis=0), 0.977)
     copies = cloud[:1].repeat(200, axis=0)
     vectors = np.vstack([cloud, copies, *chain, random.normal(size=(500, 32))])
-    assert_exact_in_small_blocks(spark, random.permutation(vectors))
+    assert_exact(spark, random.permutation(vectors))
+
+
+def test_blocks_of_several_patches_are_counted_exactly(spark):
+    random = np.random.default_rng(4)
+    cloud = turned(random, random.normal(size=(1, 32)).repeat(2_600, axis=0), 0.95)
+    assert_exact(spark, cloud, block_rows=1_400)
 
 
 @pytest.mark.parametrize("between_centres", [0.79, 0.95])
@@ -71,7 +77,7 @@ def test_tight_groups_and_their_fringes_are_counted_exactly(spark, between_centr
     centres = np.vstack([centre, turned(random, centre, between_centres)])
     shells = {0.999: 150, 0.988: 40, 0.97: 15, 0.94: 15}
     groups = [turned(random, centres.repeat(n, axis=0), cosine) for cosine, n in shells.items()]
-    assert_exact_in_small_blocks(spark, random.permutation(np.vstack([*groups, groups[0][:20]])))
+    assert_exact(spark, random.permutation(np.vstack([*groups, groups[0][:20]])))
 
 
 def test_a_tight_group_is_counted_without_pairing_its_blocks(spark):

@@ -13,6 +13,7 @@ copies draws a pivot to its centre, and its cost then grows with its size, not w
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from tradestrata.sources.scratch import stage
 
 _KEY = ["high", "low"]
 _SCORES_AT_ONCE = 2**21
+_PATCH_ROWS = 1024
 _BLOCK_BITS = 20
 # Far more than single precision can be off in the cosine of a vector and a pivot.
 _COSINE_MARGIN = 1e-4
@@ -42,7 +44,8 @@ class PivotIndex:
     copies in the sample. Pivots closer than ``max_pivot_cosine`` are then thinned out, since they
     would tear a group of near copies apart. A description has ``described`` pivots, the first
     ``posted`` of them list the vector, and candidates share at least ``min_shared``. A task holds
-    two blocks of about ``block_rows``.
+    two blocks of about ``block_rows``. A vector is shuffled once per block of each of its lists, so
+    blocks should be as large as memory allows.
     """
 
     pivots_per_root: float = 8
@@ -51,7 +54,7 @@ class PivotIndex:
     described: int = 16
     posted: int = 6
     min_shared: int = 4
-    block_rows: int = 1024
+    block_rows: int = 8192
 
 
 def embedding_classes(
@@ -216,34 +219,43 @@ def _search_tile(
     tile: pa.RecordBatch, width: int, min_cosine: float, index: PivotIndex
 ) -> pa.RecordBatch:
     """Count each vector's links across a tile, and name one vector that all linked to it reach."""
-    sides, copies = tile["side"].to_numpy(), tile["copies"].to_numpy()
-    left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-    pivots = arrays.matrix_of(tile["pivots"])
-    enough = min(index.min_shared, pivots.shape[1])
-    is_candidate = _shared_counts(pivots[left], pivots[right]) >= enough
-    # A pair that meets in several lists counts in the one with the smallest number.
-    posted = pivots[:, : index.posted]
-    earlier = posted < tile["list"][0].as_py()
-    elsewhere = np.where(earlier, posted, -1)[left], np.where(earlier, posted, -2)[right]
-    is_candidate &= _shared_counts(*elsewhere) == 0
-    in_core = tile["in_core"].to_numpy(zero_copy_only=False)
-    is_candidate &= ~np.outer(in_core[left], in_core[right])
-    if not sides.any():
-        is_candidate = np.triu(is_candidate, 1)
-
-    rows, columns = is_candidate.any(axis=1), is_candidate.any(axis=0)
-    left, right, units = left[rows], right[columns], _unit_rows(tile["embedding"], width)
-    is_link = is_candidate[rows][:, columns] & (units[left] @ units[right].T >= min_cosine)
-    n_links = np.zeros(len(tile), np.int64)
-    n_links[left] += is_link @ copies[right]
-    n_links[right] += copies[left] @ is_link
-
-    one, other = np.nonzero(is_link)
-    roots = _least_reachable(len(tile), np.stack([left[one], right[other]]))
+    copies, units = tile["copies"].to_numpy(), _unit_rows(tile["embedding"], width)
+    n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for left, right, is_candidate in _candidates(tile, index):
+        is_link = is_candidate & (units[left] @ units[right].T >= min_cosine)
+        n_links[left] += is_link @ copies[right]
+        n_links[right] += copies[left] @ is_link
+        one, other = np.nonzero(is_link)
+        roots = _least_reachable(roots, np.stack([left[one], right[other]]))
     found = tile.select([*_KEY, "first_id"]).append_column("n_links", pa.array(n_links))
     return found.append_column("reaches", tile["first_id"].take(roots)).filter(n_links > 0)
 
 
+def _candidates(tile: pa.RecordBatch, index: PivotIndex) -> Iterator[tuple[np.ndarray, ...]]:
+    """Go through a tile in patches: some left rows, some right rows, and which pairs to verify."""
+    sides, pivots = tile["side"].to_numpy(), arrays.matrix_of(tile["pivots"])
+    in_core = tile["in_core"].to_numpy(zero_copy_only=False)
+    enough, is_one_block = min(index.min_shared, pivots.shape[1]), not sides.any()
+    # A pair that meets in several lists counts in the one with the smallest number.
+    posted = pivots[:, : index.posted]
+    is_earlier = posted < tile["list"][0].as_py()
+    earlier_left, earlier_right = (np.where(is_earlier, posted, blank) for blank in (-1, -2))
+
+    def patches(rows: np.ndarray) -> list[np.ndarray]:
+        return [rows[start : start + _PATCH_ROWS] for start in range(0, len(rows), _PATCH_ROWS)]
+
+    for left, right in product(*(patches(np.flatnonzero(on)) for on in (sides <= 0, sides >= 0))):
+        if is_one_block and left[0] > right[0]:
+            continue
+        is_candidate = _shared_counts(pivots[left], pivots[right]) >= enough
+        is_candidate &= _shared_counts(earlier_left[left], earlier_right[right]) == 0
+        is_candidate &= ~np.outer(in_core[left], in_core[right])
+        if is_one_block:
+            is_candidate &= left[:, None] < right
+        rows, columns = is_candidate.any(axis=1), is_candidate.any(axis=0)
+        yield left[rows], right[columns], is_candidate[rows][:, columns]
+
+
 def _shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Count the pivots that each left row shares with each right row, by adding up their lists."""
     names, codes = np.unique(np.concatenate([left, right]), return_inverse=True)
@@ -252,8 +264,8 @@ def _shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return sum(is_listed[column] for column in codes[: len(left)].T)
 
 
-def _least_reachable(count: int, ends: np.ndarray) -> np.ndarray:
-    least = np.arange(count)
+def _least_reachable(least: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Update the least row that each row reaches, given the two ends of some more links."""
     while (least[ends[0]] != least[ends[1]]).any():
         np.minimum.at(least, least[ends].max(axis=0), least[ends].min(axis=0))
         while (least[least] != least).any():
