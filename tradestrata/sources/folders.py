@@ -49,5 +49,9 @@ class Folder:
         if not self._file_system.rename(self._child(name), target._child(name)):
             raise OSError(f"Could not move {name} from {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Delete the folder with all that it holds."""
+        self._file_system.delete(self._root, True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -1,14 +1,20 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradestrata.sources.folders import Folder
+
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# The folders that `stage` has made within the innermost `temporary_stages` block.
+_TEMPORARY: ContextVar[list[Folder]] = ContextVar("temporary_stages")
+
 
 def scratch_root(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, making sure that Spark uses one too.
@@ -32,9 +38,31 @@ def stage(rows: DataFrame, partition_key: str | None = None) -> DataFrame:
     """Compute rows once into scratch Parquet, for a result that several plans go on to read."""
     folder = new_scratch_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder, partitionBy=partition_key)
+    if (temporary := _TEMPORARY.get(None)) is not None:
+        temporary.append(Folder(rows.sparkSession, folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove, when a block ends, the tables that its thread has staged in it, and nothing else."""
+    made: list[Folder] = []
+    token = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def stage_result(compute: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Stage what a function returns, and then remove the tables that it staged on the way."""
+    outside = copy_context()
+    with temporary_stages():
+        return outside.run(stage, compute(*arguments))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into a reliable checkpoint; lighter than `stage` for a small result.
 
