@@ -16,7 +16,7 @@ from tradestrata.llm.line_dedup import drop_repeated_lines
 from tradestrata.llm.mixing import mix
 from tradestrata.llm.near_dedup import drop_near_duplicates
 from tradestrata.llm.toxicity import drop_toxic
-from tradestrata.sources.scratch import stage
+from tradestrata.sources.scratch import stage_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +57,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, passing each result on as Parquet."""
     docs = recipe.read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        docs = stage_result(apply, spark, docs, sf_dir)
     return docs
