@@ -30,6 +30,8 @@ from tradestrata.sources.scratch import stage
 _KEY = ["high", "low"]
 _SCORES_AT_ONCE = 2**21
 _PATCH_ROWS = 1024
+# Blocks shrink to no fewer rows than this to give every task a share of the work.
+_MIN_BLOCK_ROWS = 256
 _BLOCK_BITS = 20
 # Far more than single precision can be off in the cosine of a vector and a pivot.
 _COSINE_MARGIN = 1e-4
@@ -44,7 +46,7 @@ class PivotIndex:
     copies in the sample. Pivots closer than ``max_pivot_cosine`` are then thinned out, since they
     would tear a group of near copies apart. A description has ``described`` pivots, the first
     ``posted`` of them list the vector, and candidates share at least ``min_shared``. A task holds
-    two blocks of about ``block_rows``. A vector is shuffled once per block of each of its lists, so
+    two blocks of up to ``block_rows``. A vector is shuffled once per block of each of its lists, so
     blocks should be as large as memory allows.
     """
 
@@ -181,12 +183,14 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
     Core members that outgrow a block get blocks of their own, which meet only the ordinary ones.
     """
     postings = described.withColumn("list", F.explode(F.slice("pivots", 1, index.posted)))
+    fair_share = described.count() * index.posted // shuffle_width(described)
+    block_rows = min(index.block_rows, max(fair_share, _MIN_BLOCK_ROWS))
     in_cores = F.count_if("in_core")
-    set_apart = F.when(in_cores > index.block_rows, in_cores).otherwise(0)
+    set_apart = F.when(in_cores > block_rows, in_cores).otherwise(0)
     # There is one row per pivot, and the pivots are bounded.
     sizes = postings.groupBy("list").agg(
-        F.ceil((F.count("*") - set_apart) / index.block_rows).alias("n_ordinary"),
-        F.ceil(set_apart / index.block_rows).alias("n_apart"),
+        F.ceil((F.count("*") - set_apart) / block_rows).alias("n_ordinary"),
+        F.ceil(set_apart / block_rows).alias("n_apart"),
     )
     n_ordinary, n_apart, other = F.col("n_ordinary"), F.col("n_apart"), F.col("other")
 
