@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tests.builders import tuples
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import records, with_clashes
-from tradestrata.llm import queries
+from tradestrata.llm import queries, recipe
 from tradestrata.llm.mixing import Marginal, calibrate, mix
+from tradestrata.operators.skew import ROWS_PER_TASK
 from tradestrata.sources.scratch import stage
 
 DDL = "doc_id long, source string, lang string, topic int, size long"
@@ -80,12 +81,62 @@ def test_a_draw_depends_on_the_seed_but_not_on_partitions(docs):
     assert drawn(docs.repartition(5), 0) == drawn(docs, 0) != drawn(docs, 1)
 
 
-def test_values_beyond_the_largest_are_pooled_and_not_lost(docs):
-    hosts = Marginal("host", F.col("doc_id") % 5_000, exponent=1, max_classes=3)
+def test_no_row_is_lost_among_thousands_of_values(docs):
+    hosts = Marginal("host", F.col("doc_id") % 5_000, exponent=1)
     rows = flat(calibrate(docs, [hosts], F.col("size"), token_share=0.5))
     assert [row["probability"] for row in rows] == pytest.approx([0.5] * 30_000)
 
 
+@pytest.mark.parametrize("name", ["source", "lang"])
+def test_thousands_of_equal_classes_get_the_same_probability(spark, any_limits, name):
+    columns = {"text": F.lit("two words"), "source": F.lit("web"), "lang": F.lit("en")}
+    equal = spark.range(2_000).toDF("doc_id").withColumns(columns | {name: F.col("doc_id")})
+    rows = flat(calibrate(equal, **recipe.mixture()))
+    assert [row["probability"] for row in rows] == pytest.approx([0.6] * 2_000)
+
+
+def test_each_source_of_a_long_tail_is_lifted_by_its_own_size(spark, any_limits):
+    sizes = [400] * 1_000 + [100] * 1_000 + [1] * 1_000
+    hosts = [(n, f"host{n}" if n else None, "en", 0, size) for n, size in enumerate(sizes)]
+    source = Marginal("source", F.col("source"), exponent=0.5)
+    rows = flat(calibrate(tuples(spark, hosts, DDL), [source], F.col("size"), token_share=0.5))
+    # The smallest are taken whole, and the others share the rest as 20 to 10.
+    level = (250_500 - 1_000) / 30_000
+    wanted = {400: level / 20, 100: level / 10, 1: 1}
+    assert len(rows) == len(sizes)
+    assert all(row["probability"] == pytest.approx(wanted[row["n_tokens"]]) for row in rows)
+
+
+def test_a_source_keeps_its_target_when_its_language_asks_for_more(spark, any_limits):
+    hosts = [(n, f"host{n}", "fr" if n < 2 else "en", 0, 100) for n in range(12)]
+    weights = {"host0": 9, "host1": 1} | {f"host{n}": 5 for n in range(2, 12)}
+    crossed = [Marginal("source", F.col("source"), weights), marginals()[1]]
+    rows = flat(calibrate(tuples(spark, hosts, DDL), crossed, F.col("size"), token_share=0.5))
+    wanted = {source: weight / 10 for source, weight in weights.items()}
+    assert {row["source"]: row["probability"] for row in rows} == pytest.approx(wanted)
+
+
+def test_cells_too_many_for_one_task_get_the_same_probabilities(spark, configure):
+    sizes = {"big": (900, 800, 50), None: (500, 600, 50), "small": (20, 1, 0)}
+    cells = [
+        (0, source, lang, 0, size)
+        for source, own in sizes.items()
+        for lang, size in zip(("en", None, "fr"), own, strict=True)
+    ]
+    table = stage(tuples(spark, cells, DDL).coalesce(1))
+    langs = Marginal("lang", F.col("lang"), {"en": 3, None: 2})
+    crossed = [Marginal("source", F.col("source")), langs]
+
+    def probabilities():
+        rows = flat(calibrate(table, crossed, F.col("size"), token_share=0.4))
+        return {(row["source"], row["lang"]): row["probability"] for row in rows}
+
+    in_one_task = probabilities()
+    assert (in_one_task["small", None], in_one_task["big", "fr"]) == (pytest.approx(1), 0)
+    configure({ROWS_PER_TASK: 2})
+    assert probabilities() == pytest.approx(in_one_task)
+
+
 @pytest.mark.parametrize("rows", [[], [(None,) * 5] * 2 + [(1, "", "", 0, -3)]])
 def test_tables_without_tokens(spark, rows):
     tempered = [Marginal(name, F.col(name)) for name in TARGETS]

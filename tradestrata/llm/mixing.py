@@ -2,24 +2,29 @@
 
 Documents fall into cells, one per combination of classes such as source, language and topic. The
 cells' token counts are raked until every marginal meets its target, and each document is then
-drawn with its cell's probability. Only the cell totals are shuffled or collected.
+drawn with its cell's probability. There may be any number of classes: a cell table that fits one
+task is raked there, and a larger one by the same steps as aggregations and joins.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+import warnings
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradestrata.sources.scratch import stage
+from tradestrata.operators.skew import ROWS_PER_TASK, as_lookup, join_lookup, limit_of
+from tradestrata.sources.folders import Folder
+from tradestrata.sources.scratch import new_scratch_folder, stage
 
-MAX_CELLS = 2_000_000
 _MAX_SWEEPS = 2_000
 _TOLERANCE = 1e-7
-_MAX_LOG_FACTOR = 200.0
+_MAX_FACTOR = math.exp(200)
 _RANDOM_BITS = 53
 
 
@@ -29,8 +34,7 @@ class Marginal:
 
     ``weights`` gives values their relative weights, and all other values share the weight
     ``others``. Without it, a value's weight is its token count to the power ``exponent``: 1 keeps
-    the natural split and 0 makes it even. Then the ``max_classes`` largest values are weighted one
-    by one and the rest together. Null is a value like any other.
+    the natural split and 0 makes it even. Null is a value like any other.
     """
 
     name: str
@@ -38,16 +42,11 @@ class Marginal:
     weights: Mapping[str | None, float] | None = None
     others: float = 0.0
     exponent: float = 0.5
-    max_classes: int = 100
 
     def __post_init__(self) -> None:
         if min([self.others, *(self.weights or {}).values()]) < 0:
             raise ValueError(f"The weights of {self.name} must not be negative")
 
-    @property
-    def n_classes(self) -> int:
-        return 1 + (self.max_classes if self.weights is None else len(self.weights))
-
 
 def calibrate(
     docs: DataFrame,
@@ -69,32 +68,19 @@ def calibrate(
     """
     if not 0 <= token_share <= 1:
         raise ValueError("token_share must lie between 0 and 1")
-    if math.prod(marginal.n_classes for marginal in marginals) > MAX_CELLS:
-        raise ValueError(f"The marginals allow more than {MAX_CELLS} cells")
     rows = docs.select(
         F.struct("*").alias("doc"),
         F.struct(*(m.value.cast("string").alias(m.name) for m in marginals)).alias("classes"),
         F.greatest(tokens.cast("long"), F.lit(0)).alias("n_tokens"),
     )
-    totals = stage(rows.groupBy("classes").agg(F.sum("n_tokens").alias("n_tokens")))
-    named = [_named_values(totals, marginal) for marginal in marginals]
-    cell = _cell_number(marginals, named)
-
-    cells = totals.groupBy(cell.alias("cell")).agg(F.sum("n_tokens").alias("n_tokens"))
-    cells = cells.toArrow().sort_by("cell")
-    supply = cells["n_tokens"].to_numpy().astype(float)
-    classes = np.unravel_index(cells["cell"].to_numpy(), [len(values) + 1 for values in named])
-    targets = [
-        _class_targets(marginal, np.bincount(own, supply, len(values) + 1), token_share)
-        for marginal, own, values in zip(marginals, classes, named, strict=True)
-    ]
-    fitted = rake(supply, classes, targets, token_share)
-    table = pa.table({"cell": cells["cell"], "probability": fitted})
-    probabilities = F.broadcast(docs.sparkSession.createDataFrame(table))
+    rows = rows.withColumn("cell", F.struct(*(_class_of(m).alias(m.name) for m in marginals)))
+    cells = stage(rows.groupBy("cell").agg(F.sum("n_tokens").cast("double").alias("supply")))
+    fit = _rake_in_one_task if cells.count() <= limit_of(cells, ROWS_PER_TASK) else _rake_by_joins
+    probabilities = fit(cells, marginals, token_share)
 
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc.doc_id"), 64 - _RANDOM_BITS)
     drawn = bits / 2**_RANDOM_BITS < F.col("probability")
-    priced = rows.withColumn("cell", cell).join(probabilities, "cell")
+    priced = join_lookup(rows, probabilities, ["cell"])
     return priced.select("doc", "classes", "n_tokens", "probability", drawn.alias("sampled"))
 
 
@@ -115,16 +101,29 @@ def rake(
     """Fit each cell's probability: a product of one factor per class, capped at 1.
 
     ``classes`` gives, per marginal, the class of each cell, and ``targets`` each class's tokens.
+
+    The first marginal's steps allow for the cap, which lets it overrule the others. A class asks
+    all that it lacks of its cells below the cap. In the closing sweeps, a class whose capped cells
+    alone exceed its target is scaled as if there were no cap; any earlier, that could cycle.
     """
     factors = np.full(len(supply), float(start))
-    for _ in range(_MAX_SWEEPS):
+
+    def sweep(places: Sequence[int]) -> bool:
         before = np.minimum(factors, 1)
-        for own, target in reversed(list(zip(classes, targets, strict=True))):
-            expected = np.bincount(own, supply * np.minimum(factors, 1), len(target))
-            step = np.divide(target, expected, out=np.ones(len(target)), where=expected > 0)
-            factors = np.minimum(factors * step[own], math.exp(_MAX_LOG_FACTOR))
-        if np.allclose(before, np.minimum(factors, 1), rtol=0, atol=_TOLERANCE):
-            break
+        for place in places:
+            own, target = classes[place], targets[place]
+            full = np.bincount(own, supply * (factors >= 1), len(target))
+            free = np.bincount(own, supply * factors * (factors < 1), len(target))
+            step = np.divide(target, full + free, out=np.ones(len(target)), where=full + free > 0)
+            if len(places) == 1:
+                uncapped = np.bincount(own, supply * factors, len(target))
+                np.divide(target, uncapped, out=step, where=full > target * (1 + _TOLERANCE))
+            if place == 0:
+                np.divide(target - full, free, out=step, where=(free > 0) & (target > full))
+            factors[:] = np.minimum(factors * np.minimum(step, _MAX_FACTOR)[own], _MAX_FACTOR)
+        return np.allclose(before, np.minimum(factors, 1), rtol=0, atol=_TOLERANCE)
+
+    _settle(sweep, len(classes))
     return np.minimum(factors, 1)
 
 
@@ -137,32 +136,132 @@ def keyword_topic(text: Column, keywords: Mapping[str, Sequence[str]], otherwise
     return F.coalesce(*map(topic_if_found, keywords), F.lit(otherwise))
 
 
-def _named_values(totals: DataFrame, marginal: Marginal) -> list[str | None]:
-    """List the values that are classes of their own. They count from 1; class 0 is the rest."""
-    if marginal.weights is not None:
-        return list(marginal.weights)
-    value = F.col("classes")[marginal.name].alias("value")
-    sizes = totals.groupBy(value).agg(F.sum("n_tokens").alias("n_tokens"))
-    largest = sizes.orderBy(F.desc("n_tokens"), "value").limit(marginal.max_classes)
-    return [row.value for row in largest.collect()]
+def _class_of(marginal: Marginal) -> Column:
+    """Give a row's class: its value, or its place from 1 among stated weights and 0 for others."""
+    value = F.col("classes")[marginal.name]
+    if marginal.weights is None:
+        return value
+    named = list(marginal.weights)
+    class_of_null = named.index(None) + 1 if None in named else 0
+    position = F.array_position(F.lit(named).cast("array<string>"), value)
+    return F.coalesce(position, F.lit(class_of_null)).cast("int")
+
+
+def _stated_weights(marginal: Marginal) -> list[float] | None:
+    if marginal.weights is None:
+        return None
+    return [float(weight) for weight in (marginal.others, *marginal.weights.values())]
+
+
+def _settle(sweep: Callable[[Sequence[int]], bool], n_marginals: int) -> None:
+    """Sweep all marginals until nothing moves, and then the first alone, which wins conflicts."""
+    for places in (range(n_marginals)[::-1], [0]):
+        if not any(sweep(places) for _ in range(_MAX_SWEEPS)):
+            warnings.warn("The raking has not settled, so some targets may be missed", stacklevel=2)
 
 
-def _cell_number(marginals: Sequence[Marginal], named: list[list[str | None]]) -> Column:
-    number = F.lit(0).cast("long")
-    for marginal, values in zip(marginals, named, strict=True):
-        value = F.col("classes")[marginal.name]
-        class_of_null = values.index(None) + 1 if None in values else 0
-        position = F.array_position(F.lit(values).cast("array<string>"), value)
-        number = number * (len(values) + 1) + F.coalesce(position, F.lit(class_of_null))
-    return number
+def _rake_in_one_task(
+    cells: DataFrame, marginals: Sequence[Marginal], token_share: float
+) -> DataFrame:
+    """Give each cell its probability by `rake`, which spares a few Spark jobs per sweep."""
+    rules = [(_stated_weights(marginal), marginal.exponent) for marginal in marginals]
+
+    def fit(table: pa.Table) -> pa.Table:
+        # A fixed order makes the sums, and so the draws, the same in every run.
+        flat = table.select(["cell"]).flatten()
+        table = table.take(pc.sort_indices(flat, [(n, "ascending") for n in flat.column_names]))
+        supply, classes, targets = table["supply"].to_numpy(), [], []
+        for values, (stated, exponent) in zip(table["cell"].flatten(), rules, strict=True):
+            coded = values.combine_chunks().dictionary_encode(null_encoding="encode")
+            classes.append(coded.indices.to_numpy())
+            sizes = np.bincount(classes[-1], supply)
+            weights = np.array(stated)[coded.dictionary.to_numpy()] if stated else sizes**exponent
+            targets.append(_class_targets(weights, sizes, token_share))
+        fitted = rake(supply, classes, targets, token_share)
+        return pa.table({"cell": table["cell"], "probability": fitted})
+
+    schema = cells.select("cell", F.col("supply").alias("probability")).schema
+    return cells.groupBy().applyInArrow(fit, schema)
+
+
+def _rake_by_joins(
+    cells: DataFrame, marginals: Sequence[Marginal], token_share: float
+) -> DataFrame:
+    """Give each cell its probability by the steps of `rake`, with no table held in one place."""
+    spark, probability = cells.sparkSession, F.least("factor", F.lit(1.0))
+    targets = [_target_table(cells, marginal, token_share) for marginal in marginals]
+    fitted = cells.withColumn("factor", F.lit(float(token_share)))
+    # Steps write to two folders in turn, so scratch space does not grow with the sweeps.
+    scratch, turns = Folder(spark, new_scratch_folder(spark, "raking")), cycle(("even", "odd"))
+
+    def sweep(places: Sequence[int]) -> bool:
+        nonlocal fitted
+        fitted, is_closing = fitted.withColumn("before", probability), len(places) == 1
+        for place in places:
+            scaled = _scaled(fitted, marginals[place], targets[place], place == 0, is_closing)
+            folder = f"{scratch.path}/{next(turns)}"
+            scaled.write.parquet(folder, mode="overwrite")
+            fitted = spark.read.schema(scaled.schema).parquet(folder)
+        return fitted.where(F.abs(probability - F.col("before")) > _TOLERANCE).isEmpty()
+
+    try:
+        _settle(sweep, len(marginals))
+        return stage(fitted.select("cell", probability.alias("probability")))
+    finally:
+        scratch.remove()
+
+
+def _scaled(
+    cells: DataFrame, marginal: Marginal, targets: DataFrame, is_first: bool, is_closing: bool
+) -> DataFrame:
+    """Move the cells' factors towards the targets of one marginal."""
+    factor, supply, target = F.col("factor"), F.col("supply"), F.col("target")
+    classed = cells.withColumn("class", _class_key(marginal))
+    sums = classed.groupBy("class").agg(
+        F.sum(F.when(factor >= 1, supply).otherwise(0)).alias("full"),
+        F.sum(F.when(factor < 1, supply * factor).otherwise(0)).alias("free"),
+        F.sum(supply * factor).alias("uncapped"),
+    )
+    full, free = F.col("full"), F.col("free")
+    step = F.when(full + free > 0, target / (full + free)).otherwise(1)
+    if is_closing:
+        step = F.when(full > target * (1 + _TOLERANCE), target / F.col("uncapped")).otherwise(step)
+    if is_first:
+        step = F.when((free > 0) & (target > full), (target - full) / free).otherwise(step)
+    most = F.lit(_MAX_FACTOR)
+    steps = sums.join(targets, "class").select("class", F.least(step, most).alias("step"))
+    stepped = classed.join(as_lookup(steps), "class")
+    return stepped.withColumn("factor", F.least(factor * F.col("step"), most)).select(cells.columns)
+
 
+def _class_key(marginal: Marginal) -> Column:
+    """Wrap a cell's class in a struct, in which a null joins like any other value."""
+    return F.struct(F.col("cell")[marginal.name].alias("value"))
 
-def _class_targets(marginal: Marginal, supply: np.ndarray, token_share: float) -> np.ndarray:
+
+def _target_table(cells: DataFrame, marginal: Marginal, token_share: float) -> DataFrame:
+    """Give each ``class`` the ``target`` of `_class_targets`, without collecting the classes.
+
+    The tokens per unit of weight are raised until no further class runs out.
+    """
+    supply, weight, stated = F.col("supply"), F.col("weight"), _stated_weights(marginal)
+    sizes = cells.groupBy(_class_key(marginal).alias("class")).agg(F.sum(supply).alias("supply"))
+    own_weight = F.lit(stated)[F.col("class.value")] if stated else supply**marginal.exponent
+    classes = stage(sizes.withColumn("weight", own_weight))
+    budget = token_share * classes.agg(F.sum(supply)).first()[0]
+    level = 0.0
+    while True:
+        is_whole = supply <= level * weight
+        taken, weight_left = classes.agg(
+            F.sum(F.when(is_whole, supply).otherwise(0)), F.sum(F.when(~is_whole, weight))
+        ).first()
+        if not weight_left or (raised := (budget - taken) / weight_left) <= level:
+            return classes.select("class", F.least(supply, level * weight).alias("target"))
+        level = raised
+
+
+def _class_targets(weights: np.ndarray, supply: np.ndarray, token_share: float) -> np.ndarray:
     """Split the budget by weight, passing what a class cannot supply on to the others."""
-    if marginal.weights is None:
-        weights = supply**marginal.exponent
-    else:
-        weights = np.array([marginal.others, *marginal.weights.values()], dtype=float)
     targets, budget = np.zeros(len(supply)), token_share * supply.sum()
     wanted = np.flatnonzero(weights > 0)
     scarcest_first = wanted[np.argsort(supply[wanted] / weights[wanted])]

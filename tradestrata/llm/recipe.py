@@ -33,9 +33,9 @@ def mixture() -> dict:
     """
     topic = keyword_topic(text_or_empty(), TOPIC_KEYWORDS, otherwise="general")
     marginals = [
-        Marginal("source", F.col("source"), exponent=0.5, max_classes=1000),
-        Marginal("lang", F.col("lang"), exponent=0.8, max_classes=200),
-        Marginal("topic", topic, exponent=0.9, max_classes=len(TOPIC_KEYWORDS) + 1),
+        Marginal("source", F.col("source"), exponent=0.5),
+        Marginal("lang", F.col("lang"), exponent=0.8),
+        Marginal("topic", topic, exponent=0.9),
     ]
     return {"marginals": marginals, "tokens": F.size(words_of(text_or_empty())), "token_share": 0.6}
 
