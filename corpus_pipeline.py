@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a training sequence."""
-    return recipe.packed_layout(docs)
+    """Tokenize the documents and place each piece, with its ``ids``, in a training sequence."""
+    return recipe.packed_pieces(docs)
 
 
 STAGES = [

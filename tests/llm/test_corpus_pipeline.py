@@ -2,12 +2,15 @@
 
 from random import Random
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.builders import tuples
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import prose, records, with_clashes
+from tradestrata.llm.packing import assemble_sequences
 from tradestrata.sources.datasets import input_path
 from tradestrata.sources.scratch import stage
 
@@ -48,6 +51,21 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, folder), rows_of(packed))
 
 
+def test_the_last_stage_keeps_every_token(spark, definition, tmp_path):
+    random, tokenizer = Random(2), Tokenizer.from_str(definition)
+    texts = [prose(random, 3_000), prose(random, 40), "", None]
+    docs = tuples(spark, enumerate(texts), "doc_id long, text string")
+    packed = stage(corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)))
+    sequences = {row["sequence_id"]: row["ids"] for row in records(assemble_sequences(packed))}
+
+    found = [[] for _ in texts]
+    for piece in records(packed.orderBy("piece")):
+        ids = np.frombuffer(sequences[piece["sequence_id"]], "<u4")
+        found[piece["doc_id"]] += ids[piece["offset"] :][: piece["length"]].tolist()
+    assert len(found[0]) > 2048
+    assert found == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(spark, str(tmp_path), {})
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

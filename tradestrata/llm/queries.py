@@ -14,9 +14,11 @@ from tradestrata.llm.license_scan import scan_licenses
 from tradestrata.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from tradestrata.llm.mixing import calibrate
 from tradestrata.llm.near_dedup import near_duplicate_classes
+from tradestrata.llm.packing import pack
 from tradestrata.llm.quality_rules import judge_quality
 from tradestrata.llm.recipe import read_table
 from tradestrata.llm.secret_scan import scan_secrets
+from tradestrata.llm.tokens import token_pieces
 from tradestrata.llm.toxicity import THRESHOLD, score_toxicity
 
 
@@ -73,7 +75,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenize all documents and place their pieces in sequences of 2048 tokens."""
-    return recipe.packed_layout(read_table(spark, data_dir, "documents"))
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), recipe.SEQUENCE_LENGTH)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), recipe.SEQUENCE_LENGTH)
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,6 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
-def packed_layout(docs: DataFrame) -> DataFrame:
-    """Place each piece of each document in a sequence; a checksum stands in for its ids."""
-    pieces = token_pieces(docs, SEQUENCE_LENGTH)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Place each piece of each document, with its token ids, in a sequence."""
+    return pack(token_pieces(docs, SEQUENCE_LENGTH), SEQUENCE_LENGTH)
