@@ -74,14 +74,3 @@ def upsert_through_a_crash(replay: Replay, bronze: BronzeTable, consumer: Consum
         if _CRASH not in str(error):
             raise
     replay.play(start_upsert(replay.stream, bronze, consumer))
-
-
-def await_a_whole_trigger(query: StreamingQuery) -> None:
-    """Wait until a query has finished a trigger that began after this call."""
-
-    def n_finished() -> int:
-        return progress.batchId + 1 if (progress := query.lastProgress) else 0
-
-    wanted = n_finished() + 2
-    while n_finished() < wanted and not query.awaitTermination(1):
-        continue

@@ -13,6 +13,7 @@ from tradestrata.operators.codec import json_decode
 from tradestrata.plans.bronze import BronzeSettings, BronzeTable
 from tradestrata.schemas import DELIVERY, TRADE, struct
 from tradestrata.settings import setting
+from tradestrata.sources.folders import Folder
 from tradestrata.sources.keyed import TotalsTable, sums_of
 from tradestrata.sources.messages import stream_source
 from tradestrata.sources.scratch import cached
@@ -74,11 +75,15 @@ def decode_trades(messages: DataFrame, schema: StructType = TRADE) -> DataFrame:
     return decoded.where("NOT malformed").drop("payload")
 
 
-def start_ingest(spark: SparkSession, settings: IngestSettings) -> StreamingQuery:
+def start_ingest(
+    spark: SparkSession, settings: IngestSettings, receipts: Folder | None = None
+) -> StreamingQuery:
     """Upsert a stream of JSON messages into bronze, which is created if it is absent.
 
     Each batch takes its columns and their types from the stored table, so a column that is added
     while the job runs is filled from the next batch on. Other fields never widen the table.
+
+    Given a ``receipts`` folder, each batch leaves an empty file there once it is stored.
     """
     bronze = settings.open(spark)
     keyless = settings.keyless_path and VersionedTable(spark, settings.keyless_path, KEYLESS_TRADE)
@@ -89,6 +94,8 @@ def start_ingest(spark: SparkSession, settings: IngestSettings) -> StreamingQuer
         carried = inferred.learn(messages, label, columns) if inferred else columns
         absent = {name: F.lit(None) for name in columns.names if name not in carried.names}
         _upsert(decode_trades(messages, carried).withColumns(absent), label, bronze, keyless)
+        if receipts:
+            receipts.touch(label)
 
     return settings.start(settings.messages(spark), ingest)
 

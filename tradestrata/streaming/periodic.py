@@ -1,4 +1,8 @@
-"""Batch jobs that repeat on a Spark trigger, in one application with the ingest."""
+"""Batch jobs that follow the ingest's finished batches, in one application with it.
+
+The ingest leaves a file in a ``receipts`` folder for each batch that it has stored, and each job
+is a file stream on that folder. Bronze's own marks will not do, as Spark hides ``_SUCCESS`` files.
+"""
 
 from collections.abc import Callable
 
@@ -9,14 +13,18 @@ from tradestrata.functions.times import REFRESH_SECONDS
 from tradestrata.plans.dashboard import layer_sql
 from tradestrata.plans.layers import Lakehouse
 from tradestrata.plans.refresh import run_refresh
+from tradestrata.sources.folders import Folder
 from tradestrata.sources.scratch import new_scratch_folder
 from tradestrata.sources.versioned import VersionedTable
 
 
 def start_refresh(
-    spark: SparkSession, lakehouse: Lakehouse, interval: str = f"{REFRESH_SECONDS} seconds"
+    spark: SparkSession,
+    lakehouse: Lakehouse,
+    receipts: Folder,
+    interval: str = f"{REFRESH_SECONDS} seconds",
 ) -> StreamingQuery:
-    """Rebuild silver and gold now, and again after each interval in which bronze has changed."""
+    """Rebuild silver and gold now, and again after new batches, at most once per interval."""
     bronze = lakehouse.bronze.open(spark)
     refreshed = None
 
@@ -28,21 +36,24 @@ def start_refresh(
             refreshed = current
 
     refresh()
-    return _repeat(spark, refresh, interval)
+    return _follow(spark, receipts, refresh, interval)
 
 
 def start_tile(
-    lakehouse: Lakehouse, statement: str, answers: VersionedTable, interval: str
+    lakehouse: Lakehouse, statement: str, answers: VersionedTable, receipts: Folder, interval: str
 ) -> StreamingQuery:
-    """Append the answer of a dashboard query to a table at every interval."""
+    """Append a dashboard's answer to a table after new batches, at most once per interval."""
 
     def answer() -> None:
         answers.append(layer_sql(answers.spark, lakehouse, statement).hint("rebalance"))
 
-    return _repeat(answers.spark, answer, interval)
+    return _follow(answers.spark, receipts, answer, interval)
 
 
-def _repeat(spark: SparkSession, job: Callable[[], None], interval: str) -> StreamingQuery:
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    writer = ticks.writeStream.option("checkpointLocation", new_scratch_folder(spark, "ticks"))
-    return writer.trigger(processingTime=interval).foreachBatch(lambda *tick: job()).start()
+def _follow(
+    spark: SparkSession, receipts: Folder, job: Callable[[], None], interval: str
+) -> StreamingQuery:
+    receipts.create()
+    stored = spark.readStream.text(receipts.path)
+    writer = stored.writeStream.option("checkpointLocation", new_scratch_folder(spark, "follower"))
+    return writer.trigger(processingTime=interval).foreachBatch(lambda *batch: job()).start()
