@@ -2,9 +2,15 @@
 
 from contextlib import ExitStack
 
-from tests.builders import frame, trade
+import pytest
+
+from tests.builders import delivery, feed, frame, trade
+from tests.comparison import assert_rows, rows_of
 from tradestrata.analytics.audit import SIGHTING
 from tradestrata.plans.dashboard import LAYER_TOTALS, layer_sql
+from tradestrata.plans.layers import Lakehouse
+from tradestrata.plans.silver import run_silver, with_side
+from tradestrata.schemas import TRADE
 from tradestrata.sources.folders import Folder
 from tradestrata.sources.versioned import VersionedTable
 from tradestrata.streaming.periodic import start_refresh, start_tile
@@ -33,3 +39,70 @@ def test_refresh_and_tile_run_for_a_stored_batch_and_rest_without_one(spark, lak
     assert len(seen.version().changes) == 1
     totals = layer_sql(spark, lakehouse, LAYER_TOTALS).collect()
     assert [row.sales + row.purchases for row in totals] == [2, 2, 2]
+
+
+def test_a_refresh_writes_only_new_batches_unless_silver_was_changed(spark, lakehouse, tmp_path):
+    bronze, receipts = lakehouse.bronze.open(spark), Folder(spark, str(tmp_path / "receipts"))
+    bronze.overwrite(frame(spark, [trade(str(number)) for number in range(100)]))
+    silver = lakehouse.silver.open(spark, TRADE).table
+
+    def totals_after(label, *deliveries):
+        bronze.apply(feed(spark, *deliveries), label)
+        receipts.touch(label)
+        refresher.processAllAvailable()
+        return rows_of(layer_sql(spark, lakehouse, LAYER_TOTALS).drop("layer"))
+
+    with ExitStack() as running:
+        refresher = start_refresh(spark, lakehouse, receipts, PACE)
+        running.callback(refresher.stop)
+        corrected = delivery("7", operation="purchase")
+        assert totals_after("first", corrected, delivery("new")) == [(100, 1)] * 3
+        # The opening rows, the batch's two, and one that takes the corrected trade back.
+        assert spark.read.parquet(silver.path).count() == 100 + 2 + 1
+
+        silver.overwrite(with_side(frame(spark, [trade("foreign")])))
+        assert totals_after("second", delivery("newer", 1)) == [(101, 1)] * 3
+
+
+def test_updated_silver_equals_a_rebuilt_one(spark, lakehouse, any_limits):
+    bronze, copied = lakehouse.bronze.open(spark), None
+    ids = ["same", "same", "twice", "twice", "moved", "cancelled", None, None]
+    bronze.overwrite(frame(spark, map(trade, ids)))
+    first = [
+        delivery("twice", 1, price=1.0),
+        delivery("moved", 1, operation="purchase", exchange=""),
+        delivery("cancelled", 1, operation="cancel"),
+        delivery(None, 1, price=2.0),
+    ]
+    second = [
+        delivery("twice", 0, price=3.0),
+        delivery("moved", 2, operation=None),
+        delivery("cancelled", 2),
+        delivery(None, 1, price=4.0),
+    ]
+    both = "SELECT *, 'sales' FROM {silver_sales} UNION ALL "
+    both += "SELECT *, 'purchases' FROM {silver_purchases}"
+    for deliveries in ([], first, second):
+        if deliveries:
+            bronze.apply(feed(spark, *deliveries))
+        update, copied = bronze.update_between(copied, bronze.version()), bronze.version()
+        silver = run_silver(spark, lakehouse.silver, update=update).table
+        rebuilt = rows_of(with_side(bronze.read()))
+        assert_rows(layer_sql(spark, lakehouse, both), rebuilt)
+    assert len(silver.version().changes) == 2
+    assert_rows(silver.read(), rebuilt)
+
+
+@pytest.mark.parametrize("primary_key", ["operation_id", "symbol"])
+def test_silver_loses_trades_that_no_batch_names(spark, primary_key):
+    lakehouse = Lakehouse.in_scratch(spark, primary_key=primary_key)
+    bronze = lakehouse.bronze.open(spark)
+    bronze.overwrite(frame(spark, [trade("gone")]))
+    run_silver(spark, lakehouse.silver)
+    copied = bronze.version()
+    if primary_key == "operation_id":
+        bronze.delete(frame(spark, [trade("gone")]).select("operation_id"))
+    bronze.apply(feed(spark, delivery("new")))
+    update = bronze.update_between(copied, bronze.version())
+    silver = run_silver(spark, lakehouse.silver, update=update)
+    assert_rows(silver.table.read().select("operation_id"), [("new",)])

@@ -133,6 +133,22 @@ def test_unchanged_bronze_rows_bypass_the_shuffle(spark, facts, configure, tmp_p
     assert 100 <= shuffled_rows(context, tmp_path.name) < 2_000
 
 
+@pytest.mark.parametrize("limits", [{}, NO_BROADCASTS])
+def test_reading_bronze_shuffles_new_trades_once(spark, configure, tmp_path, limits):
+    configure(limits)
+    bronze = BronzeTable(spark, str(tmp_path))
+    bronze.apply(feed(spark, delivery("0", price=1.0)))
+    bronze.compact()
+    bronze.apply(feed(spark, *(delivery(str(number), 1) for number in range(1_000))))
+
+    context = spark.sparkContext
+    context.setJobGroup(tmp_path.name, "reading bronze")
+    assert bronze.read().toArrow()["price"].to_pylist() == [10.0] * 1_000
+    context.setLocalProperty("spark.jobGroup.id", None)
+    filter_words = 1_000 if limits else 0
+    assert shuffled_rows(context, tmp_path.name) < 1_100 + filter_words
+
+
 def test_a_merge_evaluates_its_target_once(spark, any_limits):
     reads = spark.sparkContext.accumulator(0)
 

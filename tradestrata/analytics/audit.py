@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradestrata.functions.times import BATCH_SECONDS, add_seconds
 from tradestrata.functions.trades import has
+from tradestrata.operators.key_filter import key_filter
 from tradestrata.operators.skew import join_lookup
 from tradestrata.schemas import LONG, SIDES, STRING, TRADE_COLUMNS, struct
 
@@ -108,13 +109,19 @@ def torn_reads(sightings: DataFrame, opening_rows: DataFrame, kept: DataFrame) -
 def totals_by_batch(stored: DataFrame, kept: DataFrame) -> DataFrame:
     """Give a table's numbers of sales and purchases at first, and after each batch of kept rows.
 
-    A row counts from its own batch until the next batch that has its id.
+    A row counts from its own batch until the next batch that has its id. Ids that are surely not
+    both stored and kept stay out of the join.
     """
-    first_batches = kept.groupBy("operation_id").agg(F.min("batch_start").alias("until"))
+    touched = key_filter(stored, kept, "operation_id")
+    untouched = key_filter(stored, kept, "operation_id", "ANTI")
+    corrections = key_filter(kept, touched, "operation_id")
+    first_batches = corrections.groupBy("operation_id").agg(F.min("batch_start").alias("until"))
     in_order = Window.partitionBy("operation_id").orderBy("batch_start")
     next_batch = F.when(has("operation_id"), F.lead("batch_start").over(in_order))
-    lives = join_lookup(stored, first_batches, ["operation_id"], "left").unionByName(
-        kept.withColumn("until", next_batch), allowMissingColumns=True
+    lives = (
+        join_lookup(touched, first_batches, ["operation_id"], "left")
+        .unionByName(untouched, allowMissingColumns=True)
+        .unionByName(kept.withColumn("until", next_batch), allowMissingColumns=True)
     )
     both_ends = F.posexplode(F.array("batch_start", "until")).alias("end", "at")
     ends = lives.select("operation", both_ends)

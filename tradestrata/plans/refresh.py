@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradestrata.operators.routing import pool
+from tradestrata.plans.bronze import Update
 from tradestrata.plans.gold import run_gold
 from tradestrata.plans.layers import Lakehouse, SideTables
 from tradestrata.plans.silver import run_silver
@@ -15,9 +16,11 @@ from tradestrata.sources.versioned import VersionedTable
 _GOLD_HISTORY = struct(struct(refreshed_at=TIMESTAMP, operation=STRING), EXCHANGE_COUNT)
 
 
-def run_refresh(spark: SparkSession, lakehouse: Lakehouse, append: bool = False) -> SideTables:
+def run_refresh(
+    spark: SparkSession, lakehouse: Lakehouse, append: bool = False, update: Update | None = None
+) -> SideTables:
     """Run the silver job and then the gold job; an error in silver leaves gold as it was."""
-    run_silver(spark, lakehouse.silver, append)
+    run_silver(spark, lakehouse.silver, append, update)
     return run_gold(spark, lakehouse.gold)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradestrata.functions.text import empty_to_null
 from tradestrata.functions.trades import has_side, side_table
 from tradestrata.operators.conform import conform_to_schema
+from tradestrata.plans.bronze import Update
 from tradestrata.plans.layers import LayerSettings, SideTables
 from tradestrata.schemas import TRADE
 from tradestrata.sources.catalog import catalog_scan
@@ -20,16 +21,23 @@ def with_side(trades: DataFrame) -> DataFrame:
     return as_stored(trades).where(has_side()).withColumn("side", side_table())
 
 
-def run_silver(spark: SparkSession, settings: LayerSettings, append: bool = False) -> SideTables:
+def run_silver(
+    spark: SparkSession, settings: LayerSettings, append: bool = False, update: Update | None = None
+) -> SideTables:
     """Write all of bronze's sales and purchases to the two silver tables, in one atomic write.
 
     By default a run replaces their content, so it can be repeated. With ``append`` it adds to
     them, and a trade is then stored once for every run that found it in bronze.
+
+    Given bronze's ``update`` since the last run, it writes only that and leaves the other rows.
     """
-    sides = with_side(catalog_scan(spark, settings.input_name))
+    trades, cut = update or Update(catalog_scan(spark, settings.input_name))
+    sides = with_side(trades)
     silver = settings.open(spark, TRADE)
     if append:
         silver.table.append(sides)
+    elif cut:
+        silver.table.replace(cut, sides)
     else:
         silver.table.overwrite(sides)
     return silver

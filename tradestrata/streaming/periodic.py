@@ -13,6 +13,7 @@ from tradestrata.functions.times import REFRESH_SECONDS
 from tradestrata.plans.dashboard import layer_sql
 from tradestrata.plans.layers import Lakehouse
 from tradestrata.plans.refresh import run_refresh
+from tradestrata.schemas import TRADE
 from tradestrata.sources.folders import Folder
 from tradestrata.sources.scratch import new_scratch_folder
 from tradestrata.sources.versioned import VersionedTable
@@ -24,16 +25,22 @@ def start_refresh(
     receipts: Folder,
     interval: str = f"{REFRESH_SECONDS} seconds",
 ) -> StreamingQuery:
-    """Rebuild silver and gold now, and again after new batches, at most once per interval."""
-    bronze = lakehouse.bronze.open(spark)
-    refreshed = None
+    """Rebuild silver and gold now, and update them after new batches, at most once per interval.
+
+    An update writes only the trades of the new batches to silver. Silver is rebuilt when bronze
+    has a new snapshot, so bronze's compactions also bound how many updates pile up, and when
+    another job has written to it.
+    """
+    bronze, silver = lakehouse.bronze.open(spark), lakehouse.silver.open(spark, TRADE).table
+    refreshed = written = None
 
     def refresh() -> None:
-        nonlocal refreshed
+        nonlocal refreshed, written
         current = bronze.version()
         if current != refreshed:
-            run_refresh(spark, lakehouse)
-            refreshed = current
+            copied = refreshed if silver.version() == written else None
+            run_refresh(spark, lakehouse, update=bronze.update_between(copied, current))
+            refreshed, written = current, silver.version()
 
     refresh()
     return _follow(spark, receipts, refresh, interval)
